@@ -1 +1,22 @@
-"""Market-basket analytics on Spark."""
+"""Market-basket analytics on Spark: frequent itemsets, association rules and recommendations.
+
+The main chain is exported here. The subpackages hold the rest: `operators` and `models` work on DataFrames,
+`sources` reads and writes them, `jobs` and `streaming` put both together, and `queries` are ready-made reports.
+"""
+
+from basketry.operators.baskets import to_baskets
+from basketry.operators.mining import frequent_itemsets
+from basketry.operators.recommend import Recommender, match_rules, recommend
+from basketry.operators.rules import association_rules
+from basketry.sources.basket_files import read_baskets, read_users
+
+__all__ = [
+    "Recommender",
+    "association_rules",
+    "frequent_itemsets",
+    "match_rules",
+    "read_baskets",
+    "read_users",
+    "recommend",
+    "to_baskets",
+]

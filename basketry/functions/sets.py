@@ -1,10 +1,11 @@
 """Expressions over item lists. Items are integers or strings."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 Item = int | str
 
@@ -31,7 +32,20 @@ def item_type(frame: DataFrame, column: str = "items") -> DataType:
 
 def array_literal(values: Sequence[Item], element_type: DataType) -> Column:
     """A constant list."""
-    return F.expr(f"array({_sql_list(values)})").cast(ArrayType(element_type))
+    return F.expr(_sql_array(values, element_type))
+
+
+def item_mask(column: str, values: Sequence[Item], element_type: DataType) -> Column:
+    """A number with one bit for each of up to 64 values, set if the list column holds that value."""
+    known = _sql_array(values, element_type)
+    add_bit = f"(bits, element) -> bits | shiftleft(1L, array_position({known}, element) - 1)"
+    return F.expr(f"aggregate(array_intersect(`{column}`, {known}), 0L, {add_bit})")
+
+
+def holds_any(items: str, wanted: str) -> Column:
+    """Whether two null-free lists overlap. A few plain scans beat the hash set that ``arrays_overlap`` builds."""
+    scans = [f"array_contains({items}, get({wanted}, {place})) IS TRUE" for place in range(4)]
+    return F.expr(f"if(size({wanted}) <= {len(scans)}, {' OR '.join(scans)}, arrays_overlap({items}, {wanted}))")
 
 
 def is_among(column: str, values: Sequence[Item]) -> Column:
@@ -44,6 +58,11 @@ def elements_among(column: str, values: Sequence[Item]) -> Column:
     return F.expr(f"filter(`{column}`, element -> {_sql_membership('element', values)})")
 
 
+def _sql_array(values: Sequence[Item], element_type: DataType) -> str:
+    """The list as one JSON constant, so that plans grow by a few nodes and not by one per value."""
+    return f"from_json({_sql_list([json.dumps(list(values))])}, 'array<{element_type.simpleString()}>')"
+
+
 def _sql_membership(operand: str, values: Sequence[Item]) -> str:
     return f"{operand} IN ({_sql_list(values)})" if values else "false"
 

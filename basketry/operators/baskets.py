@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import Item
+from basketry.functions.sets import Item, holds_any
 from basketry.operators.containment import PatternIndex
 from basketry.plans.lineage import materialize
 
@@ -46,7 +46,7 @@ def count_search_hits(baskets: DataFrame, searches: DataFrame, key: str = "baske
     everything = searches.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
     index = PatternIndex(searches.unionByName(everything, allowMissingColumns=True).withColumns(cleaned), "all_of")
 
-    hits = index.join(baskets.select(key, "items"), key, ~F.arrays_overlap("items", "none_of"))
+    hits = index.join(baskets.select(key, "items"), key, ~holds_any("items", "none_of"))
     found = materialize(hits.groupBy("search_id").agg(F.count("*").alias("baskets")))
     answers = index.patterns.where(~F.col("is_total")).select("search_id").join(found, "search_id", "left").fillna(0)
     return answers.withColumn("support", F.col("baskets") / found.agg(F.max("baskets")).scalar())

@@ -1,42 +1,42 @@
 """The set containment join: which holders (users, baskets) hold all the items of which patterns (rules, searches).
 
 Testing every holder against every pattern would be a cross join. Instead each pattern is filed under one of its
-rarest items, its *anchor*, and a holder meets only the patterns anchored at its own items, in an equi-join. The
-items that patterns use most are also kept as bit masks on both sides, so that two ANDs settle nearly every meeting.
+rarest items, its *anchor*, and a holder meets only the patterns anchored at its own items, in an equi-join. The 64
+items that patterns use most are also kept as a bit mask on both sides, so that one AND settles nearly every meeting.
 
-Patterns are broadcast if their counted size allows. Otherwise those made of common items alone, whose anchors are
-the hot keys, are broadcast and the rest are shuffled. If even those are too many, they are shuffled with a salt.
+Patterns are broadcast if their counted size allows. Otherwise those with a common anchor, which are the hot keys,
+are broadcast and the rest are shuffled. If even those are too many, they are shuffled with a salt.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import array_literal, is_among, item_type
-from basketry.plans.lineage import measured
+from basketry.functions.sets import array_literal, is_among, item_mask, item_type
+from basketry.plans.lineage import measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width
 
-_MASK_WORDS = 2
+_COMMON_ITEMS = 256
+_MASKED_ITEMS = 64
 _MAX_SALTS = 256
+# One scan for the first item spares most rows the hash set that the general test builds.
+_HOLDS_UNMASKED = """size(_unmasked) = 0 OR array_contains(items, get(_unmasked, 0))
+    AND (size(_unmasked) = 1 OR size(array_except(_unmasked, items)) = 0)"""
 
 
 class PatternIndex:
     """Patterns prepared for any number of containment joins. ``required`` names their list of distinct items."""
 
     def __init__(self, patterns: DataFrame, required: str):
-        self._required = required
-        values = F.size(required) + len(patterns.columns) + _MASK_WORDS
+        values = F.size(required) + len(patterns.columns) + 2
         self.patterns, size = measured(patterns, values=F.sum(values), empty=F.count_if(F.size(required) == 0))
         self._values, self._has_empty = size["values"] or 0, bool(size["empty"])
         self._item_type = item_type(patterns, required)
 
         uses = self.patterns.select(F.explode(required).alias("item")).groupBy("item").count()
-        self._common = [row.item for row in uses.orderBy(F.desc("count"), "item").take(64 * _MASK_WORDS)]
+        self._common = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
 
-        filed, spark = self._filed_patterns(), patterns.sparkSession
-        is_hot = F.size("_uncommon") == 0
+        filed, spark = self._file_by_anchor(required), patterns.sparkSession
+        is_hot = self._is_hot("_anchor")
         if fits_broadcast(spark, self._values):
             self._broadcast, self._shuffled, self._salts = filed, None, 0
         elif fits_broadcast(spark, filed.where(is_hot).agg(F.sum(values)).first()[0] or 0):
@@ -54,70 +54,57 @@ class PatternIndex:
         ``key`` identifies a holder, and the sides share no column name. ``condition`` must hold as well. With
         ``outer``, every holder appears at least once, and may have any number of rows with a null pattern.
         """
-        condition = F.lit(True) if condition is None else condition
-        masked = holders.withColumns(self._masks("items", "_held"))
+        columns = holders.columns + self.patterns.columns
+        masked = holders.withColumn("_held", item_mask("items", self._common[:_MASKED_ITEMS], self._item_type))
         anchors = F.array_append("items", F.lit(None)) if self._has_empty else F.col("items")
         entries = masked.withColumn("_item", F.explode_outer(anchors) if outer else F.explode(anchors))
-        columns = holders.columns + self.patterns.columns
 
-        is_match = self._meets() & self._holds_uncommon() & condition
-        matches = entries.join(F.broadcast(self._broadcast), is_match, "left" if outer else "inner").select(columns)
+        meets = F.expr(f"_item {'<=>' if self._has_empty else '='} _anchor AND _needed & ~_held = 0")
+        holds = F.expr(_HOLDS_UNMASKED) if condition is None else F.expr(_HOLDS_UNMASKED) & condition
+        matches = entries.join(F.broadcast(self._broadcast), meets & holds, "left" if outer else "inner")
         if self._shuffled is None:
-            return matches
+            return matches.select(columns)
         # A holder's list travels once, to its surviving candidates, and not with each of its entries.
-        candidates = self._shuffled_candidates(entries.drop("items"), key).join(holders.select(key, "items"), key)
-        return matches.union(candidates.where(self._holds_uncommon() & condition).select(columns))
+        candidates = self._meet_by_shuffle(entries.drop("items"), key, meets).join(holders.select(key, "items"), key)
+        return matches.select(columns).union(candidates.where(holds).select(columns))
 
-    def _filed_patterns(self) -> DataFrame:
+    def _file_by_anchor(self, required: str) -> DataFrame:
+        """Add the ``_anchor``, the ``_needed`` mask, and the ``_unmasked`` items that neither of them vouches for."""
         common = array_literal(self._common, self._item_type)
-        least_common = F.try_element_at(F.array_intersect(common, self._required), F.lit(-1))
-        return (
-            self.patterns.withColumns(self._masks(self._required, "_needed"))
-            .withColumn("_uncommon", F.filter(self._required, lambda item: ~F.array_contains(common, item)))
-            .withColumn("_anchor", F.coalesce(F.try_element_at("_uncommon", F.lit(-1)), least_common))
-        )
 
-    def _masks(self, items: str, name: str) -> dict[str, Column]:
-        def mask(word: Column) -> Column:
-            places = F.array_remove(F.transform(items, lambda item: F.array_position(word, item)), 0)
-            one = F.lit(1).cast("bigint")
-            return F.aggregate(places, one - 1, lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", one, at)))
-
-        return {
-            f"{name}{start}": mask(array_literal(self._common[start : start + 64], self._item_type))
-            for start in range(0, len(self._common), 64)
-        }
-
-    def _meets(self) -> Column:
-        item, anchor = F.col("_item"), F.col("_anchor")
-        tests = [F.expr(f"_needed{start} & ~_held{start} = 0") for start in range(0, len(self._common), 64)]
-        return reduce(and_, tests, item.eqNullSafe(anchor) if self._has_empty else item == anchor)
-
-    @staticmethod
-    def _holds_uncommon() -> Column:
-        """The anchor needs no test, and one scan for another item spares most rows a hash set of the holder."""
-        return F.expr(
-            "size(_uncommon) <= 1 OR array_contains(items, get(_uncommon, 0)) "
-            "AND (size(_uncommon) = 2 OR size(array_except(_uncommon, items)) = 0)"
+        def with_rank(item: Column) -> Column:
+            rank = F.pmod(F.array_position(common, item) - 1, F.lit(_COMMON_ITEMS + 1))
+            return F.struct(rank.alias("rank"), item.alias("item"))
+
+        return with_column_once(self.patterns, "_ranked", F.transform(required, with_rank)).selectExpr(
+            "* EXCEPT (_ranked)",
+            "array_max(_ranked).item AS _anchor",
+            f"aggregate(_ranked, 0L, (bits, x) -> bits | if(x.rank < {_MASKED_ITEMS}, 1L << x.rank, 0L)) AS _needed",
+            f"filter(_ranked, x -> x.rank >= {_MASKED_ITEMS} AND x < array_max(_ranked)).item AS _unmasked",
         )
 
-    def _shuffled_candidates(self, entries: DataFrame, key: str) -> DataFrame:
-        at_hot_key = F.col("_item").isNull() | is_among("_item", self._common)
+    def _is_hot(self, item: str) -> Column:
+        return F.col(item).isNull() | is_among(item, self._common)
+
+    def _meet_by_shuffle(self, entries: DataFrame, key: str, meets: Column) -> DataFrame:
         if not self._salts:
-            return entries.where(~at_hot_key).join(self._shuffled, self._meets())
-        last_salt = F.when(F.size("_uncommon") == 0, self._salts - 1).otherwise(0)
+            return entries.where(~self._is_hot("_item")).join(self._shuffled, meets)
+        last_salt = F.when(self._is_hot("_anchor"), self._salts - 1).otherwise(0)
         patterns = self._shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        own_salt = F.when(at_hot_key, F.pmod(F.hash(key), F.lit(self._salts))).otherwise(0)
-        return entries.join(patterns, self._meets() & (own_salt == F.col("_salt")))
+        own_salt = F.when(self._is_hot("_item"), F.pmod(F.hash(key), F.lit(self._salts))).otherwise(0)
+        return entries.join(patterns, meets & (own_salt == F.col("_salt")))
+
 
+class ItemsetCounter:
+    """Counts the baskets that hold given sets of ``items``, however few they are."""
 
-def count_holders(itemsets: DataFrame, baskets: DataFrame, key: str, **counts: Column) -> DataFrame:
-    """Count, for given ``items``, the baskets that hold them, however few. Sets that none holds get zeros.
+    def __init__(self, itemsets: DataFrame):
+        numbered = itemsets.select(F.monotonically_increasing_id(), "items")
+        self._index = PatternIndex(numbered.toDF("itemset_id", "itemset"), "itemset")
 
-    Each keyword names a result column and gives the condition on a basket under which it counts there. Without
-    any, ``freq`` counts them all.
-    """
-    counts = counts or {"freq": F.lit(True)}
-    index = PatternIndex(itemsets.select(F.col("items").alias("itemset")), "itemset")
-    found = index.join(baskets, key).groupBy("itemset").agg(*(F.count_if(c).alias(name) for name, c in counts.items()))
-    return index.patterns.join(found, "itemset", "left").fillna(0).withColumnRenamed("itemset", "items")
+    def count(self, baskets: DataFrame, key: str, **counts: Column) -> DataFrame:
+        """``items`` and one count per keyword, of the holding baskets that meet its condition. Counts may be 0."""
+        totals = (F.count_if(condition).alias(name) for name, condition in counts.items())
+        found = self._index.join(baskets, key).groupBy("itemset_id").agg(*totals)
+        all_sets = self._index.patterns.join(found, "itemset_id", "left").fillna(0)
+        return all_sets.select(F.col("itemset").alias("items"), *counts)

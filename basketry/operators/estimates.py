@@ -47,11 +47,11 @@ def estimate_buyers(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("buyers", F.least(F.hll_sketch_estimate("sketch"), "purchases")).drop("sketch")
 
 
-def sample_size(error: float) -> int:
-    """How many sampled baskets put a share within ``error`` of the truth, by Hoeffding's inequality."""
+def sample_size(error: float, variance: float) -> int:
+    """How many sampled baskets put a share within ``error`` of the truth, by Bernstein's inequality."""
     if not 0 < error < 1:
         raise ValueError(f"error must lie in (0, 1), got {error}")
-    return math.ceil(math.log(2 / _RISK_PER_PATTERN) / (2 * error**2))
+    return math.ceil(2 * (variance + error / 3) * math.log(2 / _RISK_PER_PATTERN) / error**2)
 
 
 def sample_baskets(lines: DataFrame, size: int, seed: int = 0) -> tuple[DataFrame, float]:
@@ -69,15 +69,16 @@ def sample_baskets(lines: DataFrame, size: int, seed: int = 0) -> tuple[DataFram
 
 def approximate_itemsets(lines: DataFrame, min_support: float, error: float, seed: int = 0) -> DataFrame:
     """``items, support`` of the frequent sets of a sample of basket lines, each support within ``error``."""
-    baskets, _ = sample_baskets(lines, sample_size(error), seed)
+    baskets, _ = sample_baskets(lines, sample_size(error, variance=0.25), seed)
     return frequent_itemsets(baskets, min_support).select("items", (F.col("freq") / F.col("baskets")).alias("support"))
 
 
 def approximate_pairs(lines: DataFrame, min_support: float, error: float, seed: int = 0) -> DataFrame:
-    """``item_a, item_b, estimate`` of the frequent pairs of a sample, each within ``error`` times all baskets.
+    """``item_a, item_b, estimate`` from a sample of basket lines, each count within ``error`` times all baskets.
 
-    Half of the error is left for the number of baskets, which the sample estimates too.
+    Every pair that reaches ``min_support`` is listed, and none that falls short of it by more than ``error``.
     """
-    baskets, fraction = sample_baskets(lines, sample_size(error / 2), seed)
+    size = max(sample_size(error, variance=1), sample_size(error / 2, variance=min_support))
+    baskets, fraction = sample_baskets(lines, size, seed)
     estimate = F.round(F.col("together") / fraction).cast("bigint")
-    return item_links(baskets, min_support).select("item_a", "item_b", estimate.alias("estimate"))
+    return item_links(baskets, max(0.0, min_support - error / 2)).select("item_a", "item_b", estimate.alias("estimate"))

@@ -23,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph by a constant factor per iteration, where spreading labels would need as many as the longest path has links
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, n_edges = counted(both_ways(links.select("item_a", "item_b")), materialize_table)
-    merges = []
+    edges, merges = materialize_table(both_ways(links.select("item_a", "item_b"))), []
     for seed in count():
         first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in edges.columns))
         merge, n_nodes = counted(edges.groupBy("item").agg(F.min(first)["node"].alias("label")), materialize_table)
@@ -43,28 +42,28 @@ def communities(links: DataFrame) -> DataFrame:
     and one that nobody picks joins its pick. Merges follow links, so communities stay connected. This repeats on
     the shrunken graph for as long as modularity rises.
     """
-    edges, size = measured(both_ways(links.select("item_a", "item_b", "weight")), materialize_table, all=F.sum("weight"))
-    total = size["all"] or 1.0
-    is_inside = F.col("item") == F.col("neighbour")
-    merges, best = [edges.select("item", F.col("item").alias("label")).distinct()], float("-inf")
+    edges = both_ways(links.select("item_a", "item_b", "weight"))
+    edges, size = measured(edges, materialize_table, weight=F.sum("weight"))
+    total, is_inside = size["weight"] or 1.0, F.col("item") == F.col("neighbour")
+    modularity = F.sum(F.coalesce("inside", F.lit(0)) / total - (F.col("degree") / total) ** 2)
+
+    merges, best = [], None
     while True:
         nodes = edges.groupBy("item").agg(
-            F.sum("weight").alias("degree"), F.sum(F.when(is_inside, F.col("weight")).otherwise(0)).alias("inside")
+            F.sum("weight").alias("degree"), F.sum(F.when(is_inside, F.col("weight"))).alias("inside")
         )
-        modularity = F.sum(F.col("inside") / total - (F.col("degree") / total) ** 2)
         nodes, level = measured(nodes, materialize_table, nodes=F.count("*"), modularity=modularity)
-        if level["nodes"] and level["modularity"] <= best:
-            merges.pop()
-            break
+        if merges and level["modularity"] <= best:
+            return _final_groups([*merges[:-1], merges[-1].withColumn("label", F.col("item"))])
         best = level["modularity"]
-        merge = _best_merges(edges.where(~is_inside), broadcast_if_small(nodes.drop("inside"), 2 * level["nodes"]), total)
-        merge, n_merged = counted(merge, materialize_table)
-        if not n_merged:
-            break
+
+        merge = _best_merges(edges.where(~is_inside), nodes.drop("inside"), level["nodes"], total)
+        merge, moves = measured(merge, materialize_table, made=F.count_if(F.col("item") != F.col("label")))
         merges.append(merge)
-        merged = _relabel(edges, merge, n_merged).groupBy("item", "neighbour").agg(F.sum("weight").alias("weight"))
-        edges = materialize_table(merged)
-    return _final_groups(merges)
+        if not moves["made"]:
+            return _final_groups(merges)
+        merged = _relabel(edges, merge, level["nodes"]).groupBy("item", "neighbour")
+        edges = materialize_table(merged.agg(F.sum("weight").alias("weight")))
 
 
 def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -96,30 +95,33 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
             return nodes.join(scores.drop("previous"), "item")
 
 
-def _best_merges(edges: DataFrame, degrees: DataFrame, total: float) -> DataFrame:
-    """``item, label`` for the communities that merge into another in this iteration."""
+def _best_merges(edges: DataFrame, degrees: DataFrame, n_nodes: int, total: float) -> DataFrame:
+    """``item, label``: for every community, the one that it belongs to after this iteration."""
+    lookup = broadcast_if_small(degrees, 2 * n_nodes)
     gain = F.col("weight") - F.col("degree") * F.col("neighbour_degree") / total
-    # Rounding keeps the two directions of a link equal although their weights were added in different orders.
+    # Single precision keeps the two directions of a link equal although their weights were added in different orders.
     preference = F.struct((-gain).cast("float"), "neighbour")
     picks = materialize_table(
-        edges.join(degrees, "item")
-        .join(degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
+        edges.join(lookup, "item")
+        .join(lookup.toDF("neighbour", "neighbour_degree"), "neighbour")
         .where(gain > 0)
         .groupBy("item")
         .agg(F.min(preference)["neighbour"].alias("pick"))
     )
-    path = picks.join(picks.toDF("pick", "second"), "pick").join(picks.toDF("second", "third"), "second")
-    path = path.join(picks.select(F.col("pick").alias("item"), F.lit(True).alias("picked")).distinct(), "item", "left")
-    item, pick, second, third = (F.col(name) for name in ("item", "pick", "second", "third"))
+    paths = picks.join(picks.toDF("pick", "second"), "pick").join(picks.toDF("second", "third"), "second")
+    picked = picks.select(F.col("pick").alias("item"), F.lit(True).alias("picked")).distinct()
+
+    item, pick, second, third = map(F.col, ("item", "pick", "second", "third"))
     home_of_pick = F.when(third == pick, F.least(pick, second)).otherwise(pick)
-    return path.where((second == item) | F.col("picked").isNull()).select(item, home_of_pick.alias("label"))
+    label = F.coalesce(F.when((second == item) | F.col("picked").isNull(), home_of_pick), item)
+    return degrees.join(paths, "item", "left").join(picked, "item", "left").select(item, label.alias("label"))
 
 
-def _relabel(edges: DataFrame, merge: DataFrame, size: int) -> DataFrame:
-    """Move both ends of every edge to their new label, if they have one."""
+def _relabel(edges: DataFrame, merge: DataFrame, n_nodes: int) -> DataFrame:
+    """Move both ends of every edge to their new label."""
     for end in ("item", "neighbour"):
-        labels = broadcast_if_small(merge.toDF(end, "label"), 2 * size)
-        edges = edges.join(labels, end, "left").withColumn(end, F.coalesce("label", end)).select(edges.columns)
+        labels = broadcast_if_small(merge.toDF(end, "label"), 2 * n_nodes)
+        edges = edges.join(labels, end).withColumn(end, F.col("label")).select(edges.columns)
     return edges
 
 

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import Item, array_literal, item_type
 from basketry.functions.thresholds import check_positive, required_count
-from basketry.operators.containment import count_holders
+from basketry.operators.containment import ItemsetCounter
 from basketry.operators.items import item_counts, keep_items
 from basketry.operators.itemsets import closed_itemsets, single_items
 from basketry.operators.mining import SearchSpace, frequent_itemsets, pack_baskets
@@ -15,6 +15,8 @@ from basketry.operators.pairs import pair_counts
 from basketry.plans.lineage import materialize, measured
 from basketry.plans.sizing import small_frame
 
+_LEADERS_PER_PASS = 2_000
+
 
 def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     """``position, items, freq`` of the ``k`` most common sets of two or more items; ties go to the smaller set.
@@ -63,8 +65,8 @@ def itemset_drift(baskets: DataFrame, is_late: Column, min_support: float, key:
         F.max(F.when(~late, F.col("freq"))).alias("early_freq"), F.max(F.when(late, F.col("freq"))).alias("late_freq")
     )
     early_freq, late_freq = F.col("early_freq"), F.col("late_freq")
-    one_sided = known.where(early_freq.isNull() | late_freq.isNull())
-    counts = known.dropna().unionByName(count_holders(one_sided, periods, key, early_freq=~late, late_freq=late))
+    one_sided = ItemsetCounter(known.where(early_freq.isNull() | late_freq.isNull()))
+    counts = known.dropna().unionByName(one_sided.count(periods, key, early_freq=~late, late_freq=late))
 
     status = (
         F.when(early_freq < required_count(sizes["early"], min_support), "emerged")
@@ -84,33 +86,40 @@ def summarize_patterns(baskets: DataFrame, k: int, min_support: float, key: str
     """
     check_positive("k", k)
     itemsets = frequent_itemsets(baskets, min_support)
-    candidates = materialize(closed_itemsets(itemsets).where(F.size("items") > 1).select("items", "freq"))
+    counter = ItemsetCounter(closed_itemsets(itemsets).where(F.size("items") > 1))
     unexplained = keep_items(baskets.select(key, "items"), single_items(itemsets))
     saved = (F.col("used") * (F.size("items") - 1)).alias("saved")
 
     chosen = []
     while len(chosen) < k:
-        unexplained = materialize(unexplained.where(F.size("items") > 1))
-        worth = count_holders(candidates, unexplained, key, used=F.lit(True)).select("items", "used", saved)
-        leaders = worth.where(F.col("used") > 0).orderBy(F.desc("saved"), "items").take(50 * k)
-        if not leaders:
+        unexplained = materialize(unexplained)
+        worth = counter.count(unexplained, key, used=F.lit(True)).where(F.col("used") > 0).select("*", saved)
+        picks = _independent_leaders(worth.orderBy(F.desc("saved"), "items").take(_LEADERS_PER_PASS))[: k - len(chosen)]
+        if not picks:
             break
-        touched = set()
-        for leader in leaders:
-            if len(chosen) < k and touched.isdisjoint(leader["items"]) and 2 * leader.saved >= leaders[0].saved:
-                touched.update(leader["items"])
-                chosen.append((len(chosen), *leader))
-                unexplained = _without_set(unexplained, leader["items"])
+        chosen += picks
+        unexplained = _without_sets(unexplained, [pick["items"] for pick in picks])
 
     schema = f"position int, items array<{item_type(baskets).simpleString()}>, used bigint, saved bigint"
-    return small_frame(baskets.sparkSession, chosen, schema).join(candidates, "items")
+    summary = small_frame(baskets.sparkSession, [(place, *pick) for place, pick in enumerate(chosen)], schema)
+    return summary.join(itemsets.select("items", "freq"), "items")
+
+
+def _independent_leaders(leaders: list[Row]) -> list[Row]:
+    """The best set, and each later one that shares no item with those taken and saves at least half as much."""
+    picks, touched = [], set()
+    for leader in leaders:
+        if touched.isdisjoint(leader["items"]) and 2 * leader.saved >= leaders[0].saved:
+            picks.append(leader)
+            touched.update(leader["items"])
+    return picks
 
 
-def _without_set(baskets: DataFrame, itemset: list[Item]) -> DataFrame:
-    """Take a set out of the baskets that hold all of it."""
-    reduced = baskets.withColumn("rest", F.array_except("items", array_literal(itemset, item_type(baskets))))
-    held_all = F.size("items") - F.size("rest") == len(itemset)
-    return reduced.withColumn("items", F.when(held_all, F.col("rest")).otherwise(F.col("items"))).drop("rest")
+def _without_sets(baskets: DataFrame, itemsets: list[list[Item]]) -> DataFrame:
+    """Take each of some disjoint sets out of the baskets that hold all of it."""
+    literals = [array_literal(itemset, item_type(baskets)) for itemset in itemsets]
+    held = [F.when(F.size(F.array_except(items, "items")) == 0, items).otherwise(F.array()) for items in literals]
+    return baskets.withColumn("items", F.array_except("items", F.concat(*held)))
 
 
 def _items_of_top_pairs(baskets: DataFrame, k: int) -> DataFrame:

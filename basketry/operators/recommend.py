@@ -12,6 +12,7 @@ from basketry.operators.items import item_counts, rank_items
 from basketry.operators.rules import RULE_COLUMNS, preference, rule_priority
 from basketry.plans.lineage import counted, materialize, materialize_table
 from basketry.plans.ordering import top_per_group, with_sort_key
+from basketry.plans.sizing import shuffle_width
 
 
 class Recommender:
@@ -111,10 +112,11 @@ def rule_closure(users: DataFrame, rules: DataFrame, key: str = "user_key") -> D
     Only users who have just gained something go on to the next step.
     """
     index = PatternIndex(rules.select("antecedent", "consequent"), "antecedent")
-    active, gains = materialize(users.select(key, "items")), []
+    active, gains, width = materialize(users.select(key, "items")), [], shuffle_width(users.sparkSession)
     for step in count(1):
         new = index.join(active, key, _lacks_consequent()).groupBy(key).agg(F.collect_set("consequent").alias("new"))
-        gainers, n_gainers = counted(active.join(new, key), materialize_table)
+        # Matching costs far more than these rows' size suggests, so they are kept from being coalesced.
+        gainers, n_gainers = counted(active.repartition(width, key).join(new, key), materialize_table)
         gains.append(gainers.select(key, F.explode("new").alias("item"), F.lit(step).alias("gained_in")))
         if not n_gainers:
             break

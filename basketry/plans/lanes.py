@@ -57,8 +57,10 @@ def apply_in_lanes(
         return kernel(lane, shard) if lane.num_rows and shard.num_rows else pa.table({})
 
     task = F.col("lane").cast("bigint") * shards + F.col("shard") + (F.hash(*by) if by else 0)
+    # toDF gives the columns new identities; a cogroup rejects sides that share a column of a common ancestor.
     left, right = (
-        side.withColumn("task", F.pmod(task, F.lit(partitions)).cast("int"))
+        side.toDF(*side.columns)
+        .withColumn("task", F.pmod(task, F.lit(partitions)).cast("int"))
         .repartitionById(partitions, "task")
         .groupBy("task", *by, "lane", "shard")
         for side in (data, patterns)

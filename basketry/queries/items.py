@@ -55,7 +55,7 @@ def greedy_item_coverage(spark: SparkSession, sf_dir: str, k: int = 20) -> DataF
 
 def approx_heavy_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair in 1% of the baskets and none below 0.8%, with estimated counts, from a sample of fixed size."""
-    return estimates.approximate_pairs(Warehouse(spark, sf_dir).texts("basket_lines"), 0.009, error=0.001)
+    return estimates.approximate_pairs(Warehouse(spark, sf_dir).texts("basket_lines"), 0.01, error=0.002)
 
 
 def approx_item_reach(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folder handling on any Hadoop file system.
 
 Outputs are written beside their destination and renamed into place, so a reader sees a whole output or none.
-An output that is replaced is kept in a ``_replaced`` folder next to it.
+An output that is replaced is kept next to the new one, under a name that starts with ``_replaced``.
 """
 
 import hashlib
@@ -73,10 +73,10 @@ class Location:
         """Let ``write`` fill a staging path, then move that here in one step."""
         if not overwrite:
             self.require_absent()
-        staged = self._hidden_sibling("_staging")
+        staged = self._hidden_sibling("staging")
         result = write(staged.path)
         if overwrite and self.exists():
-            self.move_to(self._hidden_sibling("_replaced"))
+            self.move_to(self._hidden_sibling(f"replaced-{self._path.getName()}"))
         staged.move_to(self)
         return result
 
@@ -90,9 +90,8 @@ class Location:
     def _entries(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []
 
-    def _hidden_sibling(self, folder: str) -> "Location":
-        parent, name = posixpath.split(self.path)
-        return Location(self.spark, posixpath.join(parent, folder, f"{name}-{uuid.uuid4().hex}"))
+    def _hidden_sibling(self, label: str) -> "Location":
+        return Location(self.spark, posixpath.join(posixpath.dirname(self.path), f"_{label}-{uuid.uuid4().hex}"))
 
 
 def digest(content: Any) -> str:

@@ -48,12 +48,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load a table of long texts, which cost far more to process than to read.
 
-    One that is too small to give every core a split is spread by its unique first column. A large one is not.
+    One whose splits would leave half the cores idle is spread by its first column. A large one is not shuffled.
     """
     table = read_table(spark, folder, name)
     size = Location(spark, table_path(folder, name)).size()
     tasks = min(task_slots(spark), size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 + size // _SPLIT_BYTES else table
+    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * (1 + size // _SPLIT_BYTES) else table
 
 
 def write_table(frame: DataFrame, path: str, overwrite: bool = False) -> int:

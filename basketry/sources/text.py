@@ -1,6 +1,7 @@
 """Text inputs and outputs. A path is one file, or a folder whose files count in name order."""
 
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    splits = sorted(lines.groupBy("file", "split_start").agg(F.min("arrival"), F.count("*")).collect())
+    splits = lines.groupBy("file", "split_start").agg(F.min("arrival"), F.count("*")).collect()
+    splits.sort(key=lambda split: (unquote(split.file), split.split_start))
     positions = accumulate((size for *_, size in splits), initial=0)
     shifts = [(file, start, position - first) for (file, start, first, _), position in zip(splits, positions)]
     shift_table = small_frame(spark, shifts, "file string, split_start bigint, shift bigint")

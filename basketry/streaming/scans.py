@@ -1,11 +1,12 @@
 """Jobs over a stream of till scans."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.times import day_of, epoch_seconds, interval, seconds_between
+from basketry.functions.times import day_of, interval, seconds_between
 from basketry.operators.purchases import purchases, without_copies
 from basketry.operators.timeline import conversions, merge_visits, visit_pieces
 from basketry.plans.ordering import top_per_group
@@ -50,8 +51,8 @@ class VisitBaskets(StreamJob):
     """Keeps ``visits``: a basket per run of a user's purchases without a longer pause than ``gap``.
 
     Open visits are in the table too. A batch may extend a visit or join several, and then replaces their rows.
-    Purchases that come too late go to ``late``. Copies are removed in the state store, which forgets a scan
-    ``max_delay`` after its arrival, so the stream must be in order of arrival to within that time.
+    Purchases that come too late go to ``late``. Copies are recognized from a table of scan ids by day. A watermark
+    would need less state, but would silently drop scans from a file that is picked up out of order.
     """
 
     def __init__(
@@ -60,27 +61,25 @@ class VisitBaskets(StreamJob):
         super().__init__(spark, folder)
         self._gap, self._max_delay = gap, max_delay
         self.late = VersionedTable(spark, f"{folder}/late")
+        self._seen = VersionedTable(spark, f"{folder}/seen", partition_by=["day"])
         keys = ["ended_on", "user_key", "first_event_id"]
         self.visits = KeyedTable(spark, f"{folder}/visits", keys, partition_by=["ended_on"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            purchases(stream, with_user=True)
-            .withColumn("arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
-            .withWatermark("arrival", f"{self._max_delay.total_seconds():.0f} seconds")
-            .dropDuplicates(["event_id", "arrival"])
-            .drop("arrival")
-        )
+        return purchases(stream, with_user=True).withColumn("day", day_of(F.col("event_at")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         on_time = batch.where(~_is_late(self._max_delay))
         self.late.commit(batch.where(_is_late(self._max_delay)), version)
+        self._seen.commit(on_time.select("event_id", "day"), version)
 
-        pieces, reopened = visit_pieces(on_time, self._gap), None
-        if version:
-            reach = on_time.agg(day_of(F.min("event_at") - interval(self._gap))).first()[0]
+        days, new, reopened = dates_in(on_time, "day"), on_time, None
+        if version and days:
+            new = on_time.join(self._seen.read(before=version).where(F.col("day").isin(days)), "event_id", "left_anti")
             own = self.visits.read(before=version, among=on_time.select("user_key").distinct())
-            reopened = own.where(F.col("ended_on") >= reach)
+            reopened = own.where(F.col("ended_on") >= days[0] - _whole_days(self._gap) * _DAY)
+        pieces = visit_pieces(new.select("event_id", "user_key", "item", "event_at").distinct(), self._gap)
+        if reopened is not None:
             pieces = pieces.unionByName(reopened.drop("ended_on"))
         visits = merge_visits(pieces, self._gap).withColumn("ended_on", day_of(F.col("last_at")))
         self.visits.upsert(visits, version, replacing=reopened)
@@ -109,7 +108,7 @@ class OfferConversions(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._timeline.commit(batch.dropna(subset="user_key"), version)
-        offsets = [days * _DAY for days in range(-(-self._within // _DAY) + 1)]
+        offsets = [days * _DAY for days in range(_whole_days(self._within) + 1)]
         offer_days = {day - offset for day in dates_in(batch, "day") for offset in offsets}
         purchase_days = {day + offset for day in offer_days for offset in offsets}
 
@@ -122,3 +121,7 @@ class OfferConversions(StreamJob):
 
 def _is_late(max_delay: timedelta) -> Column:
     return F.col("received_at") > F.col("event_at") + interval(max_delay)
+
+
+def _whole_days(length: timedelta) -> int:
+    return math.ceil(length / _DAY)

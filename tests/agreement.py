@@ -20,6 +20,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of `run_sql`."""
+    return list(zip(*(column.to_pylist() for column in run_sql(folder, sql).columns)))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
