@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _WITHOUT_PADDING = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 _NUMERIC_BODY = r"\A[\x00-\x20]*+([0-9+ -]*[0-9])[\x00-\x20]*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_ITEMSET_LINE = r"\A[\x00-\x20]*+(-?[0-9]{1,18}+(?: -?[0-9]{1,18}+)*+): ([0-9]{1,18})[\x00-\x20]*+\z"
+_ITEMSET_LINE = r"\A[\x00-\x20]*+(-?[0-9]{1,18}+(?: -?[0-9]{1,18}+)*+: [0-9]{1,18})[\x00-\x20]*+\z"
 _NOT_AN_ITEM = 1 << 40
 
 
@@ -52,8 +52,7 @@ def first_repeat(values: Column) -> Column:
     return F.array_position(in_step, False) - 1
 
 
-def itemset_fields(line: Column) -> Column:
-    """``struct(items, freq)`` of an itemset line, with the items as a sorted set. Null if it is unreadable."""
-    items = F.split(F.regexp_extract(line, _ITEMSET_LINE, 1), " ").try_cast("array<bigint>")
-    freq = F.regexp_extract(line, _ITEMSET_LINE, 2).try_cast("bigint")
-    return F.when(freq.isNotNull(), F.struct(F.sort_array(F.array_distinct(items)).alias("items"), freq.alias("freq")))
+def itemset_numbers(line: Column) -> Column:
+    """The items of an itemset line followed by its count. A single null if the line is unreadable."""
+    body = F.regexp_extract(F.coalesce(line, F.lit("")), _ITEMSET_LINE, 1)
+    return F.split(F.replace(body, F.lit(":")), " ").try_cast("array<bigint>")

@@ -36,10 +36,9 @@ def array_literal(values: Sequence[Item], element_type: DataType) -> Column:
 
 
 def item_mask(column: str, values: Sequence[Item], element_type: DataType) -> Column:
-    """A number with one bit for each of up to 64 values, set if the list column holds that value."""
-    known = _sql_array(values, element_type)
-    add_bit = f"(bits, element) -> bits | shiftleft(1L, array_position({known}, element) - 1)"
-    return F.expr(f"aggregate(array_intersect(`{column}`, {known}), 0L, {add_bit})")
+    """A list column whose elements are among up to 64 values, as a number with one bit per value. Never null."""
+    bit = f"shiftleft(1L, array_position({_sql_array(values, element_type)}, element) - 1)"
+    return F.expr(f"coalesce(aggregate(`{column}`, 0L, (bits, element) -> bits | {bit}), 0L)")
 
 
 def holds_any(items: str, wanted: str) -> Column:

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.compare import BASELINE, compare_runs, diff_itemsets, parse_itemset_lines
+from basketry.operators.compare import BASELINE, compare_runs, diff_itemsets
+from basketry.operators.parsing import parse_itemset_lines
 from basketry.plans.sizing import small_frame
 from basketry.sources.tables import write_table
 from basketry.sources.text import read_numbered_lines

@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 
 from basketry.kernels.arrays import encode, encode_lists, list_column, places_by_code, sorted_alphabet
 
+# What every block and prefix knows of its group: its key, its size, its threshold and its number of lanes.
+GROUP_FACTS = ("group", "baskets", "min_count", "lanes")
+
 _BLOCK_BASKETS = 16_384
 _SCOUT_WORDS = 1_024
 _SCOUT_SLACK = 0.98
@@ -23,8 +26,8 @@ _SCOUT_MIN_EVIDENCE = 8
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``group, items`` into blocks ``group, n_baskets, items, bits``."""
-    for whole in batches:
+    """Turn ``group, items`` into blocks ``group, n_baskets, items, bits``. Rows with a null are skipped."""
+    for whole in map(pc.drop_null, batches):
         for start in range(0, whole.num_rows, _BLOCK_BASKETS):
             batch = whole.slice(start, _BLOCK_BASKETS)
             groups, group_codes = sorted_alphabet(batch["group"])
@@ -56,7 +59,8 @@ def propose_prefixes(blocks: pa.Table, budget: int, max_length: int | None) -> p
             codes, counts = _extensions(sample, list(prefix), needed)
             for code, count in zip(codes.tolist(), counts.tolist()):
                 heapq.heappush(waiting, (-count, length + 1, (*prefix, code)))
-    return pa.table({"prefix": list_column(proposed, alphabet), "group": pa.repeat(blocks["group"][0], len(proposed))})
+    facts = {name: pa.repeat(blocks[name][0], len(proposed)) for name in GROUP_FACTS}
+    return pa.table({"prefix": list_column(proposed, alphabet), **facts})
 
 
 def count_extensions(blocks: pa.Table, prefixes: pa.Table) -> pa.Table:
@@ -70,8 +74,8 @@ def count_extensions(blocks: pa.Table, prefixes: pa.Table) -> pa.Table:
     codes, counts = zip(*(_extensions(bitmaps, row, needed) for row in encode_lists(prefixes["prefix"], alphabet)))
     return pa.table(
         {
-            "group": prefixes["group"],
             "prefix": prefixes["prefix"].cast(pa.list_(alphabet.type)),
+            **{name: prefixes[name] for name in GROUP_FACTS},
             "item": list_column(codes, alphabet),
             "freq": list_column(counts),
         }

@@ -28,12 +28,12 @@ class PatternIndex:
 
     def __init__(self, patterns: DataFrame, required: str):
         values = F.size(required) + len(patterns.columns) + 2
-        self.patterns, size = measured(patterns, values=F.sum(values), empty=F.count_if(F.size(required) == 0))
-        self._values, self._has_empty = size["values"] or 0, bool(size["empty"])
+        self.patterns, seen = measured(patterns, rows=F.count("*"), values=F.sum(values), least=F.min(F.size(required)))
+        self.size, self._values, self._has_empty = seen["rows"], seen["values"] or 0, seen["least"] == 0
         self._item_type = item_type(patterns, required)
 
         uses = self.patterns.select(F.explode(required).alias("item")).groupBy("item").count()
-        self._common = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
+        self.common_items = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
 
         filed, spark = self._file_by_anchor(required), patterns.sparkSession
         is_hot = self._is_hot("_anchor")
@@ -55,9 +55,9 @@ class PatternIndex:
         ``outer``, every holder appears at least once, and may have any number of rows with a null pattern.
         """
         columns = holders.columns + self.patterns.columns
-        masked = holders.withColumn("_held", item_mask("items", self._common[:_MASKED_ITEMS], self._item_type))
+        masked = self._with_mask(holders, "items", "_held").drop("_masked")
         anchors = F.array_append("items", F.lit(None)) if self._has_empty else F.col("items")
-        entries = masked.withColumn("_item", F.explode_outer(anchors) if outer else F.explode(anchors))
+        entries = masked.withColumn("_item", F.explode_outer(anchors))
 
         meets = F.expr(f"_item {'<=>' if self._has_empty else '='} _anchor AND _needed & ~_held = 0")
         holds = F.expr(_HOLDS_UNMASKED) if condition is None else F.expr(_HOLDS_UNMASKED) & condition
@@ -70,21 +70,21 @@ class PatternIndex:
 
     def _file_by_anchor(self, required: str) -> DataFrame:
         """Add the ``_anchor``, the ``_needed`` mask, and the ``_unmasked`` items that neither of them vouches for."""
-        common = array_literal(self._common, self._item_type)
-
-        def with_rank(item: Column) -> Column:
-            rank = F.pmod(F.array_position(common, item) - 1, F.lit(_COMMON_ITEMS + 1))
-            return F.struct(rank.alias("rank"), item.alias("item"))
-
-        return with_column_once(self.patterns, "_ranked", F.transform(required, with_rank)).selectExpr(
-            "* EXCEPT (_ranked)",
-            "array_max(_ranked).item AS _anchor",
-            f"aggregate(_ranked, 0L, (bits, x) -> bits | if(x.rank < {_MASKED_ITEMS}, 1L << x.rank, 0L)) AS _needed",
-            f"filter(_ranked, x -> x.rank >= {_MASKED_ITEMS} AND x < array_max(_ranked)).item AS _unmasked",
-        )
+        common = array_literal(self.common_items, self._item_type)
+        rarest_last = F.array_union(F.array_intersect(common, required), required)
+        filed = with_column_once(self.patterns, "_anchor", F.try_element_at(rarest_last, F.lit(-1)))
+        filed = self._with_mask(filed, required, "_needed")
+        unmasked = F.array_except(required, F.array_append("_masked", F.col("_anchor")))
+        return filed.withColumn("_unmasked", unmasked).drop("_masked")
+
+    def _with_mask(self, frame: DataFrame, items: str, name: str) -> DataFrame:
+        """The masked items are picked out in compiled code first, as the lambda that sets their bits is not."""
+        maskable = self.common_items[:_MASKED_ITEMS]
+        picked = with_column_once(frame, "_masked", F.array_intersect(array_literal(maskable, self._item_type), items))
+        return picked.withColumn(name, item_mask("_masked", maskable, self._item_type))
 
     def _is_hot(self, item: str) -> Column:
-        return F.col(item).isNull() | is_among(item, self._common)
+        return F.col(item).isNull() | is_among(item, self.common_items)
 
     def _meet_by_shuffle(self, entries: DataFrame, key: str, meets: Column) -> DataFrame:
         if not self._salts:

@@ -17,9 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import item_type
 from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive
 from basketry.kernels import bitmaps
+from basketry.kernels.bitmaps import GROUP_FACTS
 from basketry.operators.items import frequent_items, keep_items
 from basketry.plans.lanes import PATTERNS_PER_SHARD, apply_in_lanes, shard_count
 from basketry.plans.lineage import materialize, measured
@@ -57,11 +57,13 @@ def pack_baskets(baskets: DataFrame, by: str | None = None) -> DataFrame:
     """Pack baskets that are cut down to few items into blocks of bitmaps, without a shuffle.
 
     A block is a self-contained row, so blocks can be stored, and those of several inputs can be mined together.
+    Its ``turn`` deals it to a lane.
     """
-    grouped = baskets.where(F.col("items").isNotNull() & _group(by).isNotNull()).select(_group(by), "items")
-    group, items = (field.dataType.simpleString() for field in grouped.schema)
-    blocks = grouped.mapInArrow(bitmaps.pack_blocks, f"group {group}, n_baskets bigint, items {items}, bits array<bigint>")
-    return blocks.withColumn("turn", F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32))
+    grouped = baskets.select(_group(by), "items")
+    group, items = (kind for _, kind in grouped.dtypes)
+    schema = f"group {group}, n_baskets bigint, items {items}, bits array<bigint>"
+    turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32)
+    return grouped.mapInArrow(bitmaps.pack_blocks, schema).withColumn("turn", turn)
 
 
 class SearchSpace:
@@ -79,18 +81,14 @@ class SearchSpace:
             groups.withColumn("lanes", lanes.cast("int")), lanes=F.sum("lanes"), values=F.sum(F.size("alphabet") + 4)
         )
         self._lanes, self._values = size["lanes"] or 1, size["values"] or 0
-        self._group_type = groups.schema["group"].dataType.simpleString()
-        self._list_type = f"array<{item_type(groups, 'alphabet').simpleString()}>"
+        self._roots = self._groups.select(F.slice("alphabet", 1, 0).alias("prefix"), *GROUP_FACTS)
+        self._prefix_schema = ", ".join(f"{name} {kind}" for name, kind in self._roots.dtypes)
 
     def items(self) -> DataFrame:
         """The items that are frequent in any group."""
         items = self._groups.select(F.explode("alphabet").alias("item"))
         return items.distinct() if self._by else items
 
-    def single_prefixes(self) -> DataFrame:
-        """``prefix, group`` for every frequent item alone."""
-        return self._groups.select(F.explode(F.transform("alphabet", lambda item: F.array(item))).alias("prefix"), "group")
-
     def frequent_sets(
         self, blocks: DataFrame, max_size: int | None = None, guesses: int = PATTERNS_PER_SHARD
     ) -> DataFrame:
@@ -105,51 +103,43 @@ class SearchSpace:
         return reduce(DataFrame.union, passes).select(*group, F.sort_array("prefix").alias("items"), "freq", "baskets")
 
     def guess(self, blocks: DataFrame, budget: int, max_size: int | None = None) -> DataFrame:
-        """``prefix, group``: sets that are probably worth extending, always with the empty set."""
+        """Each ``prefix`` that is probably worth extending. The empty set and the single items always are."""
         max_length = max_size and max_size - 1
+        if max_length == 0:
+            return self._roots
+        singles = self._groups.withColumn("item", F.explode("alphabet")).select(F.array("item"), *GROUP_FACTS)
         proposals = (
             self._in_lanes(blocks)
             .where(F.col("lane") < _SCOUT_LANES)
-            .repartition(min(self._lanes * 2, shuffle_width(blocks.sparkSession)), "group", "lane")
+            .repartition(min(2 * self._lanes, shuffle_width(blocks.sparkSession)), "group", "lane")
             .groupBy("group", "lane")
-            .applyInArrow(
-                lambda lane: bitmaps.propose_prefixes(lane, budget, max_length),
-                f"prefix {self._list_type}, group {self._group_type}",
-            )
+            .applyInArrow(lambda lane: bitmaps.propose_prefixes(lane, budget, max_length), self._prefix_schema)
         )
-        return proposals.union(self._groups.select(F.array().cast(self._list_type), "group")).distinct()
+        return proposals.union(singles).union(self._roots).distinct()
 
     def extend(self, blocks: DataFrame, prefixes: DataFrame, n_prefixes: int) -> DataFrame:
-        """``prefix, group, freq, baskets, extended`` for the frequent one-item extensions of the prefixes.
+        """The frequent one-item extensions of about this many prefixes, as new prefixes with their ``freq``.
 
-        ``extended`` tells whether the new set was itself among the prefixes.
+        ``extended`` tells whether the new set was itself among the given ones.
         """
         partial = apply_in_lanes(
             self._in_lanes(blocks),
-            self._with_group_facts(prefixes.select("prefix", "group"), "lanes"),
+            prefixes.select("prefix", *GROUP_FACTS),
             bitmaps.count_extensions,
-            f"group {self._group_type}, prefix {self._list_type}, item {self._list_type}, freq array<bigint>",
+            f"{self._prefix_schema}, item {dict(prefixes.dtypes)['prefix']}, freq array<bigint>",
             lanes=self._lanes,
             shards=shard_count(n_prefixes),
             by=["group"],
         )
         # The row without an item stands for the prefix itself.
-        rows = partial.select("group", "prefix", F.inline(F.array_append(F.arrays_zip("item", "freq"), F.lit(None))))
-        is_prefix = F.col("item").isNull()
-        itemset = F.when(is_prefix, F.col("prefix")).otherwise(F.array_append("prefix", F.col("item")))
-        totals = rows.groupBy(itemset.alias("prefix"), "group").agg(
-            F.sum("freq").alias("freq"), F.bool_or(is_prefix).alias("extended")
-        )
-        totals = self._with_group_facts(totals, "baskets", "min_count")
-        return totals.where(F.col("freq") >= F.col("min_count")).drop("min_count")
+        rows = partial.selectExpr("prefix", *GROUP_FACTS, "inline(array_append(arrays_zip(item, freq), NULL))")
+        totals = rows.groupBy(F.expr("if(item IS NULL, prefix, array_append(prefix, item)) AS prefix"), *GROUP_FACTS)
+        totals = totals.agg(F.expr("sum(freq) AS freq"), F.expr("bool_or(item IS NULL) AS extended"))
+        return totals.where("freq >= min_count")
 
     def _in_lanes(self, blocks: DataFrame) -> DataFrame:
-        blocks = self._with_group_facts(blocks, "alphabet", "baskets", "min_count", "lanes")
-        return blocks.withColumn("lane", (F.col("turn") % F.col("lanes")).cast("int"))
-
-    def _with_group_facts(self, frame: DataFrame, *facts: str) -> DataFrame:
-        lookup = broadcast_if_small(self._groups.select("group", *facts), self._values)
-        return frame.join(lookup, "group").select(*frame.columns, *facts)
+        blocks = blocks.join(broadcast_if_small(self._groups, self._values), "group")
+        return blocks.withColumn("lane", F.expr("int(turn % lanes)"))
 
 
 def _group(by: str | None) -> Column:

@@ -1,4 +1,4 @@
-"""From lines of text to baskets and users. Every input has a column ``line``."""
+"""From lines of text to baskets, users and itemsets. Every input has a column ``line``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ def parse_users(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumns({"well_formed": items.isNotNull(), "items": holdings}).drop("line")
 
 
+def parse_itemset_lines(lines: DataFrame) -> DataFrame:
+    """Add the set of ``items`` and the ``freq`` of lines such as ``2 9 10: 4``; both null for an unreadable one."""
+    last = F.size("_numbers") - 1
+    fields = {"items": F.when(last > 0, as_set(F.slice("_numbers", 1, last))), "freq": F.get("_numbers", last)}
+    return with_column_once(lines, "_numbers", text.itemset_numbers(F.col("line"))).withColumns(fields).drop("_numbers")
+
+
 def is_basket(items: Column) -> Column:
     """Whether parsed items are present and all different."""
     return F.coalesce(F.array_size(F.array_distinct(items)) == F.array_size(items), F.lit(False))

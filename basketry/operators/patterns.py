@@ -31,7 +31,7 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     blocks = materialize(pack_baskets(keep_items(baskets, space.items())))
 
     rank = F.struct(-F.col("freq"), F.size("prefix"), F.sort_array("prefix").alias("items"), "freq")
-    prefixes, n_prefixes, best = space.guess(blocks, 2 * k).union(space.single_prefixes()).distinct(), 4 * k, None
+    prefixes, n_prefixes, best = space.guess(blocks, 2 * k), 4 * k, None
     while n_prefixes:
         found = space.extend(blocks, prefixes, n_prefixes).where(F.size("prefix") > 1)
         if best is not None:

@@ -1,35 +1,45 @@
 """Recommending from rules. A rule *matches* a user who holds its whole antecedent and lacks its consequent."""
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import Item
+from basketry.functions.sets import Item, elements_among
+from basketry.kernels.matching import first_matches
 from basketry.operators.containment import PatternIndex
 from basketry.operators.items import item_counts, rank_items
 from basketry.operators.rules import RULE_COLUMNS, preference, rule_priority
+from basketry.plans.lanes import apply_in_lanes, lane_count, lane_of, shard_count
 from basketry.plans.lineage import counted, materialize, materialize_table
 from basketry.plans.ordering import top_per_group, with_sort_key
 from basketry.plans.sizing import shuffle_width
 
+_DENSE_RULES_WORTH_BITMAPS = 20_000
+_USERS_PER_LANE = 200_000
+
 
 class Recommender:
     """Valid rules, ranked and indexed once, that answer any number of user tables.
 
     Ranking first turns "the best match" into the minimum of one number. Spark takes that in the same stage as the
     join, so the matches themselves are never sorted or shuffled.
+
+    Dense baskets give millions of rules over the same few items, and a join would then list thousands of matches
+    per user to keep one. Such rules are instead tried in order on bitmaps of users, until each has a first match.
     """
 
     def __init__(self, rules: DataFrame):
         rules = rules.select([column for column in ("rule_id", *RULE_COLUMNS) if column in rules.columns])
         self._index = PatternIndex(with_sort_key(rules, rule_priority(rules), "priority"), "antecedent")
+        self._sparse, self._dense, self._n_dense = self._index, None, 0
+        if self._index.size > _DENSE_RULES_WORTH_BITMAPS:
+            self._split_off_dense_rules()
 
     def items(self) -> DataFrame:
         """Every ``item`` that a rule mentions. No other item affects a recommendation."""
-        mentioned = F.array_append("antecedent", F.col("consequent"))
-        return self._index.patterns.select(F.explode(mentioned).alias("item")).distinct()
+        return self._index.patterns.select(F.explode(_both_sides()).alias("item")).distinct()
 
     def recommend(self, users: DataFrame, key: str = "user_key", default: Item | None = None) -> DataFrame:
         """Replace each user's ``items`` by the ``item`` and ``confidence`` of their best match.
@@ -38,8 +48,7 @@ class Recommender:
         """
         kept = [column for column in users.columns if column != "items"]
         item = F.coalesce(F.min_by("consequent", "priority"), F.lit(default))
-        matches = self._index.join(users, key, _lacks_consequent(), outer=True)
-        return matches.groupBy(kept).agg(item.alias("item"), F.max("confidence").alias("confidence"))
+        return self._contenders(users, key).groupBy(kept).agg(item.alias("item"), F.max("confidence").alias("confidence"))
 
     def best_rules(self, users: DataFrame, key: str = "user_key") -> DataFrame:
         """Each user's key with all the columns of their best rule, which are null without a match."""
@@ -57,8 +66,34 @@ class Recommender:
         return usage.fillna(0, ["holders", "matched", "won"]).drop("priority")
 
     def _best_priority(self, users: DataFrame, key: str) -> DataFrame:
-        matches = self._index.join(users.select(key, "items"), key, _lacks_consequent(), outer=True)
-        return matches.groupBy(key).agg(F.min("priority").alias("priority"))
+        return self._contenders(users.select(key, "items"), key).groupBy(key).agg(F.min("priority").alias("priority"))
+
+    def _split_off_dense_rules(self) -> None:
+        rules = self._index.patterns.withColumn("sides", _both_sides())
+        is_dense = F.size(elements_among("sides", self._index.common_items)) == F.size("sides")
+        self._n_dense = rules.where(is_dense).count()
+        if self._n_dense > _DENSE_RULES_WORTH_BITMAPS:
+            self._dense = rules.where(is_dense).select("priority", *RULE_COLUMNS)
+            self._sparse = PatternIndex(rules.where(~is_dense).drop("sides"), "antecedent")
+
+    def _contenders(self, users: DataFrame, key: str) -> DataFrame:
+        """At least one row per user, among them the best match."""
+        kept = [column for column in users.columns if column != "items"]
+        matches = self._sparse.join(users, key, _lacks_consequent(), outer=True)
+        matches = matches.select(*kept, "priority", "consequent", "confidence")
+        if self._dense is None:
+            return matches
+        relevant, n_users = counted(users.withColumn("items", elements_among("items", self._index.common_items)))
+        lanes, shards = lane_count(users.sparkSession, n_users, _USERS_PER_LANE), shard_count(self._n_dense)
+        firsts = apply_in_lanes(
+            relevant.withColumn("lane", lane_of(key, lanes)),
+            self._dense,
+            partial(first_matches, user_columns=kept),
+            ", ".join(f"`{name}` {kind}" for name, kind in matches.dtypes),
+            lanes=lanes,
+            shards=shards,
+        )
+        return matches.union(firsts)
 
 
 def recommend(users: DataFrame, rules: DataFrame, key: str = "user_key", default: Item | None = None) -> DataFrame:
@@ -124,6 +159,10 @@ def rule_closure(users: DataFrame, rules: DataFrame, key: str = "user_key") -> D
     return reduce(DataFrame.union, gains)
 
 
+def _both_sides() -> Column:
+    return F.array_append("antecedent", F.col("consequent"))
+
+
 def _lacks_consequent() -> Column:
     return ~F.array_contains("items", F.col("consequent"))
 

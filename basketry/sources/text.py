@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.formats import ITEMSET_STYLES, NO_RECOMMENDATION, itemset_line, rule_line
-from basketry.functions.lines import itemset_fields
-from basketry.plans.lineage import counted, materialize, with_column_once
+from basketry.operators.parsing import parse_itemset_lines
+from basketry.plans.lineage import counted, materialize
 from basketry.plans.sizing import broadcast_if_small, small_frame
 from basketry.sources.files import Location
 
@@ -61,7 +61,7 @@ def export_itemsets(itemsets: DataFrame, path: str, style: str = "counted", over
 
 def read_itemset_export(spark: SparkSession, path: str) -> DataFrame:
     """``items, freq`` of an export in the ``counted`` style; both null for an unreadable line."""
-    return with_column_once(read_lines(spark, path), "fields", itemset_fields(F.col("line"))).select("fields.*")
+    return parse_itemset_lines(read_lines(spark, path)).select("items", "freq")
 
 
 def export_rules(rules: DataFrame, path: str, overwrite: bool = False) -> int:

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from basketry.kernels.matching import first_matches
 from basketry.operators.recommend import (
     Recommender,
     match_rules,
@@ -58,6 +60,23 @@ def test_every_user_gets_the_best_match(users, rules):
     assert rows_of(recommend(users, rules)) == [(key, *best_match(user, RULES)) for key, user in enumerate(USERS)]
 
 
+def test_dense_rules_give_the_same_answers_from_bitmaps(spark, users, rules, monkeypatch):
+    monkeypatch.setattr("basketry.operators.recommend._DENSE_RULES_WORTH_BITMAPS", 10)
+    monkeypatch.setattr("basketry.operators.recommend._USERS_PER_LANE", 100)
+    monkeypatch.setattr("basketry.plans.lanes.PATTERNS_PER_SHARD", 150)
+    answers = recommend(users.union(small_frame(spark, [(-1, None)], "user_key bigint, items array<bigint>")), rules)
+    assert rows_of(answers) == [(key, *best_match(user, RULES)) for key, user in enumerate([[], *USERS], -1)]
+
+
+def test_the_bitmap_kernel_keeps_its_place_while_users_drop_out(monkeypatch):
+    monkeypatch.setattr("basketry.kernels.matching._WORDS_AT_ONCE", 6)
+    ranked = sorted(RULES, key=lambda rule: (-rule[2], str(rule[1])))
+    rules = pa.table([range(len(ranked)), *zip(*ranked)], names=["priority", "antecedent", "consequent", "confidence"])
+    found = first_matches(pa.table({"key": range(len(USERS)), "items": USERS}), rules, ["key"]).drop_columns("priority")
+    expected = [(key, *best_match(user, RULES)) for key, user in enumerate(USERS) if matching(user, RULES)]
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_reasons_and_usage(users, rules):
     recommender = Recommender(rules)
