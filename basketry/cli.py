@@ -57,12 +57,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run the whole chain: itemsets, rules and recommendations."""
-    _print_reports(chain.mine_and_recommend_job(spark, given.input_dir, given.output_dir, given.work_dir, given.options))
+    _print_reports(chain.mine_and_recommend_job(spark, *_folders(given), given.options))
 
 
 def _mine(spark: SparkSession, given: argparse.Namespace) -> None:
     """Mine the itemsets and derive the rules."""
-    _print_reports(chain.mining_job(spark, given.input_dir, given.output_dir, given.work_dir, given.options))
+    _print_reports(chain.mining_job(spark, *_folders(given), given.options))
 
 
 def _rules(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -72,8 +72,7 @@ def _rules(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _recommend(spark: SparkSession, given: argparse.Namespace) -> None:
     """Recommend from a rule store."""
-    folders = (given.input_dir, given.output_dir, given.work_dir)
-    _print_reports(chain.recommendation_job(spark, *folders, given.options, given.rule_store))
+    _print_reports(chain.recommendation_job(spark, *_folders(given), given.options, given.rule_store))
 
 
 def _export_itemsets(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -109,6 +108,10 @@ def _compare(spark: SparkSession, given: argparse.Namespace) -> int:
     return int(outcome.verdict != "equal")
 
 
+def _folders(given: argparse.Namespace) -> tuple[str, str, str]:
+    return given.input_dir, given.output_dir, given.work_dir
+
+
 def _print_reports(reports: Sequence[StageReport]) -> None:
     for report in reports:
         effort = "reused" if report.reused else f"{report.seconds:.1f} s"

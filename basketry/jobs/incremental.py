@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_fraction
-from basketry.operators.items import item_counts, keep_items, select_frequent
+from basketry.operators.items import item_counts, select_frequent
 from basketry.operators.mining import SearchSpace, pack_baskets
 from basketry.sources.versioned import VersionedTable
 
@@ -38,18 +38,17 @@ class IncrementalItemsets:
         if delivery > expected:
             raise ValueError(f"Delivery {expected} must be applied before delivery {delivery}")
         self._baskets.commit(baskets.select("items"), delivery)
-        delivered = self._baskets.written_in(delivery)
+        delivered = self._baskets.added_in(delivery)
         self._counts.commit(item_counts(delivered), delivery)
 
         counts = self._counts.read().groupBy("item").agg(F.sum("freq").alias("freq"))
         space = SearchSpace(select_frequent(counts, self._min_support))
         if delivery and space.items().join(self._watched.read(before=delivery), "item", "left_anti").isEmpty():
-            self._blocks.commit(pack_baskets(keep_items(delivered, self._watched.read())), delivery)
+            self._blocks.commit(pack_baskets(delivered, self._watched.read()), delivery)
         else:
             watched = select_frequent(counts, self._min_support * _WATCH_FROM_SHARE_OF_SUPPORT)
             self._watched.commit(watched.select("item"), delivery, whole=True)
-            blocks = pack_baskets(keep_items(self._baskets.read(), self._watched.read()))
-            self._blocks.commit(blocks, delivery, whole=True)
+            self._blocks.commit(pack_baskets(self._baskets.read(), self._watched.read()), delivery, whole=True)
         self._itemsets.commit(space.frequent_sets(self._blocks.read()), delivery, whole=True)
 
     def itemsets(self) -> DataFrame:

@@ -33,7 +33,7 @@ class ServedRules:
         version = self.table.next_version()
         self.table.upsert(fresh.select(RULE_COLUMNS), version)
         old = self.table.read(before=version).withColumnRenamed("confidence", "old_confidence")
-        both = old.join(self.table.written_in(version).select(RULE_COLUMNS), _SIDES, "full")
+        both = old.join(self.table.added_in(version).select(RULE_COLUMNS), _SIDES, "full")
         was, is_now = F.col("old_confidence"), F.col("confidence")
         change = F.when(was.isNull(), "insert").when(is_now.isNull(), "keep").otherwise("update")
         return both.select(*_SIDES, F.coalesce(is_now, was).alias("confidence"), was, change.alias("change"))
@@ -52,7 +52,7 @@ class Holdings:
 
     def apply(self, scans: DataFrame, delivery: int) -> None:
         """Merge a delivery: a purchase adds its item and a return removes it. Deliveries have rising numbers."""
-        changes = scans.dropna(subset=["user_key", "item_id"]).where(F.col("quantity") != 0)
+        changes = scans.where("user_key IS NOT NULL AND item_id IS NOT NULL AND quantity <> 0")
         last = F.max(F.struct("event_at", "event_id", (F.col("quantity") < 0).alias("deleted")))
         latest = changes.groupBy("user_key", F.col("item_id").alias("item")).agg(last.alias("last"))
         self.table.upsert(latest.select("user_key", "item", "last.*"), delivery)
@@ -84,8 +84,9 @@ class SavedRecommendations:
         relevant = purchases(scans, with_user=True).join(self._recommender.items(), "item", "left_semi")
         bought = to_baskets(relevant, ["user_key"], "item").toDF("user_key", "bought")
         buyers = users.join(bought, "user_key").withColumn("items", F.array_union("items", "bought"))
-        saved, new = self.table.read().toDF("user_key", "old_item"), self._answers(buyers).toDF("user_key", "new_item")
-        changed, n_changed = counted(saved.join(new, "user_key").where(~F.col("old_item").eqNullSafe(F.col("new_item"))))
+        old = self.table.read().toDF("user_key", "old_item")
+        both = old.join(self._answers(buyers).toDF("user_key", "new_item"), "user_key")
+        changed, n_changed = counted(both.where(~F.col("old_item").eqNullSafe(F.col("new_item"))))
         if n_changed:
             self.table.upsert(changed.select("user_key", F.col("new_item").alias("item")), self.table.next_version())
         return changed

@@ -25,6 +25,17 @@ def encode_lists(lists: pa.ChunkedArray, alphabet: pa.Array) -> list[np.ndarray]
     return [codes[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def only_items(batch: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
+    """The batch with the ``items`` of every row cut down to the known ones."""
+    lists = batch["items"]
+    values = pc.list_flatten(lists)
+    is_known = pc.is_in(values, value_set=known.cast(values.type))
+    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+    offsets = np.searchsorted(np.flatnonzero(is_known), np.append(0, ends)).astype(np.int32)
+    kept = pa.ListArray.from_arrays(offsets, values.filter(is_known), mask=lists.is_null())
+    return batch.set_column(batch.schema.get_field_index("items"), "items", kept)
+
+
 def list_column(rows: Sequence[Sequence[int]], alphabet: pa.Array | None = None) -> pa.ListArray:
     """A column of integer lists or, given an alphabet, of the values that these codes stand for."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)

@@ -60,7 +60,8 @@ def value_extensions(entries: pa.Table, prefixes: pa.Table, max_size: int) -> pa
         return items, receipts, *sums
 
     items, *numbers = zip(*map(extend, encode_lists(prefixes["prefix"], alphabet)))
-    columns = [prefixes["prefix"].cast(pa.list_(alphabet.type)), list_column(items, alphabet), *map(list_column, numbers)]
+    extended = prefixes["prefix"].cast(pa.list_(alphabet.type))
+    columns = [extended, list_column(items, alphabet), *map(list_column, numbers)]
     return pa.table(columns, names=["prefix", "item", "receipts", "value", "bound"])
 
 
@@ -68,7 +69,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ChunkedArray]:
     """Gather batches up to a bounded size. The more baskets are counted together, the fewer counts are shuffled."""
     gathered, entries = [], 0
     for batch in batches:
-        gathered.append(batch["items"])
+        gathered.append(batch["items"].drop_null())
         entries += len(batch["items"].values)
         if entries >= _ENTRIES_PER_CHUNK:
             yield pa.chunked_array(gathered)

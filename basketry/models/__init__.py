@@ -1 +1 @@
-"""Learned rivals and companions of the rules, built on Spark ML. Each model is saved to a folder and used from there."""
+"""Learned rivals and companions of the rules, built on Spark ML."""

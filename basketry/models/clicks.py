@@ -10,25 +10,31 @@ from basketry.operators.recommend import match_rules
 from basketry.operators.rules import preference
 from basketry.plans.lineage import materialize, materialize_table
 from basketry.plans.ordering import top_per_group
+from basketry.plans.sizing import as_lookup
 
 CHANNELS = ("web", "app", "email", "till")
 _POPULAR_FROM_SUPPORT = 0.01
 
 
 class ClickModel:
-    """A model in a folder that judges offers by their placement, their item, and its fit with what the user holds.
+    """A model in a folder that rates offers by their placement, their item, and its fit with what the user holds.
 
     Offers have ``user_key, item_id, channel, slot``. Unknown users and items are scored on what is known.
     """
 
     def __init__(self, folder: str, users: DataFrame, catalog: DataFrame):
         self._folder = folder
-        self._catalog = catalog.select("item_id", clean_label("category").alias("category"), "price_cents", "in_stock")
-        held = users.select("user_key", F.size("items").alias("n_held"), F.explode("items").alias("item_id"))
-        tastes = held.join(self._catalog.select("item_id", "category").dropna(), "item_id").groupBy("user_key", "category")
-        self._tastes = materialize_table(tastes.agg(F.count("*").alias("n_alike"), F.max("n_held").alias("n_held")))
+        category = clean_label("category").alias("category")
+        self._catalog = as_lookup(catalog.select("item_id", category, "price_cents", "in_stock"))
         shares = frequent_items(users, _POPULAR_FROM_SUPPORT).select("item", F.col("freq") / F.col("baskets"))
-        self._popularity = materialize_table(shares.toDF("item_id", "popularity"))
+        self._popularity = as_lookup(shares.toDF("item_id", "popularity"))
+        self._tastes = materialize_table(
+            users.select("user_key", F.size("items").alias("n_held"), "items")
+            .select("user_key", "n_held", F.explode("items").alias("item_id"))
+            .join(self._catalog.dropna(subset="category"), "item_id")
+            .groupBy("user_key", "n_held", "category")
+            .agg(F.count("*").alias("n_alike"))
+        )
 
     def train(self, offers: DataFrame) -> None:
         """Learn from the offers whose ``clicked`` is known, and save the model."""
@@ -36,7 +42,8 @@ class ClickModel:
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add the ``probability`` of a click, from the saved model."""
-        return logistic.predict(self._describe(offers), _features(), self._folder).select(*offers.columns, "probability")
+        scored = logistic.predict(self._describe(offers), _features(), self._folder)
+        return scored.select(*offers.columns, "probability")
 
     def _describe(self, offers: DataFrame) -> DataFrame:
         items = offers.join(self._catalog, "item_id", "left").join(self._popularity, "item_id", "left")
@@ -48,30 +55,30 @@ def recommend_by_clicks(users: DataFrame, rules: DataFrame, model: ClickModel, c
 
     The row has the best rule for that item, and beside it the ``usual_item`` that confidence alone would pick.
     """
-    matches = match_rules(users, rules).select("user_key", "consequent", "rule_id", "confidence")
-    offered = top_per_group(matches, ["user_key", "consequent"], [F.desc("confidence"), "rule_id"], 1).drop("position")
-    offers = offered.withColumnRenamed("consequent", "item_id").withColumns({"channel": F.lit(channel), "slot": F.lit(1)})
-    scored = materialize(model.predict(offers).withColumnRenamed("item_id", "item").drop("channel", "slot"))
+    matches = match_rules(users, rules).withColumnRenamed("consequent", "item_id").drop("antecedent")
+    offers = top_per_group(matches, ["user_key", "item_id"], [F.desc("confidence"), "rule_id"], 1)
+    scored = model.predict(offers.withColumns({"channel": F.lit(channel), "slot": F.lit(1)}))
+    columns = ["user_key", "item", "rule_id", "confidence", "probability"]
+    scored = materialize(scored.withColumnRenamed("item_id", "item").select(columns))
 
-    learned = top_per_group(scored, ["user_key"], [F.desc("probability"), *preference()], 1)
+    learned = top_per_group(scored, ["user_key"], [F.desc("probability"), *preference()], 1).select(columns)
     usual = top_per_group(scored, ["user_key"], preference(), 1).select("user_key", "item", "probability")
-    chosen = learned.select("user_key", "item", "rule_id", "confidence", "probability")
-    return chosen.join(usual.toDF("user_key", "usual_item", "usual_probability"), "user_key")
+    return learned.join(usual.toDF("user_key", "usual_item", "usual_probability"), "user_key")
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     price = F.when(F.col("price_cents") > 0, F.col("price_cents"))
     alike = F.coalesce("n_alike", F.lit(0))
-    return [
-        *(F.col("channel") == channel for channel in CHANNELS),
-        F.col("slot"),
-        F.col("slot").isNull(),
-        F.log(price),
-        price.isNull(),
-        F.col("in_stock"),
-        F.sqrt("popularity"),
-        F.log1p(alike),
-        F.least(alike, F.lit(5)),
-        alike / F.col("n_held"),
-        F.col("user_key").isNull() | F.col("category").isNull(),
-    ]
+    return {
+        **{f"channel_{channel}": F.col("channel") == channel for channel in CHANNELS},
+        "slot": F.col("slot"),
+        "slot_unknown": F.col("slot").isNull(),
+        "log_price": F.log(price),
+        "price_unknown": price.isNull(),
+        "in_stock": F.col("in_stock"),
+        "popularity": F.sqrt("popularity"),
+        "log_held_in_category": F.log1p(alike),
+        "first_five_held_in_category": F.least(alike, F.lit(5)),
+        "share_held_in_category": alike / F.col("n_held"),
+        "fit_unknown": F.col("user_key").isNull() | F.col("category").isNull(),
+    }

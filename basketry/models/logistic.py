@@ -1,34 +1,48 @@
-"""Logistic regression on a list of feature columns, and measures of its quality."""
+"""Logistic regression on named feature columns, and measures of its quality.
 
-from collections.abc import Sequence
+A saved model is a table of ``feature, weight``, which people can read and which scores as a plain expression.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Mapping
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.plans.lineage import materialize
 from basketry.plans.sizing import small_frame
+from basketry.sources.tables import write_table
 
+_MODEL_SCHEMA = "feature string, weight double"
+_INTERCEPT = "(intercept)"
+# Later digits depend on the order in which tasks finish, and would make equal data give unequal probabilities.
+_WEIGHT_DIGITS = 6
 _SCORE_BINS = 1_000
 
 
-def train(examples: DataFrame, features: Sequence[Column], label: Column, path: str) -> None:
+def train(examples: DataFrame, features: Mapping[str, Column], label: Column, path: str) -> None:
     """Fit a model to the labelled examples and save it. Null features count as 0.
 
-    One blank example of each class acts as a weak prior, so that even a history without clicks gives a model.
+    One blank example of each class acts as a weak prior, so that even examples of one class only give a model.
     """
-    rows = examples.where(label.isNotNull()).select(_numbers(features), label.cast("double"))
+    spark = examples.sparkSession
     blanks = [([0.0] * len(features), outcome) for outcome in (0.0, 1.0)]
-    prior = small_frame(examples.sparkSession, blanks, "numbers array<double>, label double")
-    table = materialize(prior.union(rows).hint("rebalance")).withColumn("features", array_to_vector(F.col("numbers")))
-    LogisticRegression(maxIter=30, regParam=0.002, tol=1e-5).fit(table).save(path)
+    prior = small_frame(spark, blanks, "numbers array<double>, label double").coalesce(1)
+    rows = examples.where(label.isNotNull()).select(F.array(*map(_number, features.values())), label.cast("double"))
+    table = materialize(prior.union(rows)).withColumn("features", array_to_vector(F.col("numbers")))
+
+    model = LogisticRegression(maxIter=30, regParam=0.002, tol=1e-5).fit(table)
+    weights = zip([_INTERCEPT, *features], [model.intercept, *model.coefficients])
+    rounded = [(name, round(float(weight), _WEIGHT_DIGITS)) for name, weight in weights]
+    write_table(small_frame(spark, rounded, _MODEL_SCHEMA).coalesce(1), path)
 
 
-def predict(rows: DataFrame, features: Sequence[Column], path: str) -> DataFrame:
+def predict(rows: DataFrame, features: Mapping[str, Column], path: str) -> DataFrame:
     """Add the ``probability`` that the saved model gives each row."""
-    scored = LogisticRegressionModel.load(path).transform(rows.withColumn("features", array_to_vector(_numbers(features))))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    weights = dict(rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path).collect())
+    margin = sum((weights[name] * _number(feature) for name, feature in features.items()), F.lit(weights[_INTERCEPT]))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def quality(scored: DataFrame, label: Column) -> dict[str, float | None]:
@@ -38,7 +52,9 @@ def quality(scored: DataFrame, label: Column) -> dict[str, float | None]:
     positives = negatives = wins = expected = 0
     for _, yes, no, probability in bins:
         wins += yes * (negatives + no / 2)
-        positives, negatives, expected = positives + yes, negatives + no, expected + probability
+        positives += yes
+        negatives += no
+        expected += probability
     rows = positives + negatives
     return {
         "rows": rows,
@@ -48,5 +64,5 @@ def quality(scored: DataFrame, label: Column) -> dict[str, float | None]:
     }
 
 
-def _numbers(features: Sequence[Column]) -> Column:
-    return F.transform(F.array(*(feature.cast("double") for feature in features)), lambda x: F.coalesce(x, F.lit(0.0)))
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))

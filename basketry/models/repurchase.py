@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import day_of
 from basketry.models import logistic
-from basketry.plans.lineage import materialize_table, measured
+from basketry.plans.lineage import materialize, measured
+from basketry.plans.sizing import as_lookup
 
 _WEEK = timedelta(weeks=1)
-_PRIOR_CHANCES = 20
+# Smoothing, so that rates from a handful of visits stay moderate and above zero.
+_PRIOR_CHANCES, _PRIOR_REPEATS = 20, 0.1
 
 
 def predict_repurchases(purchases: DataFrame, week_start: date, folder: str) -> DataFrame:
@@ -20,7 +22,7 @@ def predict_repurchases(purchases: DataFrame, week_start: date, folder: str) ->
     reaches it. It is saved in the folder and applied from there.
     """
     days = purchases.select("user_key", "item", day_of(F.col("event_at")).alias("day")).distinct()
-    days, seen = measured(days, materialize_table, first=F.min("day"))
+    days, seen = measured(days, first=F.min("day"))
     first_day = seen["first"] or week_start
     logistic.train(_situation(days, first_day, week_start - _WEEK), _features(), F.col("bought_again"), folder)
     scored = logistic.predict(_situation(days, first_day, week_start), _features(), folder)
@@ -37,21 +39,21 @@ def _situation(days: DataFrame, first_day: date, cutoff: date) -> DataFrame:
         .where(F.col("times") > 0)
     )
     users = days.where(is_past).groupBy("user_key").agg(F.count_distinct("day").alias("visits"))
-    pairs = materialize_table(pairs.join(users, "user_key"))
+    pairs = materialize(pairs.join(as_lookup(users), "user_key"))
     items = pairs.groupBy("item").agg(
         F.sum(F.col("times") - 1).alias("item_repeats"), F.sum(F.col("visits") - 1).alias("item_chances")
     )
-    return pairs.join(items, "item").withColumn("weeks", F.lit(max((cutoff - first_day) / _WEEK, 1.0)))
+    return pairs.join(as_lookup(items), "item").withColumn("weeks", F.lit(max((cutoff - first_day) / _WEEK, 1.0)))
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """Rates rather than counts, as the history is a week longer when predicting than when learning."""
     times, visits = F.col("times"), F.col("visits")
     by_others = (F.col("item_repeats") - (times - 1) + 1) / (F.col("item_chances") - (visits - 1) + _PRIOR_CHANCES)
-    return [
-        F.log(visits / F.col("weeks")),
-        F.log((times - 0.9) / (visits + 1)),
-        (times - 1) / visits,
-        times > 1,
-        F.log(by_others),
-    ]
+    return {
+        "log_visits_per_week": F.log(visits / F.col("weeks")),
+        "log_repeats_per_visit": F.log((times - 1 + _PRIOR_REPEATS) / (visits + 1)),
+        "repeats_per_visit": (times - 1) / visits,
+        "has_repeated": times > 1,
+        "log_repeats_per_visit_of_other_buyers": F.log(by_others),
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.items import frequent_items, rank_items
 from basketry.plans.lineage import counted, materialize
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup
 
 
 def segment_users(users: DataFrame, k: int, min_support: float) -> tuple[DataFrame, DataFrame]:
@@ -17,32 +17,29 @@ def segment_users(users: DataFrame, k: int, min_support: float) -> tuple[DataFra
     the profiles, ``segment, size, item, share``. A segment in which nobody holds anything has one null item.
     """
     dictionary, n_items = counted(frequent_items(users, min_support).select("item", "freq"))
-    ranks = broadcast_if_small(rank_items(dictionary).drop("freq"), 2 * n_items)
+    ranks = as_lookup(rank_items(dictionary).drop("freq"))
     entries = users.select("user_key", F.explode_outer("items").alias("item")).join(ranks, "item", "left")
-    described = materialize(entries.groupBy("user_key").agg(F.collect_list("item_rank").alias("ranks")))
-
-    if n_items:
-        flags = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda rank: F.array_contains("ranks", rank))
-        points = described.withColumn("features", array_to_vector(flags.cast("array<double>")))
-        model = KMeans(k=k, maxIter=40, tol=0.02, seed=0, predictionCol="segment").fit(points)
-        members = materialize(model.transform(points).drop("features"))
-    else:
-        members = described.withColumn("segment", F.lit(0))
+    members = _cluster(entries.groupBy("user_key").agg(F.collect_list("item_rank").alias("ranks")), n_items, k)
 
     held = members.select("user_key", "segment", F.explode_outer("ranks").alias("item_rank"))
     sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
-    holders = held.groupBy("segment", "item_rank").agg(F.count("item_rank").alias("holders"))
-    shares = materialize(holders.join(sizes, "segment").withColumn("share", F.col("holders") / F.col("size")))
+    holders = held.dropna().groupBy("segment", "item_rank").count()
+    shares = as_lookup(sizes.join(holders, "segment", "left").withColumn("share", F.col("count") / F.col("size")))
+    return _distances(held, shares), shares.join(ranks, "item_rank", "left").select("segment", "size", "item", "share")
+
+
+def _cluster(described: DataFrame, n_items: int, k: int) -> DataFrame:
+    if not n_items:
+        return described.withColumn("segment", F.lit(0))
+    flags = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda rank: F.array_contains("ranks", rank))
+    points = materialize(described.withColumn("features", array_to_vector(flags.cast("array<double>"))))
+    model = KMeans(k=k, maxIter=60, tol=0.01, seed=0, predictionCol="segment").fit(points)
+    return materialize(model.transform(points).drop("features"))
+
 
-    # |x - mean|^2 is |mean|^2 plus 1 - 2 * share for each item that x holds.
+def _distances(held: DataFrame, shares: DataFrame) -> DataFrame:
+    """The squared distance to a mean is its squared length, plus ``1 - 2 * share`` for each item held."""
     lengths = shares.groupBy("segment").agg(F.sum(F.col("share") ** 2).alias("length"))
-    own = F.sum(F.when(F.col("item_rank").isNotNull(), 1 - 2 * F.col("share")).otherwise(0))
-    distances = (
-        held.join(broadcast_if_small(shares, 5 * k * (n_items + 1)), ["segment", "item_rank"], "left")
-        .join(broadcast_if_small(lengths, 2 * k), "segment")
-        .groupBy("user_key", "segment")
-        .agg(F.greatest(F.max("length") + own, F.lit(0.0)).alias("distance"))
-    )
-    is_blank_segment = F.col("length") == 0
-    profiles = shares.join(lengths, "segment").where(F.col("item_rank").isNotNull() | is_blank_segment)
-    return distances, profiles.join(ranks, "item_rank", "left").select("segment", "size", "item", "share")
+    own = held.join(shares, ["segment", "item_rank"], "left").groupBy("user_key", "segment")
+    terms = own.agg(F.sum(1 - 2 * F.col("share")).alias("own")).join(as_lookup(lengths), "segment").fillna(0.0)
+    return terms.select("user_key", "segment", F.greatest(F.col("length") + F.col("own"), F.lit(0.0)).alias("distance"))

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from basketry.functions.sets import Item, holds_any
 from basketry.operators.containment import PatternIndex
 from basketry.plans.lineage import materialize
+from basketry.plans.sizing import as_lookup
 
 
 def to_baskets(rows: DataFrame, keys: Sequence[Column | str], item: str) -> DataFrame:
     """Group a table with one item per row into one basket per key. Null items and repeats are ignored."""
-    return rows.dropna(subset=item).groupBy(*keys).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    return rows.where(F.col(item).isNotNull()).groupBy(*keys).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
 def generalize_baskets(baskets: DataFrame, parents: DataFrame, key: str = "basket_id") -> DataFrame:
     """Replace items by their ``parent``, such as their category. Items without one drop out; no basket does."""
-    entries = baskets.select(key, F.explode_outer("items").alias("item")).join(parents, "item", "left")
+    entries = baskets.select(key, F.explode_outer("items").alias("item")).join(as_lookup(parents), "item", "left")
     return entries.groupBy(key).agg(F.collect_set("parent").alias("items"))
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.plans.lineage import materialize
+from basketry.plans.lineage import materialize, measured
 from basketry.plans.ordering import with_position
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup, broadcast_if_small, total_bytes
 
 BASELINE = "baseline"
-_VALUES_PER_RUN = 32
 
 
 def number_run_lines(lines: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def number_run_lines(lines: DataFrame) -> DataFrame:
     numbered = with_position(lines, ["run_name", "file_name", "byte_offset"])
     starts = numbered.groupBy("run_name").agg(F.min("position").alias("start"))
     position = F.col("position") - F.col("start")
-    return numbered.join(starts, "run_name").select("run_name", position.alias("position"), "line")
+    return numbered.join(as_lookup(starts), "run_name").select("run_name", position.alias("position"), "line")
 
 
 def compare_runs(lines: DataFrame, baseline: str = BASELINE, runs: DataFrame | None = None) -> DataFrame:
@@ -74,13 +73,13 @@ def diff_itemsets(itemsets: DataFrame, baseline: str = BASELINE) -> DataFrame:
     """
     sets = materialize(itemsets.groupBy("run_name", "items").agg(F.max("freq").alias("freq")))
     runs = with_position(sets.select("run_name").where(F.col("run_name") != baseline).distinct(), ["run_name"], "run")
-    n_runs = runs.count()
-    runs = broadcast_if_small(runs, n_runs * _VALUES_PER_RUN)
+    runs, seen = measured(runs, last=F.max("run"), size=total_bytes(runs))
+    runs = broadcast_if_small(runs, seen["size"])
 
     sets = sets.dropna(subset="items")
     found = sets.join(runs, "run_name").select("run", "items", F.col("freq").alias("run_freq"))
-    every_run = F.explode(F.sequence(F.lit(0), F.lit(max(n_runs - 1, 0)))).alias("run")
-    expected = sets.where(F.col("run_name") == baseline).select(every_run, "items", F.col("freq").alias("baseline_freq"))
+    trusted = sets.where(F.col("run_name") == baseline).select("items", F.col("freq").alias("baseline_freq"))
+    expected = trusted.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(seen["last"] or 0))))
 
     before, after = F.col("baseline_freq"), F.col("run_freq")
     change = F.when(after.isNull(), "missing").when(before.isNull(), "extra").otherwise("count")

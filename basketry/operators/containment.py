@@ -4,7 +4,7 @@ Testing every holder against every pattern would be a cross join. Instead each p
 rarest items, its *anchor*, and a holder meets only the patterns anchored at its own items, in an equi-join. The 64
 items that patterns use most are also kept as a bit mask on both sides, so that one AND settles nearly every meeting.
 
-Patterns are broadcast if their counted size allows. Otherwise those with a common anchor, which are the hot keys,
+Patterns are broadcast if their measured size allows. Otherwise those with a common anchor, which are the hot keys,
 are broadcast and the rest are shuffled. If even those are too many, they are shuffled with a salt.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.sets import array_literal, is_among, item_mask, item_type
 from basketry.plans.lineage import measured, with_column_once
-from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width
+from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
 
 _COMMON_ITEMS = 256
 _MASKED_ITEMS = 64
@@ -27,9 +27,9 @@ class PatternIndex:
     """Patterns prepared for any number of containment joins. ``required`` names their list of distinct items."""
 
     def __init__(self, patterns: DataFrame, required: str):
-        values = F.size(required) + len(patterns.columns) + 2
-        self.patterns, seen = measured(patterns, rows=F.count("*"), values=F.sum(values), least=F.min(F.size(required)))
-        self.size, self._values, self._has_empty = seen["rows"], seen["values"] or 0, seen["least"] == 0
+        size, shortest = total_bytes(patterns), F.min(F.size(required))
+        self.patterns, seen = measured(patterns, rows=F.count("*"), size=size, shortest=shortest)
+        self.rows, self._size, self._has_empty = seen["rows"], seen["size"], seen["shortest"] == 0
         self._item_type = item_type(patterns, required)
 
         uses = self.patterns.select(F.explode(required).alias("item")).groupBy("item").count()
@@ -37,16 +37,16 @@ class PatternIndex:
 
         filed, spark = self._file_by_anchor(required), patterns.sparkSession
         is_hot = self._is_hot("_anchor")
-        if fits_broadcast(spark, self._values):
+        if fits_broadcast(spark, self._size):
             self._broadcast, self._shuffled, self._salts = filed, None, 0
-        elif fits_broadcast(spark, filed.where(is_hot).agg(F.sum(values)).first()[0] or 0):
+        elif fits_broadcast(spark, filed.where(is_hot).agg(size).first()[0]):
             self._broadcast, self._shuffled, self._salts = filed.where(is_hot), filed.where(~is_hot), 0
         else:
             self._broadcast, self._shuffled, self._salts = filed.limit(0), filed, min(shuffle_width(spark), _MAX_SALTS)
 
     def lookup(self) -> DataFrame:
         """The patterns as the small side of a further join."""
-        return broadcast_if_small(self.patterns, self._values)
+        return broadcast_if_small(self.patterns, self._size)
 
     def join(self, holders: DataFrame, key: str, condition: Column | None = None, outer: bool = False) -> DataFrame:
         """The columns of both sides, once for each holder and pattern that lies within its ``items``.

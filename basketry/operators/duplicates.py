@@ -8,6 +8,8 @@ by the third, for which the same holds with a prefix that is one item longer eac
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from basketry.functions.sets import elements_among
 from basketry.operators.graph import connected_components
 from basketry.operators.items import item_counts
-from basketry.plans.lineage import counted, materialize
-from basketry.plans.sizing import broadcast_if_small, shuffle_width
+from basketry.operators.pairs import as_side
+from basketry.plans.lineage import materialize, measured, with_column_once
+from basketry.plans.sizing import broadcast_if_small, shuffle_width, total_bytes
 
 _CROWDED = 512
 _MAX_DEPTH = 3
@@ -35,10 +38,9 @@ def near_duplicate_pairs(
     sets, copies = _collapse(baskets, min_size, key)
     pairs = _similar_sets(sets, min_similarity, min_size, crowded)
     for side in "ab":
-        members = copies.select(F.col("id").alias(f"id_{side}"), F.col("member").alias(f"member_{side}"))
-        pairs = pairs.join(members, f"id_{side}", "left")
-    first, second = (F.coalesce(f"member_{side}", f"id_{side}") for side in "ab")
-    near = pairs.select(F.least(first, second).alias("basket_a"), F.greatest(first, second).alias("basket_b"), "similarity")
+        pairs = pairs.join(as_side(copies, side), f"id_{side}", "left")
+    ends = [F.coalesce(f"member_{side}", f"id_{side}") for side in "ab"]
+    near = pairs.select(F.least(*ends).alias("basket_a"), F.greatest(*ends).alias("basket_b"), "similarity")
     equal = _pairs_in_tiles(copies.toDF("bucket", "crowd", "id"), [], crowded)
     return near.union(equal.select("id_a", "id_b", F.lit(1.0)))
 
@@ -79,9 +81,10 @@ def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded
     allowed = (F.col("size_a") + F.col("size_b")) * ((1 - lenient) / (1 + lenient))
     candidates = meetings.where(differing <= allowed).select("id_a", "id_b").distinct()
     for side in "ab":
-        candidates = candidates.join(sets.select("id", "items").toDF(f"id_{side}", f"items_{side}"), f"id_{side}")
-    similarity = F.size(F.array_intersect("items_a", "items_b")) / F.size(F.array_union("items_a", "items_b"))
-    return candidates.select("id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+        candidates = candidates.join(as_side(sets, side), f"id_{side}")
+    compared = with_column_once(candidates, "shared", F.size(F.array_intersect("items_a", "items_b")))
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return compared.where(similarity >= min_similarity).select("id_a", "id_b", similarity.alias("similarity"))
 
 
 def _rare_items_first(sets: DataFrame) -> DataFrame:
@@ -94,9 +97,9 @@ def _rare_items_first(sets: DataFrame) -> DataFrame:
 
 
 def _signature(word: int) -> Column:
-    one = F.lit(1).cast("bigint")
-    own = F.filter("items", lambda item: F.pmod(F.xxhash64(item), F.lit(_SIGNATURE_WORDS)) == word)
-    return F.aggregate(own, one - 1, lambda bits, item: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(item))))
+    """One word of a set's signature, in which every item flips one bit of one word."""
+    bit = f"if(pmod(xxhash64(item), {_SIGNATURE_WORDS}) = {word}, shiftleft(1L, hash(item)), 0L)"
+    return F.expr(f"aggregate(items, 0L, (bits, item) -> bits ^ {bit})")
 
 
 def _buckets(sets: DataFrame, max_depth: int, crowded: int) -> DataFrame:
@@ -110,19 +113,16 @@ def _buckets(sets: DataFrame, max_depth: int, crowded: int) -> DataFrame:
     # Sizes fall in classes by powers of two, and a pair meets in the class of its smaller set.
     classes = F.sequence(F.floor(F.log2("overlap")), F.floor(F.log2("size")))
     parents = sets.withColumn("bucket", F.explode(classes)).withColumn("used", F.lit(0))
-    settled = None
-    for depth in range(1, max_depth + 1):
+    settled = []
+    for depth in count(1):
         entries = descend(parents, depth).drop("pos", "col")
         crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowded)
-        crowds, n_crowds = counted(crowds)
-        entries = entries.join(broadcast_if_small(crowds, 2 * n_crowds), "bucket", "left")
-        is_last = depth == max_depth or not n_crowds
-        done = entries if is_last else entries.where(F.col("crowd").isNull())
-        settled = done if settled is None else settled.unionByName(done)
-        if is_last:
-            break
+        crowds, seen = measured(crowds, size=total_bytes(crowds))
+        entries = entries.join(broadcast_if_small(crowds, seen["size"]), "bucket", "left")
+        if depth == max_depth or not seen["size"]:
+            return reduce(DataFrame.unionByName, settled, entries)
+        settled.append(entries.where(F.col("crowd").isNull()))
         parents = materialize(entries.dropna(subset="crowd").select("id", "bucket", "used")).join(sets, "id")
-    return settled
 
 
 def _pairs_in_tiles(entries: DataFrame, carried: Sequence[str], tile_size: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.pairs import both_ways
 from basketry.plans.lineage import counted, materialize_table, measured
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup, broadcast_if_small, total_bytes
 
 _STEPS_PER_CHECK = 7
 
@@ -26,10 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, merges = materialize_table(both_ways(links.select("item_a", "item_b"))), []
     for seed in count():
         first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in edges.columns))
-        merge, n_nodes = counted(edges.groupBy("item").agg(F.min(first)["node"].alias("label")), materialize_table)
+        merge = edges.groupBy("item").agg(F.min(first)["node"].alias("label"))
+        merge, seen = measured(merge, materialize_table, size=total_bytes(merge))
         merges.append(merge)
-        between = _relabel(edges, merge, n_nodes).where(F.col("item") != F.col("neighbour"))
-        edges, n_edges = counted(between.distinct(), materialize_table)
+        merged = _relabel(edges, broadcast_if_small(merge, seen["size"]))
+        edges, n_edges = counted(merged.where(F.col("item") != F.col("neighbour")).distinct(), materialize_table)
         if not n_edges:
             break
     return _final_groups(merges)
@@ -52,17 +53,17 @@ def communities(links: DataFrame) -> DataFrame:
         nodes = edges.groupBy("item").agg(
             F.sum("weight").alias("degree"), F.sum(F.when(is_inside, F.col("weight"))).alias("inside")
         )
-        nodes, level = measured(nodes, materialize_table, nodes=F.count("*"), modularity=modularity)
+        nodes, level = measured(nodes, materialize_table, size=total_bytes(nodes), modularity=modularity)
         if merges and level["modularity"] <= best:
             return _final_groups([*merges[:-1], merges[-1].withColumn("label", F.col("item"))])
         best = level["modularity"]
 
-        merge = _best_merges(edges.where(~is_inside), nodes.drop("inside"), level["nodes"], total)
+        merge = _best_merges(edges.where(~is_inside), nodes.drop("inside"), level["size"], total)
         merge, moves = measured(merge, materialize_table, made=F.count_if(F.col("item") != F.col("label")))
         merges.append(merge)
         if not moves["made"]:
             return _final_groups(merges)
-        merged = _relabel(edges, merge, level["nodes"]).groupBy("item", "neighbour")
+        merged = _relabel(edges, broadcast_if_small(merge, level["size"])).groupBy("item", "neighbour")
         edges = materialize_table(merged.agg(F.sum("weight").alias("weight")))
 
 
@@ -76,8 +77,9 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
         raise ValueError(f"damping must lie in [0, 1) and tolerance be positive, got {damping} and {tolerance}")
     edges = materialize_table(both_ways(links.select("item_a", "item_b", "weight")))
     nodes = edges.groupBy("item").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-    nodes, size = measured(nodes, materialize_table, items=F.count("*"), strength=F.sum("strength"))
-    restart = (1 - damping) / max(size["items"], 1)
+    totals = {"items": F.count("*"), "strength": F.sum("strength"), "size": total_bytes(nodes)}
+    nodes, seen = measured(nodes, materialize_table, **totals)
+    restart = (1 - damping) / max(seen["items"], 1)
 
     # A link from each item to itself that passes nothing on carries the previous score through a step.
     shares = edges.join(nodes, "item").select("item", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
@@ -85,19 +87,19 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     score = (restart + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     previous = F.max(F.when(F.col("item") == F.col("neighbour"), F.col("score"))).alias("previous")
 
-    scores = nodes.select("item", (restart + damping * F.col("strength") / (size["strength"] or 1)).alias("score"))
+    scores = nodes.select("item", (restart + damping * F.col("strength") / (seen["strength"] or 1)).alias("score"))
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            flows = shares.join(broadcast_if_small(scores.select("item", "score"), 2 * size["items"]), "item")
+            flows = shares.join(broadcast_if_small(scores.select("item", "score"), seen["size"]), "item")
             scores = flows.groupBy(F.col("neighbour").alias("item")).agg(score, previous)
         scores, last = measured(scores, materialize_table, move=F.max(F.abs(F.col("score") - F.col("previous"))))
         if (last["move"] or 0) <= tolerance * restart:
             return nodes.join(scores.drop("previous"), "item")
 
 
-def _best_merges(edges: DataFrame, degrees: DataFrame, n_nodes: int, total: float) -> DataFrame:
+def _best_merges(edges: DataFrame, degrees: DataFrame, size: int, total: float) -> DataFrame:
     """``item, label``: for every community, the one that it belongs to after this iteration."""
-    lookup = broadcast_if_small(degrees, 2 * n_nodes)
+    lookup = broadcast_if_small(degrees, size)
     gain = F.col("weight") - F.col("degree") * F.col("neighbour_degree") / total
     # Single precision keeps the two directions of a link equal although their weights were added in different orders.
     preference = F.struct((-gain).cast("float"), "neighbour")
@@ -117,11 +119,10 @@ def _best_merges(edges: DataFrame, degrees: DataFrame, n_nodes: int, total: floa
     return degrees.join(paths, "item", "left").join(picked, "item", "left").select(item, label.alias("label"))
 
 
-def _relabel(edges: DataFrame, merge: DataFrame, n_nodes: int) -> DataFrame:
+def _relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Move both ends of every edge to their new label."""
     for end in ("item", "neighbour"):
-        labels = broadcast_if_small(merge.toDF(end, "label"), 2 * n_nodes)
-        edges = edges.join(labels, end).withColumn(end, F.col("label")).select(edges.columns)
+        edges = edges.join(merge.toDF(end, "label"), end).withColumn(end, F.col("label")).select(edges.columns)
     return edges
 
 
@@ -134,4 +135,4 @@ def _final_groups(merges: list[DataFrame]) -> DataFrame:
 
     members = materialize_table(reduce(follow, reversed(merges)).toDF("item", "group"))
     groups = members.groupBy("group").agg(F.min("item").alias("label"), F.count("*").alias("size"))
-    return members.join(groups, "group").drop("group")
+    return members.join(as_lookup(groups), "group").drop("group")

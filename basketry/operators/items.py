@@ -1,15 +1,19 @@
 """Item counts, the dictionary of frequent items, and cutting baskets down to a dictionary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import array_literal, elements_among, item_type
 from basketry.functions.thresholds import check_fraction, check_positive, required_count_column
+from basketry.kernels.arrays import only_items
 from basketry.plans.lineage import materialize
 from basketry.plans.ordering import with_position
-from basketry.plans.sizing import values_if_few
+from basketry.plans.sizing import as_lookup, values_if_few
+
+BatchKernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Dictionaries up to these sizes become constants of the plan: as a hash set, and as a list that each row walks.
 _INLINE_SET_ITEMS = 20_000
@@ -66,6 +70,15 @@ def keep_items(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
     return baskets.withColumn("items", elements_among("items", known))
 
 
+def map_kept_items(baskets: DataFrame, dictionary: DataFrame, kernel: BatchKernel, schema: str) -> DataFrame:
+    """`keep_items`, then ``mapInArrow``. A small dictionary is applied to the Arrow batches, which is faster."""
+    values = values_if_few(dictionary.select("item"), _INLINE_SET_ITEMS)
+    if values is None:
+        return keep_items(baskets, dictionary).mapInArrow(kernel, schema)
+    known = pa.array(values)
+    return baskets.mapInArrow(lambda batches: kernel(only_items(batch, known) for batch in batches), schema)
+
+
 def prune_baskets(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Like `keep_items`, and order what is left by falling ``freq`` in the dictionary and then by item."""
     ranked = values_if_few(dictionary.orderBy(F.desc("freq"), "item").select("item"), _INLINE_LIST_ITEMS)
@@ -79,9 +92,9 @@ def _prune_by_join(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "item")))["item"]
     kept = (
         numbered.select("_basket", F.explode("items").alias("item"))
-        .join(dictionary, "item")
+        .join(as_lookup(dictionary), "item")
         .groupBy("_basket")
         .agg(in_order.alias("_kept"))
     )
-    emptied = F.slice("items", 1, 0)
-    return numbered.join(kept, "_basket", "left").withColumn("items", F.coalesce("_kept", emptied)).select(baskets.columns)
+    pruned = numbered.join(kept, "_basket", "left").withColumn("items", F.coalesce("_kept", F.slice("items", 1, 0)))
+    return pruned.select(baskets.columns)

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive
 from basketry.kernels import bitmaps
 from basketry.kernels.bitmaps import GROUP_FACTS
-from basketry.operators.items import frequent_items, keep_items
-from basketry.plans.lanes import PATTERNS_PER_SHARD, apply_in_lanes, shard_count
+from basketry.operators.items import frequent_items, map_kept_items
+from basketry.plans.lanes import PATTERNS_PER_SHARD, apply_in_lanes, dealt_out, shard_count
 from basketry.plans.lineage import materialize, measured
-from basketry.plans.sizing import broadcast_if_small, shuffle_width, task_slots
+from basketry.plans.sizing import broadcast_if_small, task_slots, total_bytes
 
 _LANE_BITS = 64 << 20
 _BASKETS_WORTH_A_LANE = 16_384
 _SCOUT_LANES = 8
+_GROUPS_WORTH_SORTING = 100
 
 
 def frequent_itemsets(
@@ -49,12 +50,11 @@ def frequent_itemsets(
     check_positive("num_partitions", num_partitions)
     dictionary = frequent_items(baskets, min_support, min_count, [by] if by else [])
     space = SearchSpace(dictionary, by, num_partitions)
-    blocks = materialize(pack_baskets(keep_items(baskets, space.items()), by))
-    return space.frequent_sets(blocks, max_size)
+    return space.frequent_sets(space.pack(baskets), max_size)
 
 
-def pack_baskets(baskets: DataFrame, by: str | None = None) -> DataFrame:
-    """Pack baskets that are cut down to few items into blocks of bitmaps, without a shuffle.
+def pack_baskets(baskets: DataFrame, dictionary: DataFrame, by: str | None = None) -> DataFrame:
+    """Pack the baskets into blocks of bitmaps for the dictionary's items, where they are read.
 
     A block is a self-contained row, so blocks can be stored, and those of several inputs can be mined together.
     Its ``turn`` deals it to a lane.
@@ -63,7 +63,7 @@ def pack_baskets(baskets: DataFrame, by: str | None = None) -> DataFrame:
     group, items = (kind for _, kind in grouped.dtypes)
     schema = f"group {group}, n_baskets bigint, items {items}, bits array<bigint>"
     turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32)
-    return grouped.mapInArrow(bitmaps.pack_blocks, schema).withColumn("turn", turn)
+    return map_kept_items(grouped, dictionary, bitmaps.pack_blocks, schema).withColumn("turn", turn)
 
 
 class SearchSpace:
@@ -77,10 +77,9 @@ class SearchSpace:
         to_fit = F.ceil(F.col("baskets") * F.size("alphabet") / _LANE_BITS)
         to_keep_busy = F.least(F.ceil(F.col("baskets") / _BASKETS_WORTH_A_LANE), F.lit(task_slots(groups.sparkSession)))
         lanes = F.greatest(to_fit, F.lit(num_partitions) if num_partitions else to_keep_busy)
-        self._groups, size = measured(
-            groups.withColumn("lanes", lanes.cast("int")), lanes=F.sum("lanes"), values=F.sum(F.size("alphabet") + 4)
-        )
-        self._lanes, self._values = size["lanes"] or 1, size["values"] or 0
+        groups = groups.withColumn("lanes", lanes.cast("int"))
+        self._groups, seen = measured(groups, groups=F.count("*"), lanes=F.sum("lanes"), size=total_bytes(groups))
+        self._n_groups, self._lanes, self._size = seen["groups"], seen["lanes"] or 1, seen["size"]
         self._roots = self._groups.select(F.slice("alphabet", 1, 0).alias("prefix"), *GROUP_FACTS)
         self._prefix_schema = ", ".join(f"{name} {kind}" for name, kind in self._roots.dtypes)
 
@@ -89,6 +88,12 @@ class SearchSpace:
         items = self._groups.select(F.explode("alphabet").alias("item"))
         return items.distinct() if self._by else items
 
+    def pack(self, baskets: DataFrame) -> DataFrame:
+        """Materialized blocks of the baskets. Many groups are first sorted apart, or their blocks would be tiny."""
+        if self._n_groups > _GROUPS_WORTH_SORTING:
+            baskets = baskets.sortWithinPartitions(self._by)
+        return materialize(pack_baskets(baskets, self.items(), self._by))
+
     def frequent_sets(
         self, blocks: DataFrame, max_size: int | None = None, guesses: int = PATTERNS_PER_SHARD
     ) -> DataFrame:
@@ -108,12 +113,9 @@ class SearchSpace:
         if max_length == 0:
             return self._roots
         singles = self._groups.withColumn("item", F.explode("alphabet")).select(F.array("item"), *GROUP_FACTS)
-        proposals = (
-            self._in_lanes(blocks)
-            .where(F.col("lane") < _SCOUT_LANES)
-            .repartition(min(2 * self._lanes, shuffle_width(blocks.sparkSession)), "group", "lane")
-            .groupBy("group", "lane")
-            .applyInArrow(lambda lane: bitmaps.propose_prefixes(lane, budget, max_length), self._prefix_schema)
+        scouts = self._in_lanes(blocks).where(F.col("lane") < _SCOUT_LANES)
+        proposals = dealt_out(scouts, ["group"], ["lane"], F.col("lane"), self._lanes).applyInArrow(
+            lambda lane: bitmaps.propose_prefixes(lane, budget, max_length), self._prefix_schema
         )
         return proposals.union(singles).union(self._roots).distinct()
 
@@ -138,7 +140,7 @@ class SearchSpace:
         return totals.where("freq >= min_count")
 
     def _in_lanes(self, blocks: DataFrame) -> DataFrame:
-        blocks = blocks.join(broadcast_if_small(self._groups, self._values), "group")
+        blocks = blocks.join(broadcast_if_small(self._groups, self._size), "group")
         return blocks.withColumn("lane", F.expr("int(turn % lanes)"))
 
 

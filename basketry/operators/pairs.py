@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import item_type
-from basketry.kernels import sparse
-from basketry.operators.items import frequent_items, keep_items
+from basketry.kernels.sparse import count_pairs
+from basketry.operators.items import frequent_items, map_kept_items
 from basketry.plans.lineage import counted
 from basketry.plans.ordering import top_per_group, with_position
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup
 
 _WEIGHT_SCALE = 1_000_000
 
@@ -20,23 +20,28 @@ def pair_counts(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
     item, so a popular item weighs no more in the shuffle than a rare one.
     """
     item = item_type(baskets).simpleString()
-    stripes = (
-        keep_items(baskets.select("items").dropna(), dictionary)
-        .select(F.sort_array("items").alias("items"))
-        .mapInArrow(sparse.count_pairs, f"item_a {item}, item_b array<{item}>, together array<bigint>")
-    )
+    schema = f"item_a {item}, item_b array<{item}>, together array<bigint>"
+    stripes = map_kept_items(baskets.select(F.sort_array("items").alias("items")), dictionary, count_pairs, schema)
     partial = stripes.repartition("item_a").select("item_a", F.inline(F.arrays_zip("item_b", "together")))
     return partial.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
 
+def as_side(frame: DataFrame, side: str) -> DataFrame:
+    """The frame with ``_a`` or ``_b`` after every column name, for joining it to one side of pairs."""
+    return frame.toDF(*(f"{name}_{side}" for name in frame.columns))
+
+
 def item_links(baskets: DataFrame, min_support: float, min_count: int = 1) -> DataFrame:
     """The frequent pairs: ``item_a < item_b``, and the baskets that hold them ``together`` or ``either`` of them."""
-    dictionary, size = counted(frequent_items(baskets, min_support, min_count).select("item", "freq", "min_count"))
-    first = broadcast_if_small(dictionary.toDF("item_a", "freq_a", "min_count"), 3 * size)
-    second = broadcast_if_small(dictionary.drop("min_count").toDF("item_b", "freq_b"), 2 * size)
-    links = pair_counts(baskets, dictionary).join(first, "item_a").where(F.col("together") >= F.col("min_count"))
+    dictionary = as_lookup(frequent_items(baskets, min_support, min_count))
     either = F.col("freq_a") + F.col("freq_b") - F.col("together")
-    return links.join(second, "item_b").select("item_a", "item_b", "together", either.alias("either"))
+    return (
+        pair_counts(baskets, dictionary)
+        .join(as_side(dictionary, "a"), "item_a")
+        .where(F.col("together") >= F.col("min_count_a"))
+        .join(as_side(dictionary, "b"), "item_b")
+        .select("item_a", "item_b", "together", either.alias("either"))
+    )
 
 
 def jaccard() -> Column:
@@ -66,13 +71,15 @@ def recommend_by_neighbours(users: DataFrame, links: DataFrame, neighbours: int,
     """
     weight = F.expr(f"CAST(together AS DECIMAL(20)) * {_WEIGHT_SCALE} DIV either")
     weighted = both_ways(links).select("item", "neighbour", weight.alias("weight"))
-    nearest, size = counted(top_per_group(weighted, ["item"], [F.desc("weight"), "neighbour"], neighbours))
+    nearest = top_per_group(weighted, ["item"], [F.desc("weight"), "neighbour"], neighbours)
 
-    held = users.select("user_key", F.explode("items").alias("item"))
     # Every item also points at itself without a weight, which marks it as held and spares an anti join.
-    pointers = nearest.drop("position").union(nearest.where("position = 0").select("item", "item", F.lit(None)))
+    itself = F.struct(F.col("item").alias("neighbour"), F.lit(None).cast("bigint").alias("weight"))
+    targets = F.concat(F.collect_list(F.struct("neighbour", "weight")), F.array(itself))
+    pointers = nearest.groupBy("item").agg(targets.alias("targets")).select("item", F.inline("targets"))
     scores = (
-        held.join(broadcast_if_small(pointers, 4 * size), "item")
+        users.select("user_key", F.explode("items").alias("item"))
+        .join(as_lookup(pointers), "item")
         .groupBy("user_key", F.col("neighbour").alias("item"))
         .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("is_held"))
     )
@@ -84,25 +91,28 @@ def substitute_items(baskets: DataFrame, min_support: float, max_lift_percent: i
 
     Pairs that never meet belong to the answer too. They are the gaps in an item's list of partners.
     """
-    dictionary, size = counted(frequent_items(baskets, min_support))
+    dictionary, n_items = counted(frequent_items(baskets, min_support))
     coded = with_position(dictionary, ["item"], "code")
-    first = coded.select("item", "freq", "code", "baskets").toDF("item_a", "freq_a", "code_a", "baskets")
-    second = broadcast_if_small(coded.select("item", "freq", "code").toDF("item_b", "freq_b", "code_b"), 3 * size)
-    met = pair_counts(baskets, dictionary).join(second, "item_b")
-    partners = met.groupBy("item_a").agg(F.collect_list(F.struct("code_b", "together")).alias("met"))
-
-    listed = F.coalesce("met", F.array())
-    gaps = F.array_except(F.sequence(F.col("code_a") + 1, F.lit(size - 1)), listed["code_b"])
-    never_met = F.transform(gaps, lambda code: F.struct(code.alias("code_b"), F.lit(0).cast("bigint").alias("together")))
+    first, second = as_side(coded, "a"), as_side(coded, "b")
+    partners = (
+        pair_counts(baskets, dictionary)
+        .join(second, "item_b")
+        .groupBy("item_a")
+        .agg(F.collect_list(F.struct("code_b", "together")).alias("met"))
+    )
+
+    met, zero = F.coalesce("met", F.array()), F.lit(0).cast("bigint")
+    gaps = F.array_except(F.sequence(F.col("code_a") + 1, F.lit(n_items - 1)), met["code_b"])
+    never_met = F.transform(gaps, lambda code: F.struct(code.alias("code_b"), zero.alias("together")))
     pairs = (
-        first.where(F.col("code_a") < size - 1)
+        first.where(F.col("code_a") < n_items - 1)
         .join(partners, "item_a", "left")
-        .select("item_a", "freq_a", "baskets", F.inline(F.concat(listed, never_met)))
+        .select("item_a", "freq_a", F.inline(F.concat(met, never_met)))
         .join(second, "code_b")
     )
-    seen = F.col("together").cast("decimal(16,0)") * F.col("baskets").cast("decimal(16,0)")
+
+    seen = F.col("together").cast("decimal(16,0)") * F.col("baskets_b").cast("decimal(16,0)")
     expected = F.col("freq_a").cast("decimal(16,0)") * F.col("freq_b").cast("decimal(16,0)")
     lift = seen.cast("double") / expected.cast("double")
-    return pairs.where(100 * seen <= max_lift_percent * expected).select(
-        "item_a", "item_b", "freq_a", "freq_b", "together", lift.alias("lift")
-    )
+    avoiding = pairs.where(100 * seen <= max_lift_percent * expected)
+    return avoiding.select("item_a", "item_b", "freq_a", "freq_b", "together", lift.alias("lift"))

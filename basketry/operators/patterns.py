@@ -10,7 +10,7 @@ from basketry.functions.thresholds import check_positive, required_count
 from basketry.operators.containment import ItemsetCounter
 from basketry.operators.items import item_counts, keep_items
 from basketry.operators.itemsets import closed_itemsets, single_items
-from basketry.operators.mining import SearchSpace, frequent_itemsets, pack_baskets
+from basketry.operators.mining import SearchSpace, frequent_itemsets
 from basketry.operators.pairs import pair_counts
 from basketry.plans.lineage import materialize, measured
 from basketry.plans.sizing import small_frame
@@ -28,7 +28,7 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     check_positive("k", k)
     baskets = materialize(baskets.select("items"))
     space = SearchSpace(_items_of_top_pairs(baskets, k))
-    blocks = materialize(pack_baskets(keep_items(baskets, space.items())))
+    blocks = space.pack(baskets)
 
     rank = F.struct(-F.col("freq"), F.size("prefix"), F.sort_array("prefix").alias("items"), "freq")
     prefixes, n_prefixes, best = space.guess(blocks, 2 * k), 4 * k, None
@@ -38,8 +38,8 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
             found = found.unionByName(best.withColumn("extended", F.lit(True)))
         best, left = measured(found.orderBy(rank).limit(k), open=F.count_if(~F.col("extended")))
         prefixes, n_prefixes = best.where(~F.col("extended")), left["open"]
-    ranked = best.agg(F.sort_array(F.collect_list(rank)).alias("top")).select(F.posexplode("top").alias("position", "set"))
-    return ranked.select("position", "set.items", "set.freq")
+    ranked = best.agg(F.sort_array(F.collect_list(rank)).alias("top"))
+    return ranked.select(F.posexplode("top").alias("position", "set")).select("position", "set.items", "set.freq")
 
 
 def itemsets_with_item(baskets: DataFrame, item: Item, min_support: float, min_count: int = 1) -> DataFrame:
@@ -73,8 +73,9 @@ def itemset_drift(baskets: DataFrame, is_late: Column, min_support: float, key:
         .when(late_freq < required_count(sizes["late"], min_support), "faded")
         .otherwise("stable")
     )
-    growth = F.try_divide(F.try_divide(late_freq, F.lit(sizes["late"])), F.try_divide(early_freq, F.lit(sizes["early"])))
-    return counts.withColumns({"status": status, "growth": growth})
+    early_share = F.try_divide(early_freq, F.lit(sizes["early"]))
+    late_share = F.try_divide(late_freq, F.lit(sizes["late"]))
+    return counts.withColumns({"status": status, "growth": F.try_divide(late_share, early_share)})
 
 
 def summarize_patterns(baskets: DataFrame, k: int, min_support: float, key: str = "basket_id") -> DataFrame:

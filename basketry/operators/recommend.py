@@ -14,7 +14,7 @@ from basketry.operators.rules import RULE_COLUMNS, preference, rule_priority
 from basketry.plans.lanes import apply_in_lanes, lane_count, lane_of, shard_count
 from basketry.plans.lineage import counted, materialize, materialize_table
 from basketry.plans.ordering import top_per_group, with_sort_key
-from basketry.plans.sizing import shuffle_width
+from basketry.plans.sizing import as_lookup, spread_if_small
 
 _DENSE_RULES_WORTH_BITMAPS = 20_000
 _USERS_PER_LANE = 200_000
@@ -34,7 +34,7 @@ class Recommender:
         rules = rules.select([column for column in ("rule_id", *RULE_COLUMNS) if column in rules.columns])
         self._index = PatternIndex(with_sort_key(rules, rule_priority(rules), "priority"), "antecedent")
         self._sparse, self._dense, self._n_dense = self._index, None, 0
-        if self._index.size > _DENSE_RULES_WORTH_BITMAPS:
+        if self._index.rows > _DENSE_RULES_WORTH_BITMAPS:
             self._split_off_dense_rules()
 
     def items(self) -> DataFrame:
@@ -47,8 +47,8 @@ class Recommender:
         A user without a match gets ``default`` and a null confidence.
         """
         kept = [column for column in users.columns if column != "items"]
-        item = F.coalesce(F.min_by("consequent", "priority"), F.lit(default))
-        return self._contenders(users, key).groupBy(kept).agg(item.alias("item"), F.max("confidence").alias("confidence"))
+        item = F.coalesce(F.min_by("consequent", "priority"), F.lit(default)).alias("item")
+        return self._contenders(users, key).groupBy(kept).agg(item, F.max("confidence").alias("confidence"))
 
     def best_rules(self, users: DataFrame, key: str = "user_key") -> DataFrame:
         """Each user's key with all the columns of their best rule, which are null without a match."""
@@ -133,7 +133,7 @@ def recommend_available(users: DataFrame, rules: DataFrame, available: DataFrame
     sellable = rules.join(available.select(F.col("item").alias("consequent")), "consequent", "left_semi")
     by_rule = materialize(recommend(users, sellable, key))
     unserved = users.join(by_rule.where(F.col("item").isNull()), key, "left_semi")
-    ranking = rank_items(item_counts(users).join(available, "item", "left_semi"))
+    ranking = as_lookup(rank_items(item_counts(users).join(available, "item", "left_semi")).drop("freq"))
     fallback = _first_lacking(unserved, ranking, key).withColumn(
         "source", F.when(F.col("item").isNull(), "none").otherwise("popular")
     )
@@ -147,15 +147,14 @@ def rule_closure(users: DataFrame, rules: DataFrame, key: str = "user_key") -> D
     Only users who have just gained something go on to the next step.
     """
     index = PatternIndex(rules.select("antecedent", "consequent"), "antecedent")
-    active, gains, width = materialize(users.select(key, "items")), [], shuffle_width(users.sparkSession)
+    active, gains = materialize(users.select(key, "items")), []
     for step in count(1):
         new = index.join(active, key, _lacks_consequent()).groupBy(key).agg(F.collect_set("consequent").alias("new"))
-        # Matching costs far more than these rows' size suggests, so they are kept from being coalesced.
-        gainers, n_gainers = counted(active.repartition(width, key).join(new, key), materialize_table)
+        gainers, n_gainers = counted(active.join(new, key), materialize_table)
         gains.append(gainers.select(key, F.explode("new").alias("item"), F.lit(step).alias("gained_in")))
         if not n_gainers:
             break
-        active = gainers.select(key, F.concat("items", "new").alias("items"))
+        active = spread_if_small(gainers.select(key, F.concat("items", "new").alias("items")), n_gainers, key)
     return reduce(DataFrame.union, gains)
 
 

@@ -9,7 +9,7 @@ from basketry.functions.thresholds import check_fraction, required_count
 from basketry.kernels.sequences import count_followers
 from basketry.plans.lanes import apply_in_lanes, lane_count, lane_of, shard_count
 from basketry.plans.lineage import counted, materialize, measured
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup
 
 _EVENTS_PER_LANE = 2_000_000
 _CANDIDATES_LIKE_ONE_PATTERN = 50
@@ -30,7 +30,7 @@ def sequential_patterns(events: DataFrame, min_support: float, min_count: int =
     items = events.groupBy("item").agg(F.count_distinct("user_key").alias("users"), F.count("*").alias("events"))
     items, size = measured(items.where(F.col("users") >= needed), items=F.count("*"), events=F.sum("events"))
     lanes = lane_count(events.sparkSession, size["events"] or 0, _EVENTS_PER_LANE)
-    events = events.join(broadcast_if_small(items.select("item"), size["items"]), "item", "left_semi")
+    events = events.join(as_lookup(items.select("item")), "item", "left_semi")
     events = events.withColumn("lane", lane_of("user_key", lanes))
 
     lists = f"array<{events.schema['item'].dataType.simpleString()}>"
@@ -38,9 +38,9 @@ def sequential_patterns(events: DataFrame, min_support: float, min_count: int =
     level, n_patterns, levels = items.select(F.array("item").alias("pattern")), size["items"], []
     for length in range(1, max_length):
         shards = shard_count(n_patterns * max(1, size["items"] // _CANDIDATES_LIKE_ONE_PATTERN))
-        partial = apply_in_lanes(events, _candidates(level, length), count_followers, schema, lanes=lanes, shards=shards)
         totals = (
-            partial.select("prefix", F.inline(F.arrays_zip("item", "users")))
+            apply_in_lanes(events, _candidates(level, length), count_followers, schema, lanes=lanes, shards=shards)
+            .select("prefix", F.inline(F.arrays_zip("item", "users")))
             .groupBy(F.array_append("prefix", F.col("item")).alias("pattern"))
             .agg(F.sum("users").alias("users"))
         )

@@ -62,10 +62,14 @@ def conversions(timeline: DataFrame, within: timedelta) -> DataFrame:
     Both are null unless that purchase comes ``within`` the given time. This as-of join sorts instead of pairing
     offers with purchases: the next purchase is in the offer's own slot, or is the first of a later slot.
     """
+    offered = timeline.dropna(subset="offer_id")
+    offered_items = offered.select("user_key", "item").distinct()
+    relevant = timeline.dropna(subset="event_id").join(offered_items, ["user_key", "item"], "left_semi")
+    rows = materialize(offered.unionByName(relevant).distinct())
+
     keys = ["user_key", "item", "slot"]
     purchase = F.when(F.col("event_id").isNotNull(), F.struct("at", "event_id"))
-    rows = timeline.withColumns({"slot": time_slot(F.col("at"), _CONVERSION_SLOT_SECONDS), "purchase": purchase})
-
+    rows = rows.withColumns({"slot": time_slot(F.col("at"), _CONVERSION_SLOT_SECONDS), "purchase": purchase})
     backwards_in_slot = Window.partitionBy(keys).orderBy(F.desc("at"))
     offers = rows.withColumn("in_slot", F.min("purchase").over(backwards_in_slot)).dropna(subset="offer_id")
     later_slots = Window.partitionBy("user_key", "item").orderBy(F.desc("slot"))
@@ -74,9 +78,8 @@ def conversions(timeline: DataFrame, within: timedelta) -> DataFrame:
 
     following = F.coalesce("in_slot", "later")
     converting = F.when(following["at"] <= F.col("at") + interval(within), following)
-    answers = offers.join(slots, keys, "left").select(
+    return offers.join(slots, keys, "left").select(
         "offer_id",
         converting["event_id"].alias("event_id"),
         seconds_between(F.col("at"), converting["at"]).alias("seconds"),
     )
-    return answers.distinct()

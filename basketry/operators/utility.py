@@ -11,7 +11,7 @@ from basketry.functions.thresholds import check_fraction, check_positive
 from basketry.kernels.sparse import value_extensions
 from basketry.plans.lanes import apply_in_lanes, lane_count, lane_of, shard_count
 from basketry.plans.lineage import counted, measured
-from basketry.plans.sizing import broadcast_if_small
+from basketry.plans.sizing import as_lookup
 
 _ENTRIES_PER_LANE = 2_000_000
 _EXTENSIONS_LIKE_ONE_PATTERN = 50
@@ -34,7 +34,7 @@ def high_value_itemsets(sales: DataFrame, min_share: Fraction, max_size: int = 3
         _item_bounds(entries, max_size).where(F.col("bound") >= needed), items=F.count("*"), entries=F.sum("receipts")
     )
     lanes = lane_count(sales.sparkSession, size["entries"] or 0, _ENTRIES_PER_LANE)
-    entries = entries.join(broadcast_if_small(items.select("item"), size["items"]), "item", "left_semi")
+    entries = entries.join(as_lookup(items.select("item")), "item", "left_semi")
     entries = entries.withColumn("lane", lane_of("receipt_id", lanes))
 
     lists = f"array<{entries.schema['item'].dataType.simpleString()}>"
@@ -61,7 +61,7 @@ def _item_bounds(entries: DataFrame, max_size: int) -> DataFrame:
     receipts = entries.groupBy("receipt_id").agg(F.sum("value").alias("total"), F.max("value").alias("dearest"))
     reach = F.least("total", F.col("value") + (max_size - 1) * F.col("dearest"))
     return (
-        entries.join(receipts, "receipt_id")
+        entries.join(as_lookup(receipts), "receipt_id")
         .groupBy("item")
         .agg(F.count("*").alias("receipts"), F.sum("value").alias("value"), F.sum(reach).alias("bound"))
     )

@@ -9,13 +9,14 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.plans.sizing import shuffle_width, task_slots
 
 PATTERNS_PER_SHARD = 100_000
 _SMALLEST_SHARE_OF_A_LANE = 64
+_COPIES_WORTH_SPREADING = 64
 
 
 def lane_count(spark: SparkSession, size: int, capacity: int) -> int:
@@ -48,26 +49,32 @@ def apply_in_lanes(
     own_lanes = F.col("lanes") if by else F.lit(lanes)
     data = data.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     patterns = patterns.withColumn("shard", lane_of(patterns.columns[0], shards))
-    partitions = max(1, min(lanes * shards, shuffle_width(data.sparkSession)))
-    if lanes > _SMALLEST_SHARE_OF_A_LANE:
-        patterns = patterns.repartition(partitions, patterns.columns[0])
+    if lanes > _COPIES_WORTH_SPREADING:
+        patterns = patterns.repartition(shuffle_width(data.sparkSession), patterns.columns[0])
     patterns = patterns.withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
 
     def on_both(lane: pa.Table, shard: pa.Table) -> pa.Table:
         return kernel(lane, shard) if lane.num_rows and shard.num_rows else pa.table({})
 
-    task = F.col("lane").cast("bigint") * shards + F.col("shard") + (F.hash(*by) if by else 0)
+    number = F.col("lane").cast("bigint") * shards + F.col("shard")
     # toDF gives the columns new identities; a cogroup rejects sides that share a column of a common ancestor.
     left, right = (
-        side.toDF(*side.columns)
-        .withColumn("task", F.pmod(task, F.lit(partitions)).cast("int"))
-        .repartitionById(partitions, "task")
-        .groupBy("task", *by, "lane", "shard")
-        for side in (data, patterns)
+        dealt_out(side.toDF(*side.columns), by, ["lane", "shard"], number, lanes * shards) for side in (data, patterns)
     )
     return left.cogroup(right).applyInArrow(on_both, schema)
 
 
+def dealt_out(frame: DataFrame, by: Sequence[str], piece: Sequence[str], number: Column, pieces: int) -> GroupedData:
+    """Group by ``by`` and ``piece``, dealing each group's numbered pieces to tasks in turn.
+
+    The pieces are small but slow. Hashing would give some tasks several and others none, and adaptive execution
+    would merge them all into one.
+    """
+    tasks = max(1, min(pieces, shuffle_width(frame.sparkSession)))
+    task = F.pmod(number + (F.hash(*by).cast("bigint") if by else 0), F.lit(tasks)).cast("int")
+    return frame.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *by, *piece)
+
+
 def shard_count(patterns: int) -> int:
     """The number of shards for this many patterns."""
     return max(1, math.ceil(patterns / PATTERNS_PER_SHARD))

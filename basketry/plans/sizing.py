@@ -3,30 +3,63 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.plans.lineage import measured
+
 BROADCAST_LIMIT_SETTING = "spark.basketry.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _BYTES_PER_VALUE = 16
+_ROWS_WORTH_A_TASK = 500
+_ROWS_THAT_FILL_A_TASK = 50_000
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the memory that a frame's rows take, counting every list element and every character."""
+    terms = [str(_BYTES_PER_VALUE * len(frame.columns))]
+    for name, kind in frame.dtypes:
+        if kind.startswith("array"):
+            terms.append(f"{_BYTES_PER_VALUE}L * coalesce(array_size(`{name}`), 0)")
+        if "string" in kind:
+            terms.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether this many bytes may be copied to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
-def fits_broadcast(spark: SparkSession, values: int) -> bool:
-    """Whether this many values (cells or list elements) may be copied to every executor."""
-    return values * _BYTES_PER_VALUE <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
+def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured `total_bytes` allow. Otherwise the join shuffles."""
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, size) else frame
 
-def broadcast_if_small(frame: DataFrame, values: int) -> DataFrame:
-    """Mark a join side for broadcast if its counted size allows. Otherwise the join shuffles."""
-    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, values) else frame
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare a frame with few rows per key for joins in which one key may hold much of the other side.
+
+    It is materialized, measured, and broadcast if small. If not, adaptive execution splits the hot keys. It does so
+    only when both sides come straight from a shuffle, so it would not if this side were still an aggregation.
+    """
+    frame, seen = measured(frame, size=total_bytes(frame))
+    return broadcast_if_small(frame, seen["size"])
 
 
 def values_if_few(frame: DataFrame, limit: int) -> list | None:
     """The values of a one-column frame, or ``None`` if there are more than ``limit`` or too many to broadcast."""
     values = [row[0] for row in frame.take(limit + 1)]
-    return values if len(values) <= limit and fits_broadcast(frame.sparkSession, len(values)) else None
+    size = sum(_BYTES_PER_VALUE + len(str(value)) for value in values)
+    return values if len(values) <= limit and fits_broadcast(frame.sparkSession, size) else None
+
+
+def spread_if_small(frame: DataFrame, rows: int, key: str) -> DataFrame:
+    """Give every core a share of a frame whose rows are few but costly. A large frame is left as it lies."""
+    slots = task_slots(frame.sparkSession)
+    tasks = min(slots, rows // _ROWS_WORTH_A_TASK)
+    return frame.repartition(tasks, key) if tasks > 1 and rows < slots * _ROWS_THAT_FILL_A_TASK else frame
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

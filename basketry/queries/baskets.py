@@ -49,7 +49,7 @@ def search_baskets(
     spark: SparkSession, sf_dir: str, all_of: Sequence[str] = SEARCH_ALL_OF, none_of: Sequence[str] = SEARCH_NONE_OF
 ) -> DataFrame:
     """The baskets with all of some tokens and none of others, and their ``total``. Tokens compare as exact text."""
-    lines = Warehouse(spark, sf_dir).table("basket_lines").dropna(subset="line")
+    lines = Warehouse(spark, sf_dir).table("basket_lines").where("line IS NOT NULL")
     hits = baskets.search_baskets(with_column_once(lines, "items", tokens(F.col("line"))), all_of, none_of)
     hits, total = counted(hits.select("basket_id"))
     log.info("%d baskets match", total)
@@ -90,8 +90,8 @@ def distinct_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def baskets_from_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a basket file from the till scans, one line per receipt with a purchase, and list its lines."""
-    folder = scratch_path(spark, "basket-file")
-    receipts = build_basket_file(Warehouse(spark, sf_dir).table("purchase_log"), f"{folder}/D.dat", f"{folder}/quarantine")
+    scans, folder = Warehouse(spark, sf_dir).table("purchase_log"), scratch_path(spark, "basket-file")
+    receipts = build_basket_file(scans, f"{folder}/D.dat", f"{folder}/quarantine")
     return receipts.select("receipt_id", "sold_on", "line", F.size("items").alias("n_items"))
 
 

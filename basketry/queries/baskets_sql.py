@@ -7,7 +7,8 @@ _NEAR_PAIRS = """
     near_pairs AS MATERIALIZED (
         SELECT a.basket_id AS basket_a, b.basket_id AS basket_b, count(*) / (a.size + b.size - count(*)) AS similarity
         FROM long_entries a JOIN long_entries b
-            ON a.item = b.item AND a.basket_id < b.basket_id AND 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+            ON a.item = b.item AND a.basket_id < b.basket_id
+            AND 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
         GROUP BY a.basket_id, b.basket_id, a.size, b.size HAVING similarity >= 0.8::DOUBLE)"""
 
 VALIDATE_BASKETS = statement(
@@ -48,7 +49,8 @@ LENGTH_HISTOGRAM = statement(
     parsed("user_lines"),
     """
     buckets(bucket, lower_bound, upper_bound) AS (
-        VALUES (0, 0, 10), (1, 10, 100), (2, 100, 500), (3, 500, 800), (4, 800, 1000), (5, 1000, 1195), (6, 1195, NULL))""",
+        VALUES (0, 0, 10), (1, 10, 100), (2, 100, 500), (3, 500, 800),
+            (4, 800, 1000), (5, 1000, 1195), (6, 1195, NULL))""",
     """
     SELECT bucket, upper_bound, count(tokens) AS n_lines, (SELECT count(*) FROM user_lines) AS total
     FROM buckets LEFT JOIN parsed_user_lines
@@ -66,7 +68,8 @@ SEARCH_BASKETS = statement(
 BATCH_BASKET_SEARCH = statement(
     BASKETS,
     """
-    SELECT search_id, count(basket_id) AS baskets, count(basket_id) / nullif((SELECT count(*) FROM baskets), 0) AS support
+    SELECT search_id, count(basket_id) AS baskets,
+        count(basket_id) / nullif((SELECT count(*) FROM baskets), 0) AS support
     FROM basket_searches LEFT JOIN baskets
         ON list_has_all(items, list_distinct(coalesce(all_of, []))) AND NOT list_has_any(items, coalesce(none_of, []))
     GROUP BY search_id""",

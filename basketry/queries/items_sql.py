@@ -15,7 +15,8 @@ SIMILAR_ITEMS = statement(
 SUBSTITUTE_ITEMS = statement(
     BASKETS,
     """
-    holders AS (SELECT item, freq, n, list(basket_id) AS ids FROM entries JOIN frequent_items USING (item) GROUP BY ALL)""",
+    holders AS (
+        SELECT item, freq, n, list(basket_id) AS ids FROM entries JOIN frequent_items USING (item) GROUP BY ALL)""",
     """
     SELECT a.item AS item_a, b.item AS item_b, a.freq AS freq_a, b.freq AS freq_b,
         len(list_intersect(a.ids, b.ids)) AS together, together * a.n / (a.freq * b.freq) AS lift
@@ -58,7 +59,9 @@ GREEDY_ITEM_COVERAGE = statement(
         SELECT []::BIGINT[], 0::BIGINT, 0::BIGINT
         UNION ALL (
             SELECT list_append(chosen, item), count(*), covered + count(*)
-            FROM (SELECT chosen, covered, unnest(items) AS item FROM choices JOIN baskets ON NOT list_has_any(items, chosen))
+            FROM (
+                SELECT chosen, covered, unnest(items) AS item
+                FROM choices JOIN baskets ON NOT list_has_any(items, chosen))
             WHERE len(chosen) < 20 GROUP BY chosen, covered, item ORDER BY count(*) DESC, item LIMIT 1))""",
     """
     SELECT (len(chosen) - 1)::INTEGER AS position, chosen[-1] AS item, gained, covered,

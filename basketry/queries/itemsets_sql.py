@@ -20,7 +20,8 @@ TOP_K_ITEMSETS = statement(
     holders AS MATERIALIZED (SELECT item, list(basket_id) AS ids FROM entries GROUP BY item),
     leading_holders AS (FROM holders ORDER BY len(ids) DESC LIMIT 100),
     cutoff AS (
-        SELECT len(list_intersect(a.ids, b.ids)) AS freq FROM leading_holders a JOIN leading_holders b ON a.item < b.item
+        SELECT len(list_intersect(a.ids, b.ids)) AS freq
+        FROM leading_holders a JOIN leading_holders b ON a.item < b.item
         ORDER BY 1 DESC LIMIT 1 OFFSET 999),
     eligible AS MATERIALIZED (FROM holders WHERE len(ids) >= coalesce((SELECT freq FROM cutoff), 1)),
     grown(items, ids) AS (

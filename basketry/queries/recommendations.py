@@ -12,8 +12,8 @@ from basketry.operators.baskets import to_baskets
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.purchases import purchases
 from basketry.operators.rules import association_rules
-from basketry.plans.lineage import materialize, measured
-from basketry.plans.sizing import shuffle_width
+from basketry.plans.lineage import counted, measured
+from basketry.plans.sizing import spread_if_small
 from basketry.queries.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,11 +27,11 @@ def brand_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, sf_dir)
     brand = F.regexp_extract("p_brand", r"\ABrand#([0-9]{1,9})\z", 1).try_cast("bigint")
     brands = warehouse.table("part").select(F.col("p_partkey").alias("l_partkey"), brand.alias("brand"))
-    orders = warehouse.table("orders").toDF("l_orderkey", "custkey").dropna()
+    orders = warehouse.table("orders").where("o_custkey IS NOT NULL").toDF("l_orderkey", "custkey")
     bought = warehouse.table("lineitem").join(brands, "l_partkey").join(orders, "l_orderkey")
-    customers = materialize(to_baskets(bought, ["custkey"], "brand").repartition(shuffle_width(spark), "custkey"))
+    customers, n_customers = counted(to_baskets(bought, ["custkey"], "brand"))
     rules = association_rules(frequent_itemsets(customers, 0.5))
-    return by_rules.recommend(customers, rules, "custkey", NO_RECOMMENDATION)
+    return by_rules.recommend(spread_if_small(customers, n_customers, "custkey"), rules, "custkey", NO_RECOMMENDATION)
 
 
 def recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def item_audience(spark: SparkSession, sf_dir: str, k: int = 100) -> DataFrame:
 def rule_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each stored rule applies and wins, to find dead and shadowed rules."""
     warehouse = Warehouse(spark, sf_dir)
-    return by_rules.Recommender(warehouse.rules()).usage(warehouse.users()).select("rule_id", "holders", "matched", "won")
+    usage = by_rules.Recommender(warehouse.rules()).usage(warehouse.users())
+    return usage.select("rule_id", "holders", "matched", "won")
 
 
 def rule_closure(spark: SparkSession, sf_dir: str, min_confidence: float = 0.9) -> DataFrame:

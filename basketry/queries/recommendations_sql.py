@@ -102,7 +102,8 @@ HOLDOUT_EVALUATION = statement(
     *_FROM_MINED_RULES,
     """
     picked AS (
-        SELECT *, items[1 + (user_key % len(items) + len(items)) % len(items)] AS hidden FROM users WHERE len(items) >= 2),
+        SELECT *, items[1 + (user_key % len(items) + len(items)) % len(items)] AS hidden
+        FROM users WHERE len(items) >= 2),
     reduced AS (SELECT user_key, hidden, list_filter(items, lambda item: item <> hidden) AS items FROM picked)""",
     best_matches("reduced"),
     "SELECT user_key, hidden, item, coalesce(item = hidden, false) AS hit FROM reduced JOIN best USING (user_key)",

@@ -80,7 +80,7 @@ def category_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_type_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules over text items: which kinds of events go together in a user's day."""
-    events = Warehouse(spark, sf_dir).table("events").dropna()
+    events = Warehouse(spark, sf_dir).table("events").where("user_id IS NOT NULL AND ts IS NOT NULL")
     days = to_baskets(events, ["user_id", day_of(F.col("ts"))], "event_type")
     found = rules.association_rules(frequent_itemsets(materialize(days.select("items"))), 0.3)
     return printed_rules(found, "freq", "confidence", separator=",")

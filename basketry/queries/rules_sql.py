@@ -35,7 +35,8 @@ VALIDATE_RULES = """
         WHEN coalesce(len(antecedent), 0) = 0 THEN 'no_antecedent'
         WHEN list_count(antecedent) < len(antecedent) OR consequent IS NULL THEN 'null_item'
         WHEN list_contains(antecedent, consequent) THEN 'overlap'
-        WHEN confidence IS NULL OR isnan(confidence) OR confidence NOT BETWEEN 0 AND 1 THEN 'bad_confidence' END AS reason
+        WHEN confidence IS NULL OR isnan(confidence) OR confidence NOT BETWEEN 0 AND 1 THEN 'bad_confidence'
+        END AS reason
     FROM stored_rules WHERE reason IS NOT NULL"""
 
 RANK_RULES = statement(
@@ -94,7 +95,8 @@ CATEGORY_RULES = statement(
     CATEGORIES,
     """
     generalized AS (
-        SELECT list_distinct(list(category)) AS items FROM entries LEFT JOIN categories USING (item) GROUP BY basket_id)""",
+        SELECT list_distinct(list(category)) AS items
+        FROM entries LEFT JOIN categories USING (item) GROUP BY basket_id)""",
     itemsets("generalized"),
     derived_rules(),
     "SELECT array_to_string(antecedent, '|') AS antecedent, consequent, freq, confidence FROM rules",

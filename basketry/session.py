@@ -8,6 +8,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,6 +12,8 @@ from basketry.plans.lineage import counted, materialize
 from basketry.plans.sizing import broadcast_if_small, small_frame
 from basketry.sources.files import Location
 
+_BYTES_PER_SHIFT = 48
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file, line`` for every line, blank ones included."""
@@ -38,10 +40,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     positions = accumulate((size for *_, size in splits), initial=0)
     shifts = [(file, start, position - first) for (file, start, first, _), position in zip(splits, positions)]
     shift_table = small_frame(spark, shifts, "file string, split_start bigint, shift bigint")
-    values = sum(len(file) // 8 + 2 for file, *_ in shifts)
-    return lines.join(broadcast_if_small(shift_table, values), ["file", "split_start"]).select(
-        (F.col("arrival") + F.col("shift")).alias("position"), "line"
-    )
+    size = sum(len(file) + _BYTES_PER_SHIFT for file, *_ in shifts)
+    shifted = lines.join(broadcast_if_small(shift_table, size), ["file", "split_start"])
+    return shifted.select((F.col("arrival") + F.col("shift")).alias("position"), "line")
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> int:
@@ -56,7 +57,10 @@ def export_itemsets(itemsets: DataFrame, path: str, style: str = "counted", over
         raise ValueError(f"style must be one of {', '.join(ITEMSET_STYLES)}, got {style!r}")
     *_, is_sorted = ITEMSET_STYLES[style]
     lines = itemsets.select(itemset_line(F.col("items"), F.col("freq"), style).alias("line"))
-    return write_lines(lines.orderBy("line") if is_sorted else lines, path, overwrite)
+    if is_sorted:
+        # The second key lets a range sort split a long run of equal lines.
+        lines = lines.withColumn("source", F.spark_partition_id()).orderBy("line", "source").select("line")
+    return write_lines(lines, path, overwrite)
 
 
 def read_itemset_export(spark: SparkSession, path: str) -> DataFrame:

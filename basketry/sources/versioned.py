@@ -2,7 +2,7 @@
 
 A table is a folder of numbered commits. A commit appears by one rename, so a stop leaves all of it or nothing,
 and committing a number again does nothing, so a replayed delivery or micro-batch is harmless. Commits are never
-changed. A table has one writer at a time.
+changed or removed; those before the latest whole one are history that may be archived. A table has one writer.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from basketry.sources.files import Location
 _SCHEMA_FILE = "_schema.json"
 _PREFIX = "commit="
 _WHOLE = "-whole"
+_COMMITS_WORTH_COMPACTING = 200
 
 
 class VersionedTable:
@@ -25,9 +26,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark, self._root, self._partition_by = spark, Location(spark, path), list(partition_by)
 
-    def last_version(self, before: int | None = None) -> int | None:
+    def last_version(self) -> int | None:
         """The number of the latest commit, or ``None`` without any."""
-        return max(map(_version_of, self._live_commits(before)), default=None)
+        return max(map(_version_of, self._live_commits()), default=None)
 
     def next_version(self) -> int:
         """The first number after all commits."""
@@ -36,11 +37,13 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int, whole: bool = False) -> None:
         """Write a commit unless it exists."""
-        target = self._root / f"{_PREFIX}{version:010d}{_WHOLE if whole else ''}"
+        target = self._root / _commit_name(version, whole)
         if target.exists():
             return
         if version < (self.last_version() or 0):
             raise ValueError(f"{self._root.path} is already past version {version}")
+        if not whole and len(self._live_commits()) >= _COMMITS_WORTH_COMPACTING:
+            self.compact()
         rows = rows.withColumn("version", F.lit(version).cast("bigint"))
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
@@ -53,21 +56,27 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version."""
-        return self._rows(before).drop("version")
+        return self._rows(self._live_commits(before)).drop("version")
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one commit brought."""
-        return self._rows(version + 1).where(F.col("version") == version).drop("version")
+    def added_in(self, version: int) -> DataFrame:
+        """The rows that one commit added."""
+        return self._rows([_commit_name(version, whole=False)]).drop("version")
 
-    def _rows(self, before: int | None) -> DataFrame:
-        commits = self._live_commits(before)
+    def compact(self) -> None:
+        """Fold all commits into a whole one, so that reads stay fast. Committing does so now and then."""
+        self.commit(self._resolve(self._rows(self._live_commits())), self.last_version(), whole=True)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("version")
+
+    def _rows(self, commits: list[str]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing is committed to {self._root.path}")
         schema = StructType.fromJson((self._root / f"{commits[-1]}/{_SCHEMA_FILE}").read_json())
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*(f"{self._root.path}/{name}" for name in commits)).select(schema.names)
 
-    def _live_commits(self, before: int | None) -> list[str]:
+    def _live_commits(self, before: int | None = None) -> list[str]:
         names = [name for name in self._root.names() if name.startswith(_PREFIX)]
         names = [name for name in names if before is None or _version_of(name) < before]
         return names[max((place for place, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
@@ -105,19 +114,20 @@ class KeyedTable(VersionedTable):
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The live rows. ``among`` has some of the key columns, and limits the work to the keys that match it."""
-        rows = self._rows(before)
+        rows = self._rows(self._live_commits(before))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        return self._latest(rows).where(~F.col("deleted")).drop("deleted")
+        return self._resolve(rows).where(~F.col("deleted")).drop("deleted")
 
-    def compact(self) -> None:
-        """Fold all commits into one, so that reads stay fast. Deletions are kept, to outrank late older changes."""
-        self.commit(self._latest(self._rows(None)), self.last_version(), whole=True)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """Each key's latest row. Deletions stay, so that they outrank older changes that arrive late."""
         order = [*map(F.desc, [*self._sequence, "version"]), "deleted"]
         return top_per_group(rows, self._keys, order, 1, "_rank").drop("_rank", "version")
 
 
+def _commit_name(version: int, whole: bool) -> str:
+    return f"{_PREFIX}{version:010d}{_WHOLE if whole else ''}"
+
+
 def _version_of(commit: str) -> int:
     return int(commit.removeprefix(_PREFIX).removesuffix(_WHOLE))

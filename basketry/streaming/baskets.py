@@ -12,7 +12,7 @@ from basketry.operators.items import item_counts, select_frequent
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.parsing import is_basket, parse_baskets, parse_lines
 from basketry.operators.rules import rule_evidence, valid_rules
-from basketry.plans.lineage import materialize_table
+from basketry.plans.lineage import materialize
 from basketry.sources.versioned import KeyedTable, VersionedTable
 from basketry.streaming.job import StreamJob, dates_in
 
@@ -28,7 +28,8 @@ class BasketIngest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         items = F.col("items")
         status = F.when(items.isNull(), "malformed").when(is_basket(items), "accepted").otherwise("repeated_item")
-        rows = parse_lines(stream).withColumns({"status": status, "sold_on": day_of(F.coalesce("sold_at", "received_at"))})
+        sold_on = day_of(F.coalesce("sold_at", "received_at"))
+        rows = parse_lines(stream).withColumns({"status": status, "sold_on": sold_on})
         return rows.withColumn("line", F.when(F.col("status") != "accepted", F.col("line")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -90,7 +91,7 @@ class WindowItemsets(StreamJob):
         self.itemsets = KeyedTable(spark, f"{folder}/itemsets", ["window_start", "items"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_baskets(stream.dropna(subset="sold_at")).select(week_of(F.col("sold_at")).alias("week"), "items")
+        return _weekly_baskets(stream).select(F.col("week_start").alias("week"), "items")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._baskets.commit(batch, version)
@@ -125,17 +126,21 @@ class RuleMonitor(StreamJob):
         self.weeks = KeyedTable(spark, f"{folder}/weeks", ["rule_id", "week_start"], partition_by=["week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        baskets = parse_baskets(stream.dropna(subset="sold_at"))
-        return baskets.select("basket_id", week_of(F.col("sold_at")).alias("week_start"), "items")
+        return _weekly_baskets(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         keys = ["rule_id", "week_start"]
         counts = rule_evidence(self._index, batch, "basket_id", keys)
         if version:
-            new = materialize_table(counts)
+            new = materialize(counts)
             earlier = self.weeks.read(before=version, among=new.select(keys))
             earlier = earlier.where(F.col("week_start").isin(dates_in(new, "week_start"))).select(new.columns)
             counts = new.union(earlier).groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("held", "confirmed")))
         observed = F.col("confirmed") / F.col("held")
         alert = (F.col("held") >= self._min_held) & (observed < self._min_confidence)
         self.weeks.upsert(counts.withColumns({"observed": observed, "alert": alert}), version)
+
+
+def _weekly_baskets(stream: DataFrame) -> DataFrame:
+    baskets = parse_baskets(stream.where(F.col("sold_at").isNotNull()))
+    return baskets.select("basket_id", week_of(F.col("sold_at")).alias("week_start"), "items")

@@ -40,7 +40,7 @@ class DailyTopItems(StreamJob):
 
         sales = self._sales.read().where(F.col("sold_on").isin(dates_in(on_time, "sold_on")))
         totals = (
-            without_copies(sales.repartition("item", "receipt_id"), *columns)
+            without_copies(sales, *columns)
             .groupBy("sold_on", "item")
             .agg(F.sum("quantity").alias("units"), F.count_distinct("receipt_id").alias("receipts"))
         )

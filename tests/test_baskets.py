@@ -60,7 +60,10 @@ def test_saved_searches_equal_brute_force(spark):
         frame_of(spark, baskets),
         small_frame(spark, searches, "search_id bigint, all_of array<bigint>, none_of array<bigint>"),
     )
-    hits = [sum(set(all_of) <= set(b) and not set(none_of) & set(b) for b in baskets) for _, all_of, none_of in searches]
+    hits = [
+        sum(held.issuperset(all_of) and held.isdisjoint(none_of) for held in map(set, baskets))
+        for _, all_of, none_of in searches
+    ]
     assert rows_of(found) == [(key, count, count / len(baskets)) for key, count in enumerate(hits)]
 
 

@@ -20,7 +20,8 @@ def link_frame(spark, links):
 
 
 def warehouse_links(folder, weight):
-    return sql_rows(folder, statement(BASKETS, LINKS, f"SELECT item, neighbour, {weight} FROM links WHERE item < neighbour"))
+    query = f"SELECT item, neighbour, {weight} FROM links WHERE item < neighbour"
+    return sql_rows(folder, statement(BASKETS, LINKS, query))
 
 
 def exact_scores(links):
@@ -66,7 +67,8 @@ def test_centrality_converges_on_a_graph_that_makes_scores_swing(spark):
 
 
 def test_item_centrality_solves_its_equations(spark, small_warehouse):
-    links, scores = warehouse_links(small_warehouse, "together"), items.item_centrality(spark, small_warehouse).collect()
+    links = warehouse_links(small_warehouse, "together")
+    scores = items.item_centrality(spark, small_warehouse).collect()
     assert {row.item: row.score for row in scores} == pytest.approx(exact_scores(links), rel=0.001)
     assert sum(row.score for row in scores) == pytest.approx(1)
     assert {row.item: row.links for row in scores} == Counter(node for link in links for node in link[:2])
@@ -74,9 +76,9 @@ def test_item_centrality_solves_its_equations(spark, small_warehouse):
 
 
 def test_item_communities_are_connected_and_beat_the_categories(spark, medium_warehouse):
-    links, members = warehouse_links(medium_warehouse, "together / either"), items.item_communities(spark, medium_warehouse)
+    links = warehouse_links(medium_warehouse, "together / either")
     found, categories = {}, {}
-    for item, community, category in members.collect():
+    for item, community, category in items.item_communities(spark, medium_warehouse).collect():
         found[item], categories[item] = community, category or item
     inner_links = [link for link in links if found[link[0]] == found[link[1]]]
     assert found == {item: item for link in links for item in link[:2]} | components(inner_links)

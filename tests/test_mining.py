@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from basketry.operators import mining
 from basketry.operators.items import frequent_items
 from basketry.operators.itemsets import closed_itemsets, maximal_itemsets
-from basketry.operators.mining import SearchSpace, frequent_itemsets, pack_baskets
+from basketry.operators.mining import SearchSpace, frequent_itemsets
 from basketry.plans import lanes
-from basketry.plans.lineage import materialize
 from basketry.plans.sizing import small_frame
 from tests.plain import frame_of, frequent_sets, random_baskets, rows_of
 
@@ -47,7 +46,7 @@ def test_many_lanes_shards_and_blocks_change_nothing(spark, configure, monkeypat
 def test_poor_guesses_cost_passes_but_lose_nothing(spark, guesses):
     baskets = frame_of(spark, BASKETS)
     space = SearchSpace(frequent_items(baskets, 0.05), num_partitions=3)
-    assert_sets(space.frequent_sets(materialize(pack_baskets(baskets)), guesses=guesses), frequent_sets(BASKETS, 0.05))
+    assert_sets(space.frequent_sets(space.pack(baskets), guesses=guesses), frequent_sets(BASKETS, 0.05))
 
 
 def test_a_lane_full_of_one_long_basket_does_not_explode(spark):
@@ -66,6 +65,7 @@ def test_size_limit(spark, max_size):
 @pytest.mark.usefixtures("either_plan")
 def test_groups_are_mined_apart_even_if_one_needs_many_lanes(spark, monkeypatch):
     monkeypatch.setattr(mining, "_LANE_BITS", 1_000)
+    monkeypatch.setattr(mining, "_GROUPS_WORTH_SORTING", 2)
     groups = {"hot": BASKETS[:300], "small": BASKETS[300:330], "one": [[98, 99]], None: BASKETS[330:]}
     rows = [(store, basket) for store, baskets in groups.items() for basket in baskets]
     itemsets = frequent_itemsets(small_frame(spark, rows, "store string, items array<bigint>"), 0.1, by="store")
@@ -90,12 +90,12 @@ def test_invalid_baskets_fail(spark, basket, message):
 
 
 @pytest.mark.parametrize(
-    "arguments",
-    [{"min_support": -0.1}, {"min_support": 1.1}, {"min_support": float("nan")}, {"num_partitions": 0}, {"max_size": 0}],
+    ("name", "value"),
+    [*(("min_support", value) for value in (-0.1, 1.1, float("nan"))), ("num_partitions", 0), ("max_size", 0)],
 )
-def test_invalid_arguments_fail(spark, arguments):
-    with pytest.raises(ValueError, match=next(iter(arguments))):
-        frequent_itemsets(frame_of(spark, [[1]]), **arguments)
+def test_invalid_arguments_fail(spark, name, value):
+    with pytest.raises(ValueError, match=name):
+        frequent_itemsets(frame_of(spark, [[1]]), **{name: value})
 
 
 def test_closed_and_maximal_sets(spark):

@@ -1,4 +1,4 @@
-"""Learned models, judged on data that they did not see."""
+"""Learned models, tested on data that they did not see."""
 
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -73,7 +73,8 @@ def test_nearest_items_mostly_share_their_category(spark, medium_warehouse):
     neighbours = models.item_embedding_neighbours(spark, medium_warehouse).toPandas().sort_values(["item", "position"])
     assert (neighbours.groupby("item").neighbour.nunique() == 5).all()
     assert (neighbours["item"] != neighbours.neighbour).all()
-    assert neighbours.similarity.between(-1, 1).all() and neighbours.groupby("item").similarity.is_monotonic_decreasing.all()
+    assert neighbours.similarity.between(-1, 1).all()
+    assert neighbours.groupby("item").similarity.is_monotonic_decreasing.all()
     assert neighbours.same_category.dropna().mean() >= 0.4
 
 
@@ -118,7 +119,8 @@ def test_repurchases_are_predicted(spark, medium_warehouse):
 
 
 def test_the_predicted_week_does_not_leak_into_its_prediction(spark, awkward_warehouse, tmp_path):
-    bought, start = purchases(read_table(spark, awkward_warehouse, "purchase_log"), with_user=True), datetime(2025, 4, 21)
+    bought = purchases(read_table(spark, awkward_warehouse, "purchase_log"), with_user=True)
+    start = datetime(2025, 4, 21)
     full = predict_repurchases(bought, start.date(), f"{tmp_path}/full")
     history = predict_repurchases(bought.where(F.col("event_at") < str(start)), start.date(), f"{tmp_path}/history")
     with_week, without = ({row[:2]: row.probability for row in frame.collect()} for frame in (full, history))
@@ -131,7 +133,7 @@ def test_the_predicted_week_does_not_leak_into_its_prediction(spark, awkward_war
 
 
 def test_topics_recover_planted_missions(spark):
-    themes = [[item + offset for item in basket] for offset in (0, 100) for basket in random_baskets(offset, 150, 12, 12)]
+    themes = [[item + base for item in basket] for base in (0, 100) for basket in random_baskets(base, 150, 12, 12)]
     shares, topics = basket_topics(frame_of(spark, [*themes, [9_999]]), 2, 0.02)
     theme_of = {row.topic: {item // 100 for item in row["items"]} for row in topics.collect()}
     assert sorted(map(tuple, theme_of.values())) == [(0,), (1,)]

@@ -40,7 +40,8 @@ def test_very_long_lines_are_read_whole(spark):
     long_line = " ".join(map(str, range(80_000)))
     lines = lines_frame(spark, [long_line, f"{long_line} x", f"{long_line} 5"])
     assert [len(row["items"]) for row in parse_baskets(lines).collect()] == [80_000]
-    assert rows_of(validate_baskets(lines), "reason", "token_index") == [("bad_token", 80_000), ("repeated_item", 80_000)]
+    faults = rows_of(validate_baskets(lines), "reason", "token_index")
+    assert faults == [("bad_token", 80_000), ("repeated_item", 80_000)]
 
 
 def test_the_first_reason_that_applies_is_given(spark):

@@ -42,7 +42,8 @@ def test_sequential_patterns(spark, monkeypatch):
     monkeypatch.setattr(sequences, "_EVENTS_PER_LANE", 40)
     monkeypatch.setattr(lanes, "PATTERNS_PER_SHARD", 30)
     draw = random.Random(5)
-    events = [(draw.choice([0] * 15 + [*range(30)]), draw.randrange(7), min(draw.sample(range(9), 2))) for _ in range(400)]
+    users = [0] * 15 + [*range(30)]
+    events = [(draw.choice(users), draw.randrange(7), min(draw.sample(range(9), 2))) for _ in range(400)]
     bought = defaultdict(lambda: defaultdict(set))
     for user, day, item in events:
         bought[user][day].add(item)
@@ -52,7 +53,7 @@ def test_sequential_patterns(spark, monkeypatch):
         followers.update({pattern for run in runs for pattern in product(*(days[day] for day in run))})
 
     found = sequences.sequential_patterns(small_frame(spark, events, "user_key int, day int, item int"), 0.15)
-    expected = sorted((pattern, users) for pattern, users in followers.items() if users >= 0.15 * len(bought))
+    expected = sorted((pattern, count) for pattern, count in followers.items() if count >= 0.15 * len(bought))
     assert any(len(pattern) == 4 for pattern, _ in expected)
     assert rows_of(found) == expected
 

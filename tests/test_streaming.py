@@ -83,7 +83,8 @@ def test_ingest(spark, feed, folder):
 
 def test_items_enter_with_their_earlier_counts_and_leave_when_overtaken(spark, feed, folder):
     lines = [["1 2 3", "1 3", "1 3", "3"], ["2", "2", "x"], ["2", "9"]]
-    job = feed(FrequentItemFeed(spark, folder, 0.5), basket_lines=[[basket(0, line) for line in part] for part in lines])
+    deliveries = [[basket(0, line) for line in part] for part in lines]
+    job = feed(FrequentItemFeed(spark, folder, 0.5), basket_lines=deliveries)
     assert rows_of(job.frequent.read(before=1), "item") == [(1,), (3,)]
     assert rows_of(job.frequent.read()) == [(2, 4, 0.5), (3, 4, 0.5)]
 
@@ -148,7 +149,12 @@ def test_a_delayed_scan_joins_two_visits_across_midnight(spark, feed, folder):
         [scan(2, 5, before), scan(0, 4, user=2)],
     ]
     job = feed(VisitBaskets(spark, folder), purchase_log=deliveries)
-    assert rows_of(job.baskets()) == [(1, 2, 3600, 3, (5, 6)), (1, 4, 0, 1, (5,)), (2, 0, 0, 2, (4, 5)), (2, 7, 0, 1, (1,))]
+    assert rows_of(job.baskets()) == [
+        (1, 2, 3600, 3, (5, 6)),
+        (1, 4, 0, 1, (5,)),
+        (2, 0, 0, 2, (4, 5)),
+        (2, 7, 0, 1, (1,)),
+    ]
     assert rows_of(job.late.read(), "event_id") == [(6,)]
 
 

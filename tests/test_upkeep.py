@@ -49,6 +49,16 @@ def test_upserts_replacements_and_compaction(spark, tmp_path):
         table.upsert(small_frame(spark, [], schema), 3)
 
 
+def test_many_commits_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketry.sources.versioned._COMMITS_WORTH_COMPACTING", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(6):
+        table.commit(spark.range(version, version + 1), version)
+    assert rows_of(table.read()) == [(n,) for n in range(6)]
+    assert rows_of(table.added_in(4)) == [(4,)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
 def test_deliveries_give_what_mining_everything_gives(spark, tmp_path, monkeypatch):
     first, second, newcomers = random_baskets(15, 150, 9, 6), random_baskets(16, 5, 9, 9), [[0, 77]] * 40
     store = IncrementalItemsets(spark, str(tmp_path), 0.1)

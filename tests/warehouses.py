@@ -23,7 +23,8 @@ _ITEMS = [493, 122, 8, 121, 49, 0, -3, 9, 10, 2147483647, -2147483648, 77, 100,
 _BUNDLES = [[493, 122, 8, 121], [0, -3, 9], [9, 10, 2147483647], [-2147483648, 77], [49]]
 ODD_LINES = [
     *(None, "", " ", " \t ", "1  2", "1\t2", "1 \t2", "1,2", "1.0", "1e3", "x", "-", "+", "+-1", "1-2", "1 2 -"),
-    *("2147483648", "-2147483649", "9" * 40, "8 99999999999 x", "١ 2", "8 9", "8 9 ", "8 9\u0085", "8\x7f"),
+    *("2147483648", "-2147483649", "9" * 40, "8 99999999999 x"),
+    *("\u0661 2", "8\u00a09", "8 9\u2028", "8 9\u0085", "8\x7f"),
     *("7 +7", "8 9 008 9", "0 -0", "\t 8 9 \x01", "\x009 10", "+8 009 -03", "0" * 30 + "8", "493 122 8 121 x 121"),
 ]
 
@@ -65,9 +66,8 @@ def write_awkward_warehouse(folder: Path, seed: int = 1) -> str:
 
 def basket_rows(draw: random.Random) -> list[tuple]:
     """Basket lines around the period boundaries, a third of them copies of one basket."""
-    long_items = list(range(200, 225))
-    long_lines = [long_items[start : start + size] for start, size in ((0, 25), (0, 25), (0, 20), (1, 20), (4, 21), (0, 19))]
-    lines = [*ODD_LINES, *(" ".join(map(str, items)) for items in long_lines), *["9 10 8"] * 120]
+    spans = [(200, 225), (200, 225), (200, 220), (201, 221), (204, 225), (200, 219)]
+    lines = [*ODD_LINES, *(" ".join(map(str, range(*span))) for span in spans), *["9 10 8"] * 120]
     lines += [_line(draw) for _ in range(200)]
     draw.shuffle(lines)
     starts = [datetime(2025, 2, 17), datetime(2025, 2, 24), datetime(2025, 3, 24)]
@@ -83,7 +83,8 @@ def scan_rows(draw: random.Random) -> list[tuple]:
     rows = []
     for event_id in draw.sample(range(-100, 900), 700):
         user = draw.choice([None, *[-90] * 7, *range(141, 240, 7)])
-        item, quantity = draw.choice([None, 8, 8, 8, 9, 9, *_ITEMS]), draw.choice([None, 0, -1, 1, 1, 1, 1, 2, 2**31 - 1])
+        item = draw.choice([None, 8, 8, 8, 9, 9, *_ITEMS])
+        quantity = draw.choice([None, 0, -1, 1, 1, 1, 1, 2, 2**31 - 1])
         at = _log_time(draw)
         rows.append((event_id, draw.randrange(120), user, item, quantity, at, at + _delay(draw)))
     return rows + draw.sample(rows, 60)
@@ -106,7 +107,9 @@ def _line(draw: random.Random) -> str:
 
 
 def _odd_list(draw: random.Random, longest: int) -> list | None:
-    return None if draw.random() < 0.08 else draw.choices([None, *_ITEMS, *_ITEMS[:6], 2**40], k=draw.randint(0, longest))
+    if draw.random() < 0.08:
+        return None
+    return draw.choices([None, *_ITEMS, *_ITEMS[:6], 2**40], k=draw.randint(0, longest))
 
 
 def _log_time(draw: random.Random) -> datetime:
@@ -160,7 +163,8 @@ def _catalog_rows(draw: random.Random) -> list[tuple]:
 
 def _event_row(draw: random.Random) -> tuple:
     at = draw.choice([None, datetime(2025, 1, 1, 23, 59), datetime(2025, 1, 2), datetime(2025, 1, 2, 13)])
-    return at, draw.choice([None, 1, 2, 3, 4]), draw.choice([None, "", "a", "A", "a,b", "it's \\ `x`", "\U0001f600", "～"])
+    kinds = [None, "", "a", "A", "a,b", "it's \\ `x`", "\U0001f600", "\uff5e"]
+    return at, draw.choice([None, 1, 2, 3, 4]), draw.choice(kinds)
 
 
 def _words(draw: random.Random) -> str:
