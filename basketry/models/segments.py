@@ -9,6 +9,9 @@ from basketry.operators.items import frequent_items, rank_items
 from basketry.plans.lineage import counted, materialize
 from basketry.plans.sizing import as_lookup
 
+# With few users k-means often ends in a poor local optimum, so it then starts several times.
+_FEW_USERS, _RESTARTS = 500, 4
+
 
 def segment_users(users: DataFrame, k: int, min_support: float) -> tuple[DataFrame, DataFrame]:
     """Cluster users by k-means on the frequent items that they hold.
@@ -32,8 +35,10 @@ def _cluster(described: DataFrame, n_items: int, k: int) -> DataFrame:
     if not n_items:
         return described.withColumn("segment", F.lit(0))
     flags = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda rank: F.array_contains("ranks", rank))
-    points = materialize(described.withColumn("features", array_to_vector(flags.cast("array<double>"))))
-    model = KMeans(k=k, maxIter=60, tol=0.01, seed=0, predictionCol="segment").fit(points)
+    points, n_users = counted(described.withColumn("features", array_to_vector(flags.cast("array<double>"))))
+    seeds = range(_RESTARTS if n_users < _FEW_USERS else 1)
+    fits = (KMeans(k=k, maxIter=60, tol=0.02, seed=seed, predictionCol="segment").fit(points) for seed in seeds)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return materialize(model.transform(points).drop("features"))
 
 

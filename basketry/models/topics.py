@@ -17,17 +17,23 @@ _ITEMS_DESCRIBED = 10
 
 
 def basket_topics(
-    baskets: DataFrame, k: int, min_support: float, min_count: int = 1, key: str = "basket_id"
+    baskets: DataFrame,
+    k: int,
+    min_support: float,
+    min_count: int = 1,
+    max_support: float = 1.0,
+    key: str = "basket_id",
 ) -> tuple[DataFrame, DataFrame]:
-    """Learn ``k`` missions over the frequent items.
+    """Learn ``k`` missions over the frequent items, without the staples above ``max_support``.
 
     Returns every basket's ``share`` of each ``topic``, summing to 1, and the topics with their leading ``items``
     and those items' ``weights``. Learning takes online steps on fresh random batches, whose size is fixed.
     """
     spark, items = baskets.sparkSession, f"array<{item_type(baskets).simpleString()}>"
     words, total = counted(baskets.select(key, F.col("items").cast("array<string>").alias("words")))
-    needed = required_count(total, min_support, min_count)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=needed, binary=True).fit(words)
+    fewest = required_count(total, min_support, min_count)
+    most = required_count(total, max_support, fewest)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=fewest, maxDF=most).fit(words)
     vocabulary = vectorizer.vocabulary
 
     if vocabulary:

@@ -12,7 +12,10 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression costs more than running a small job.
+    # Iterative jobs run many small plans, for which compiling code again, describing each plan at length and
+    # recording the Python call site of every expression cost more than the work itself.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
