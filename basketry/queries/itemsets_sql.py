@@ -13,27 +13,28 @@ MAXIMAL_ITEMSETS = statement(BASKETS, itemsets(), f"{_LISTED} WHERE NOT EXISTS (
 
 LOW_SUPPORT_ITEMSETS = statement(BASKETS, itemsets(support=0.01, floor=5, max_size=3), _LISTED)
 
-# A top set is among the top sets of its own size, and so is what is left of it without its last item.
+# A top set is as common as the 1,000th of any pairs, and it and its prefixes are among the top sets of their size.
 TOP_K_ITEMSETS = statement(
     BASKETS,
     """
-    holders AS MATERIALIZED (SELECT item, list(basket_id) AS ids FROM entries GROUP BY item),
-    leading_holders AS (FROM holders ORDER BY len(ids) DESC LIMIT 100),
-    cutoff AS (
-        SELECT len(list_intersect(a.ids, b.ids)) AS freq
-        FROM leading_holders a JOIN leading_holders b ON a.item < b.item
-        ORDER BY 1 DESC LIMIT 1 OFFSET 999),
-    eligible AS MATERIALIZED (FROM holders WHERE len(ids) >= coalesce((SELECT freq FROM cutoff), 1)),
-    grown(items, ids) AS (
-        SELECT [item], ids FROM eligible
+    common AS (FROM entries WHERE item IN (SELECT item FROM item_counts ORDER BY freq DESC, item LIMIT 100)),
+    cutoff AS MATERIALIZED (
+        SELECT coalesce(max(freq), 1) AS needed FROM (
+            SELECT count(*) AS freq FROM common a JOIN common b ON a.basket_id = b.basket_id AND a.item < b.item
+            GROUP BY a.item, b.item ORDER BY freq DESC LIMIT 1 OFFSET 999)),
+    eligible AS MATERIALIZED (FROM entries JOIN item_counts USING (item) JOIN cutoff ON freq >= needed),
+    grown(basket_id, items) AS (
+        SELECT basket_id, [item] FROM eligible
         UNION ALL
-        SELECT list_append(g.items, e.item) AS longer, list_intersect(g.ids, e.ids) AS shared
-        FROM grown g JOIN eligible e ON e.item > g.items[-1] WHERE len(shared) > 0
-        QUALIFY row_number() OVER (ORDER BY len(shared) DESC, longer) <= 1000)""",
+        SELECT basket_id, longer FROM (
+            SELECT g.basket_id, list_append(g.items, e.item) AS longer,
+                count(*) OVER (PARTITION BY g.items, e.item) AS held
+            FROM grown g JOIN eligible e ON e.basket_id = g.basket_id AND e.item > g.items[-1] QUALIFY held >= needed)
+        QUALIFY dense_rank() OVER (ORDER BY held DESC, longer) <= 1000)""",
     """
-    SELECT (row_number() OVER (ORDER BY len(ids) DESC, len(g.items), g.items) - 1)::INTEGER AS position,
-        array_to_string(g.items, ' ') AS items, len(g.items)::INTEGER AS n_items, len(ids) AS freq
-    FROM grown g WHERE len(g.items) > 1 QUALIFY position < 1000""",
+    SELECT (row_number() OVER (ORDER BY count(*) DESC, len(g.items), g.items) - 1)::INTEGER AS position,
+        array_to_string(g.items, ' ') AS items, len(g.items)::INTEGER AS n_items, count(*) AS freq
+    FROM grown g WHERE len(g.items) > 1 GROUP BY g.items QUALIFY position < 1000""",
 )
 
 ITEMSETS_WITH_ITEM = statement(

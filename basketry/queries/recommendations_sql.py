@@ -7,6 +7,7 @@ from basketry.queries.sql_parts import (
     USERS,
     best_matches,
     derived_rules,
+    holding,
     itemsets,
     statement,
 )
@@ -77,9 +78,10 @@ ITEM_AUDIENCE = statement(
 
 RULE_USAGE = statement(
     *_FROM_STORED_RULES,
+    f"held AS (SELECT rule_id FROM {holding('users')})",
     """
     SELECT rule_id,
-        (SELECT count(*) FROM users WHERE list_has_all(items, r.antecedent)) AS holders,
+        (SELECT count(*) FROM held h WHERE h.rule_id = r.rule_id) AS holders,
         (SELECT count(*) FROM best_matches m WHERE m.rule_id = r.rule_id) AS matched,
         (SELECT count(*) FROM best b WHERE b.rule_id = r.rule_id) AS won
     FROM rules r""",
@@ -88,13 +90,13 @@ RULE_USAGE = statement(
 RULE_CLOSURE = statement(
     USERS,
     STORED_RULES,
-    """
+    f"""
     steps(user_key, items, gained, step) AS (
         SELECT user_key, items, []::BIGINT[], 0 FROM users
         UNION ALL
         SELECT user_key, list_concat(items, list(DISTINCT consequent)), list(DISTINCT consequent), step + 1
-        FROM steps JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
-        WHERE confidence >= 0.9::DOUBLE GROUP BY user_key, items, step)""",
+        FROM {holding("steps")}
+        WHERE NOT list_contains(items, consequent) AND confidence >= 0.9::DOUBLE GROUP BY user_key, items, step)""",
     "SELECT user_key, unnest(gained) AS item, step AS gained_in FROM steps",
 )
 

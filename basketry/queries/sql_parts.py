@@ -58,13 +58,17 @@ def derived_rules(confidence: float = 0.8, name: str = "rules") -> str:
         WHERE c.freq::DOUBLE / s.freq >= {confidence}::DOUBLE)"""
 
 
+def holding(holders: str, rules: str = "rules") -> str:
+    """A join of holders ``u`` with the rules ``r`` whose antecedent they hold."""
+    return f"""(SELECT *, unnest(items) AS own_item FROM {holders}) u
+        JOIN {rules} r ON own_item = r.antecedent[-1] AND list_has_all(u.items, r.antecedent)"""
+
+
 def best_matches(holders: str = "users", rules: str = "rules", name: str = "best") -> str:
     """``<name>_matches``: every rule that matches a holder. ``<name>``: each holder's first, or nulls."""
     return f"""
     {name}_matches AS MATERIALIZED (
-        SELECT u.user_key, r.* FROM {holders} u JOIN {rules} r
-        ON list_contains(u.items, r.antecedent[-1])
-        WHERE list_has_all(u.items, r.antecedent) AND NOT list_contains(u.items, r.consequent)),
+        SELECT u.user_key, r.* FROM {holding(holders, rules)} WHERE NOT list_contains(u.items, r.consequent)),
     {name} AS (
         SELECT user_key, consequent AS item, confidence, rule_id, antecedent
         FROM {holders} LEFT JOIN {name}_matches USING (user_key)

@@ -149,7 +149,7 @@ REFRESH_RECOMMENDATIONS = statement(
     PURCHASES,
     """
     bought AS (SELECT user_key, list(DISTINCT item) AS more FROM user_purchases GROUP BY user_key),
-    enlarged AS (SELECT user_key, list_concat(items, more) AS items FROM users JOIN bought USING (user_key))""",
+    enlarged AS (SELECT user_key, list_distinct(items || more) AS items FROM users JOIN bought USING (user_key))""",
     best_matches(),
     best_matches("enlarged", name="refreshed"),
     """
