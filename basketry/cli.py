@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from basketry.functions.formats import ITEMSET_STYLES
@@ -14,7 +15,7 @@ from basketry.jobs.comparison import compare_folders
 from basketry.jobs.stages import JobOptions, StageReport
 from basketry.operators.baskets import search_baskets
 from basketry.operators.itemsets import usable_itemsets
-from basketry.operators.parsing import BadInputError, parse_lines
+from basketry.operators.parsing import parse_lines
 from basketry.operators.profile import LENGTH_BOUNDS, length_histogram, profile_baskets
 from basketry.operators.rules import valid_rules
 from basketry.session import build_session
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.sparkContext.setCheckpointDir(f"{arguments.work_dir}/checkpoints")
     try:
         return arguments.run(spark, arguments) or 0
-    except (BadInputError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"basketry: {error}", file=sys.stderr)
         return 1
 

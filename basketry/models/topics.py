@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from basketry.functions.sets import item_type
 from basketry.functions.thresholds import required_count
 from basketry.plans.lineage import counted, materialize
-from basketry.plans.sizing import small_frame
+from basketry.plans.sizing import small_frame, spread_if_small
 
-_BASKETS_PER_STEP = 4_000
-_STEPS = 25
+_BASKETS_PER_STEP = 2_000
+_STEPS = 20
 _ITEMS_DESCRIBED = 10
 
 
@@ -37,7 +37,7 @@ def basket_topics(
     vocabulary = vectorizer.vocabulary
 
     if vocabulary:
-        points = materialize(vectorizer.transform(words).drop("words"))
+        points = materialize(vectorizer.transform(spread_if_small(words, total, key)).drop("words"))
         lda = LDA(k=k, maxIter=_STEPS, subsamplingRate=min(1.0, _BASKETS_PER_STEP / total), learningOffset=2.0, seed=0)
         model = lda.fit(points)
         mixtures = model.transform(points).select(key, vector_to_array(F.col("topicDistribution")).alias("shares"))

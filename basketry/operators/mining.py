@@ -1,7 +1,7 @@
 """Exact frequent itemset mining by distributed counting.
 
 Sharding baskets by item, as parallel FP-growth does, puts all the baskets of a popular item in one task. Here the
-baskets stay where they are read and the candidates travel instead:
+baskets stay where they are read and the candidates travel instead (count distribution; Agrawal and Shafer, 1996):
 
 1. One scan counts the items.
 2. A second scan packs the frequent items into bitmaps, about one bit per basket and item.
@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_positive
-from basketry.kernels import bitmaps
-from basketry.kernels.bitmaps import GROUP_FACTS
+from basketry.kernels.bitmaps import GROUP_FACTS, count_extensions, pack_blocks, propose_prefixes
 from basketry.operators.items import frequent_items, map_kept_items
-from basketry.plans.lanes import PATTERNS_PER_SHARD, apply_in_lanes, dealt_out, shard_count
-from basketry.plans.lineage import materialize, measured
+from basketry.plans.lanes import apply_in_lanes, dealt_out, shard_count
+from basketry.plans.lineage import counted, materialize, measured
 from basketry.plans.sizing import broadcast_if_small, task_slots, total_bytes
 
 _LANE_BITS = 64 << 20
 _BASKETS_WORTH_A_LANE = 16_384
 _SCOUT_LANES = 8
+_GUESSES_PER_SCOUT = 100_000
 _GROUPS_WORTH_SORTING = 100
+# Deals a task's first block to the lane of its own number and its further blocks a large prime apart.
+_TURN = "spark_partition_id() + 1000003 * (monotonically_increasing_id() % 4294967296)"
 
 
 def frequent_itemsets(
@@ -43,8 +45,8 @@ def frequent_itemsets(
     """``items, freq, baskets`` for every set held by ``max(min_count, ceil(min_support * baskets))`` baskets.
 
     With ``by``, each non-null value of that column is mined on its own, all in the same passes. ``num_partitions``
-    asks for that many lanes per group instead of sizing them from the data. The baskets are read twice, so
-    materialize them first if they are costly to compute.
+    asks for at least that many lanes per group instead of one per core. The baskets are read twice, so materialize
+    them first if they are costly to compute.
     """
     check_positive("max_size", max_size)
     check_positive("num_partitions", num_partitions)
@@ -57,29 +59,35 @@ def pack_baskets(baskets: DataFrame, dictionary: DataFrame, by: str | None = Non
     """Pack the baskets into blocks of bitmaps for the dictionary's items, where they are read.
 
     A block is a self-contained row, so blocks can be stored, and those of several inputs can be mined together.
-    Its ``turn`` deals it to a lane.
+    Its ``turn`` decides its lane, and is stable only once the blocks are written.
     """
     grouped = baskets.select(_group(by), "items")
     group, items = (kind for _, kind in grouped.dtypes)
     schema = f"group {group}, n_baskets bigint, items {items}, bits array<bigint>"
-    turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32)
-    return map_kept_items(grouped, dictionary, bitmaps.pack_blocks, schema).withColumn("turn", turn)
+    return map_kept_items(grouped, dictionary, pack_blocks, schema).withColumn("turn", F.expr(_TURN))
 
 
 class SearchSpace:
-    """The itemsets that can be built from a dictionary of `frequent_items`, and the passes that count them."""
+    """The itemsets that can be built from a dictionary of `frequent_items`, and the passes that count them.
+
+    A group's frequent items, rarest first, are its *alphabet*. It fits one row, because its length is at most the
+    mean basket length divided by the support, however many baskets there are.
+    """
 
     def __init__(self, dictionary: DataFrame, by: str | None = None, num_partitions: int | None = None):
-        self._by = by
-        groups = dictionary.groupBy(_group(by), "baskets", "min_count").agg(
-            F.sort_array(F.collect_list(F.struct("freq", "item")))["item"].alias("alphabet")
-        )
+        alphabet = F.sort_array(F.collect_list(F.struct("freq", "item")))["item"]
+        groups = dictionary.groupBy(_group(by), "baskets", "min_count").agg(alphabet.alias("alphabet"))
         to_fit = F.ceil(F.col("baskets") * F.size("alphabet") / _LANE_BITS)
         to_keep_busy = F.least(F.ceil(F.col("baskets") / _BASKETS_WORTH_A_LANE), F.lit(task_slots(groups.sparkSession)))
         lanes = F.greatest(to_fit, F.lit(num_partitions) if num_partitions else to_keep_busy)
         groups = groups.withColumn("lanes", lanes.cast("int"))
-        self._groups, seen = measured(groups, groups=F.count("*"), lanes=F.sum("lanes"), size=total_bytes(groups))
-        self._n_groups, self._lanes, self._size = seen["groups"], seen["lanes"] or 1, seen["size"]
+
+        self._by = by
+        self._groups, seen = measured(
+            groups, groups=F.count("*"), lanes=F.sum("lanes"), items=F.max(F.size("alphabet")), size=total_bytes(groups)
+        )
+        self._n_groups, self._n_lanes = seen["groups"], seen["lanes"] or 1
+        self._n_items, self._size = seen["items"] or 0, seen["size"]
         self._roots = self._groups.select(F.slice("alphabet", 1, 0).alias("prefix"), *GROUP_FACTS)
         self._prefix_schema = ", ".join(f"{name} {kind}" for name, kind in self._roots.dtypes)
 
@@ -95,49 +103,58 @@ class SearchSpace:
         return materialize(pack_baskets(baskets, self.items(), self._by))
 
     def frequent_sets(
-        self, blocks: DataFrame, max_size: int | None = None, guesses: int = PATTERNS_PER_SHARD
+        self, blocks: DataFrame, max_size: int | None = None, guesses: int = _GUESSES_PER_SCOUT
     ) -> DataFrame:
         """Mine the blocks of `pack_baskets`. ``guesses`` is the most prefixes that one scouting lane proposes."""
         is_open = ~F.col("extended") & (F.lit(True) if max_size is None else F.size("prefix") < max_size)
-        prefixes, n_prefixes, passes = self.guess(blocks, guesses, max_size), guesses, []
-        while n_prefixes:
-            found, left = measured(self.extend(blocks, prefixes, n_prefixes), open=F.count_if(is_open))
+        prefixes, n_prefixes = self.guess(blocks, guesses, max_size)
+        passes = []
+        while n_prefixes or not passes:
+            found, seen = measured(self.extend(blocks, prefixes, n_prefixes), open=F.count_if(is_open))
             passes.append(found)
-            prefixes, n_prefixes = found.where(is_open), left["open"]
+            prefixes, n_prefixes = found.where(is_open), seen["open"]
         group = [F.col("group").alias(self._by)] if self._by else []
         return reduce(DataFrame.union, passes).select(*group, F.sort_array("prefix").alias("items"), "freq", "baskets")
 
-    def guess(self, blocks: DataFrame, budget: int, max_size: int | None = None) -> DataFrame:
-        """Each ``prefix`` that is probably worth extending. The empty set and the single items always are."""
+    def guess(self, blocks: DataFrame, budget: int, max_size: int | None = None) -> tuple[DataFrame, int]:
+        """Each ``prefix`` that is probably worth extending, and their number. Those of at most one item always are.
+
+        Guesses depend on the order in which blocks arrive. They are materialized so that every lane gets the same
+        ones even if an executor is lost on the way.
+        """
+        if max_size == 1:
+            return self._roots, self._n_groups
         max_length = max_size and max_size - 1
-        if max_length == 0:
-            return self._roots
-        singles = self._groups.withColumn("item", F.explode("alphabet")).select(F.array("item"), *GROUP_FACTS)
         scouts = self._in_lanes(blocks).where(F.col("lane") < _SCOUT_LANES)
-        proposals = dealt_out(scouts, ["group"], ["lane"], F.col("lane"), self._lanes).applyInArrow(
-            lambda lane: bitmaps.propose_prefixes(lane, budget, max_length), self._prefix_schema
+        proposals = dealt_out(scouts, ["group"], ["lane"], F.col("lane"), self._n_lanes).applyInArrow(
+            lambda lane: propose_prefixes(lane, budget, max_length), self._prefix_schema
         )
-        return proposals.union(singles).union(self._roots).distinct()
+        singles = self._groups.withColumn("item", F.explode("alphabet")).select(F.array("item"), *GROUP_FACTS)
+        return counted(proposals.union(singles).union(self._roots).distinct())
 
     def extend(self, blocks: DataFrame, prefixes: DataFrame, n_prefixes: int) -> DataFrame:
-        """The frequent one-item extensions of about this many prefixes, as new prefixes with their ``freq``.
+        """The frequent one-item extensions of some prefixes, as new prefixes with their ``freq``.
 
         ``extended`` tells whether the new set was itself among the given ones.
         """
+        if self._by and shard_count(n_prefixes, self._n_items) > 1:
+            n_prefixes = prefixes.groupBy("group").count().agg(F.max("count")).first()[0]
         partial = apply_in_lanes(
             self._in_lanes(blocks),
             prefixes.select("prefix", *GROUP_FACTS),
-            bitmaps.count_extensions,
+            count_extensions,
             f"{self._prefix_schema}, item {dict(prefixes.dtypes)['prefix']}, freq array<bigint>",
-            lanes=self._lanes,
-            shards=shard_count(n_prefixes),
+            lanes=self._n_lanes,
+            shards=shard_count(n_prefixes, self._n_items),
             by=["group"],
         )
         # The row without an item stands for the prefix itself.
         rows = partial.selectExpr("prefix", *GROUP_FACTS, "inline(array_append(arrays_zip(item, freq), NULL))")
-        totals = rows.groupBy(F.expr("if(item IS NULL, prefix, array_append(prefix, item)) AS prefix"), *GROUP_FACTS)
-        totals = totals.agg(F.expr("sum(freq) AS freq"), F.expr("bool_or(item IS NULL) AS extended"))
-        return totals.where("freq >= min_count")
+        return (
+            rows.groupBy(F.expr("if(item IS NULL, prefix, array_append(prefix, item)) AS prefix"), *GROUP_FACTS)
+            .agg(F.expr("sum(freq) AS freq"), F.expr("bool_or(item IS NULL) AS extended"))
+            .where("freq >= min_count")
+        )
 
     def _in_lanes(self, blocks: DataFrame) -> DataFrame:
         blocks = blocks.join(broadcast_if_small(self._groups, self._size), "group")

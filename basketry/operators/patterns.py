@@ -31,13 +31,14 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     blocks = space.pack(baskets)
 
     rank = F.struct(-F.col("freq"), F.size("prefix"), F.sort_array("prefix").alias("items"), "freq")
-    prefixes, n_prefixes, best = space.guess(blocks, 2 * k), 4 * k, None
-    while n_prefixes:
-        found = space.extend(blocks, prefixes, n_prefixes).where(F.size("prefix") > 1)
-        if best is not None:
-            found = found.unionByName(best.withColumn("extended", F.lit(True)))
-        best, left = measured(found.orderBy(rank).limit(k), open=F.count_if(~F.col("extended")))
-        prefixes, n_prefixes = best.where(~F.col("extended")), left["open"]
+    is_open = ~F.col("extended")
+    found = space.extend(blocks, *space.guess(blocks, 2 * k)).where(F.size("prefix") > 1)
+    while True:
+        best, seen = measured(found.orderBy(rank).limit(k), open=F.count_if(is_open))
+        if not seen["open"]:
+            break
+        longer = space.extend(blocks, best.where(is_open), seen["open"])
+        found = longer.unionByName(best.withColumn("extended", F.lit(True)))
     ranked = best.agg(F.sort_array(F.collect_list(rank)).alias("top"))
     return ranked.select(F.posexplode("top").alias("position", "set")).select("position", "set.items", "set.freq")
 

@@ -12,7 +12,6 @@ from basketry.plans.lineage import counted, materialize, measured
 from basketry.plans.sizing import as_lookup
 
 _EVENTS_PER_LANE = 2_000_000
-_CANDIDATES_LIKE_ONE_PATTERN = 50
 
 
 def sequential_patterns(events: DataFrame, min_support: float, min_count: int = 1, max_length: int = 4) -> DataFrame:
@@ -37,7 +36,7 @@ def sequential_patterns(events: DataFrame, min_support: float, min_count: int =
     schema = f"prefix {lists}, item {lists}, users array<bigint>"
     level, n_patterns, levels = items.select(F.array("item").alias("pattern")), size["items"], []
     for length in range(1, max_length):
-        shards = shard_count(n_patterns * max(1, size["items"] // _CANDIDATES_LIKE_ONE_PATTERN))
+        shards = shard_count(n_patterns, size["items"])
         totals = (
             apply_in_lanes(events, _candidates(level, length), count_followers, schema, lanes=lanes, shards=shards)
             .select("prefix", F.inline(F.arrays_zip("item", "users")))

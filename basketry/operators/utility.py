@@ -14,7 +14,6 @@ from basketry.plans.lineage import counted, measured
 from basketry.plans.sizing import as_lookup
 
 _ENTRIES_PER_LANE = 2_000_000
-_EXTENSIONS_LIKE_ONE_PATTERN = 50
 
 
 def high_value_itemsets(sales: DataFrame, min_share: Fraction, max_size: int = 3) -> DataFrame:
@@ -43,7 +42,7 @@ def high_value_itemsets(sales: DataFrame, min_share: Fraction, max_size: int = 3
     kernel = partial(value_extensions, max_size=max_size)
     levels, n_prefixes = [items.select(F.array("item").alias("prefix"), *sums)], size["items"]
     while n_prefixes and len(levels) < max_size:
-        shards = shard_count(n_prefixes * max(1, size["items"] // _EXTENSIONS_LIKE_ONE_PATTERN))
+        shards = shard_count(n_prefixes, size["items"])
         totals = (
             apply_in_lanes(entries, levels[-1].select("prefix"), kernel, schema, lanes=lanes, shards=shards)
             .select("prefix", F.inline(F.arrays_zip("item", *sums)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.plans.sizing import shuffle_width, task_slots
 
 PATTERNS_PER_SHARD = 100_000
+_RESULTS_PER_SHARD = 25_000_000
 _SMALLEST_SHARE_OF_A_LANE = 64
 _COPIES_WORTH_SPREADING = 64
 
@@ -75,6 +76,6 @@ def dealt_out(frame: DataFrame, by: Sequence[str], piece: Sequence[str], number:
     return frame.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *by, *piece)
 
 
-def shard_count(patterns: int) -> int:
-    """The number of shards for this many patterns."""
-    return max(1, math.ceil(patterns / PATTERNS_PER_SHARD))
+def shard_count(patterns: int, results_each: int = 1) -> int:
+    """The number of shards for this many patterns, more of them if each pattern can give many results."""
+    return max(1, math.ceil(patterns / PATTERNS_PER_SHARD), math.ceil(patterns * results_each / _RESULTS_PER_SHARD))

@@ -10,6 +10,8 @@ from basketry.plans.lineage import counted
 from basketry.sources.files import temporary_folder
 from basketry.sources.tables import SCHEMAS
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder, and its subfolders, in which Parquet files of a warehouse table arrive."""
@@ -37,11 +39,19 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"5 minutes"`` or, by default, until the input that is there now is done."""
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"5 minutes"`` or, by default, until the input that is there now is done.
+
+        The first start fixes the number of state stores for good: the session's shuffle partitions, unless given.
+        """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+        usual = self._spark.conf.get(_PARTITIONS_SETTING)
+        self._spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+        finally:
+            self._spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         """Write the batch out first. That runs the stateful operators exactly once, however often `apply` reads

@@ -37,7 +37,7 @@ def test_spark_ml_finds_the_same_sets(spark):
 @pytest.mark.usefixtures("either_plan")
 def test_many_lanes_shards_and_blocks_change_nothing(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
-    monkeypatch.setattr(lanes, "PATTERNS_PER_SHARD", lanes.PATTERNS_PER_SHARD // 3)
+    monkeypatch.setattr(lanes, "PATTERNS_PER_SHARD", 80)
     itemsets = frequent_itemsets(frame_of(spark, sorted(BASKETS)), 0.03, num_partitions=70)
     assert_sets(itemsets, frequent_sets(BASKETS, 0.03))
 
