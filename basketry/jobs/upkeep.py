@@ -9,34 +9,32 @@ from basketry.functions.times import start_of, week_of
 from basketry.operators.baskets import to_baskets
 from basketry.operators.purchases import purchases
 from basketry.operators.recommend import Recommender
-from basketry.operators.rules import RULE_COLUMNS, valid_rules, validate_rules
+from basketry.operators.rules import RULE_COLUMNS, RULE_SIDES, strongest_rules, valid_rules, validate_rules
 from basketry.plans.lineage import counted
 from basketry.sources.tables import write_table
 from basketry.sources.versioned import KeyedTable
 
-_SIDES = ["antecedent", "consequent"]
-
 
 class ServedRules:
     """The rules in service, one per antecedent and consequent."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SIDES)
+        self.table = KeyedTable(spark, path, RULE_SIDES)
 
     def initialize(self, stored: DataFrame, quarantine: str) -> None:
         """Start from a rule store. Invalid rules are quarantined; a repeated rule keeps its best confidence."""
         write_table(validate_rules(stored), quarantine)
-        self.table.upsert(valid_rules(stored).groupBy(_SIDES).agg(F.max("confidence").alias("confidence")), 0)
+        self.table.upsert(strongest_rules(valid_rules(stored).select(RULE_COLUMNS)), 0)
 
     def merge(self, fresh: DataFrame) -> DataFrame:
         """Upsert fresh rules. Returns the merged rules with their ``old_confidence`` and ``change``."""
         version = self.table.next_version()
         self.table.upsert(fresh.select(RULE_COLUMNS), version)
         old = self.table.read(before=version).withColumnRenamed("confidence", "old_confidence")
-        both = old.join(self.table.added_in(version).select(RULE_COLUMNS), _SIDES, "full")
+        both = old.join(self.table.added_in(version).select(RULE_COLUMNS), RULE_SIDES, "full")
         was, is_now = F.col("old_confidence"), F.col("confidence")
         change = F.when(was.isNull(), "insert").when(is_now.isNull(), "keep").otherwise("update")
-        return both.select(*_SIDES, F.coalesce(is_now, was).alias("confidence"), was, change.alias("change"))
+        return both.select(*RULE_SIDES, F.coalesce(is_now, was).alias("confidence"), was, change.alias("change"))
 
 
 class Holdings:

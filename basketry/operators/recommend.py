@@ -10,7 +10,7 @@ from basketry.functions.sets import Item, elements_among
 from basketry.kernels.matching import first_matches
 from basketry.operators.containment import PatternIndex
 from basketry.operators.items import item_counts, rank_items
-from basketry.operators.rules import RULE_COLUMNS, preference, rule_priority
+from basketry.operators.rules import RULE_COLUMNS, RULE_SIDES, preference, rule_priority, strongest_rules
 from basketry.plans.lanes import apply_in_lanes, lane_count, lane_of, shard_count
 from basketry.plans.lineage import counted, materialize, materialize_table
 from basketry.plans.ordering import top_per_group, with_sort_key
@@ -31,8 +31,9 @@ class Recommender:
     """
 
     def __init__(self, rules: DataFrame):
-        rules = rules.select([column for column in ("rule_id", *RULE_COLUMNS) if column in rules.columns])
-        self._index = PatternIndex(with_sort_key(rules, rule_priority(rules), "priority"), "antecedent")
+        self._rules = rules.select([column for column in ("rule_id", *RULE_COLUMNS) if column in rules.columns])
+        ranked = with_sort_key(strongest_rules(self._rules), rule_priority(self._rules), "priority")
+        self._index = PatternIndex(ranked, "antecedent")
         self._sparse, self._dense, self._n_dense = self._index, None, 0
         if self._index.rows > _DENSE_RULES_WORTH_BITMAPS:
             self._split_off_dense_rules()
@@ -62,8 +63,13 @@ class Recommender:
             .agg(F.count("*").alias("holders"), F.count_if(_lacks_consequent()).alias("matched"))
         )
         wins = self._best_priority(users, key).groupBy("priority").agg(F.count("*").alias("won"))
-        usage = self._index.patterns.join(reach, "priority", "left").join(wins, "priority", "left")
-        return usage.fillna(0, ["holders", "matched", "won"]).drop("priority")
+        rule = F.struct(self._rules.columns)
+        per_sides = self._index.patterns.select(*RULE_SIDES, "priority", rule.alias("strongest"))
+        per_sides = per_sides.join(reach, "priority").join(wins, "priority", "left")
+        won = F.when(rule == F.col("strongest"), F.col("won"))
+        usage = self._rules.join(per_sides, RULE_SIDES, "left").withColumn("won", won)
+        counts = ["holders", "matched", "won"]
+        return usage.select(*self._rules.columns, *counts).fillna(0, counts)
 
     def _best_priority(self, users: DataFrame, key: str) -> DataFrame:
         return self._contenders(users.select(key, "items"), key).groupBy(key).agg(F.min("priority").alias("priority"))
@@ -108,7 +114,7 @@ def match_rules(users: DataFrame, rules: DataFrame, key: str = "user_key") -> Da
 
 def candidate_items(users: DataFrame, rules: DataFrame, key: str = "user_key") -> DataFrame:
     """Every ``item`` that some rule offers a user, with the highest ``confidence`` among those rules."""
-    matches = match_rules(users, rules.select(RULE_COLUMNS), key)
+    matches = match_rules(users, strongest_rules(rules.select(RULE_COLUMNS)), key)
     return matches.groupBy(key, F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
 
 
@@ -146,7 +152,7 @@ def rule_closure(users: DataFrame, rules: DataFrame, key: str = "user_key") -> D
 
     Only users who have just gained something go on to the next step.
     """
-    index = PatternIndex(rules.select("antecedent", "consequent"), "antecedent")
+    index = PatternIndex(rules.select(RULE_SIDES).distinct(), "antecedent")
     active, gains = materialize(users.select(key, "items")), []
     for step in count(1):
         new = index.join(active, key, _lacks_consequent()).groupBy(key).agg(F.collect_set("consequent").alias("new"))

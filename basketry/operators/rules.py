@@ -1,5 +1,7 @@
 """Association rules with one consequent: deriving, scoring, validating, ranking and pruning them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from basketry.operators.containment import PatternIndex
 from basketry.operators.itemsets import single_items, with_antecedent_freq
 from basketry.operators.parsing import fail_on_any
 from basketry.plans.lineage import materialize
-from basketry.plans.ordering import with_position
+from basketry.plans.ordering import top_per_group, with_position
 
-RULE_COLUMNS = ["antecedent", "consequent", "confidence"]
+RULE_SIDES = ["antecedent", "consequent"]
+RULE_COLUMNS = [*RULE_SIDES, "confidence"]
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
@@ -70,6 +73,11 @@ def rule_priority(rules: DataFrame) -> list[Column]:
     return [*preference("consequent"), *(F.col(name) for name in ("antecedent", "rule_id") if name in rules.columns)]
 
 
+def strongest_rules(rules: DataFrame) -> DataFrame:
+    """One rule per pair of sides, the first by `rule_priority`, so that copies of a rule are not matched each."""
+    return top_per_group(rules, RULE_SIDES, rule_priority(rules), 1, "_place").drop("_place")
+
+
 def rank_rules(rules: DataFrame) -> DataFrame:
     """Add each rule's ``position`` by `rule_priority`."""
     return with_position(rules, rule_priority(rules))
@@ -87,30 +95,39 @@ def prune_redundant_rules(rules: DataFrame) -> DataFrame:
     beats = (F.col("rival_consequent") == F.col("consequent")) & (F.col("rival_confidence") >= F.col("confidence"))
 
     def without(candidates: DataFrame, beaten: DataFrame) -> DataFrame:
-        return candidates.join(beaten.select("antecedent", "consequent"), ["antecedent", "consequent"], "left_anti")
+        return candidates.join(beaten.select(RULE_SIDES), RULE_SIDES, "left_anti")
 
     is_one_shorter = F.col("rival") == F.array_remove("antecedent", F.col("left_out"))
     shortened = rules.withColumn("left_out", F.explode("antecedent"))
     index = PatternIndex(without(rules, shortened.join(rivals, is_one_shorter & beats)).toDF(*rivals.columns), "rival")
 
     survivors = index.patterns.toDF(*RULE_COLUMNS)
-    holders = survivors.withColumns({"sides": F.struct("antecedent", "consequent"), "items": F.col("antecedent")})
+    holders = survivors.withColumns({"sides": F.struct(RULE_SIDES), "items": F.col("antecedent")})
     return without(survivors, index.join(holders, "sides", beats & (F.size("rival") < F.size("antecedent"))))
 
 
-def rule_evidence(index: PatternIndex, baskets: DataFrame, key: str, by: list[str]) -> DataFrame:
-    """Per value of ``by``: the baskets that ``held`` a rule's antecedent, and those that ``confirmed`` it."""
-    is_confirmed = F.array_contains("items", F.col("consequent"))
-    meetings = index.join(baskets, key).groupBy(*by)
-    return meetings.agg(F.count("*").alias("held"), F.count_if(is_confirmed).alias("confirmed"))
-
-
-def backtest_rules(rules: DataFrame, baskets: DataFrame, key: str = "basket_id") -> DataFrame:
-    """Add ``held``, ``confirmed`` and their ratio ``observed``, measured on other baskets than the rules came from."""
-    index = PatternIndex(rules.select(*RULE_COLUMNS, F.monotonically_increasing_id().alias("rule")), "antecedent")
-    evidence = rule_evidence(index, baskets.select(key, "items"), key, ["rule"])
-    tested = index.patterns.join(evidence, "rule", "left").fillna(0, ["held", "confirmed"])
-    return tested.withColumn("observed", F.try_divide("confirmed", "held")).drop("rule")
+class RuleChecker:
+    """Counts how often rules apply and hold in any number of basket tables. Copies of a rule are counted once."""
+
+    def __init__(self, rules: DataFrame):
+        rules = materialize(rules)
+        sides = rules.select(RULE_SIDES).distinct().withColumn("sides", F.monotonically_increasing_id())
+        self._index = PatternIndex(sides, "antecedent")
+        self._rules = rules.join(self._index.lookup(), RULE_SIDES)
+
+    def evidence(self, baskets: DataFrame, key: str = "basket_id", by: Sequence[str] = ()) -> DataFrame:
+        """The rules with the baskets that ``held`` their antecedent, and those that ``confirmed`` them.
+
+        With ``by`` there is a row for each group of baskets in which a rule applies; without, one for every rule.
+        """
+        is_confirmed = F.array_contains("items", F.col("consequent"))
+        counts = (
+            self._index.join(baskets.select(key, *by, "items"), key)
+            .groupBy("sides", *by)
+            .agg(F.count("*").alias("held"), F.count_if(is_confirmed).alias("confirmed"))
+        )
+        checked = self._rules.join(counts, "sides", "inner" if by else "left")
+        return checked.fillna(0, ["held", "confirmed"]).drop("sides")
 
 
 def _fault() -> Column:

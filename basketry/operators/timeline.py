@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import interval, seconds_between, time_slot
 from basketry.plans.lineage import materialize
+from basketry.plans.sizing import as_lookup
 
 _CONVERSION_SLOT_SECONDS = 600
 
@@ -63,7 +64,7 @@ def conversions(timeline: DataFrame, within: timedelta) -> DataFrame:
     offers with purchases: the next purchase is in the offer's own slot, or is the first of a later slot.
     """
     offered = timeline.dropna(subset="offer_id")
-    offered_items = offered.select("user_key", "item").distinct()
+    offered_items = as_lookup(offered.select("user_key", "item").distinct())
     relevant = timeline.dropna(subset="event_id").join(offered_items, ["user_key", "item"], "left_semi")
     rows = materialize(offered.unionByName(relevant).distinct())
 

@@ -54,9 +54,10 @@ def rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mine rules on the earlier period and measure whether they still hold in the later one."""
     baskets, is_late = Warehouse(spark, sf_dir).baskets(), F.col("sold_at") >= start_of(LATE_PERIOD_START)
     learned = rules.association_rules(frequent_itemsets(baskets.where(~is_late)))
-    names = {"held": "test_held", "confirmed": "test_confirmed", "observed": "test_confidence"}
-    tested = rules.backtest_rules(learned, baskets.where(is_late))
-    return printed_rules(tested, "confidence", *names).withColumnsRenamed(names)
+    tested = rules.RuleChecker(learned).evidence(baskets.where(is_late))
+    report = printed_rules(tested, "confidence", "held", "confirmed")
+    report = report.withColumn("test_confidence", F.try_divide("confirmed", "held"))
+    return report.withColumnsRenamed({"held": "test_held", "confirmed": "test_confirmed"})
 
 
 def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT, check_fraction
 from basketry.functions.times import day_of, week_of
-from basketry.operators.containment import PatternIndex
 from basketry.operators.items import item_counts, select_frequent
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.parsing import is_basket, parse_baskets, parse_lines
-from basketry.operators.rules import rule_evidence, valid_rules
+from basketry.operators.rules import RuleChecker, valid_rules
 from basketry.plans.lineage import materialize
 from basketry.sources.versioned import KeyedTable, VersionedTable
 from basketry.streaming.job import StreamJob, dates_in
@@ -122,7 +121,7 @@ class RuleMonitor(StreamJob):
         super().__init__(spark, folder)
         check_fraction("min_confidence", min_confidence)
         self._min_confidence, self._min_held = float(min_confidence), min_held
-        self._index = PatternIndex(valid_rules(rules).drop("confidence"), "antecedent")
+        self._checker = RuleChecker(valid_rules(rules))
         self.weeks = KeyedTable(spark, f"{folder}/weeks", ["rule_id", "week_start"], partition_by=["week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ class RuleMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         keys = ["rule_id", "week_start"]
-        counts = rule_evidence(self._index, batch, "basket_id", keys)
+        counts = self._checker.evidence(batch, by=["week_start"]).select(*keys, "held", "confirmed")
         if version:
             new = materialize(counts)
             earlier = self.weeks.read(before=version, among=new.select(keys))

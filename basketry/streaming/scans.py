@@ -10,6 +10,7 @@ from basketry.functions.times import day_of, interval, seconds_between
 from basketry.operators.purchases import purchases, without_copies
 from basketry.operators.timeline import conversions, merge_visits, visit_pieces
 from basketry.plans.ordering import top_per_group
+from basketry.plans.sizing import as_lookup
 from basketry.sources.versioned import KeyedTable, VersionedTable
 from basketry.streaming.job import StreamJob, dates_in
 
@@ -73,14 +74,15 @@ class VisitBaskets(StreamJob):
         self.late.commit(batch.where(_is_late(self._max_delay)), version)
         self._seen.commit(on_time.select("event_id", "day"), version)
 
-        days, new, reopened = dates_in(on_time, "day"), on_time, None
+        scans, days = on_time.select("event_id", "user_key", "item", "event_at").distinct(), dates_in(on_time, "day")
         if version and days:
-            new = on_time.join(self._seen.read(before=version).where(F.col("day").isin(days)), "event_id", "left_anti")
+            earlier = self._seen.read(before=version).where(F.col("day").isin(days))
             own = self.visits.read(before=version, among=on_time.select("user_key").distinct())
             reopened = own.where(F.col("ended_on") >= days[0] - _whole_days(self._gap) * _DAY)
-        pieces = visit_pieces(new.select("event_id", "user_key", "item", "event_at").distinct(), self._gap)
-        if reopened is not None:
+            pieces = visit_pieces(scans.join(earlier, "event_id", "left_anti"), self._gap)
             pieces = pieces.unionByName(reopened.drop("ended_on"))
+        else:
+            pieces, reopened = visit_pieces(scans, self._gap), None
         visits = merge_visits(pieces, self._gap).withColumn("ended_on", day_of(F.col("last_at")))
         self.visits.upsert(visits, version, replacing=reopened)
 
@@ -114,7 +116,8 @@ class OfferConversions(StreamJob):
 
         nearby = self._timeline.read().where(F.col("day").isin(purchase_days))
         nearby = nearby.where(F.col("offer_id").isNull() | F.col("day").isin(offer_days))
-        affected = nearby.join(batch.select("user_key", "item").distinct(), ["user_key", "item"], "left_semi")
+        touched = as_lookup(batch.select("user_key", "item").distinct())
+        affected = nearby.join(touched, touched.columns, "left_semi")
         anonymous = batch.where(F.col("user_key").isNull())
         self.offers.upsert(conversions(affected.unionByName(anonymous), self._within), version)
 

@@ -88,6 +88,14 @@ def test_reasons_and_usage(users, rules):
     assert rows_of(recommender.usage(users)) == usage
 
 
+def test_copies_of_a_rule_share_its_reach_and_only_the_first_wins(spark):
+    copies = [(rule_id, [1], 2, 0.9 if rule_id else 0.8) for rule_id in range(3)]
+    rules = small_frame(spark, [*copies, (None, [3], 4, 0.9)], f"rule_id bigint, {RULE_SCHEMA}")
+    usage = Recommender(rules).usage(frame_of(spark, [[1], [1, 2], [3]], "user_key"))
+    counts = rows_of(usage, "rule_id", "holders", "matched", "won")
+    assert counts == [(None, 1, 1, 1), (0, 2, 1, 0), (1, 2, 1, 1), (2, 2, 1, 0)]
+
+
 def test_ties_go_to_the_smaller_text_and_confidences_do_not_add_up(spark):
     rules = small_frame(spark, [([1], 9, 0.8), ([2], 9, 0.8), ([1], 10, 0.8), ([3], 0, 0.8)], RULE_SCHEMA)
     users = frame_of(spark, [[1, 2], [3], [4], None], "user_key")
