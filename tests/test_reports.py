@@ -1,11 +1,15 @@
 """Every report that SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
 from tests.agreement import assert_agrees
 
+WAREHOUSES = ["small_warehouse", "awkward_warehouse", "empty_warehouse"]
+
 
 def reports_with_sql():
     for area in ("baskets", "itemsets", "rules", "recommendations", "stores", "items"):
@@ -15,8 +19,23 @@ def reports_with_sql():
                 yield pytest.param(report, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons side by side, as each alone would leave most cores idle."""
+
+    def compare(folder, report, sql):
+        assert_agrees(report(spark, folder), folder, sql)
+
+    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (warehouse, report, sql): pool.submit(compare, request.getfixturevalue(warehouse), report, sql)
+        for warehouse, report, sql in map(itemgetter("warehouse", "report", "sql"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("report", "sql"), list(reports_with_sql()))
-@pytest.mark.parametrize("warehouse", ["small_warehouse", "awkward_warehouse"])
-def test_report_agrees_with_its_sql(spark, request, warehouse, report, sql):
-    folder = request.getfixturevalue(warehouse)
-    assert_agrees(report(spark, folder), folder, sql)
+@pytest.mark.parametrize("warehouse", WAREHOUSES)
+def test_report_agrees_with_its_sql(comparisons, warehouse, report, sql):
+    comparisons[warehouse, report, sql].result()

@@ -41,8 +41,8 @@ def feed(spark, tmp_path, monkeypatch):
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
                     patch.setattr(job, "apply", finish_and_die)
-                    job.start(stream).awaitTermination()
-            job.start(stream).awaitTermination()
+                    job.start(stream, state_partitions=2).awaitTermination()
+            job.start(stream, state_partitions=2).awaitTermination()
         return job
 
     return run
