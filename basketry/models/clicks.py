@@ -29,8 +29,7 @@ class ClickModel:
         shares = frequent_items(users, _POPULAR_FROM_SUPPORT).select("item", F.col("freq") / F.col("baskets"))
         self._popularity = as_lookup(shares.toDF("item_id", "popularity"))
         self._tastes = materialize_table(
-            users.select("user_key", F.size("items").alias("n_held"), "items")
-            .select("user_key", "n_held", F.explode("items").alias("item_id"))
+            users.select("user_key", F.size("items").alias("n_held"), F.explode("items").alias("item_id"))
             .join(self._catalog.dropna(subset="category"), "item_id")
             .groupBy("user_key", "n_held", "category")
             .agg(F.count("*").alias("n_alike"))

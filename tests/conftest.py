@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans.sizing import BROADCAST_LIMIT_SETTING
 from basketry.session import build_session
@@ -61,6 +61,18 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("no_broadcasts")
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Gives a frame's physical plan as text."""
+
+    def explain(frame: DataFrame) -> str:
+        capsys.readouterr()
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def small_warehouse() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

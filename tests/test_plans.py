@@ -14,16 +14,6 @@ from basketry.queries.warehouse import Warehouse
 from tests.plain import rows_of
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.usefixtures("either_plan")
 def test_matching_is_an_equi_join_in_the_jvm_and_is_reduced_before_any_shuffle(spark, small_warehouse, plan_of):
     plan = plan_of(recommendations.recommend_with_reason(spark, small_warehouse))

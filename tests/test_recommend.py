@@ -1,6 +1,7 @@
 """Matching rules to users, against brute force, under each of the three join plans."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -31,12 +32,20 @@ def make_rules():
 
 
 RULES = make_rules()
+# The broadcast limit that leads to each plan for these rules, and the words by which the plan is known.
+JOIN_PLANS = {
+    "all broadcast": (1 << 30, {"BroadcastHashJoin"}),
+    "hot keys broadcast": (60_000, {"BroadcastHashJoin", "SortMergeJoin"}),
+    "salted shuffle": (-1, {"SortMergeJoin", "_salt"}),
+}
 
 
-@pytest.fixture(params=[1 << 30, 100_000, -1], ids=["all broadcast", "hot keys broadcast", "salted shuffle"])
+@pytest.fixture(params=JOIN_PLANS)
 def any_join_plan(request, configure):
-    configure(BROADCAST_LIMIT_SETTING, request.param)
+    limit, marks = JOIN_PLANS[request.param]
+    configure(BROADCAST_LIMIT_SETTING, limit)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    return marks
 
 
 @pytest.fixture
@@ -49,10 +58,10 @@ def rules(spark):
     return small_frame(spark, RULES, RULE_SCHEMA)
 
 
-@pytest.mark.usefixtures("any_join_plan")
-def test_every_match_is_found_once(users, rules):
-    expected = sorted((key, *rule) for key, user in enumerate(USERS) for rule in matching(user, RULES))
-    assert rows_of(match_rules(users, rules)) == expected
+def test_every_match_is_found_once(users, rules, any_join_plan, plan_of):
+    matches = match_rules(users, rules)
+    assert set(re.findall("BroadcastHashJoin|SortMergeJoin|_salt", plan_of(matches))) == any_join_plan
+    assert rows_of(matches) == sorted((key, *rule) for key, user in enumerate(USERS) for rule in matching(user, RULES))
 
 
 @pytest.mark.usefixtures("any_join_plan")
