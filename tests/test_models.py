@@ -1,5 +1,6 @@
 """Learned models, tested on data that they did not see."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -20,6 +21,7 @@ from basketry.queries.sql_parts import USERS, statement
 from basketry.sources.tables import read_table
 from tests.agreement import sql_rows
 from tests.plain import frame_of, random_baskets, rows_of
+from tests.warehouses import offer_rows, write_warehouse
 
 
 def area_under_curve(scores, outcomes):
@@ -102,6 +104,19 @@ def test_clicks_are_predicted_on_later_offers(spark, medium_warehouse):
     assert labelled.probability.mean() == pytest.approx(clicked.mean(), abs=0.06)
 
 
+def test_later_clicks_do_not_leak_into_their_prediction(spark, tmp_path_factory):
+    offers = offer_rows(random.Random(17))
+    all_clicked_later = [(*offer[:-1], offer[5] >= datetime(2025, 4, 21) or offer[-1]) for offer in offers]
+
+    def probabilities(offer_log):
+        folder = write_warehouse(tmp_path_factory.mktemp("offers"), offer_log=offer_log)
+        return rows_of(models.offer_click_model(spark, folder), "offer_id", "probability")
+
+    expected = probabilities(offers)
+    assert len({probability for _, probability in expected}) > 1
+    assert probabilities(all_clicked_later) == expected
+
+
 def test_learned_ranking_chooses_among_the_matching_rules(spark, small_warehouse):
     matches = set(sql_rows(small_warehouse, recommendations_sql.MATCH_RULES))
     usual = sql_rows(small_warehouse, recommendations_sql.RECOMMEND_WITH_REASON)
