@@ -6,8 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.plans.lineage import with_column_once
-
 
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that the frame does not have."""
@@ -22,11 +20,11 @@ def with_batch_column(
 ) -> DataFrame:
     """Add ``function(source)``, computed an Arrow batch at a time. No other column leaves the JVM.
 
-    The source is computed in a step of its own, since Spark fails on a Python function whose argument nests lambdas.
+    The source goes through a generator, since Spark fails on a Python function whose argument nests lambdas.
     """
 
     @F.arrow_udf(kind)
     def on_batch(values: pa.Array) -> pa.Array:
         return function(values)
 
-    return with_column_once(frame, name, source).withColumn(name, on_batch(name))
+    return frame.withColumn(name, F.explode(F.array(source))).withColumn(name, on_batch(name))
