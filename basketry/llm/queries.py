@@ -9,11 +9,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm import web_archive
+from basketry.llm.byte_bpe import BytePairCodec
+from basketry.llm.embedding_dedup import embedding_groups
+from basketry.llm.language_model import fit_language_model
 from basketry.llm.packing import cut_into_pieces, pack
 from basketry.llm.pseudonyms import pseudonymize
 from basketry.llm.simhash import simhash_groups
 from basketry.llm.toxicity import ToxicityModel, fit_toxicity
 from basketry.llm.vocabulary import tokenizer_file
+from basketry.plans.lineage import scratch_path
 from basketry.sources.tables import read_text_table, table_path
 
 log = logging.getLogger(__name__)
@@ -29,6 +34,26 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine folds in ten, and under its unigrams."""
+    docs = read_text_table(spark, sf_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out(10)), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links, at a cosine of 0.93 within its label, and its group."""
+    return embedding_groups(_table(spark, sf_dir, "embeddings"), min_cosine=0.93)
+
+
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and its group among the documents linked within 2 bits."""
     groups = simhash_groups(read_text_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
@@ -50,6 +75,25 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and report what the packages hold for each when they are read back."""
+    packages = web_archive.write_packages(_table(spark, sf_dir, "pages"), scratch_path(spark, "web-archive"))
+    records = web_archive.read_records(web_archive.locate_records(packages))
+    page_id = F.when(F.col("error").isNull(), F.col("page_id").cast("bigint")).otherwise(F.raise_error(F.col("error")))
+    summaries = records.select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        "payload_digest",
+        page_id.alias("page_id"),
+        page_id.alias("stored_as"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+    )
+    resolved = web_archive.resolve_revisits(summaries, ["stored_as", "payload_bytes", "payload_digest"])
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("stored_as")).alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret for pseudonyms. Without one, a public secret is used, which anyone can undo."""
     secret = spark.conf.get(SECRET_SETTING, None)
@@ -64,6 +108,19 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.withColumn("n_replaced", F.size("pseudonyms").cast("bigint"))
 
 
+def byte_pair_codec() -> BytePairCodec:
+    """The byte-level vocabulary of 50,256 tokens."""
+    return BytePairCodec.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    codec = byte_pair_codec()
+    decoded = codec.decode(codec.encode(read_text_table(spark, sf_dir, "documents")))
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its tokens."""
     pieces = cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
