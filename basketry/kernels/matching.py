@@ -1,4 +1,4 @@
-"""Each user's first match among very many rules over few items, testing 64 users per instruction."""
+"""Each user's first matches among very many rules over few items, testing 64 users per instruction."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,56 +6,80 @@ import pyarrow.compute as pc
 
 from basketry.kernels.arrays import encode
 
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 15
 
 
-def first_matches(users: pa.Table, rules: pa.Table, user_columns: list[str]) -> pa.Table:
-    """The matched users' columns, with the ``priority, consequent, confidence`` of their first rule by priority."""
+def first_matches(users: pa.Table, rules: pa.Table, columns: list[str], k: int | None = 1) -> pa.Table:
+    """For each user the first rule by ``priority`` of each of their first ``k`` offered items, or of all of them.
+
+    Rules are tried in order. An offered item counts as held from then on, so no later rule for it matches that user
+    again, and a user who has ``k`` items leaves. ``columns`` are taken from the two tables.
+    """
     rules = rules.sort_by("priority")
     mentioned = pa.chunked_array([*pc.list_flatten(rules["antecedent"]).chunks, *rules["consequent"].chunks])
     alphabet = pc.unique(mentioned)
-    tests, holds = _tests(rules, alphabet), _holdings(users["items"], alphabet)
-
-    winner = np.full(users.num_rows, -1)
-    done = 0
-    while done < len(tests) and len(waiting := np.flatnonzero(winner < 0)):
-        found, tested = _until_half_are_served(holds[:, waiting], tests[done:])
-        winner[waiting] = np.where(found < 0, -1, found + done)
-        done += tested
-
-    (served,) = np.nonzero(winner >= 0)
-    left, right = users.select(user_columns), rules.select(["priority", "consequent", "confidence"])
-    columns = left.take(served).columns + right.take(winner[served]).columns
-    return pa.table(columns, names=left.column_names + right.column_names)
-
-
-def _until_half_are_served(holds: np.ndarray, tests: np.ndarray) -> tuple[np.ndarray, int]:
-    """Each user's first passed test or -1, and the tests tried. The caller then goes on with narrower bitmaps."""
-    facts = np.packbits(np.vstack([holds, ~holds, np.ones_like(holds[:1])]), axis=1)
-    facts = np.ascontiguousarray(np.pad(facts, ((0, 0), (0, -facts.shape[1] % 8)))).view(np.uint64)
-    found, unserved = np.full(holds.shape[1], -1), facts[-1].copy()
-    tested, served, step = 0, 0, max(1, _WORDS_AT_ONCE // len(unserved))
-    while tested < len(tests) and 2 * served <= len(found):
-        passed = np.tile(unserved, (len(tests[tested : tested + step]), 1))
-        for column in tests[tested : tested + step].T:
-            passed &= facts[column]
-        newly = np.bitwise_or.reduce(passed)
-        who = np.flatnonzero(np.unpackbits(newly.view(np.uint8)).view(bool))
-        found[who] = tested + (passed.view(np.uint8)[:, who >> 3] & (128 >> (who & 7)).astype(np.uint8)).argmax(axis=0)
-        unserved ^= newly
-        tested, served = tested + step, served + len(who)
-    return found, tested
+    tests, facts = _tests(rules, alphabet), _facts(users["items"], alphabet)
+    waiting, missing = np.arange(users.num_rows), np.full(users.num_rows, k or len(alphabet))
+
+    served, winners, done = [], [], 0
+    while done < len(tests) and len(waiting):
+        tier = tests[done : done + max(1, _WORDS_AT_ONCE // facts.shape[1])]
+        user, rule = _new_offers(facts, tier, missing)
+        served.append(waiting[user])
+        winners.append(done + rule)
+        done += len(tier)
+        if len(user):
+            np.subtract.at(missing, user, 1)
+            _clear(facts, tier[rule, -1], user)
+            _clear(facts, -1, user[missing[user] == 0])
+            if 2 * np.count_nonzero(missing) <= len(missing):
+                facts, waiting, missing = _narrowed(facts, missing > 0), waiting[missing > 0], missing[missing > 0]
+
+    sides = users.drop_columns("items").take(np.concatenate(served)), rules.take(np.concatenate(winners))
+    return pa.table({name: sides[name not in users.column_names][name] for name in columns})
+
+
+def _new_offers(facts: np.ndarray, tests: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Users and passed tests: the first per user and item, and per user no more than are ``missing``."""
+    passed = facts[tests[:, -1]] & facts[-1]
+    for column in tests[:, :-1].T:
+        passed &= facts[column]
+    rule, word = np.nonzero(passed)
+    hit, bit = np.nonzero(np.unpackbits(passed[rule, word].view(np.uint8), bitorder="little").reshape(-1, 64))
+    user, rule = 64 * word[hit] + bit, rule[hit]
+
+    firsts = np.unique(user * len(facts) + tests[rule, -1], return_index=True)[1]
+    user, rule = np.divmod(np.sort(user[firsts] * len(tests) + rule[firsts]), len(tests))
+    is_wanted = np.arange(len(user)) - np.searchsorted(user, user) < missing[user]
+    return user[is_wanted], rule[is_wanted]
 
 
 def _tests(rules: pa.Table, alphabet: pa.Array) -> np.ndarray:
-    """One row of facts per rule. With n items, fact i is "holds item i", n + i is "lacks it", and 2n always holds."""
+    """One row of `_facts` per rule, all of which must be true. The last is that the user lacks the consequent."""
     lengths = pc.list_value_length(rules["antecedent"]).to_numpy()
     tests = np.full((len(lengths), lengths.max()), 2 * len(alphabet))
     tests[np.arange(lengths.max()) < lengths[:, None]] = encode(pc.list_flatten(rules["antecedent"]), alphabet)
     return np.column_stack([tests, len(alphabet) + encode(rules["consequent"], alphabet)])
 
 
-def _holdings(items: pa.ChunkedArray, alphabet: pa.Array) -> np.ndarray:
-    holds = np.zeros((len(alphabet) + 1, len(items)), bool)
-    holds[encode(pc.list_flatten(items), alphabet), pc.list_parent_indices(items).to_numpy()] = True
-    return holds[:-1]
+def _facts(items: pa.ChunkedArray, alphabet: pa.Array) -> np.ndarray:
+    """Bitmaps of users. With n items, fact i is "holds item i", n + i is "lacks it", and 2n is "still waits"."""
+    holds = np.zeros((len(alphabet) + 1, -(-len(items) // 64)), np.int64)
+    user = pc.list_parent_indices(items).to_numpy()
+    np.bitwise_or.at(holds, (encode(pc.list_flatten(items), alphabet), user >> 6), 1 << (user & 63))
+    return np.vstack([holds[:-1], ~holds[:-1], _packed(np.ones((1, len(items)), bool))])
+
+
+def _clear(facts: np.ndarray, fact: np.ndarray | int, user: np.ndarray) -> None:
+    np.bitwise_and.at(facts, (fact, user >> 6), ~(1 << (user & 63)))
+
+
+def _narrowed(facts: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    parts = np.array_split(facts.view(np.uint8), -(-facts.size // _WORDS_AT_ONCE))
+    unpacked = (np.unpackbits(part, axis=1, count=len(stays), bitorder="little") for part in parts)
+    return np.vstack([_packed(bits.compress(stays, axis=1)) for bits in unpacked])
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    packed = np.packbits(bits, axis=1, bitorder="little")
+    return np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))).view(np.int64)

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from basketry.functions.formats import clean_label
 from basketry.models import logistic
-from basketry.operators.items import frequent_items
-from basketry.operators.recommend import match_rules
+from basketry.operators.recommend import Recommender
 from basketry.operators.rules import preference
 from basketry.plans.lineage import materialize, materialize_table
 from basketry.plans.ordering import top_per_group
 from basketry.plans.sizing import as_lookup
 
 CHANNELS = ("web", "app", "email", "till")
-_POPULAR_FROM_SUPPORT = 0.01
 
 
 class ClickModel:
@@ -26,8 +24,6 @@ class ClickModel:
         self._folder = folder
         category = clean_label("category").alias("category")
         self._catalog = as_lookup(catalog.select("item_id", category, "price_cents", "in_stock"))
-        shares = frequent_items(users, _POPULAR_FROM_SUPPORT).select("item", F.col("freq") / F.col("baskets"))
-        self._popularity = as_lookup(shares.toDF("item_id", "popularity"))
         self._tastes = materialize_table(
             users.select("user_key", F.size("items").alias("n_held"), F.explode("items").alias("item_id"))
             .join(self._catalog.dropna(subset="category"), "item_id")
@@ -45,8 +41,7 @@ class ClickModel:
         return scored.select(*offers.columns, "probability")
 
     def _describe(self, offers: DataFrame) -> DataFrame:
-        items = offers.join(self._catalog, "item_id", "left").join(self._popularity, "item_id", "left")
-        return items.join(self._tastes, ["user_key", "category"], "left")
+        return offers.join(self._catalog, "item_id", "left").join(self._tastes, ["user_key", "category"], "left")
 
 
 def recommend_by_clicks(users: DataFrame, rules: DataFrame, model: ClickModel, channel: str = "web") -> DataFrame:
@@ -54,8 +49,7 @@ def recommend_by_clicks(users: DataFrame, rules: DataFrame, model: ClickModel, c
 
     The row has the best rule for that item, and beside it the ``usual_item`` that confidence alone would pick.
     """
-    matches = match_rules(users, rules).withColumnRenamed("consequent", "item_id").drop("antecedent")
-    offers = top_per_group(matches, ["user_key", "item_id"], [F.desc("confidence"), "rule_id"], 1)
+    offers = Recommender(rules).offers(users).withColumnRenamed("item", "item_id")
     scored = model.predict(offers.withColumns({"channel": F.lit(channel), "slot": F.lit(1)}))
     columns = ["user_key", "item", "rule_id", "confidence", "probability"]
     scored = materialize(scored.withColumnRenamed("item_id", "item").select(columns))
@@ -75,7 +69,6 @@ def _features() -> dict[str, Column]:
         "log_price": F.log(price),
         "price_unknown": price.isNull(),
         "in_stock": F.col("in_stock"),
-        "popularity": F.sqrt("popularity"),
         "log_held_in_category": F.log1p(alike),
         "first_five_held_in_category": F.least(alike, F.lit(5)),
         "share_held_in_category": alike / F.col("n_held"),

@@ -4,20 +4,22 @@ Testing every holder against every pattern would be a cross join. Instead each p
 rarest items, its *anchor*, and a holder meets only the patterns anchored at its own items, in an equi-join. The 64
 items that patterns use most are also kept as a bit mask on both sides, so that one AND settles nearly every meeting.
 
-Patterns are broadcast if their measured size allows. Otherwise those with a common anchor, which are the hot keys,
-are broadcast and the rest are shuffled. If even those are too many, they are shuffled with a salt.
+Patterns are broadcast if their measured size allows. Otherwise those with a common anchor are broadcast and the rest
+are shuffled, or all are if even those are too many. In a shuffle, an item gets a salt if many patterns or many
+holders have it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import array_literal, is_among, item_mask, item_type
-from basketry.plans.lineage import measured, with_column_once
+from basketry.functions.sets import Item, array_literal, is_among, item_mask, item_type
+from basketry.plans.lineage import materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
 
 _COMMON_ITEMS = 256
 _MASKED_ITEMS = 64
 _MAX_SALTS = 256
+_HOLDERS_WORTH_A_SALT = 1_000
 # One scan for the first item spares most rows the hash set that the general test builds.
 _HOLDS_UNMASKED = """size(_unmasked) = 0 OR array_contains(items, get(_unmasked, 0))
     AND (size(_unmasked) = 1 OR size(array_except(_unmasked, items)) = 0)"""
@@ -36,13 +38,13 @@ class PatternIndex:
         self.common_items = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
 
         filed, spark = self._file_by_anchor(required), patterns.sparkSession
-        is_hot = self._is_hot("_anchor")
+        is_hot = _is_null_or_among("_anchor", self.common_items)
         if fits_broadcast(spark, self._size):
-            self._broadcast, self._shuffled, self._salts = filed, None, 0
+            self._broadcast, self._shuffled, self._shuffles_common = filed, None, False
         elif fits_broadcast(spark, filed.where(is_hot).agg(size).first()[0]):
-            self._broadcast, self._shuffled, self._salts = filed.where(is_hot), filed.where(~is_hot), 0
+            self._broadcast, self._shuffled, self._shuffles_common = filed.where(is_hot), filed.where(~is_hot), False
         else:
-            self._broadcast, self._shuffled, self._salts = filed.limit(0), filed, min(shuffle_width(spark), _MAX_SALTS)
+            self._broadcast, self._shuffled, self._shuffles_common = filed.limit(0), filed, True
 
     def lookup(self) -> DataFrame:
         """The patterns as the small side of a further join."""
@@ -55,6 +57,8 @@ class PatternIndex:
         ``outer``, every holder appears at least once, and may have any number of rows with a null pattern.
         """
         columns = holders.columns + self.patterns.columns
+        if self._shuffled is not None:
+            holders, seen = measured(holders, materialize_table, entries=F.sum(F.array_size("items")))
         masked = self._with_mask(holders, "items", "_held").drop("_masked")
         anchors = F.array_append("items", F.lit(None)) if self._has_empty else F.col("items")
         entries = masked.withColumn("_item", F.explode_outer(anchors))
@@ -65,7 +69,8 @@ class PatternIndex:
         if self._shuffled is None:
             return matches.select(columns)
         # A holder's list travels once, to its surviving candidates, and not with each of its entries.
-        candidates = self._meet_by_shuffle(entries.drop("items"), key, meets).join(holders.select(key, "items"), key)
+        candidates = self._meet_by_shuffle(entries.drop("items"), seen["entries"] or 0, key, meets)
+        candidates = candidates.join(holders.select(key, "items"), key)
         return matches.select(columns).union(candidates.where(holds).select(columns))
 
     def _file_by_anchor(self, required: str) -> DataFrame:
@@ -83,15 +88,21 @@ class PatternIndex:
         picked = with_column_once(frame, "_masked", F.array_intersect(array_literal(maskable, self._item_type), items))
         return picked.withColumn(name, item_mask("_masked", maskable, self._item_type))
 
-    def _is_hot(self, item: str) -> Column:
-        return F.col(item).isNull() | is_among(item, self.common_items)
-
-    def _meet_by_shuffle(self, entries: DataFrame, key: str, meets: Column) -> DataFrame:
-        if not self._salts:
-            return entries.where(~self._is_hot("_item")).join(self._shuffled, meets)
-        last_salt = F.when(self._is_hot("_anchor"), self._salts - 1).otherwise(0)
+    def _meet_by_shuffle(self, entries: DataFrame, n_entries: int, key: str, meets: Column) -> DataFrame:
+        """An item is much held if it alone would fill a task, so there are no more such items than tasks."""
+        tasks = shuffle_width(entries.sparkSession)
+        if not self._shuffles_common:
+            entries = entries.where(~_is_null_or_among("_item", self.common_items))
+        holders = entries.dropna(subset="_item").groupBy("_item").count()
+        much_held = holders.where(F.col("count") > max(n_entries / tasks, _HOLDERS_WORTH_A_SALT))
+        hot = [item for item, _ in much_held.collect()] + (self.common_items if self._shuffles_common else [])
+        if not hot and not self._shuffles_common:
+            return entries.join(self._shuffled, meets)
+
+        salts = min(tasks, _MAX_SALTS)
+        last_salt = F.when(_is_null_or_among("_anchor", hot), salts - 1).otherwise(0)
         patterns = self._shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        own_salt = F.when(self._is_hot("_item"), F.pmod(F.hash(key), F.lit(self._salts))).otherwise(0)
+        own_salt = F.when(_is_null_or_among("_item", hot), F.pmod(F.hash(key), F.lit(salts))).otherwise(0)
         return entries.join(patterns, meets & (own_salt == F.col("_salt")))
 
 
@@ -108,3 +119,7 @@ class ItemsetCounter:
         found = self._index.join(baskets, key).groupBy("itemset_id").agg(*totals)
         all_sets = self._index.patterns.join(found, "itemset_id", "left").fillna(0)
         return all_sets.select(F.col("itemset").alias("items"), *counts)
+
+
+def _is_null_or_among(column: str, items: list[Item]) -> Column:
+    return F.col(column).isNull() | is_among(column, items)

@@ -1,5 +1,6 @@
 """Recommending from rules. A rule *matches* a user who holds its whole antecedent and lacks its consequent."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import Item, elements_among
+from basketry.functions.thresholds import check_positive
 from basketry.kernels.matching import first_matches
 from basketry.operators.containment import PatternIndex
 from basketry.operators.items import item_counts, rank_items
@@ -17,7 +19,9 @@ from basketry.plans.ordering import top_per_group, with_sort_key
 from basketry.plans.sizing import as_lookup, spread_if_small
 
 _DENSE_RULES_WORTH_BITMAPS = 20_000
-_USERS_PER_LANE = 200_000
+# Rules are dense if all their items are among this many most mentioned ones. A lane's bitmaps then take up to 64 MB.
+_DENSE_ITEMS = 4_096
+_USERS_PER_LANE = 65_536
 
 
 class Recommender:
@@ -27,14 +31,18 @@ class Recommender:
     join, so the matches themselves are never sorted or shuffled.
 
     Dense baskets give millions of rules over the same few items, and a join would then list thousands of matches
-    per user to keep one. Such rules are instead tried in order on bitmaps of users, until each has a first match.
+    per user to keep a few. Such rules are instead tried in order on bitmaps of users, until each has enough.
+
+    ``carried`` names columns of the rules to keep beside their sides, confidence and id. ``min_lanes`` asks for at
+    least that many bitmap tasks instead of one per core.
     """
 
-    def __init__(self, rules: DataFrame):
-        self._rules = rules.select([column for column in ("rule_id", *RULE_COLUMNS) if column in rules.columns])
+    def __init__(self, rules: DataFrame, carried: Sequence[str] = (), min_lanes: int | None = None):
+        self._min_lanes = min_lanes
+        self._rules = rules.select([name for name in ("rule_id", *RULE_COLUMNS, *carried) if name in rules.columns])
         ranked = with_sort_key(strongest_rules(self._rules), rule_priority(self._rules), "priority")
         self._index = PatternIndex(ranked, "antecedent")
-        self._sparse, self._dense, self._n_dense = self._index, None, 0
+        self._sparse, self._dense, self._dense_items, self._n_dense = self._index, None, [], 0
         if self._index.rows > _DENSE_RULES_WORTH_BITMAPS:
             self._split_off_dense_rules()
 
@@ -55,6 +63,23 @@ class Recommender:
         """Each user's key with all the columns of their best rule, which are null without a match."""
         return self._best_priority(users, key).join(self._index.lookup(), "priority", "left").drop("priority")
 
+    def offers(self, users: DataFrame, key: str = "user_key", k: int | None = None) -> DataFrame:
+        """Every ``item`` that a user is offered, with its best rule's columns but for the sides.
+
+        With ``k``, only each user's first ``k`` items, and their ``position``.
+        """
+        matches = self._contenders(users.select(key, "items"), key, k).dropna(subset="priority")
+        described = (name for name in self._rules.columns if name not in RULE_SIDES)
+        best = matches.groupBy(key, F.col("consequent").alias("item"))
+        best = best.agg(*(F.min_by(name, "priority").alias(name) for name in described))
+        return best if k is None else top_per_group(best, [key], preference(), k)
+
+    def best_confidences(self, users: DataFrame, subsets: dict[str, Column], key: str = "user_key") -> DataFrame:
+        """Per user and named condition on the rules, the confidence of the best match that meets it."""
+        matches = self._contenders(users.select(key, "items"), key, subsets=list(subsets.values()))
+        best = (F.max(F.when(condition, F.col("confidence"))).alias(name) for name, condition in subsets.items())
+        return matches.groupBy(key).agg(*best)
+
     def usage(self, users: DataFrame, key: str = "user_key") -> DataFrame:
         """Each rule with the number of ``holders`` of its antecedent, of users ``matched``, and of users ``won``."""
         reach = (
@@ -76,30 +101,30 @@ class Recommender:
 
     def _split_off_dense_rules(self) -> None:
         rules = self._index.patterns.withColumn("sides", _both_sides())
-        is_dense = F.size(elements_among("sides", self._index.common_items)) == F.size("sides")
-        self._n_dense = rules.where(is_dense).count()
+        mentions = rules.select(F.explode("sides").alias("item")).groupBy("item").count()
+        self._dense_items = [row.item for row in mentions.orderBy(F.desc("count"), "item").take(_DENSE_ITEMS)]
+        is_dense = F.size(elements_among("sides", self._dense_items)) == F.size("sides")
+        dense, self._n_dense = counted(rules.where(is_dense).select("priority", *self._rules.columns))
         if self._n_dense > _DENSE_RULES_WORTH_BITMAPS:
-            self._dense = rules.where(is_dense).select("priority", *RULE_COLUMNS)
-            self._sparse = PatternIndex(rules.where(~is_dense).drop("sides"), "antecedent")
+            self._dense, self._sparse = dense, PatternIndex(rules.where(~is_dense).drop("sides"), "antecedent")
 
-    def _contenders(self, users: DataFrame, key: str) -> DataFrame:
-        """At least one row per user, among them the best match."""
-        kept = [column for column in users.columns if column != "items"]
-        matches = self._sparse.join(users, key, _lacks_consequent(), outer=True)
-        matches = matches.select(*kept, "priority", "consequent", "confidence")
+    def _contenders(self, users: DataFrame, key: str, k: int | None = 1, subsets: Sequence[Column] = ()) -> DataFrame:
+        """At least one row per user. Among them are the best matches for their first ``k`` items, in each subset."""
+        matches = self._sparse.join(users, key, _lacks_consequent(), outer=True).drop("items", "antecedent")
         if self._dense is None:
             return matches
-        relevant, n_users = counted(users.withColumn("items", elements_among("items", self._index.common_items)))
-        lanes, shards = lane_count(users.sparkSession, n_users, _USERS_PER_LANE), shard_count(self._n_dense)
-        firsts = apply_in_lanes(
+        relevant, n_users = counted(users.withColumn("items", elements_among("items", self._dense_items)))
+        lanes = lane_count(users.sparkSession, n_users, _USERS_PER_LANE, self._min_lanes)
+        firsts_among = partial(
+            apply_in_lanes,
             relevant.withColumn("lane", lane_of(key, lanes)),
-            self._dense,
-            partial(first_matches, user_columns=kept),
-            ", ".join(f"`{name}` {kind}" for name, kind in matches.dtypes),
+            kernel=partial(first_matches, columns=matches.columns, k=k),
+            schema=", ".join(f"`{name}` {kind}" for name, kind in matches.dtypes),
             lanes=lanes,
-            shards=shards,
+            shards=shard_count(self._n_dense),
         )
-        return matches.union(firsts)
+        rule_sets = [self._dense.where(condition) for condition in subsets] or [self._dense]
+        return reduce(DataFrame.union, map(firsts_among, rule_sets), matches)
 
 
 def recommend(users: DataFrame, rules: DataFrame, key: str = "user_key", default: Item | None = None) -> DataFrame:
@@ -114,13 +139,13 @@ def match_rules(users: DataFrame, rules: DataFrame, key: str = "user_key") -> Da
 
 def candidate_items(users: DataFrame, rules: DataFrame, key: str = "user_key") -> DataFrame:
     """Every ``item`` that some rule offers a user, with the highest ``confidence`` among those rules."""
-    matches = match_rules(users, strongest_rules(rules.select(RULE_COLUMNS)), key)
-    return matches.groupBy(key, F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+    return Recommender(rules.select(RULE_COLUMNS)).offers(users, key)
 
 
 def recommend_top_k(users: DataFrame, rules: DataFrame, k: int, key: str = "user_key") -> DataFrame:
     """Each user's first ``k`` `candidate_items`, with their ``position``."""
-    return top_per_group(candidate_items(users, rules, key), [key], preference(), k)
+    check_positive("k", k)
+    return Recommender(rules.select(RULE_COLUMNS)).offers(users, key, k)
 
 
 def item_audiences(users: DataFrame, rules: DataFrame, k: int, key: str = "user_key") -> DataFrame:

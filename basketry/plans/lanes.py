@@ -20,10 +20,10 @@ _SMALLEST_SHARE_OF_A_LANE = 64
 _COPIES_WORTH_SPREADING = 64
 
 
-def lane_count(spark: SparkSession, size: int, capacity: int) -> int:
-    """Enough lanes to stay within ``capacity`` each, and more to fill the cluster unless they would get tiny."""
+def lane_count(spark: SparkSession, size: int, capacity: int, wanted: int | None = None) -> int:
+    """Enough lanes to stay within ``capacity`` each, and more: as ``wanted``, or to fill the cluster unless tiny."""
     worth_running = min(task_slots(spark), size * _SMALLEST_SHARE_OF_A_LANE // capacity)
-    return max(1, math.ceil(size / capacity), worth_running)
+    return max(1, math.ceil(size / capacity), wanted or worth_running)
 
 
 def lane_of(key: Column | str, lanes: int) -> Column:

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.kernels.matching import first_matches
+from basketry.operators.parsing import parse_users
 from basketry.operators.recommend import (
     Recommender,
     match_rules,
@@ -81,9 +83,10 @@ def test_the_bitmap_kernel_keeps_its_place_while_users_drop_out(monkeypatch):
     monkeypatch.setattr("basketry.kernels.matching._WORDS_AT_ONCE", 6)
     ranked = sorted(RULES, key=lambda rule: (-rule[2], str(rule[1])))
     rules = pa.table([range(len(ranked)), *zip(*ranked)], names=["priority", "antecedent", "consequent", "confidence"])
-    found = first_matches(pa.table({"key": range(len(USERS)), "items": USERS}), rules, ["key"]).drop_columns("priority")
+    users = pa.table({"key": range(len(USERS)), "items": USERS})
+    found = first_matches(users, rules, ["key", "consequent", "confidence"])
     expected = [(key, *best_match(user, RULES)) for key, user in enumerate(USERS) if matching(user, RULES)]
-    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == expected
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -132,6 +135,38 @@ def test_top_lists(users, rules):
     assert rows_of(recommend_top_k(users, rules, 3), "user_key", "position", "item", "confidence") == expected
 
 
+@pytest.mark.parametrize("dense_items", [300, 4096])
+def test_lists_and_rule_subsets_stop_early_on_bitmaps_too(users, rules, monkeypatch, plan_of, dense_items):
+    monkeypatch.setattr("basketry.operators.recommend._DENSE_RULES_WORTH_BITMAPS", 10)
+    monkeypatch.setattr("basketry.operators.recommend._DENSE_ITEMS", dense_items)
+    monkeypatch.setattr("basketry.kernels.matching._WORDS_AT_ONCE", 40)
+    monkeypatch.setattr("basketry.plans.lanes.PATTERNS_PER_SHARD", 300)
+    recommender = Recommender(rules.withColumn("length", F.size("antecedent")), carried=["length"])
+    ranked = [matching(user, RULES) for user in USERS]
+    offers = [list({item: max(r[2] for r in own if r[1] == item) for _, item, _ in own}.items()) for own in ranked]
+
+    found = recommender.offers(users).drop("length")
+    assert "CoGroupsInArrow" in plan_of(found)
+    assert rows_of(found) == sorted((key, *one) for key, own in enumerate(offers) for one in own)
+    lists = sorted((key, *one, place) for key, own in enumerate(offers) for place, one in enumerate(own[:5]))
+    assert rows_of(recommender.offers(users, k=5).drop("length")) == lists
+    best = recommender.best_confidences(users, {f"from_{n}": F.col("length") >= n for n in (1, 4)})
+    assert rows_of(best) == [
+        (key, *(next((r[2] for r in own if len(r[0]) >= n), None) for n in (1, 4))) for key, own in enumerate(ranked)
+    ]
+
+
+def test_a_large_store_parses_users_once_and_salts_a_much_held_item(spark, rules, configure, monkeypatch, plan_of):
+    monkeypatch.setattr("basketry.operators.containment._HOLDERS_WORTH_A_SALT", 10)
+    configure(BROADCAST_LIMIT_SETTING, JOIN_PLANS["hot keys broadcast"][0])
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    users = parse_users(spark.range(300).selectExpr("id AS user_key", "concat('5000 ', 6000 + id) AS line"))
+    matches = match_rules(users, rules.union(small_frame(spark, [([5000], 1, 0.9)], RULE_SCHEMA)))
+    plan = plan_of(matches)
+    assert "regexp_extract" not in plan and "_salt" in plan and "5000" in plan
+    assert rows_of(matches) == [(key, (5000,), 1, 0.9) for key in range(300)]
+
+
 def test_fallback_to_the_most_held_available_item(spark):
     users = frame_of(spark, [[1], [2, 3], [3], [2, 3, 4], []], "user_key")
     rules = small_frame(spark, [([1], 9, 1.0), ([1], 4, 0.8)], RULE_SCHEMA)
