@@ -1,22 +1,26 @@
-"""An itemset store that follows deliveries of baskets without reading the earlier ones again."""
+"""An itemset store that follows deliveries of baskets by counting in each delivery alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_fraction
+from basketry.functions.thresholds import DEFAULT_MIN_SUPPORT, check_fraction, required_count
 from basketry.operators.items import item_counts, select_frequent
-from basketry.operators.mining import SearchSpace, pack_baskets
-from basketry.sources.versioned import VersionedTable
+from basketry.operators.mining import WATCH_FROM_SHARE_OF_SUPPORT, SearchSpace, pack_baskets
+from basketry.plans.lineage import counted, measured
+from basketry.sources.versioned import KeyedTable, VersionedTable
 
-_WATCH_FROM_SHARE_OF_SUPPORT = 0.5
+_TRACK_FROM_SHARE_OF_SUPPORT = 0.9
 
 
 class IncrementalItemsets:
     """The frequent itemsets of all deliveries so far.
 
-    Beside the itemsets, the folder keeps each delivery's item counts and its bitmaps of the *watched* items, those
-    with at least half the minimum support. These few bits per basket are all that mining needs. The baskets are kept
-    as well, but are read again only when an item that was not watched becomes frequent.
+    Beside the itemsets, the folder keeps exact counts for their *border*: every one-item extension of a set that is
+    frequent or nearly so. A delivery is counted against the border, and what that changes is merged into the store.
+
+    Earlier deliveries are kept as bitmaps of the *watched* items, those with at least half the minimum support. These
+    are read only to count the extensions of a border set that has become frequent. The earlier baskets themselves
+    are read only when an item that was not watched becomes frequent.
 
     The itemsets are committed last, so after a stop readers still see the old ones, and applying the delivery
     again finishes it.
@@ -25,46 +29,101 @@ class IncrementalItemsets:
     def __init__(self, spark: SparkSession, folder: str, min_support: float = DEFAULT_MIN_SUPPORT):
         check_fraction("min_support", min_support)
         self._min_support = min_support
-        self._baskets, self._counts, self._watched, self._blocks, self._itemsets = (
+        self._baskets, self._counts, self._watched, self._blocks, self._border = (
             VersionedTable(spark, f"{folder}/{name}")
-            for name in ("baskets", "item_counts", "watched_items", "blocks", "itemsets")
+            for name in ("baskets", "item_counts", "watched_items", "blocks", "border")
         )
+        self.store = KeyedTable(spark, f"{folder}/itemsets", ["items"])
 
     def apply(self, baskets: DataFrame, delivery: int) -> None:
         """Take in a delivery. They are numbered from 0, and one that is already in changes nothing."""
-        expected = self._itemsets.next_version()
+        expected = self.store.next_version()
         if delivery < expected:
             return
         if delivery > expected:
             raise ValueError(f"Delivery {expected} must be applied before delivery {delivery}")
         self._baskets.commit(baskets.select("items"), delivery)
-        delivered = self._baskets.added_in(delivery)
-        self._counts.commit(item_counts(delivered), delivery)
+        self._counts.commit(item_counts(self._baskets.added_in(delivery)), delivery)
 
-        counts = self._counts.read().groupBy("item").agg(F.sum("freq").alias("freq"))
-        space = SearchSpace(select_frequent(counts, self._min_support))
-        if delivery and space.items().join(self._watched.read(before=delivery), "item", "left_anti").isEmpty():
-            self._blocks.commit(pack_baskets(delivered, self._watched.read()), delivery)
-        else:
-            watched = select_frequent(counts, self._min_support * _WATCH_FROM_SHARE_OF_SUPPORT)
-            self._watched.commit(watched.select("item"), delivery, whole=True)
-            self._blocks.commit(pack_baskets(self._baskets.read(), self._watched.read()), delivery, whole=True)
-        self._itemsets.commit(space.frequent_sets(self._blocks.read()), delivery, whole=True)
+        total = self._total(before=delivery + 1)
+        is_watching_enough = delivery and not self._has_unwatched_frequent_item(delivery)
+        space, border = (self._add_delivery if is_watching_enough else self._start_over)(delivery, total)
+        self._border.commit(self._closed(space, border, total), delivery, whole=True)
+
+        is_frequent = F.col("freq") >= required_count(total, self._min_support)
+        frequent = self._border.read().where(is_frequent).select(F.sort_array("prefix"), "freq")
+        stored = self.store.read() if delivery else frequent.limit(0)
+        differences = _compared(stored, frequent).where("change != 'keep'")
+        self.store.upsert(differences.selectExpr("items", "new_freq AS freq", "new_freq IS NULL AS deleted"), delivery)
 
     def itemsets(self) -> DataFrame:
         """``items, freq, baskets`` after the latest finished delivery."""
-        return self._itemsets.read()
+        return self.store.read().withColumn("baskets", F.lit(self._total(self.store.next_version())).cast("bigint"))
 
     def changes(self, delivery: int) -> DataFrame:
         """Every set's ``old_freq`` and ``new_freq`` around a delivery, and the ``change`` between them."""
-        new = self._itemsets.read(before=delivery + 1).select("items", "freq")
-        old = self._itemsets.read(before=delivery).select("items", "freq") if delivery else new.limit(0)
-        old_freq, new_freq = F.col("old_freq"), F.col("new_freq")
-        change = (
-            F.when(old_freq.isNull(), "insert")
-            .when(new_freq.isNull(), "delete")
-            .when(old_freq != new_freq, "update")
-            .otherwise("keep")
-        )
-        both = old.toDF("items", "old_freq").join(new.toDF("items", "new_freq"), "items", "full")
-        return both.withColumn("change", change)
+        new = self.store.read(before=delivery + 1)
+        return _compared(self.store.read(before=delivery) if delivery else new.limit(0), new)
+
+    def _total(self, before: int) -> int:
+        return self._counts.read(before).where(F.col("item").isNull()).agg(F.sum("freq")).first()[0] or 0
+
+    def _has_unwatched_frequent_item(self, delivery: int) -> bool:
+        """An item that was infrequent can only have become frequent by being so in this delivery."""
+        risen = select_frequent(self._counts.added_in(delivery), self._min_support * _TRACK_FROM_SHARE_OF_SUPPORT)
+        unwatched, n_unwatched = counted(risen.select("item").subtract(self._watched.read(delivery).select("item")))
+        if not n_unwatched:
+            return False
+        totals = self._counts.read().join(unwatched, "item", "left_semi").groupBy("item").agg(F.sum("freq").alias("n"))
+        return not totals.where(F.col("n") >= required_count(self._total(delivery + 1), self._min_support)).isEmpty()
+
+    def _add_delivery(self, delivery: int, total: int) -> tuple[SearchSpace, DataFrame]:
+        blocks = pack_baskets(self._baskets.added_in(delivery), self._watched.read(), turn=delivery)
+        self._blocks.commit(blocks, delivery)
+        space, border = self._space(total), self._border.read(before=delivery)
+        extended = border.where("extended")
+        return space, border.union(_extensions(space, self._blocks.added_in(delivery), extended, extended.count()))
+
+    def _start_over(self, delivery: int, total: int) -> tuple[SearchSpace, DataFrame]:
+        counts = self._counts.read().groupBy("item").agg(F.sum("freq").alias("freq"))
+        watched = select_frequent(counts, self._min_support * WATCH_FROM_SHARE_OF_SUPPORT)
+        self._watched.commit(watched.select("item", "freq"), delivery, whole=True)
+        self._blocks.commit(pack_baskets(self._baskets.read(), self._watched.read()), delivery, whole=True)
+
+        scouting = self._space(total, required_count(total, self._min_support * _TRACK_FROM_SHARE_OF_SUPPORT))
+        guesses, n_guesses = scouting.guess(self._blocks.read())
+        space = self._space(total)
+        return space, _extensions(space, self._blocks.read(), guesses, n_guesses)
+
+    def _closed(self, space: SearchSpace, border: DataFrame, total: int) -> DataFrame:
+        """Add up the border's counts, and extend its frequent sets over all deliveries until none is left."""
+        is_open = ~F.col("extended") & (F.col("freq") >= required_count(total, self._min_support))
+        while True:
+            border = border.groupBy("prefix").agg(F.sum("freq").alias("freq"), F.bool_or("extended").alias("extended"))
+            border, seen = measured(border, open=F.count_if(is_open))
+            if not seen["open"]:
+                return border
+            border = border.union(_extensions(space, self._blocks.read(), border.where(is_open), seen["open"]))
+
+    def _space(self, total: int, min_count: int = 1) -> SearchSpace:
+        """The watched items keep the counts that they were chosen by, so that their order in prefixes stays fixed."""
+        facts = {"baskets": F.lit(total).cast("bigint"), "min_count": F.lit(min_count).cast("bigint")}
+        return SearchSpace(self._watched.read().withColumns(facts))
+
+
+def _extensions(space: SearchSpace, blocks: DataFrame, prefixes: DataFrame, n_prefixes: int) -> DataFrame:
+    """``prefix, freq, extended``: the counts of all extensions in the blocks, and a mark for each prefix."""
+    found = space.extend(blocks, space.as_prefixes(prefixes), n_prefixes).select("prefix", "freq", "extended")
+    return found.union(prefixes.select("prefix", F.lit(0), F.lit(True)))
+
+
+def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
+    old_freq, new_freq = F.col("old_freq"), F.col("new_freq")
+    change = (
+        F.when(old_freq.isNull(), "insert")
+        .when(new_freq.isNull(), "delete")
+        .when(old_freq != new_freq, "update")
+        .otherwise("keep")
+    )
+    both = old.toDF("items", "old_freq").join(new.toDF("items", "new_freq"), "items", "full")
+    return both.withColumn("change", change)

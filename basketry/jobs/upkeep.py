@@ -10,7 +10,8 @@ from basketry.operators.baskets import to_baskets
 from basketry.operators.purchases import purchases
 from basketry.operators.recommend import Recommender
 from basketry.operators.rules import RULE_COLUMNS, RULE_SIDES, strongest_rules, valid_rules, validate_rules
-from basketry.plans.lineage import counted
+from basketry.plans.lineage import counted, materialize
+from basketry.sources.files import Location, digest
 from basketry.sources.tables import write_table
 from basketry.sources.versioned import KeyedTable
 
@@ -42,6 +43,7 @@ class Holdings:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["user_key", "item"], sequence=["event_at", "event_id"])
+        self._merged = Location(spark, f"{path}/_merged")
 
     def initialize(self, users: DataFrame) -> None:
         """Start from the users' item lists."""
@@ -56,11 +58,18 @@ class Holdings:
         self.table.upsert(latest.select("user_key", "item", "last.*"), delivery)
 
     def apply_weeks(self, scans: DataFrame) -> None:
-        """Catch up on a log of whole weeks, one delivery per week of arrival. Weeks already merged are skipped."""
-        arrival = F.col("received_at")
-        for (monday,) in sorted(scans.select(week_of(arrival)).distinct().collect()):
-            in_week = (arrival >= start_of(monday)) & (arrival < start_of(monday + timedelta(weeks=1)))
-            self.apply(scans.where(in_week), monday.toordinal())
+        """Catch up on a log, one delivery per week of arrival. The log may end, or go on, within a week.
+
+        A delivery is known by a digest of its scan ids, so a week is skipped only if just these scans were merged.
+        Merging a scan twice is harmless.
+        """
+        arrival, checksum = F.col("received_at"), F.sum(F.xxhash64("event_id").cast("decimal(28,0)")).cast("string")
+        for monday, *content in sorted(scans.groupBy(week_of(arrival)).agg(F.count("*"), checksum).collect()):
+            record = self._merged / f"{digest(content)}.json"
+            if not record.exists():
+                in_week = (arrival >= start_of(monday)) & (arrival < start_of(monday + timedelta(weeks=1)))
+                self.apply(scans.where(in_week), self.table.next_version())
+                record.write_json({"week": str(monday), "version": self.table.last_version()})
 
 
 class SavedRecommendations:
@@ -68,6 +77,7 @@ class SavedRecommendations:
 
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame):
         self.table = KeyedTable(spark, path, ["user_key"])
+        self._bought = KeyedTable(spark, f"{path}/_bought", ["user_key"])
         self._recommender = Recommender(rules)
 
     def initialize(self, users: DataFrame) -> None:
@@ -77,12 +87,20 @@ class SavedRecommendations:
     def refresh(self, users: DataFrame, scans: DataFrame) -> DataFrame:
         """Answer again the users who bought something, and upsert and return each ``old_item, new_item`` change.
 
-        Only purchases of items that some rule mentions are gathered, which bounds the list of a very busy account.
+        What a user bought is remembered, so ``scans`` need hold only what is new since the last refresh. Only items
+        that some rule mentions are kept, which bounds the list of a very busy account.
         """
         relevant = purchases(scans, with_user=True).join(self._recommender.items(), "item", "left_semi")
-        bought = to_baskets(relevant, ["user_key"], "item").toDF("user_key", "bought")
+        bought, version = materialize(to_baskets(relevant, ["user_key"], "item")), self._bought.next_version()
+        if version:
+            earlier = self._bought.read(among=bought.select("user_key")).toDF("user_key", "earlier")
+            items = F.array_union(F.coalesce("earlier", "items"), "items").alias("items")
+            bought = bought.join(earlier, "user_key", "left").select("user_key", items)
+        self._bought.upsert(bought, version)
+
+        bought = self._bought.added_in(version).select("user_key", F.col("items").alias("bought"))
         buyers = users.join(bought, "user_key").withColumn("items", F.array_union("items", "bought"))
-        old = self.table.read().toDF("user_key", "old_item")
+        old = self.table.read(among=bought.select("user_key")).toDF("user_key", "old_item")
         both = old.join(self._answers(buyers).toDF("user_key", "new_item"), "user_key")
         changed, n_changed = counted(both.where(~F.col("old_item").eqNullSafe(F.col("new_item"))))
         if n_changed:

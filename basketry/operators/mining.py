@@ -24,6 +24,9 @@ from basketry.plans.lanes import apply_in_lanes, dealt_out, shard_count
 from basketry.plans.lineage import counted, materialize, measured
 from basketry.plans.sizing import broadcast_if_small, task_slots, total_bytes
 
+# Blocks that are stored for later also hold the items that might become frequent.
+WATCH_FROM_SHARE_OF_SUPPORT = 0.5
+
 _LANE_BITS = 64 << 20
 _BASKETS_WORTH_A_LANE = 16_384
 _SCOUT_LANES = 8
@@ -55,16 +58,17 @@ def frequent_itemsets(
     return space.frequent_sets(space.pack(baskets), max_size)
 
 
-def pack_baskets(baskets: DataFrame, dictionary: DataFrame, by: str | None = None) -> DataFrame:
+def pack_baskets(baskets: DataFrame, dictionary: DataFrame, by: str | None = None, turn: int = 0) -> DataFrame:
     """Pack the baskets into blocks of bitmaps for the dictionary's items, where they are read.
 
     A block is a self-contained row, so blocks can be stored, and those of several inputs can be mined together.
-    Its ``turn`` decides its lane, and is stable only once the blocks are written.
+    Its ``turn`` decides its lane, and is stable only once the blocks are written. Many small inputs should each
+    start at another ``turn``, or they would all fall in the first lanes.
     """
     grouped = baskets.select(_group(by), "items")
     group, items = (kind for _, kind in grouped.dtypes)
     schema = f"group {group}, n_baskets bigint, items {items}, bits array<bigint>"
-    return map_kept_items(grouped, dictionary, pack_blocks, schema).withColumn("turn", F.expr(_TURN))
+    return map_kept_items(grouped, dictionary, pack_blocks, schema).withColumn("turn", F.expr(_TURN) + turn)
 
 
 class SearchSpace:
@@ -116,7 +120,14 @@ class SearchSpace:
         group = [F.col("group").alias(self._by)] if self._by else []
         return reduce(DataFrame.union, passes).select(*group, F.sort_array("prefix").alias("items"), "freq", "baskets")
 
-    def guess(self, blocks: DataFrame, budget: int, max_size: int | None = None) -> tuple[DataFrame, int]:
+    def as_prefixes(self, sets: DataFrame) -> DataFrame:
+        """A stored column ``prefix`` in the form that `extend` takes. The space must have at most one group."""
+        facts = self._roots.select(F.struct(*GROUP_FACTS)).scalar()
+        return sets.select("prefix", facts.alias("facts")).select("prefix", "facts.*")
+
+    def guess(
+        self, blocks: DataFrame, budget: int = _GUESSES_PER_SCOUT, max_size: int | None = None
+    ) -> tuple[DataFrame, int]:
         """Each ``prefix`` that is probably worth extending, and their number. Those of at most one item always are.
 
         Guesses depend on the order in which blocks arrive. They are materialized so that every lane gets the same

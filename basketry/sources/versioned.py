@@ -1,8 +1,10 @@
 """Parquet tables that jobs update repeatedly.
 
 A table is a folder of numbered commits. A commit appears by one rename, so a stop leaves all of it or nothing,
-and committing a number again does nothing, so a replayed delivery or micro-batch is harmless. Commits are never
-changed or removed; those before the latest whole one are history that may be archived. A table has one writer.
+and committing a number again does nothing, so a replayed delivery or micro-batch is harmless. A table has one writer.
+
+To keep reads fast, every hundred commits are *folded* into one. That rewrites each row once, and never the older
+folds. Commits are never changed or removed; `VersionedTable.superseded` lists those that a retention job may drop.
 """
 
 from collections.abc import Sequence
@@ -16,8 +18,10 @@ from basketry.sources.files import Location
 
 _SCHEMA_FILE = "_schema.json"
 _PREFIX = "commit="
-_WHOLE = "-whole"
-_COMMITS_WORTH_COMPACTING = 200
+# A folded commit stands for all since the last folded or whole one, and a whole commit for all before it.
+_PLAIN, _FOLDED, _WHOLE = "", "-folded", "-whole"
+_VERSION_DIGITS = 10
+_COMMITS_WORTH_COMPACTING = 100
 
 
 class VersionedTable:
@@ -37,22 +41,15 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int, whole: bool = False) -> None:
         """Write a commit unless it exists."""
-        target = self._root / _commit_name(version, whole)
-        if target.exists():
+        kind = _WHOLE if whole else _PLAIN
+        if (self._root / _commit_name(version, kind)).exists():
             return
         if version < (self.last_version() or 0):
             raise ValueError(f"{self._root.path} is already past version {version}")
-        if not whole and len(self._live_commits()) >= _COMMITS_WORTH_COMPACTING:
-            self.compact()
-        rows = rows.withColumn("version", F.lit(version).cast("bigint"))
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-
-        def write(path: str) -> None:
-            rows.write.parquet(path, partitionBy=self._partition_by)
-            Location(self._spark, f"{path}/{_SCHEMA_FILE}").write_json(rows.schema.jsonValue())
-
-        target.publish(write)
+        recent = [name for name in self._live_commits() if _kind_of(name) == _PLAIN]
+        if not whole and len(recent) >= _COMMITS_WORTH_COMPACTING:
+            self._fold(recent)
+        self._write(rows, version, kind)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version."""
@@ -60,12 +57,32 @@ class VersionedTable:
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one commit added."""
-        return self._rows([_commit_name(version, whole=False)]).drop("version")
+        return self._rows([_commit_name(version, _PLAIN)]).drop("version")
 
     def compact(self) -> None:
-        """Fold all commits into a whole one, so that reads stay fast. Committing does so now and then."""
+        """Rewrite the entire table as one whole commit."""
         self.commit(self._resolve(self._rows(self._live_commits())), self.last_version(), whole=True)
 
+    def superseded(self) -> list[str]:
+        """The commit folders that are needed neither to read the table now nor to replay its latest version."""
+        last = self.last_version() or 0
+        needed = {*self._live_commits(), *self._live_commits(before=last), _commit_name(last, _PLAIN)}
+        return [f"{self._root.path}/{name}" for name in self._commits() if name not in needed]
+
+    def _fold(self, recent: list[str]) -> None:
+        self._write(self._resolve(self._rows(recent)), _version_of(recent[-1]), _FOLDED)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows = rows.withColumn("version", F.lit(version).cast("bigint"))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+
+        def write(path: str) -> None:
+            rows.write.parquet(path, partitionBy=self._partition_by)
+            Location(self._spark, f"{path}/{_SCHEMA_FILE}").write_json(rows.schema.jsonValue())
+
+        (self._root / _commit_name(version, kind)).publish(write)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return rows.drop("version")
 
@@ -76,10 +93,19 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*(f"{self._root.path}/{name}" for name in commits)).select(schema.names)
 
+    def _commits(self) -> list[str]:
+        return [name for name in self._root.names() if name.startswith(_PREFIX)]
+
     def _live_commits(self, before: int | None = None) -> list[str]:
-        names = [name for name in self._root.names() if name.startswith(_PREFIX)]
-        names = [name for name in names if before is None or _version_of(name) < before]
-        return names[max((place for place, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+        settled, recent = [], []
+        for name in self._commits():
+            if before is not None and _version_of(name) >= before:
+                break
+            if _kind_of(name) == _PLAIN:
+                recent.append(name)
+            else:
+                settled, recent = [*settled, name] if _kind_of(name) == _FOLDED else [name], []
+        return settled + recent
 
 
 class KeyedTable(VersionedTable):
@@ -119,15 +145,27 @@ class KeyedTable(VersionedTable):
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         return self._resolve(rows).where(~F.col("deleted")).drop("deleted")
 
+    def _fold(self, recent: list[str]) -> None:
+        """Replaced rows pile up in the folds, so the table is rewritten whenever it has doubled since it last was."""
+        first, *later = ((self._root / name).size() for name in self._live_commits())
+        if sum(later) >= first:
+            self.compact()
+        else:
+            super()._fold(recent)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Each key's latest row. Deletions stay, so that they outrank older changes that arrive late."""
         order = [*map(F.desc, [*self._sequence, "version"]), "deleted"]
         return top_per_group(rows, self._keys, order, 1, "_rank").drop("_rank", "version")
 
 
-def _commit_name(version: int, whole: bool) -> str:
-    return f"{_PREFIX}{version:010d}{_WHOLE if whole else ''}"
+def _commit_name(version: int, kind: str) -> str:
+    return f"{_PREFIX}{version:0{_VERSION_DIGITS}d}{kind}"
 
 
 def _version_of(commit: str) -> int:
-    return int(commit.removeprefix(_PREFIX).removesuffix(_WHOLE))
+    return int(commit.removeprefix(_PREFIX)[:_VERSION_DIGITS])
+
+
+def _kind_of(commit: str) -> str:
+    return commit.removeprefix(_PREFIX)[_VERSION_DIGITS:]

@@ -1,7 +1,9 @@
 """Tables that are updated: replays change nothing, and a stop never leaves a mix."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tests.plain import RULE_SCHEMA, frame_of, frequent_sets, random_baskets, ro
 
 def scans(spark, *changes):
     """Scans from ``(event_id, user_key, item, quantity, day of April)``."""
-    rows = [(key, 0, user, item, units, datetime(2025, 4, day), None) for key, user, item, units, day in changes]
+    rows = [(key, 0, user, item, units, *[datetime(2025, 4, day)] * 2) for key, user, item, units, day in changes]
     return small_frame(spark, rows, SCHEMAS["purchase_log"])
 
 
@@ -52,11 +54,57 @@ def test_upserts_replacements_and_compaction(spark, tmp_path):
 def test_many_commits_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("basketry.sources.versioned._COMMITS_WORTH_COMPACTING", 3)
     table = VersionedTable(spark, str(tmp_path))
-    for version in range(6):
+    for version in range(7):
         table.commit(spark.range(version, version + 1), version)
-    assert rows_of(table.read()) == [(n,) for n in range(6)]
+    assert rows_of(table.read()) == [(n,) for n in range(7)]
     assert rows_of(table.added_in(4)) == [(4,)]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    read_from = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert read_from == {"commit=0000000002-folded", "commit=0000000005-folded", "commit=0000000006"}
+
+
+def test_folding_rewrites_each_row_once_and_leaves_earlier_days_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketry.sources.versioned._COMMITS_WORTH_COMPACTING", 3)
+    table = VersionedTable(spark, str(tmp_path), partition_by=["day"])
+    for version in sorted([*range(13)] * 2):
+        table.commit(spark.range(100 * version, 100 * version + 100).withColumn("day", F.lit(version // 3)), version)
+    assert rows_of(table.read(), "id") == [(n,) for n in range(1300)]
+    assert table.read(before=8).count() == 800
+
+    folds = sorted(tmp_path.glob("*-folded"))
+    assert [[day.name for day in fold.glob("day=*")] for fold in folds] == [[f"day={n}"] for n in range(4)]
+    assert sum(pq.read_metadata(file).num_rows for fold in folds for file in fold.rglob("*.parquet")) == 1200
+    assert [Path(path).name for path in table.superseded()] == [f"commit={version:010d}" for version in range(12)]
+
+
+def test_a_keyed_table_is_rewritten_only_once_it_has_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketry.sources.versioned._COMMITS_WORTH_COMPACTING", 2)
+    table, latest = KeyedTable(spark, str(tmp_path), ["id"]), {}
+    for version, size in enumerate([20_000, 10, 5, 20, 15_000, 15_000, 1]):
+        table.upsert(spark.range(0, size, 1, 1).selectExpr("id", f"{version} AS value", "id = 7 AS deleted"), version)
+        latest |= dict.fromkeys(range(size), version)
+    assert [path.name.rpartition("-")[2] for path in sorted(tmp_path.glob("commit=*-*"))] == ["folded"] * 2 + ["whole"]
+    assert rows_of(table.read()) == [row for row in latest.items() if row[0] != 7]
+
+
+def test_a_delivery_is_counted_by_itself_and_only_its_differences_are_written(spark, tmp_path, monkeypatch):
+    first = [[1, 2, 3]] * 30 + [[4, 5]] * 19 + [[6]] * 20 + [[7]] * 31
+    deliveries = [first, [[4, 5]] * 3 + [[1]], [[3, 6, 7]] * 40]
+    store, counted, extend = IncrementalItemsets(spark, str(tmp_path), 0.2), [], SearchSpace.extend
+
+    def recording(space, blocks, *rest):
+        counted.append(blocks.agg(F.sum("n_baskets")).first()[0])
+        return extend(space, blocks, *rest)
+
+    store.apply(frame_of(spark, first).coalesce(1), 0)
+    monkeypatch.setattr(SearchSpace, "extend", recording)
+    store.apply(frame_of(spark, deliveries[1]), 1)
+    assert counted == [4]
+    inserted = [(items, 22, False) for items in [(4,), (4, 5), (5,)]]
+    assert rows_of(store.store.added_in(1)) == [((1,), 31, False), *inserted, ((6,), None, True)]
+
+    store.apply(frame_of(spark, deliveries[2]), 2)
+    assert counted == [4, 40, 144, 144]
+    assert rows_of(store.itemsets()) == sorted((*row, 144) for row in frequent_sets(sum(deliveries, []), 0.2).items())
 
 
 def test_deliveries_give_what_mining_everything_gives(spark, tmp_path, monkeypatch):
@@ -76,7 +124,7 @@ def test_deliveries_give_what_mining_everything_gives(spark, tmp_path, monkeypat
     assert VersionedTable(spark, f"{tmp_path}/watched_items").last_version() == 0
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SearchSpace, "frequent_sets", stop)
+        patch.setattr(KeyedTable, "upsert", stop)
         store.apply(frame_of(spark, newcomers), 2)
     assert_holds(first + second)
     with pytest.raises(ValueError, match="Delivery 2"):
@@ -121,3 +169,22 @@ def test_refreshing_writes_only_the_changed_users_and_only_once(spark, tmp_path)
     assert saved.refresh(users, bought).isEmpty()
     assert saved.table.last_version() == 1
     assert rows_of(saved.table.read()) == [(0, None), (1, 2), (2, 4), (3, 2)]
+
+
+def test_a_log_may_be_cut_within_a_week(spark, tmp_path):
+    holdings = Holdings(spark, str(tmp_path))
+    log = [(1, 0, 4, 1, 1), (2, 0, 5, 1, 8), (3, 0, 1, -1, 11), (4, 0, 6, 1, 15)]
+    holdings.initialize(frame_of(spark, [[1, 2]], "user_key"))
+    for end in (2, 4, 4):
+        holdings.apply_weeks(scans(spark, *log[:end]))
+    assert rows_of(holdings.table.read(), "item", "event_id") == [(2, None), (4, 1), (5, 2), (6, 4)]
+    assert holdings.table.last_version() == 4
+
+
+def test_a_refresh_remembers_earlier_purchases(spark, tmp_path):
+    rules = small_frame(spark, [([1], 2, 0.9), ([1], 3, 0.8)], RULE_SCHEMA)
+    users = frame_of(spark, [[1]], "user_key")
+    SavedRecommendations(spark, str(tmp_path), rules).initialize(users)
+    for item, change in [(2, (0, 2, 3)), (3, (0, 3, None))]:
+        saved = SavedRecommendations(spark, str(tmp_path), rules)
+        assert rows_of(saved.refresh(users, scans(spark, (item, 0, item, 1, item)))) == [change]
