@@ -1,20 +1,29 @@
 """Jobs over a stream of basket lines."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.thresholds import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT, check_fraction
+from basketry.functions.thresholds import (
+    DEFAULT_MIN_CONFIDENCE,
+    DEFAULT_MIN_SUPPORT,
+    check_fraction,
+    required_count_column,
+)
 from basketry.functions.times import day_of, week_of
 from basketry.operators.items import item_counts, select_frequent
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.mining import WATCH_FROM_SHARE_OF_SUPPORT, SearchSpace, pack_baskets
 from basketry.operators.parsing import is_basket, parse_baskets, parse_lines
 from basketry.operators.rules import RuleChecker, valid_rules
 from basketry.plans.lineage import materialize
+from basketry.plans.sizing import small_frame
 from basketry.sources.versioned import KeyedTable, VersionedTable
 from basketry.streaming.job import StreamJob, dates_in
 
+# In a window that has only just begun, every item has the support.
+_FEWEST_TO_WATCH = 3
+
 
 class BasketIngest(StreamJob):
     """Sorts arriving lines into ``baskets``, typed and laid out by day, and a ``quarantine`` with their status."""
@@ -72,7 +81,10 @@ class FrequentItemFeed(StreamJob):
 class WindowItemsets(StreamJob):
     """Keeps the frequent ``itemsets`` of windows that start every Monday and last some weeks.
 
-    Baskets are kept by week. A batch mines again just the windows that it touches, however old, all in one go.
+    A batch counts and packs only its own baskets, and keeps these item counts and bitmaps by week. From those it
+    mines again the windows that it touches, however old, all in one go. The bitmaps cover the *watched* items, which
+    have had half the minimum support in some window. A week's earlier baskets are packed again only if an item
+    becomes frequent that was not watched when they were packed.
     """
 
     def __init__(
@@ -86,7 +98,10 @@ class WindowItemsets(StreamJob):
         super().__init__(spark, folder)
         check_fraction("min_support", min_support)
         self._weeks, self._min_support, self._min_count = weeks, min_support, min_count
-        self._baskets = VersionedTable(spark, f"{folder}/baskets", partition_by=["week"])
+        self._baskets, self._counts, self._blocks = (
+            VersionedTable(spark, f"{folder}/{name}", ["week"]) for name in ("baskets", "item_counts", "blocks")
+        )
+        self._watched = VersionedTable(spark, f"{folder}/watched_items")
         self.itemsets = KeyedTable(spark, f"{folder}/itemsets", ["window_start", "items"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,18 +109,49 @@ class WindowItemsets(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._baskets.commit(batch, version)
+        self._counts.commit(item_counts(batch, ["week"]), version)
         offsets = [timedelta(weeks=week) for week in range(self._weeks)]
         starts = {week - offset for week in dates_in(batch, "week") for offset in offsets}
         weeks = {start + offset for start in starts for offset in offsets}
-        is_touched = F.col("window_start").isin(starts)
+        is_touched, window = F.col("window_start").isin(starts), ["window_start"]
+
+        def by_window(weekly: DataFrame) -> DataFrame:
+            own_windows = F.explode(F.array(*(F.date_sub("week", offset.days) for offset in offsets)))
+            return weekly.where(F.col("week").isin(weeks)).withColumn("window_start", own_windows).where(is_touched)
 
-        own_windows = F.array(*(F.date_sub("week", offset.days) for offset in offsets))
-        baskets = self._baskets.read().where(F.col("week").isin(weeks))
-        windowed = baskets.withColumn("window_start", F.explode(own_windows)).where(is_touched)
-        itemsets = frequent_itemsets(windowed, self._min_support, min_count=self._min_count, by="window_start")
+        counts = by_window(self._counts.read()).groupBy(*window, "item").agg(F.sum("freq").alias("freq"))
+        lenient = self._min_support * WATCH_FROM_SHARE_OF_SUPPORT
+        notable = materialize(select_frequent(counts, lenient, min(self._min_count, _FEWEST_TO_WATCH), window))
+        needed = required_count_column(F.col("baskets"), self._min_support, self._min_count)
+        space = SearchSpace(notable.withColumn("min_count", needed).where(F.col("freq") >= needed), *window)
+
+        blocks = self._packed(batch, weeks, self._watch(notable, space.items(), version), version)
+        itemsets = space.frequent_sets(by_window(blocks).withColumnRenamed("window_start", "group"))
         outdated = self.itemsets.read(before=version).where(is_touched) if version else None
         self.itemsets.upsert(itemsets, version, replacing=outdated)
 
+    def _watch(self, notable: DataFrame, frequent: DataFrame, version: int) -> int:
+        """Watch the notable items from now on, and return the version since which all frequent ones are watched."""
+        items = notable.select("item").distinct()
+        if version:
+            items = items.join(self._watched.read(before=version), "item", "left_anti")
+        self._watched.commit(items.withColumn("since", F.lit(version)), version)
+        return self._watched.read().join(frequent, "item", "left_semi").agg(F.max("since")).first()[0] or 0
+
+    def _packed(self, batch: DataFrame, weeks: set[date], watched_since: int, version: int) -> DataFrame:
+        """The blocks of the weeks, the batch's included. A week's ``edition`` is when it was last packed in full."""
+        editions = dict.fromkeys(weeks, version)
+        if version:
+            stored = self._blocks.read(before=version).where(F.col("week").isin(weeks)).groupBy("week").max("edition")
+            editions |= {week: edition for week, edition in stored.collect() if edition >= watched_since}
+        current = F.broadcast(small_frame(self._spark, list(editions.items()), "week date, edition bigint"))
+
+        is_renewed = F.col("week").isin([week for week in weeks if editions[week] == version])
+        baskets = batch.where(~is_renewed).unionByName(self._baskets.read().where(is_renewed))
+        blocks = pack_baskets(baskets, self._watched.read(), "week", turn=version).withColumnRenamed("group", "week")
+        self._blocks.commit(blocks.join(current, "week"), version)
+        return self._blocks.read().join(current, current.columns)
+
 
 class RuleMonitor(StreamJob):
     """Keeps ``weeks``: how often each served rule held and was confirmed, with an ``alert`` where it falls short."""

@@ -7,20 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.times import day_of, interval, seconds_between
-from basketry.operators.purchases import purchases, without_copies
+from basketry.operators.purchases import purchases
 from basketry.operators.timeline import conversions, merge_visits, visit_pieces
+from basketry.plans.lineage import materialize
 from basketry.plans.ordering import top_per_group
 from basketry.plans.sizing import as_lookup
 from basketry.sources.versioned import KeyedTable, VersionedTable
 from basketry.streaming.job import StreamJob, dates_in
 
 _DAY = timedelta(days=1)
+_DAY_AND_ITEM = ["sold_on", "item"]
 
 
 class DailyTopItems(StreamJob):
     """Keeps ``top``: each day's ``k`` items by units sold. Purchases that come too late go to ``late`` instead.
 
-    Sales are kept by day, and a batch ranks again only the days that it touches.
+    A batch adds its unseen scans to stored totals. Of the earlier sales it looks up only its own receipts, to recognize
+    copies. Totals only rise, so a day's new top is among its old top and the items just sold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 20, max_delay: timedelta = _DAY):
@@ -28,24 +31,42 @@ class DailyTopItems(StreamJob):
         self._k, self._max_delay = k, max_delay
         self._sales = VersionedTable(spark, f"{folder}/sales", partition_by=["sold_on"])
         self.late = VersionedTable(spark, f"{folder}/late")
+        self._totals = KeyedTable(spark, f"{folder}/totals", _DAY_AND_ITEM, partition_by=["sold_on"])
         self.top = KeyedTable(spark, f"{folder}/top", ["sold_on", "position"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return purchases(stream).withColumn("sold_on", day_of(F.col("event_at")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        columns = ["sold_on", "item", "receipt_id", "quantity"]
-        on_time = batch.where(~_is_late(self._max_delay))
         self.late.commit(batch.where(_is_late(self._max_delay)), version)
-        self._sales.commit(on_time.select("event_id", *columns), version)
-
-        sales = self._sales.read().where(F.col("sold_on").isin(dates_in(on_time, "sold_on")))
-        totals = (
-            without_copies(sales, *columns)
-            .groupBy("sold_on", "item")
-            .agg(F.sum("quantity").alias("units"), F.count_distinct("receipt_id").alias("receipts"))
-        )
-        self.top.upsert(top_per_group(totals, ["sold_on"], [F.desc("units"), "item"], self._k), version)
+        on_time = batch.where(~_is_late(self._max_delay))
+        is_touched = F.col("sold_on").isin(dates_in(on_time, "sold_on"))
+        self._sales.commit(self._unseen_sales(on_time, is_touched, version), version)
+
+        receipts = F.count_distinct(F.when(F.col("is_new_on_receipt"), F.col("receipt_id"))).alias("receipts")
+        totals = self._sales.added_in(version).groupBy(_DAY_AND_ITEM).agg(F.sum("quantity").alias("units"), receipts)
+        if version:
+            earlier = self._totals.read(before=version, among=totals.select(_DAY_AND_ITEM)).where(is_touched)
+            sums = (F.sum(name).alias(name) for name in ("units", "receipts"))
+            totals = totals.unionByName(earlier).groupBy(_DAY_AND_ITEM).agg(*sums)
+        self._totals.upsert(totals, version)
+
+        contenders = self._totals.added_in(version).drop("deleted")
+        if version:
+            leaders = self.top.read(before=version).where(is_touched).drop("position")
+            contenders = contenders.unionByName(leaders.join(contenders, _DAY_AND_ITEM, "left_anti"))
+        self.top.upsert(top_per_group(contenders, ["sold_on"], [F.desc("units"), "item"], self._k), version)
+
+    def _unseen_sales(self, scans: DataFrame, is_touched: Column, version: int) -> DataFrame:
+        """The scans that no earlier batch had, each with whether its item ``is_new_on_receipt`` for that day."""
+        entry = [*_DAY_AND_ITEM, "receipt_id"]
+        sales = scans.select(*entry, "event_id", "quantity").distinct()
+        if not version:
+            return sales.withColumn("is_new_on_receipt", F.lit(True))
+        stored = self._sales.read(before=version).where(is_touched)
+        earlier = materialize(stored.join(as_lookup(scans.select("receipt_id").distinct()), "receipt_id", "left_semi"))
+        known = earlier.select(*entry, F.lit(False).alias("is_new_on_receipt")).distinct()
+        return sales.join(earlier, "event_id", "left_anti").join(known, entry, "left").fillna(True)
 
 
 class VisitBaskets(StreamJob):

@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketry.operators.mining import pack_baskets
 from basketry.operators.purchases import purchases
 from basketry.operators.timeline import offer_timeline
 from basketry.plans.sizing import small_frame
 from basketry.sources.tables import SCHEMAS
+from basketry.sources.versioned import VersionedTable
 from basketry.streaming.baskets import BasketIngest, FrequentItemFeed, RuleMonitor, WindowItemsets
 from basketry.streaming.job import read_stream
 from basketry.streaming.recommendations import ReceiptSuggestions, UserAnswers
@@ -104,6 +106,21 @@ def test_late_baskets_replace_the_rows_of_their_windows_only(spark, feed, folder
     ]
 
 
+def test_old_baskets_are_packed_again_only_for_a_newly_frequent_item(spark, feed, folder, monkeypatch):
+    packed = {}
+
+    def recording(baskets, *rest, turn):
+        packed[turn] = baskets.count()
+        return pack_baskets(baskets, *rest, turn=turn)
+
+    monkeypatch.setattr("basketry.streaming.baskets.pack_baskets", recording)
+    lines = [["1 2"] * 9 + ["1 3"], ["1 2"], ["1 3"] * 9, ["3"]]
+    deliveries = [[basket(0, line) for line in part] for part in lines]
+    job = feed(WindowItemsets(spark, folder, weeks=1, min_support=0.4, min_count=1), basket_lines=deliveries)
+    assert packed == {0: 10, 1: 1, 2: 20, 3: 1}
+    assert dict(rows_of(job.itemsets.read(), "items", "freq")) == {(1,): 20, (2,): 10, (3,): 11, (1, 2): 10, (1, 3): 10}
+
+
 def test_rule_monitor(spark, feed, folder, rules):
     deliveries = [[basket(1, "1 2"), basket(2, "1 2 3", MONDAY - TICK)], [basket(3, "1"), basket(4, "1", None)]]
     job = feed(RuleMonitor(spark, folder, rules, min_held=2), basket_lines=deliveries)
@@ -140,6 +157,18 @@ def test_daily_top_items_ignore_copies_and_set_late_rows_aside(spark, feed, fold
     assert rows_of(job.late.read(), "event_id") == [(5,)]
 
 
+def test_daily_top_items_add_a_batch_to_the_totals_of_its_own_items(spark, feed, folder):
+    deliveries = [
+        [scan(item, item, quantity=item) for item in range(1, 10)],
+        [scan(1, 1), scan(20, 1, quantity=4), scan(21, 1, quantity=4, receipt=2)],
+        [scan(22, 1, MONDAY + DAY)],
+    ]
+    job = feed(DailyTopItems(spark, folder, k=3), purchase_log=deliveries)
+    lists = [row[1:] for row in rows_of(job.top.read(), "sold_on", "position", "item", "units", "receipts")]
+    assert lists == [(0, 1, 9, 2), (1, 9, 9, 1), (2, 8, 8, 1), (0, 1, 1, 1)]
+    assert [VersionedTable(spark, f"{folder}/{name}").added_in(1).count() for name in ("sales", "totals")] == [2, 1]
+
+
 def test_a_delayed_scan_joins_two_visits_across_midnight(spark, feed, folder):
     before, after = MONDAY - 30 * MINUTE, MONDAY + 30 * MINUTE
     deliveries = [
