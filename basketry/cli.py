@@ -19,12 +19,12 @@ from basketry.operators.parsing import parse_lines
 from basketry.operators.profile import LENGTH_BOUNDS, length_histogram, profile_baskets
 from basketry.operators.rules import valid_rules
 from basketry.session import build_session
-from basketry.sources.basket_files import read_baskets
+from basketry.sources.basket_files import read_tokens
 from basketry.sources.stores import load_itemsets, load_rules
 from basketry.sources.text import export_itemsets, export_rules, read_lines
 
 _PATH_HELP = {
-    "input_dir": f"folder with the basket file {chain.BASKET_FILE} and the user file {chain.USER_FILE}",
+    "input_dir": f"folder or wildcard with the basket file {chain.BASKET_FILE} and the user file {chain.USER_FILE}",
     "output_dir": f"folder for {chain.ITEMSET_EXPORT}/ and {chain.RECOMMENDATION_EXPORT}/",
     "work_dir": "folder for the itemset store, the rule store, the quarantine and checkpoints",
     "itemset_store": "Parquet folder of itemsets",
@@ -94,12 +94,12 @@ def _profile(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _histogram(spark: SparkSession, given: argparse.Namespace) -> None:
     """Count the lines of a file by length."""
-    length_histogram(read_baskets(spark, given.lines, as_strings=True), given.bounds).show(len(given.bounds) + 1)
+    length_histogram(read_tokens(spark, given.lines), given.bounds).show(len(given.bounds) + 1)
 
 
 def _search(spark: SparkSession, given: argparse.Namespace) -> None:
     """Count the lines with all of some tokens and none of others."""
-    print(search_baskets(read_baskets(spark, given.lines, as_strings=True), given.all_of, given.none_of).count())
+    print(search_baskets(read_tokens(spark, given.lines), given.all_of, given.none_of).count())
 
 
 def _compare(spark: SparkSession, given: argparse.Namespace) -> int:
@@ -143,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     for job in (run, mine):
         job.add_argument("--min-support", type=float, default=DEFAULT_MIN_SUPPORT, help="default: %(default)s")
         job.add_argument("--num-partitions", type=int, help="counting tasks; sized from the data by default")
+    for job in (run, recommend):
+        job.add_argument("--match-partitions", type=int, help="matching tasks; one per file split by default")
     for job in (run, mine, rules):
         job.add_argument("--min-confidence", type=float, default=DEFAULT_MIN_CONFIDENCE, help="default: %(default)s")
     for job in (run, mine, rules, recommend):

@@ -1,9 +1,10 @@
 """The chain from baskets to recommendations, whole or in parts.
 
-    input/D.dat -> output/Freq, work/itemsets -> work/rules -> output/Rec
+    input/D.dat -> output/Freq, work/itemsets -> work/rules -> output/Rec, work/answers
                                                  input/U.dat ----^
 
-Rows that a stage cannot use go to ``work/quarantine``, each with its reason.
+The input folder may be a wildcard such as ``in/2025-*``. Rows that a stage cannot use go to ``work/quarantine``, each
+with its reason, and lines also with their file and line number.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,22 @@ from basketry.jobs.stages import JobOptions, Stage, StageReport, run_stages
 from basketry.operators.itemsets import canonical_itemsets, itemset_faults, rarest_item_first
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.parsing import fail_on_any, line_faults, parse_baskets, parse_users
-from basketry.operators.recommend import recommend
+from basketry.operators.recommend import Recommender
 from basketry.operators.rules import association_rules, valid_rules, validate_rules
 from basketry.sources.stores import load_itemsets, load_rules, save_itemsets, save_rules
 from basketry.sources.tables import write_table
-from basketry.sources.text import export_itemsets, export_recommendations, read_lines, read_numbered_lines
+from basketry.sources.text import (
+    export_itemsets,
+    export_recommendations,
+    read_line_faults,
+    read_lines,
+    read_located_lines,
+)
 
 # Names within the input folder, the output folder and the working folder.
 BASKET_FILE, USER_FILE = "D.dat", "U.dat"
 ITEMSET_EXPORT, RECOMMENDATION_EXPORT = "Freq", "Rec"
-ITEMSET_STORE, RULE_STORE, QUARANTINE = "itemsets", "rules", "quarantine"
+ITEMSET_STORE, RULE_STORE, ANSWER_TABLE, QUARANTINE = "itemsets", "rules", "answers", "quarantine"
 
 
 def mining_job(
@@ -71,7 +78,7 @@ def _mining_stages(
 
     def work() -> tuple[int, int]:
         lines = read_lines(spark, basket_file)
-        bad = _set_aside(line_faults(lines), "basket line", quarantine, options)
+        bad = _set_aside(read_line_faults(spark, basket_file), "basket line", quarantine, options)
         itemsets = frequent_itemsets(parse_baskets(lines), options.min_support, num_partitions=options.num_partitions)
         save_itemsets(itemsets, store, options.may_replace)
         return export_itemsets(rarest_item_first(itemsets), export, overwrite=options.may_replace), bad
@@ -98,16 +105,21 @@ def _recommendation_stage(
     spark: SparkSession, rule_store: str, input_dir: str, output_dir: str, work_dir: str, options: JobOptions
 ) -> Stage:
     user_file, export = f"{input_dir}/{USER_FILE}", f"{output_dir}/{RECOMMENDATION_EXPORT}"
+    table = f"{work_dir}/{ANSWER_TABLE}"
     bad_rules, bad_users = (f"{work_dir}/{QUARANTINE}/{name}" for name in ("rules", "users"))
 
     def work() -> tuple[int, int]:
-        stored, lines = load_rules(spark, rule_store), read_numbered_lines(spark, user_file)
+        stored, lines = load_rules(spark, rule_store), read_located_lines(spark, user_file)
         bad = _set_aside(validate_rules(stored), "rule", bad_rules, options)
         bad += _set_aside(line_faults(lines, allow_repeats=True), "user line", bad_users, options)
-        answers = recommend(parse_users(lines), valid_rules(stored), key="position")
+        lines, tasks = lines.select("position", "line"), options.match_partitions
+        users = parse_users(lines.repartition(tasks, "position") if tasks else lines).drop("well_formed")
+        answers = Recommender(valid_rules(stored), min_lanes=tasks).recommend(users, key="position")
+        write_table(answers, table, options.may_replace)
+        answers = spark.read.schema(answers.schema).parquet(table)
         return export_recommendations(answers, export, "position", options.may_replace), bad
 
-    inputs, outputs = [rule_store, user_file], [export, bad_rules, bad_users]
+    inputs, outputs = [rule_store, user_file], [export, table, bad_rules, bad_users]
     return Stage("recommendations", inputs, outputs, {"strict": options.strict}, work)
 
 

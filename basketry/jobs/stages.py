@@ -19,6 +19,8 @@ class JobOptions:
 
     ``strict`` fails on bad input instead of quarantining it. Existing outputs are an error unless ``overwrite``
     allows replacing them, or ``resume`` asks to keep those that are finished and current and to replace the rest.
+    ``num_partitions`` is the number of tasks that count itemsets and ``match_partitions`` of those that match users,
+    however few splits the files have.
     """
 
     min_support: float = DEFAULT_MIN_SUPPORT
@@ -27,11 +29,13 @@ class JobOptions:
     strict: bool = False
     overwrite: bool = False
     resume: bool = False
+    match_partitions: int | None = None
 
     def __post_init__(self) -> None:
         check_fraction("min_support", self.min_support)
         check_fraction("min_confidence", self.min_confidence)
         check_positive("num_partitions", self.num_partitions)
+        check_positive("match_partitions", self.match_partitions)
 
     @property
     def may_replace(self) -> bool:
@@ -65,7 +69,7 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], work_dir: str, opti
     """Check all paths, then run the stages in order."""
     produced = {path for stage in stages for path in stage.outputs}
     for path in (path for stage in stages for path in stage.inputs if path not in produced):
-        if not Location(spark, path).exists():
+        if not Location(spark, path).matches_anything():
             raise FileNotFoundError(f"Input {path} does not exist")
     if not options.may_replace:
         for path in sorted(produced):

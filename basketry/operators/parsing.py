@@ -44,6 +44,11 @@ def is_basket(items: Column) -> Column:
     return F.coalesce(F.array_size(F.array_distinct(items)) == F.array_size(items), F.lit(False))
 
 
+def only_faulty_texts(lines: DataFrame, allow_repeats: bool = False) -> DataFrame:
+    """All rows, with a null ``line`` in place of each that `line_faults` would not list."""
+    return parse_lines(lines).withColumn("line", F.when(_offends(allow_repeats), F.col("line"))).drop("items")
+
+
 def line_faults(lines: DataFrame, allow_repeats: bool = False) -> DataFrame:
     """The offending lines, with the first ``reason`` that applies and the ``token_index`` where it shows.
 
@@ -51,7 +56,7 @@ def line_faults(lines: DataFrame, allow_repeats: bool = False) -> DataFrame:
     parse are examined token by token.
     """
     items, tokens = F.col("items"), F.col("tokens")
-    offenders = parse_lines(lines).where(items.isNull() if allow_repeats else ~is_basket(items))
+    offenders = parse_lines(lines).where(_offends(allow_repeats))
     places = {
         "bad_token": F.array_position(F.transform(tokens, text.is_integer), False) - 1,
         "overflow": F.array_position(F.transform(tokens, lambda token: token.try_cast("int").isNull()), True) - 1,
@@ -69,6 +74,15 @@ def line_faults(lines: DataFrame, allow_repeats: bool = False) -> DataFrame:
     )
 
 
+def spacing_faults(lines: DataFrame) -> DataFrame:
+    """`line_faults` for tokens that stay text. Only a ``blank`` line and an empty token, a ``bad_token``, offend."""
+    tokens = text.tokens(F.col("line"))
+    is_blank = F.size(tokens) == 1
+    reason = F.when(is_blank, "blank").otherwise("bad_token")
+    place = F.when(~is_blank, F.array_position(tokens, "") - 1)
+    return lines.where(F.array_contains(tokens, "")).withColumns({"reason": reason, "token_index": place.cast("int")})
+
+
 def fail_on_any(faults: DataFrame, what: str) -> None:
     """Strict mode: raise `BadInputError`, naming an offending row, unless there is none."""
     for row in faults.take(1):
@@ -82,3 +96,7 @@ def validate_baskets(lines: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         fail_on_any(faults, "basket")
     return faults
+
+
+def _offends(allow_repeats: bool) -> Column:
+    return F.col("items").isNull() if allow_repeats else ~is_basket(F.col("items"))

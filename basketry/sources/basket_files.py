@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.lines import tokens
-from basketry.operators.parsing import fail_on_any, line_faults, parse_lines, parse_users
+from basketry.operators.parsing import fail_on_any, line_faults, parse_lines, parse_users, spacing_faults
+from basketry.plans.lineage import with_column_once
 from basketry.sources.tables import write_table
-from basketry.sources.text import read_lines, read_numbered_lines
+from basketry.sources.text import read_line_faults, read_lines, read_located_lines
 
 
 def read_baskets(
@@ -14,14 +15,22 @@ def read_baskets(
 ) -> DataFrame:
     """``items`` of every well-formed line, in written order and with any repeats.
 
-    A malformed line fails the read if ``strict``. Otherwise it is left out, and written with its reason to the
-    ``quarantine`` folder if one is given. With ``as_strings`` the tokens stay text and no line is malformed.
+    A malformed line fails the read if ``strict``. Otherwise it is left out, and written with its place and reason to
+    the ``quarantine`` folder if one is given. With ``as_strings`` the tokens stay text, and only an empty one, from a
+    blank line or a doubled space, makes a line malformed.
     """
-    lines = read_lines(spark, path)
     if as_strings:
-        return lines.select(tokens(F.col("line")).alias("items"))
-    _handle_malformed(lines, "basket line", strict, quarantine)
-    return parse_lines(lines).select("items").dropna()
+        if strict or quarantine:
+            _handle_malformed(spacing_faults(read_located_lines(spark, path)), "basket line", strict, quarantine)
+        return read_tokens(spark, path).where(~F.array_contains("items", ""))
+    if strict or quarantine:
+        _handle_malformed(read_line_faults(spark, path, allow_repeats=True), "basket line", strict, quarantine)
+    return parse_lines(read_lines(spark, path)).select("items").dropna()
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """``items`` of every line as text, unchecked, for inspecting a file as it is."""
+    return with_column_once(read_lines(spark, path), "items", tokens(F.col("line"))).select("items")
 
 
 def read_users(spark: SparkSession, path: str, *, strict: bool = False, quarantine: str | None = None) -> DataFrame:
@@ -29,13 +38,13 @@ def read_users(spark: SparkSession, path: str, *, strict: bool = False, quaranti
 
     Malformed lines are handled as in `read_baskets`, except that they keep their place, as users without items.
     """
-    lines = read_numbered_lines(spark, path)
-    _handle_malformed(lines, "user line", strict, quarantine)
-    return parse_users(lines)
+    lines = read_located_lines(spark, path)
+    _handle_malformed(line_faults(lines, allow_repeats=True), "user line", strict, quarantine)
+    return parse_users(lines.select("position", "line"))
 
 
-def _handle_malformed(lines: DataFrame, what: str, strict: bool, quarantine: str | None) -> None:
+def _handle_malformed(faults: DataFrame, what: str, strict: bool, quarantine: str | None) -> None:
     if strict:
-        fail_on_any(line_faults(lines, allow_repeats=True), what)
+        fail_on_any(faults, what)
     if quarantine:
-        write_table(line_faults(lines, allow_repeats=True), quarantine)
+        write_table(faults, quarantine)

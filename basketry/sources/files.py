@@ -43,10 +43,23 @@ class Location:
         """The sorted names of a folder's entries; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def matches_anything(self) -> bool:
+        """Whether anything is at this path or, if it has wildcards, at one that it stands for."""
+        return bool(self._matches())
+
     def fingerprint(self) -> str:
-        """A digest of the names, sizes and change times of the files here. It moves whenever one of them does."""
-        files = sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in self._entries())
-        return digest([self.path, files])
+        """A digest of the names, sizes and change times of all files in and below this path, which may have wildcards.
+
+        It moves whenever one of them does.
+        """
+        files, waiting = [], self._matches()
+        while waiting:
+            entry = waiting.pop()
+            if entry.isDirectory():
+                waiting += self._system.listStatus(entry.getPath())
+            else:
+                files.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+        return digest([self.path, sorted(files)])
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
@@ -87,6 +100,9 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _matches(self) -> list:
+        return list(self._system.globStatus(self._path) or [])
+
     def _entries(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []
 

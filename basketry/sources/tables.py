@@ -9,6 +9,7 @@ from basketry.sources.files import Location
 # The columns that the library reads. Declaring them saves a schema inference job per table.
 SCHEMAS = {
     "basket_lines": "basket_id bigint, store_id bigint, sold_at timestamp_ntz, received_at timestamp_ntz, line string",
+    "dense_basket_lines": "basket_id bigint, line string",
     "user_lines": "user_key bigint, line string",
     "stored_itemsets": "itemset array<bigint>, freq bigint",
     "stored_rules": "rule_id bigint, antecedent array<bigint>, consequent bigint, confidence double",

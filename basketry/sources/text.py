@@ -1,18 +1,20 @@
-"""Text inputs and outputs. A path is one file, or a folder whose files count in name order."""
+"""Text inputs and outputs. A path is one file, a folder or a wildcard pattern, whose files count in name order."""
 
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.formats import ITEMSET_STYLES, NO_RECOMMENDATION, itemset_line, rule_line
-from basketry.operators.parsing import parse_itemset_lines
-from basketry.plans.lineage import counted, materialize
+from basketry.operators.parsing import line_faults, only_faulty_texts, parse_itemset_lines
+from basketry.plans.lineage import counted, materialize, materialize_table
 from basketry.plans.sizing import broadcast_if_small, small_frame
 from basketry.sources.files import Location
 
-_BYTES_PER_SHIFT = 48
+_BYTES_PER_SHIFT = 64
+_SPLIT = ["file", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,13 +23,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``position, line``, numbered from 0 across all files, without shuffling the lines.
+    """``position, line``, numbered from 0 across all files."""
+    return read_located_lines(spark, path).select("position", "line")
+
+
+def read_located_lines(
+    spark: SparkSession, path: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``position`` from 0 across all files, ``file``, ``line_number`` from 1 within it, and ``line``.
 
     Spark hands out file splits by size rather than by name, but reads each from start to end. So lines are
-    numbered as they come, and every split is then shifted to where it belongs. That takes one row per split,
-    which is no more than planning the scan needs.
+    numbered as they come, and every split is then shifted to where it belongs, without shuffling them. That takes
+    one row per split, which is no more than planning the scan needs. ``store`` materializes all rows in between.
     """
-    lines = materialize(
+    lines = store(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -35,14 +44,22 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    splits = lines.groupBy("file", "split_start").agg(F.min("arrival"), F.count("*")).collect()
-    splits.sort(key=lambda split: (unquote(split.file), split.split_start))
-    positions = accumulate((size for *_, size in splits), initial=0)
-    shifts = [(file, start, position - first) for (file, start, first, _), position in zip(splits, positions)]
-    shift_table = small_frame(spark, shifts, "file string, split_start bigint, shift bigint")
+    splits = lines.groupBy(_SPLIT).agg(F.min("arrival"), F.count("*")).collect()
+    shifts, read_of_file, read_in_all = [], Counter(), 0
+    for file, start, first, size in sorted(splits, key=lambda split: (unquote(split.file), split.split_start)):
+        shifts.append((file, start, read_in_all - first, read_of_file[file] + 1 - first))
+        read_of_file[file] += size
+        read_in_all += size
+    shift_table = small_frame(spark, shifts, "file string, split_start bigint, overall bigint, in_file bigint")
     size = sum(len(file) + _BYTES_PER_SHIFT for file, *_ in shifts)
-    shifted = lines.join(broadcast_if_small(shift_table, size), ["file", "split_start"])
-    return shifted.select((F.col("arrival") + F.col("shift")).alias("position"), "line")
+    shifted = lines.join(broadcast_if_small(shift_table, size), _SPLIT)
+    return shifted.selectExpr("arrival + overall AS position", "file", "arrival + in_file AS line_number", "line")
+
+
+def read_line_faults(spark: SparkSession, path: str, allow_repeats: bool = False) -> DataFrame:
+    """The `line_faults` of a path, each with its place. The texts of sound lines are not stored on the way."""
+    located = read_located_lines(spark, path, lambda lines: materialize_table(only_faulty_texts(lines, allow_repeats)))
+    return line_faults(located.dropna(subset="line"), allow_repeats)
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> int:

@@ -1,5 +1,6 @@
 """The file-to-file jobs and the command line, on the worked example. The broken lines are made up for the tests."""
 
+import gzip
 from dataclasses import replace
 
 import pytest
@@ -38,6 +39,11 @@ def reused(reports):
     return [report.reused for report in reports]
 
 
+def quarantined(spark, root, name):
+    rows = rows_of(spark.read.parquet(f"{root}/work/quarantine/{name}"))
+    return [(position, file.partition(f"{root}/")[2], *rest) for position, file, *rest in rows]
+
+
 def test_the_whole_chain_from_the_command_line(command, folders, tmp_path):
     status, output = command("run", *folders, "--min-support", 0.3)
     assert status == 0
@@ -95,7 +101,11 @@ def test_bad_lines_fail_a_strict_job_and_are_otherwise_quarantined(spark, folder
     reports = chain.mine_and_recommend_job(spark, *folders, OPTIONS)
     assert [(report.records, report.quarantined) for report in reports] == [(15, 2), (10, 0), (8, 1)]
     assert read_text(tmp_path / "out" / "Rec") == ["0", *ANSWER_LINES]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/work/quarantine/users")) == [(0, "2 x", "bad_token", 1)]
+    assert quarantined(spark, tmp_path, "users") == [(0, "in/U.dat", 1, "2 x", "bad_token", 1)]
+    assert quarantined(spark, tmp_path, "baskets") == [
+        (10, "in/D.dat", 11, "1 1", "repeated_item", 1),
+        (11, "in/D.dat", 12, "", "blank", None),
+    ]
     with pytest.raises(BadInputError, match="user line"):
         chain.recommendation_job(spark, *folders, replace(OPTIONS, strict=True, overwrite=True))
 
@@ -120,3 +130,29 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, folders, tm
     assert reused(chain.mine_and_recommend_job(spark, *folders, stricter)) == [True, True, False]
     write_text(tmp_path / "in" / "D.dat", BASKET_LINES[1:])
     assert reused(chain.mine_and_recommend_job(spark, *folders, stricter)) == [False, False, False]
+
+
+def test_a_restart_notices_a_change_in_a_partition_folder(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("in", "out", "work")]
+    write_text(tmp_path / "in" / "D.dat" / "day=1" / "part-0", ["5 6"])
+    chain.mining_job(spark, *folders, OPTIONS)
+    write_text(tmp_path / "in" / "D.dat" / "day=1" / "part-0", BASKET_LINES)
+    assert reused(chain.mining_job(spark, *folders, RESUME)) == [False, False]
+    assert read_text(tmp_path / "out" / "Freq") == ITEMSET_LINES
+
+
+def test_wildcard_inputs_and_matching_tasks_for_one_gzipped_file(spark, command, tmp_path, monkeypatch):
+    write_text(tmp_path / "in" / "2024-12" / "D.dat", ["7 8"] * 50)
+    write_text(tmp_path / "in" / "2025-01" / "D.dat", BASKET_LINES[:4])
+    write_text(tmp_path / "in" / "2025-02" / "D.dat", ["x", *BASKET_LINES[4:]])
+    (tmp_path / "in" / "2025-02" / "U.dat").mkdir()
+    (tmp_path / "in" / "2025-02" / "U.dat" / "all.gz").write_bytes(gzip.compress("\n".join(USER_LINES).encode()))
+    tasks, parse = [], chain.parse_users
+    monkeypatch.setattr(chain, "parse_users", lambda lines: tasks.append(lines.rdd.getNumPartitions()) or parse(lines))
+
+    folders = tmp_path / "in" / "2025-*", tmp_path / "out", tmp_path / "work"
+    assert command("run", *folders, "--min-support", 0.3, "--num-partitions", 2, "--match-partitions", 5)[0] == 0
+    assert (read_text(tmp_path / "out" / "Freq"), read_text(tmp_path / "out" / "Rec")) == (ITEMSET_LINES, ANSWER_LINES)
+    assert tasks == [5]
+    assert quarantined(spark, tmp_path, "baskets") == [(4, "in/2025-02/D.dat", 1, "x", "bad_token", 0)]
+    assert "does not exist" in command("run", tmp_path / "in" / "2026-*", *folders[1:], "--overwrite")[1]

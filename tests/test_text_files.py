@@ -40,6 +40,16 @@ def test_tokens_can_stay_text(spark, tmp_path):
     assert rows_of(read_baskets(spark, path, as_strings=True)) == [(("007", "tea"),)]
 
 
+def test_text_tokens_are_checked_too(spark, tmp_path):
+    path = write_text(tmp_path / "D.dat", ["", "tea milk", "tea  milk"])
+    baskets = read_baskets(spark, path, as_strings=True, quarantine=f"{tmp_path}/bad")
+    assert rows_of(baskets) == [(("tea", "milk"),)]
+    faults = rows_of(spark.read.parquet(f"{tmp_path}/bad"), "line_number", "reason", "token_index")
+    assert faults == [(1, "blank", None), (3, "bad_token", 1)]
+    with pytest.raises(BadInputError, match="basket line"):
+        read_baskets(spark, path, as_strings=True, strict=True)
+
+
 def test_malformed_users_keep_their_place(spark, tmp_path):
     users = read_users(spark, write_text(tmp_path / "U.dat", ["10 9 9", "x", "9 10"]))
     assert rows_of(users) == [(0, (9, 10), True), (1, (), False), (2, (9, 10), True)]
