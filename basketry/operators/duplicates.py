@@ -1,24 +1,31 @@
-"""Baskets with nearly the same items, found exactly and without comparing all pairs.
+"""Baskets with nearly the same items, found without comparing all pairs.
 
-Equal baskets are collapsed first. The rest is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with items
-in one fixed order, rare ones first, two similar sets have their first common item near the start of both. A set
-goes into a bucket for each of its leading items. A crowded bucket is split by the second common item, and again
+Equal baskets are collapsed first. The others meet in buckets, and every pair that is reported has been verified.
+``miss_rate`` is the chance of missing a pair right at the threshold, and decides how the buckets are made.
+
+Above 0, they are MinHash bands. These get longer with the logarithm of the number of sets, which keeps the pairs
+that meet by chance in proportion to that number; there are then as many bands as the miss rate asks for.
+
+At 0, prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) misses nothing, but its work grows faster than the data.
+With items in one fixed order, rare ones first, two similar sets have their first common item near the start of both.
+A set goes into a bucket for each of its leading items. A crowded bucket is split by the second common item, and again
 by the third, for which the same holds with a prefix that is one item longer each time.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import elements_among
+from basketry.kernels.minhash import band_keys
 from basketry.operators.graph import connected_components
 from basketry.operators.items import item_counts
 from basketry.operators.pairs import as_side
-from basketry.plans.lineage import materialize, measured, with_column_once
+from basketry.plans.lineage import counted, materialize, materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, shuffle_width, total_bytes
 
 _CROWDED = 512
@@ -26,17 +33,24 @@ _MAX_DEPTH = 3
 # Items are ordered in three tiers: those outside the most common 4,096, those outside the top 128, and the rest.
 _TIER_SIZES = (4_096, 128)
 _SIGNATURE_WORDS = 2
+# Unrelated sets are taken to reach about this share of the threshold, through the popular items in both.
+_SHARE_OF_THRESHOLD_BY_CHANCE = 0.3
 
 
 def near_duplicate_pairs(
-    baskets: DataFrame, min_similarity: float, min_size: int = 1, key: str = "basket_id", crowded: int = _CROWDED
+    baskets: DataFrame,
+    min_similarity: float,
+    min_size: int = 1,
+    key: str = "basket_id",
+    crowded: int = _CROWDED,
+    miss_rate: float = 0.0,
 ) -> DataFrame:
     """``basket_a < basket_b`` and the Jaccard ``similarity`` of every pair that reaches the threshold.
 
     n copies of a basket are n(n-1)/2 result rows; `duplicate_groups` says the same in n.
     """
     sets, copies = _collapse(baskets, min_size, key)
-    pairs = _similar_sets(sets, min_similarity, min_size, crowded)
+    pairs = _similar_sets(sets, min_similarity, min_size, crowded, miss_rate)
     for side in "ab":
         pairs = pairs.join(as_side(copies, side), f"id_{side}", "left")
     ends = [F.coalesce(f"member_{side}", f"id_{side}") for side in "ab"]
@@ -45,10 +59,12 @@ def near_duplicate_pairs(
     return near.union(equal.select("id_a", "id_b", F.lit(1.0)))
 
 
-def duplicate_groups(baskets: DataFrame, min_similarity: float, min_size: int = 1, key: str = "basket_id") -> DataFrame:
+def duplicate_groups(
+    baskets: DataFrame, min_similarity: float, min_size: int = 1, key: str = "basket_id", miss_rate: float = 0.0
+) -> DataFrame:
     """For each basket with a near duplicate, the ``original``: the smallest key that a chain of them leads to."""
     sets, copies = _collapse(baskets, min_size, key)
-    pairs = _similar_sets(sets, min_similarity, min_size, _CROWDED)
+    pairs = _similar_sets(sets, min_similarity, min_size, _CROWDED, miss_rate)
     chains = connected_components(pairs.select("id_a", "id_b").toDF("item_a", "item_b"))
     members = copies.join(chains.withColumnRenamed("item", "id"), "id", "full")
     return members.select(F.coalesce("member", "id").alias(key), F.coalesce("label", "id").alias("original"))
@@ -63,18 +79,21 @@ def _collapse(baskets: DataFrame, min_size: int, key: str) -> tuple[DataFrame, D
     return sets.select("id", "items"), materialize(copies)
 
 
-def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded: int) -> DataFrame:
-    if not 0 < min_similarity <= 1:
-        raise ValueError(f"min_similarity must lie in (0, 1], got {min_similarity}")
+def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded: int, miss_rate: float) -> DataFrame:
+    if not 0 < min_similarity <= 1 or not 0 <= miss_rate < 1:
+        raise ValueError(f"Need a similarity in (0, 1] and a miss rate in [0, 1), got {min_similarity} and {miss_rate}")
     lenient = min_similarity - 1e-9
     words = [f"signature{word}" for word in range(_SIGNATURE_WORDS)]
-    sets = materialize(
-        _rare_items_first(sets)
+    sets, n_sets = counted(
+        (sets if miss_rate else _rare_items_first(sets))
         .withColumns({"size": F.size("items"), "overlap": F.ceil(F.size("items") * lenient).cast("int")})
         .withColumns({name: _signature(word) for word, name in enumerate(words)})
     )
-    max_depth = max(1, min(_MAX_DEPTH, math.ceil(min_size * lenient)))
-    meetings = _pairs_in_tiles(_buckets(sets, max_depth, crowded), ["size", *words], crowded)
+    if miss_rate:
+        entries = _bands(sets, n_sets, lenient, miss_rate, crowded)
+    else:
+        entries = _buckets(sets, max(1, min(_MAX_DEPTH, math.ceil(min_size * lenient))), crowded)
+    meetings = _pairs_in_tiles(entries, ["size", *words], crowded)
 
     # Every item that only one side holds flips one signature bit, so the differing bits never exceed those items.
     differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in words)
@@ -102,6 +121,24 @@ def _signature(word: int) -> Column:
     return F.expr(f"aggregate(items, 0L, (bits, item) -> bits ^ {bit})")
 
 
+def _bands(sets: DataFrame, n_sets: int, similarity: float, miss_rate: float, crowded: int) -> DataFrame:
+    """Each set's ``bucket`` in every band, with the ``crowd`` of any bucket that is crowded."""
+    rows = max(1, round(math.log(n_sets + 1) / -math.log(similarity * _SHARE_OF_THRESHOLD_BY_CHANCE)))
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows)))
+    facts = sets.drop("items")
+    schema = ", ".join(f"{name} {kind}" for name, kind in facts.dtypes) + ", buckets array<bigint>"
+    hashed = sets.select(*facts.columns, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    keyed = materialize_table(hashed.mapInArrow(partial(band_keys, bands=bands, rows=rows), schema))
+    return _with_crowds(keyed.select(*facts.columns, F.explode("buckets").alias("bucket")), crowded)[0]
+
+
+def _with_crowds(entries: DataFrame, crowded: int) -> tuple[DataFrame, bool]:
+    """Add the ``crowd`` of each crowded bucket, and tell whether there is any."""
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowded)
+    crowds, seen = measured(crowds, size=total_bytes(crowds))
+    return entries.join(broadcast_if_small(crowds, seen["size"]), "bucket", "left"), seen["size"] > 0
+
+
 def _buckets(sets: DataFrame, max_depth: int, crowded: int) -> DataFrame:
     """Each set's ``bucket`` rows, with the ``crowd`` of any bucket that is still crowded at the last depth."""
 
@@ -115,11 +152,8 @@ def _buckets(sets: DataFrame, max_depth: int, crowded: int) -> DataFrame:
     parents = sets.withColumn("bucket", F.explode(classes)).withColumn("used", F.lit(0))
     settled = []
     for depth in count(1):
-        entries = descend(parents, depth).drop("pos", "col")
-        crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowded)
-        crowds, seen = measured(crowds, size=total_bytes(crowds))
-        entries = entries.join(broadcast_if_small(crowds, seen["size"]), "bucket", "left")
-        if depth == max_depth or not seen["size"]:
+        entries, is_crowded = _with_crowds(descend(parents, depth).drop("pos", "col"), crowded)
+        if depth == max_depth or not is_crowded:
             return reduce(DataFrame.unionByName, settled, entries)
         settled.append(entries.where(F.col("crowd").isNull()))
         parents = materialize(entries.dropna(subset="crowd").select("id", "bucket", "used")).join(sets, "id")

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # The default search: items that must and must not be in a basket.
 SEARCH_ALL_OF, SEARCH_NONE_OF = ("493", "122", "8", "121"), ("49",)
 # Baskets count as near duplicates from this similarity on. Shorter ones coincide by chance.
-DUPLICATE_SIMILARITY, DUPLICATE_MIN_SIZE = 0.8, 20
+NEAR_DUPLICATES = {"min_similarity": 0.8, "min_size": 20, "miss_rate": 0.01}
 
 
 def validate_baskets(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
@@ -96,13 +96,13 @@ def baskets_from_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reorders and double bookings, which inflate supports: all pairs of long baskets with nearly the same items."""
-    return duplicates.near_duplicate_pairs(Warehouse(spark, sf_dir).baskets(), DUPLICATE_SIMILARITY, DUPLICATE_MIN_SIZE)
+    """Reorders and double bookings, which inflate supports: pairs of long baskets with nearly the same items."""
+    return duplicates.near_duplicate_pairs(Warehouse(spark, sf_dir).baskets(), **NEAR_DUPLICATES)
 
 
 def duplicate_basket_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same duplicates with one row per basket, pointing at the ``original`` to keep when removing them."""
-    return duplicates.duplicate_groups(Warehouse(spark, sf_dir).baskets(), DUPLICATE_SIMILARITY, DUPLICATE_MIN_SIZE)
+    return duplicates.duplicate_groups(Warehouse(spark, sf_dir).baskets(), **NEAR_DUPLICATES)
 
 
 def approx_basket_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

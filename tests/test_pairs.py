@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from basketry.kernels import sparse
+from basketry.operators import duplicates
 from basketry.operators.duplicates import duplicate_groups, near_duplicate_pairs
 from basketry.operators.pairs import item_links, substitute_items
 from tests.plain import components, frame_of, random_baskets, rows_of, subset_counts
@@ -63,6 +64,30 @@ def test_near_duplicates_are_exact_however_buckets_are_split(spark, threshold, m
     assert rows_of(pairs) == similar_pairs(baskets, threshold, min_size)
 
 
+@pytest.mark.parametrize(("threshold", "crowded"), [(0.8, 512), (0.5, 2), (1.0, 512)])
+def test_bands_report_only_true_pairs_and_nearly_all(spark, threshold, crowded):
+    baskets = mutated_baskets()
+    found = rows_of(near_duplicate_pairs(frame_of(spark, baskets), threshold, 8, crowded=crowded, miss_rate=0.01))
+    true = similar_pairs(baskets, threshold, 8)
+    missed = set(true) - set(found)
+    assert len(found) == len(true) - len(missed) and all(pair[2] < 1 for pair in missed)
+    assert len(missed) <= 0.05 * sum(pair[2] < 1 for pair in true)
+
+
+def test_pairs_that_meet_in_bands_grow_with_the_baskets_and_not_their_square(spark, monkeypatch):
+    met, pairs_in_tiles = [], duplicates._pairs_in_tiles
+
+    def recording(entries, carried, tile_size):
+        pairs = pairs_in_tiles(entries, carried, tile_size)
+        met.extend([pairs.count()] if carried else [])
+        return pairs
+
+    monkeypatch.setattr(duplicates, "_pairs_in_tiles", recording)
+    for count in (3_000, 12_000):
+        near_duplicate_pairs(frame_of(spark, random_baskets(count, count, 300, 60)), 0.8, 20, miss_rate=0.01)
+    assert 0 < met[1] <= 5 * met[0]
+
+
 def test_duplicates_point_at_the_first_of_their_group(spark):
     baskets = mutated_baskets()
     expected = components(similar_pairs(baskets, 0.8, 8))
