@@ -5,24 +5,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.thresholds import check_positive
 from basketry.operators.items import frequent_items, rank_items
 from basketry.plans.lineage import counted, materialize
 from basketry.plans.sizing import as_lookup
 
-# With few users k-means often ends in a poor local optimum, so it then starts several times.
-_FEW_USERS, _RESTARTS = 500, 4
 
-
-def segment_users(users: DataFrame, k: int, min_support: float) -> tuple[DataFrame, DataFrame]:
-    """Cluster users by k-means on the frequent items that they hold.
+def segment_users(users: DataFrame, k: int, min_support: float, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Cluster users on the frequent items that they hold, by the best of ``restarts`` runs of k-means.
 
     Returns the members, ``user_key, segment, distance``, where the distance to the segment's mean is squared, and
     the profiles, ``segment, size, item, share``. A segment in which nobody holds anything has one null item.
     """
+    check_positive("restarts", restarts)
     dictionary, n_items = counted(frequent_items(users, min_support).select("item", "freq"))
     ranks = as_lookup(rank_items(dictionary).drop("freq"))
     entries = users.select("user_key", F.explode_outer("items").alias("item")).join(ranks, "item", "left")
-    members = _cluster(entries.groupBy("user_key").agg(F.collect_list("item_rank").alias("ranks")), n_items, k)
+    described = entries.groupBy("user_key").agg(F.collect_list("item_rank").alias("ranks"))
+    members = _cluster(described, n_items, k, restarts)
 
     held = members.select("user_key", "segment", F.explode_outer("ranks").alias("item_rank"))
     sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
@@ -31,12 +31,12 @@ def segment_users(users: DataFrame, k: int, min_support: float) -> tuple[DataFra
     return _distances(held, shares), shares.join(ranks, "item_rank", "left").select("segment", "size", "item", "share")
 
 
-def _cluster(described: DataFrame, n_items: int, k: int) -> DataFrame:
+def _cluster(described: DataFrame, n_items: int, k: int, restarts: int) -> DataFrame:
     if not n_items:
         return described.withColumn("segment", F.lit(0))
     flags = F.transform(F.sequence(F.lit(0), F.lit(n_items - 1)), lambda rank: F.array_contains("ranks", rank))
-    points, n_users = counted(described.withColumn("features", array_to_vector(flags.cast("array<double>"))))
-    seeds = range(_RESTARTS if n_users < _FEW_USERS else 1)
+    points = materialize(described.withColumn("features", array_to_vector(flags.cast("array<double>"))))
+    seeds = range(restarts)
     fits = (KMeans(k=k, maxIter=60, tol=0.02, seed=seed, predictionCol="segment").fit(points) for seed in seeds)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return materialize(model.transform(points).drop("features"))

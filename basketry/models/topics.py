@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import item_type
-from basketry.functions.thresholds import required_count
-from basketry.plans.lineage import counted, materialize
+from basketry.functions.thresholds import check_positive, required_count
+from basketry.plans.lineage import materialize, measured
 from basketry.plans.sizing import small_frame, spread_if_small
 
-_BASKETS_PER_STEP = 2_000
-_STEPS = 20
+_STEPS_PER_PASS = 10
 _ITEMS_DESCRIBED = 10
 
 
@@ -23,23 +22,30 @@ def basket_topics(
     min_count: int = 1,
     max_support: float = 1.0,
     key: str = "basket_id",
+    passes: int = 2,
 ) -> tuple[DataFrame, DataFrame]:
     """Learn ``k`` missions over the frequent items, without the staples above ``max_support``.
 
     Returns every basket's ``share`` of each ``topic``, summing to 1, and the topics with their leading ``items``
-    and those items' ``weights``. Learning takes online steps on fresh random batches, whose size is fixed.
+    and those items' ``weights``. Each of the ``passes`` over the baskets is ten online steps on a random tenth.
     """
+    check_positive("passes", passes)
     spark, items = baskets.sparkSession, f"array<{item_type(baskets).simpleString()}>"
-    words, total = counted(baskets.select(key, F.col("items").cast("array<string>").alias("words")))
+    words = baskets.select(key, F.col("items").cast("array<string>").alias("words"))
+    words, seen = measured(words, baskets=F.count("*"), entries=F.sum(F.array_size("words")))
+    total = seen["baskets"]
     fewest = required_count(total, min_support, min_count)
     most = required_count(total, max_support, fewest)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=fewest, maxDF=most).fit(words)
+    # No more items than this can be frequent, so the vocabulary is never cut short.
+    bound = min((seen["entries"] or 0) // fewest + 1, 2**31 - 1)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=fewest, maxDF=most, vocabSize=bound)
+    vectorizer = vectorizer.fit(words)
     vocabulary = vectorizer.vocabulary
 
     if vocabulary:
         points = materialize(vectorizer.transform(spread_if_small(words, total, key)).drop("words"))
-        lda = LDA(k=k, maxIter=_STEPS, subsamplingRate=min(1.0, _BASKETS_PER_STEP / total), learningOffset=2.0, seed=0)
-        model = lda.fit(points)
+        lda = LDA(k=k, maxIter=passes * _STEPS_PER_PASS, subsamplingRate=1 / _STEPS_PER_PASS, learningOffset=2.0)
+        model = lda.setSeed(0).fit(points)
         mixtures = model.transform(points).select(key, vector_to_array(F.col("topicDistribution")).alias("shares"))
         described = model.describeTopics(_ITEMS_DESCRIBED).collect()
         topics = [(topic, [vocabulary[index] for index in indices], weights) for topic, indices, weights in described]

@@ -15,8 +15,6 @@ from basketry.operators.pairs import pair_counts
 from basketry.plans.lineage import materialize, measured
 from basketry.plans.sizing import small_frame
 
-_LEADERS_PER_PASS = 2_000
-
 
 def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     """``position, items, freq`` of the ``k`` most common sets of two or more items; ties go to the smaller set.
@@ -96,7 +94,7 @@ def summarize_patterns(baskets: DataFrame, k: int, min_support: float, key: str
     while len(chosen) < k:
         unexplained = materialize(unexplained)
         worth = counter.count(unexplained, key, used=F.lit(True)).where(F.col("used") > 0).select("*", saved)
-        picks = _independent_leaders(worth.orderBy(F.desc("saved"), "items").take(_LEADERS_PER_PASS))[: k - len(chosen)]
+        picks = _independent_leaders(materialize(worth), k - len(chosen))
         if not picks:
             break
         chosen += picks
@@ -107,13 +105,13 @@ def summarize_patterns(baskets: DataFrame, k: int, min_support: float, key: str
     return summary.join(itemsets.select("items", "freq"), "items")
 
 
-def _independent_leaders(leaders: list[Row]) -> list[Row]:
-    """The best set, and each later one that shares no item with those taken and saves at least half as much."""
-    picks, touched = [], set()
-    for leader in leaders:
-        if touched.isdisjoint(leader["items"]) and 2 * leader.saved >= leaders[0].saved:
-            picks.append(leader)
-            touched.update(leader["items"])
+def _independent_leaders(candidates: DataFrame, wanted: int) -> list[Row]:
+    """The best set, and each next best that shares no item with those taken and saves at least half as much."""
+    picks = []
+    while len(picks) < wanted and (leader := candidates.orderBy(F.desc("saved"), "items").first()):
+        picks.append(leader)
+        is_apart = ~F.arrays_overlap("items", array_literal(leader["items"], item_type(candidates)))
+        candidates = candidates.where(is_apart & (2 * F.col("saved") >= picks[0].saved))
     return picks
 
 

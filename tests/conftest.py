@@ -1,5 +1,6 @@
 """The Spark session and the warehouses that the tests share."""
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 
@@ -73,14 +74,28 @@ def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     return explain
 
 
+@pytest.fixture
+def reported(caplog: pytest.LogCaptureFixture) -> Callable[[], list]:
+    """Gives the values that the reports have logged so far."""
+    caplog.set_level(logging.INFO, "basketry.queries")
+    return lambda: [record.args for record in caplog.records if record.name.startswith("basketry.queries")]
+
+
+@pytest.fixture(scope="session")
+def sample_warehouses() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_warehouse() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_warehouse(sample_warehouses: str) -> str:
+    return os.path.join(sample_warehouses, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_warehouse() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_warehouse(sample_warehouses: str) -> str:
+    return os.path.join(sample_warehouses, "sf0.01")
 
 
 @pytest.fixture(scope="session")

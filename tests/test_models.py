@@ -17,7 +17,7 @@ from basketry.operators.purchases import purchases
 from basketry.plans import lanes
 from basketry.plans.sizing import small_frame
 from basketry.queries import models, recommendations_sql
-from basketry.queries.sql_parts import USERS, statement
+from basketry.queries.sql_parts import BASKETS, USERS, statement
 from basketry.sources.tables import read_table
 from tests.agreement import sql_rows
 from tests.plain import frame_of, random_baskets, rows_of
@@ -29,12 +29,18 @@ def area_under_curve(scores, outcomes):
     return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (len(outcomes) - positives))
 
 
+def quality(scores, outcomes):
+    measures = {"auc": area_under_curve(scores, outcomes), "mean_probability": scores.mean(), "rate": outcomes.mean()}
+    return pytest.approx({"rows": len(outcomes), **measures}, abs=0.002)
+
+
 def holdings(folder):
     return dict(sql_rows(folder, statement(USERS, "SELECT user_key, items FROM users WHERE well_formed")))
 
 
 def test_nearest_items_are_exact(spark, monkeypatch):
-    monkeypatch.setattr(lanes, "PATTERNS_PER_SHARD", 5_000)
+    monkeypatch.setattr(lanes, "PATTERNS_PER_SHARD", 2_500)
+    monkeypatch.setattr("basketry.models.vectors._ITEMS_IN_FIRST_TIER", 2_500)
     draw = np.random.default_rng(0)
     vectors, asking = draw.normal(size=(9_000, 4)) * draw.exponential(size=(9_000, 1)), draw.normal(size=(30, 4))
     vectors[:, 0], asking[:10] = np.abs(vectors[:, 0]), [-1, 0, 0, 0]
@@ -49,13 +55,33 @@ def test_nearest_items_are_exact(spark, monkeypatch):
     assert rows_of(best, "query", "position", "item") == expected
 
 
+def test_queries_do_not_meet_the_long_tail_of_short_vectors(spark, monkeypatch):
+    def recording(queries, items, *rest, **options):
+        pairs[-1] += queries.count() * items.count()
+        return lanes.apply_in_lanes(queries, items, *rest, **options)
+
+    monkeypatch.setattr("basketry.models.vectors._ITEMS_IN_FIRST_TIER", 50)
+    monkeypatch.setattr("basketry.models.vectors.apply_in_lanes", recording)
+    draw, pairs = np.random.default_rng(1), []
+    vectors, asking = draw.normal(size=(4_000, 6)) / np.arange(1, 4_001)[:, None] ** 0.5, draw.normal(size=(800, 6))
+    for share in (4, 1):
+        pairs.append(0)
+        items, queries = (list(enumerate(matrix[: len(matrix) // share].tolist())) for matrix in (vectors, asking))
+        queries = small_frame(spark, queries, "query int, vector array<double>").withColumn("excluded", F.lit([-1]))
+        best = nearest_items(queries, small_frame(spark, items, "item int, vector array<double>"), 5)
+    assert [item for *_, item in rows_of(best, "query", "position", "item")] == (
+        np.argsort(-asking @ vectors.T)[:, :5].ravel().tolist()
+    )
+    assert pairs[1] <= 5 * pairs[0]
+
+
 def test_quality_measures(spark):
     rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (0.7, None)]
     measures = logistic.quality(small_frame(spark, rows, "probability double, outcome boolean"), F.col("outcome"))
     assert measures == pytest.approx({"rows": 4, "auc": 0.875, "mean_probability": 0.5, "rate": 0.5})
 
 
-def test_taste_lists_beat_popularity(spark, medium_warehouse):
+def test_taste_lists_beat_popularity(spark, medium_warehouse, reported):
     users = {key: items for key, items in holdings(medium_warehouse).items() if len(items) > 1}
     hidden = {key: items[key % len(items)] for key, items in users.items()}
     remaining = {key: set(items) - {hidden[key]} for key, items in users.items()}
@@ -68,7 +94,9 @@ def test_taste_lists_beat_popularity(spark, medium_warehouse):
         lists[key].append(item)
     assert {key: len(set(items)) for key, items in lists.items()} == dict.fromkeys(users, 10)
     popular_hits = sum(hidden[key] in [item for item in popular if item not in remaining[key]][:10] for key in users)
-    assert sum(hidden[key] in lists[key] for key in users) >= 1.25 * popular_hits
+    model_hits = sum(hidden[key] in lists[key] for key in users)
+    assert model_hits >= 1.25 * popular_hits
+    assert reported() == [pytest.approx({"model": model_hits / len(users), "popular": popular_hits / len(users)})]
 
 
 def test_nearest_items_mostly_share_their_category(spark, medium_warehouse):
@@ -80,9 +108,10 @@ def test_nearest_items_mostly_share_their_category(spark, medium_warehouse):
     assert neighbours.same_category.dropna().mean() >= 0.4
 
 
-def test_segments_are_tight_and_distances_exact(spark, medium_warehouse):
-    users = holdings(medium_warehouse)
-    members = models.user_segments(spark, medium_warehouse).toPandas()
+@pytest.mark.parametrize("warehouse", ["small_warehouse", "medium_warehouse"])
+def test_segments_are_tight_and_distances_exact(spark, request, warehouse):
+    folder = request.getfixturevalue(warehouse)
+    users, members = holdings(folder), models.user_segments(spark, folder).toPandas()
     assert sorted(members.user_key) == sorted(users) and set(members.segment) == set(range(8))
     holders = Counter(item for items in users.values() for item in items)
     popular = [item for item in holders if holders[item] >= 0.092 * len(users)]
@@ -94,7 +123,7 @@ def test_segments_are_tight_and_distances_exact(spark, medium_warehouse):
     assert members.distance.sum() <= 0.85 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_clicks_are_predicted_on_later_offers(spark, medium_warehouse):
+def test_clicks_are_predicted_on_later_offers(spark, medium_warehouse, reported):
     scored = models.offer_click_model(spark, medium_warehouse).toPandas()
     later = sql_rows(medium_warehouse, "SELECT DISTINCT offer_id FROM offer_log WHERE shown_at >= '2025-04-21'")
     assert sorted(scored.offer_id) == sorted(key for (key,) in later) and scored.probability.between(0, 1).all()
@@ -102,6 +131,7 @@ def test_clicks_are_predicted_on_later_offers(spark, medium_warehouse):
     clicked = labelled.clicked.to_numpy(bool)
     assert area_under_curve(labelled.probability, clicked) >= 0.70
     assert labelled.probability.mean() == pytest.approx(clicked.mean(), abs=0.06)
+    assert reported() == [quality(labelled.probability, clicked)]
 
 
 def test_later_clicks_do_not_leak_into_their_prediction(spark, tmp_path_factory):
@@ -127,10 +157,11 @@ def test_learned_ranking_chooses_among_the_matching_rules(spark, small_warehouse
     assert any(row.item != row.usual_item for row in chosen)
 
 
-def test_repurchases_are_predicted(spark, medium_warehouse):
+def test_repurchases_are_predicted(spark, medium_warehouse, reported):
     scored = models.repurchase_model(spark, medium_warehouse).toPandas()
     assert area_under_curve(scored.probability, scored.bought_again.to_numpy()) >= 0.68
     assert scored.probability.mean() == pytest.approx(scored.bought_again.mean(), abs=0.04)
+    assert reported() == [quality(scored.probability, scored.bought_again.to_numpy())]
 
 
 def test_the_predicted_week_does_not_leak_into_its_prediction(spark, awkward_warehouse, tmp_path):
@@ -156,3 +187,11 @@ def test_topics_recover_planted_missions(spark):
     table = shares.toPandas().pivot(index="basket_id", columns="topic", values="share")
     assert table.sum(axis=1).to_numpy() == pytest.approx(np.ones(len(themes) + 1))
     assert all(theme_of[table.loc[key].idxmax()] == {items[0] // 100} for key, items in enumerate(themes) if items)
+
+
+def test_every_basket_is_shared_out_over_distinct_missions(spark, small_warehouse):
+    shares = models.basket_topics(spark, small_warehouse).toPandas()
+    baskets = [key for (key,) in sql_rows(small_warehouse, statement(BASKETS, "SELECT basket_id FROM baskets"))]
+    assert shares.groupby("basket_id").share.sum().to_dict() == pytest.approx(dict.fromkeys(baskets, 1))
+    assert len(shares) == 10 * len(baskets) and shares.top_items.nunique() == 10
+    assert shares.groupby("basket_id").share.max().median() > 0.4

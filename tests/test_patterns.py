@@ -11,6 +11,9 @@ from basketry.operators import sequences, utility
 from basketry.operators.patterns import summarize_patterns, top_k_itemsets
 from basketry.plans import lanes
 from basketry.plans.sizing import small_frame
+from basketry.queries.itemsets import pattern_summary
+from basketry.queries.sql_parts import BASKETS, statement
+from tests.agreement import sql_rows
 from tests.plain import frame_of, random_baskets, rows_of, subset_counts
 
 
@@ -76,3 +79,14 @@ def test_high_value_sets(spark, monkeypatch, max_size):
     expected = sorted((items, counts[items], value) for items, value in values.items() if value >= needed)
     assert any(values[items[:-1]] < needed for items, *_ in expected if len(items) == max_size)
     assert rows_of(utility.high_value_itemsets(frame, Fraction(1, 8), max_size)) == expected
+
+
+def test_summary_of_the_warehouse_explains_each_entry_once(spark, small_warehouse):
+    baskets = [set(items) for (items,) in sql_rows(small_warehouse, statement(BASKETS, "SELECT items FROM baskets"))]
+    unexplained, summary = baskets, rows_of(pattern_summary(spark, small_warehouse))
+    assert [position for position, *_ in summary] == list(range(15))
+    for _, printed, size, freq, used, saved in summary:
+        items = set(map(int, printed.split()))
+        assert (freq, used) == tuple(sum(items <= basket for basket in table) for table in (baskets, unexplained))
+        assert saved == used * (size - 1) > 0
+        unexplained = [basket - items if items <= basket else basket for basket in unexplained]
