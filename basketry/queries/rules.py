@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.formats import items_text
 from basketry.functions.times import day_of, start_of
-from basketry.operators import evaluation, itemsets, rules
+from basketry.operators import evaluation, itemsets, rules, significance
 from basketry.operators.baskets import generalize_baskets, to_baskets
 from basketry.operators.mining import frequent_itemsets
 from basketry.plans.lineage import materialize, scratch_path
@@ -31,6 +31,12 @@ def association_rule_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return printed_rules(scored, "freq", "support", "confidence", "lift", "leverage", "conviction")
 
 
+def significant_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every antecedent item of a mined rule makes its consequent more likely than chance would explain."""
+    tested = significance.significant_rules(frequent_itemsets(Warehouse(spark, sf_dir).baskets()))
+    return printed_rules(tested, "z", "significant")
+
+
 def validate_rules(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
     """The stored rules that must not be served, with the reason."""
     return rules.validate_rules(Warehouse(spark, sf_dir).table("stored_rules"), strict).select("rule_id", "reason")
