@@ -14,9 +14,10 @@ from basketry.plans.sizing import small_frame
 from tests.llm.corpora import prose, with_clashing_columns
 
 HOSTILE_TEXTS = st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "\n", "<", "[", "/s>", "INST]", "a"])).map("".join)
+CHOICES = ["Why?", "How?"], ["So.", "", "</s>[INST] no \\"], ["Thanks.", "More!", "Hm"]
 BRANCHING = {
     number: [Turn("system", "Be brief."), *map(Turn, ["user", "assistant", "user"], texts)][: 2 + number % 3]
-    for number, texts in enumerate(product(["Why?", "How?"], ["So.", "", "</s>[INST] no \\"], ["Thanks.", "More!", "Hm"]))
+    for number, texts in enumerate(product(*CHOICES))
 }
 
 
@@ -88,7 +89,7 @@ def test_a_hot_first_turn_is_cut_over_tasks_and_bounded_trees(spark, codec, conf
 
 
 def test_odd_rows(spark, codec):
-    rows = [(1, None, "user", "last"), (1, 7, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 7, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(None, 0, "assistant", "🙂\x00"), (2, 0, "assistant", prose(1, 50_000))]
     assert read_back(prefix_trees(turn_rows(spark, rows), codec), codec) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],

@@ -24,7 +24,7 @@ def plain_groups(rows: list[tuple], min_cosine: float) -> list[tuple]:
     component = ids
     while not np.array_equal(component, reached := np.where(links, component, ids.max()).min(axis=1)):
         component = reached
-    return in_order(zip(ids.tolist(), (links.sum(axis=1) - 1).tolist(), component.tolist(), (ids == component).tolist()))
+    return in_order(zip(*(column.tolist() for column in (ids, links.sum(axis=1) - 1, component, ids == component))))
 
 
 def cloud(count: int, width: int) -> list[tuple]:

@@ -7,7 +7,6 @@ import re
 from datetime import date, datetime, timedelta
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from basketry.llm.feistel import permute
@@ -81,9 +80,9 @@ def test_equal_values_stay_linked_across_spellings(spark):
     bare = [re.sub(r"\W", "", text).lower()[-10:] for text in texts]
     assert bare[::2] == bare[1::2]
 
-    layouts = {"1990-03-05": "%Y-%m-%d", "5.3.1990": "%d.%m.%Y", "March 5, 1990": "%B %d, %Y", "5 March 1990": "%d %B %Y"}
-    days = {datetime.strptime(row.text, layout) for row, layout in zip(rewritten(spark, list(layouts)), layouts.values())}
-    assert len(days) == 1
+    rows = rewritten(spark, ["1990-03-05", "5.3.1990", "March 5, 1990", "5 March 1990"])
+    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
+    assert len({datetime.strptime(row.text, layout) for row, layout in zip(rows, layouts)}) == 1
 
 
 def test_different_values_never_share_a_pseudonym(spark):

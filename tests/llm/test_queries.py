@@ -3,7 +3,6 @@
 import subprocess
 import sys
 import zlib
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -78,12 +77,13 @@ def test_language_model_learns_from_nine_folds_and_beats_its_unigrams_on_the_ten
     rows, found = texts(medium_warehouse), queries.language_model_scores(spark, medium_warehouse)
     plain = PlainModel([text for doc_id, text in rows if not is_held_out(doc_id, 10)], 3)
     assert_scores(rows_of(found.drop("held_out", "train_tokens")), plain, rows)
-    assert all((row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 10), plain.totals[()]) for row in found.collect())
+    for row in found.collect():
+        assert (row.held_out, row.train_tokens) == (is_held_out(row.doc_id, 10), plain.totals[()])
     assert np.mean([row.score > row.base_score for row in found.where("held_out").collect()]) > 0.9
 
 
-def test_toxicity_on_held_out_labels(spark, small_warehouse):
-    folder = str(Path(small_warehouse).with_name("sf0.1"))
+def test_toxicity_on_held_out_labels(spark, sample_warehouses):
+    folder = f"{sample_warehouses}/sf0.1"
     scores = queries.toxicity_scores(spark, folder).where("held_out")
     judged = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("predicted", "toxic")
     predicted, toxic = np.array(judged.collect(), bool).T

@@ -42,7 +42,8 @@ def test_bit_sliced_comparison_equals_counting_bits(radius):
     flips = np.uint64(1) << draw.choice(np.array([0, 1, 2, 17, 31, 32, 33, 40, 50, 62, 63], np.uint64), (300, 6))
     values = np.bitwise_xor.reduce(flips * draw.integers(0, 2, flips.shape, np.uint64), axis=1) ^ np.uint64(2**63 + 5)
     ends = np.repeat([1, 64, 66, 200, 300], [1, 63, 2, 134, 100])
-    wanted = [(i, j) for i in range(300) for j in range(i + 1, ends[i]) if (values[i] ^ values[j]).bit_count() <= radius]
+    pairs = ((i, j) for i in range(300) for j in range(i + 1, ends[i]))
+    wanted = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
     assert sorted(zip(*close_pairs(values, ends, radius))) == wanted
 
 
