@@ -26,8 +26,8 @@ def compare_runs(lines: DataFrame, baseline: str = BASELINE, runs: DataFrame | N
 
     The ``verdict`` is ``count_differs``, else ``line_differs`` with the ``first_difference``, else ``equal``.
     ``only_baseline`` and ``only_run`` ignore order: they count the lines left over once equal ones are paired.
+    The lines are read several times; numbering them has already materialized them.
     """
-    lines = materialize(lines)
     trusted, others = lines.where(F.col("run_name") == baseline), lines.where(F.col("run_name") != baseline)
     is_same = F.col("line").eqNullSafe(F.col("expected"))
 

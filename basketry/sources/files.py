@@ -35,6 +35,10 @@ class Location:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its file system, as libraries that do not know Hadoop's defaults need it."""
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The bytes in and below this path."""
         return self._system.getContentSummary(self._path).getLength()
