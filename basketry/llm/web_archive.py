@@ -32,6 +32,7 @@ from basketry.llm.kernels import warc, zip_directory
 from basketry.llm.skew import salted_lookup
 from basketry.plans.lineage import materialize_table
 from basketry.plans.sizing import as_lookup, shuffle_width
+from basketry.sources.files import Location
 
 _RANGES = pa.schema({"package": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 # Columns of the result, and the headers that they come from.
@@ -113,7 +114,8 @@ def write_packages(
     revisits = as_lookup(revisits.where("page_id < original").distinct())
 
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    write = partial(_write, folder=folder, moment=moment, records_per_package=records_per_package)
+    target = Location(pages.sparkSession, folder).uri()
+    write = partial(_write, folder=target, moment=moment, records_per_package=records_per_package)
     return materialize_table(rows.join(revisits, ["page_id", "sha1"], "left").mapInArrow(write, "package string"))
 
 
