@@ -5,7 +5,7 @@ import pandas as pd
 
 from basketry.llm.kernels.ngrams import BOUNDARY, extended, ngrams
 
-_LANE_TOKENS = 256
+_LANE_TOKENS = 64
 
 
 class BackoffAutomaton:
@@ -16,54 +16,48 @@ class BackoffAutomaton:
     """
 
     def __init__(
-        self,
-        keys: np.ndarray,
-        counts: np.ndarray,
-        reserved: np.ndarray,
-        labels: np.ndarray,
-        order: int,
-        pseudocount: float,
-        unigram_total: float,
+        self, keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray, order: int, pseudocount: float, total: float
     ):
-        """Weigh the n-grams with these ``keys`` and ``counts``, and wire up those that occur in ``labels``.
+        """``reserved`` is the sum of the discounted counts of all arcs that leave a state, wherever they are stored.
 
-        ``reserved`` is the sum of the discounted counts of all arcs that leave a state, wherever they are stored.
+        ``total`` is the sum of all unigram counts, each raised by ``pseudocount``.
         """
-        self._order, self._index = order, pd.Index(keys)
-        self._keys = np.append(keys, np.uint64(0))
-        counts, reserved = np.append(counts, 0.0), np.append(reserved, 0.0)
-        leftover = 1 - reserved / np.maximum(counts, 1)
-        probability = (counts + pseudocount) / unigram_total
-        self._failure = np.full(len(counts), -1, np.int32)
-        self._target = np.append(np.arange(len(keys)), -1).astype(np.int32)
+        self._order, self._keys = order, np.append(keys, np.uint64(0))
+        self._index = pd.Index(self._keys[:-1], copy=False)
+        self._counts = np.append(counts, 0.0)
+        self._arc_probability = (self._counts + pseudocount) / total
+        self._failure_probability = 1 - np.append(reserved, 0.0) / np.maximum(self._counts, 1)
+        self._failure = np.full(len(self._keys), -1, np.int32)
+        self._target = np.append(np.arange(len(keys), dtype=np.int32), np.int32(-1))
 
-        shorter = self.arcs(labels)
-        for length in range(2, order + 1):
-            ngram_keys, is_inside = ngrams(labels, length)
-            here = np.where(is_inside, self.arcs(ngram_keys), -1)
-            occurrence = np.full(len(counts), -1, np.int32)
+    def wire(self, labels: np.ndarray) -> None:
+        """Give the n-grams of some whole texts their weights, targets and failure arcs.
+
+        A key does not tell which n-gram it stands for, so its context and its suffix are read off one occurrence.
+        """
+        shorter = self._arcs(labels)
+        for length in range(2, self._order + 1):
+            keys, is_inside = ngrams(labels, length)
+            here = np.where(is_inside, self._arcs(keys), -1)
+            occurrence = np.full(len(self._keys), -1, np.int32)
             occurrence[here] = np.arange(len(labels), dtype=np.int32)
             arcs = np.flatnonzero(occurrence[:-1] >= 0)
-            # The block ends in a boundary, which so serves as the context of its first token too.
+            # The texts end in a boundary, which so serves as the context of their first token too.
             source, suffix = shorter[occurrence[arcs] - 1], shorter[occurrence[arcs]]
-            probability[arcs] = (counts[arcs] - 1) / counts[source] + leftover[source] * probability[suffix]
+            by_backoff = self._failure_probability[source] * self._arc_probability[suffix]
+            self._arc_probability[arcs] = (self._counts[arcs] - 1) / self._counts[source] + by_backoff
             self._failure[arcs] = suffix
-            is_no_context = (labels[occurrence[arcs]] == BOUNDARY) | (length == order)
+            is_no_context = (labels[occurrence[arcs]] == BOUNDARY) | (length == self._order)
             self._target[arcs[is_no_context]] = self._target[suffix[is_no_context]]
             shorter = here
-        self._arc_weight, self._failure_weight = np.log10(probability), np.log10(leftover)
-
-    def arcs(self, keys: np.ndarray) -> np.ndarray:
-        """The entries with these keys, or -1."""
-        return self._index.get_indexer(keys).astype(np.int32)
 
     def read_at_root(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log10 probability without any context, and whether its word is known."""
-        arcs = self.arcs(labels)
-        return self._arc_weight[arcs], arcs >= 0
+        """Whether each token's word is known, and its log10 probability without any context."""
+        arcs = self._arcs(labels)
+        return arcs >= 0, np.log10(self._arc_probability[arcs])
 
     def traverse(self, labels: np.ndarray) -> np.ndarray:
-        """Read the tokens from left to right, carrying the state, and return each one's log10 probability.
+        """Read wired texts from left to right, carrying the state, and return each token's log10 probability.
 
         The stream is cut into lanes that advance in step. A state depends only on the last ``order - 1`` tokens, so
         a lane that first reads those is in the very state that a single reader would be in.
@@ -78,11 +72,15 @@ class BackoffAutomaton:
 
     def _read(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow failure arcs until a state has an arc for the token, or the root is reached, and take that arc."""
-        arcs, weights = self.arcs(extended(self._keys[states], labels)), np.zeros(len(states))
+        arcs, weights = self._arcs(extended(self._keys[states], labels)), np.zeros(len(states))
         stuck = np.flatnonzero((arcs < 0) & (states >= 0))
         while len(stuck):
-            weights[stuck] += self._failure_weight[states[stuck]]
+            weights[stuck] += np.log10(self._failure_probability[states[stuck]])
             states[stuck] = self._failure[states[stuck]]
-            arcs[stuck] = self.arcs(extended(self._keys[states[stuck]], labels[stuck]))
+            arcs[stuck] = self._arcs(extended(self._keys[states[stuck]], labels[stuck]))
             stuck = stuck[(arcs[stuck] < 0) & (states[stuck] >= 0)]
-        return self._target[arcs], weights + self._arc_weight[arcs]
+        return self._target[arcs], weights + np.log10(self._arc_probability[arcs])
+
+    def _arcs(self, keys: np.ndarray) -> np.ndarray:
+        """The entries with these keys, or -1."""
+        return self._index.get_indexer(keys)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _PSEUDOCOUNT = 0.1
 # A request names an n-gram by this many bits more than it takes to number the model's. The few extra n-grams that
 # are sent in reply come with their whole key, so they are never mistaken for another.
 _SPARE_REQUEST_BITS = 5
+_TOKENS_AT_ONCE = 1 << 18
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, tokens bigint, vocabulary binary, codes binary"
@@ -142,6 +144,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             lists = [as_lists(column, [len(block)]) for column in (block["doc_id"], lengths)]
             names = ["doc_ids", "lengths", "tokens", "vocabulary", "codes"]
             yield pa.record_batch([*lists, [lengths.sum()], [vocabulary], [codes]], names)
+        # The worker goes on with NumPy, which cannot reuse what Arrow's allocator keeps.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(tokenize, _BLOCKS)
 
@@ -212,12 +216,17 @@ def _replies(stored: pa.Table, requests: pa.Table, shift: int) -> pa.Table:
 
 
 def _scores(block: pa.Table, replies: pa.Table, order: int, unigram_total: float) -> pa.Table:
-    labels = ngrams.label_stream(block["vocabulary"][0].as_py(), block["codes"][0].as_py())
-    automaton = BackoffAutomaton(*_unpacked(replies), labels, order, _PSEUDOCOUNT, unigram_total)
+    """The texts are read a few at a time, so that only the automaton takes memory in proportion to the block."""
+    automaton = BackoffAutomaton(*_unpacked(replies), order, _PSEUDOCOUNT, unigram_total)
+    stream = ngrams.label_stream(block["vocabulary"][0].as_py(), block["codes"][0].as_py())
     lengths = block["lengths"][0].values
-    per_text = partial(np.add.reduceat, indices=offsets_of(lengths.to_numpy())[:-1])
-    base_score, n_known = map(per_text, automaton.read_at_root(labels))
-    columns = [block["doc_ids"][0].values, lengths, n_known, base_score, per_text(automaton.traverse(labels))]
+    starts, sums = offsets_of(lengths.to_numpy()), []
+    for first, end in pairwise([*run_starts(starts[:-1] // _TOKENS_AT_ONCE), len(lengths)]):
+        labels = stream[starts[first] : starts[end]]
+        automaton.wire(labels)
+        per_token = *automaton.read_at_root(labels), automaton.traverse(labels)
+        sums.append([np.add.reduceat(values, starts[first:end] - starts[first]) for values in per_token])
+    columns = [block["doc_ids"][0].values, lengths, *map(np.concatenate, zip(*sums))]
     return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 

@@ -54,9 +54,11 @@ def phrases(seed: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("order", "block_bytes", "shard_tokens"), [(1, 1 << 24, 10**6), (2, 1 << 24, 9000), (3, 3000, 5000), (5, 1 << 24, 10**6)]
+    ("order", "block_bytes", "shard_tokens"),
+    [(1, 1 << 24, 10**6), (2, 1 << 24, 9000), (3, 3000, 5000), (5, 1 << 24, 10**6)],
 )
-def test_scores_equal_the_recursive_model(spark, order, block_bytes, shard_tokens):
+def test_scores_equal_the_recursive_model(spark, monkeypatch, order, block_bytes, shard_tokens):
+    monkeypatch.setattr("basketry.llm.language_model._TOKENS_AT_ONCE", 300)
     training = [*((n, phrases(n)) for n in range(60)), *ODD_DOCUMENTS, (60, "one"), (61, "one one"), (62, "one one")]
     scored = [*training, *((n, f"{phrases(n)} unheard {prose(n, 9)}") for n in range(100, 120)), (None, "ONE one")]
     model = fit_language_model(documents(spark, training, clashing=True), order, block_bytes, shard_tokens)
