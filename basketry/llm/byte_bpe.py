@@ -5,7 +5,7 @@ Token ids are stored as little-endian unsigned 32-bit integers in a binary colum
 
 import base64
 import copy
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +15,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.columns import with_batch_column
 from basketry.llm.kernels.batches import concatenated, packed_ids, text_blocks, unpacked_ids
 from basketry.llm.kernels.rank_queue import Merges
 from basketry.llm.text import text_or_empty
 
 # The pre-tokens of GPT-2: contractions, and runs of letters, of digits, of other signs or of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK_BYTES = 12 << 20
+_BYTES_ENCODED_TOGETHER = 12 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 class BytePairCodec:
@@ -48,45 +48,73 @@ class BytePairCodec:
         return extended
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the tokens of the whole column ``text``, and their number ``n_tokens``.
+        """Replace the column ``text`` by ``ids``, the tokens of all of it, and their number ``n_tokens``.
 
         Strings of special tokens are ordinary text. A null or empty text has no tokens. Rows are treated one by one,
         so repeated rows stay equal and an empty table stays empty. Columns of other names pass through.
         """
-        encoded = with_batch_column(docs, "ids", "binary", self.encode_batch, text_or_empty())
+        encoded = _converted(docs.withColumn("ids", text_or_empty()).drop("text"), "ids", self._encoded)
         return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``ids`` stand for. Null ids give none, and an unknown id is an error."""
-        return with_batch_column(encoded, "decoded", "binary", self.decode_batch, F.coalesce("ids", F.lit(b"")))
+        return _converted(encoded.withColumn("decoded", F.coalesce("ids", F.lit(b""))), "decoded", self._decoded)
 
-    def encode_batch(self, texts: pa.Array) -> pa.Array:
+    def encode_batch(self, texts: pa.Array) -> pa.ChunkedArray:
         """`encode` for an Arrow column without nulls."""
-        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(self._encode_block(block["text"]) for block in blocks)])
+        return pa.chunked_array(self._encoded(texts), pa.binary())
 
-    def decode_batch(self, packed: pa.Array) -> pa.Array:
+    def decode_batch(self, packed: pa.Array) -> pa.ChunkedArray:
         """`decode` for an Arrow column without nulls."""
-        blocks = text_blocks([pa.record_batch({"text": packed})], _BLOCK_BYTES)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(self._decode_block(block["text"]) for block in blocks)])
-
-    def _encode_block(self, texts: pa.Array) -> pa.Array:
-        """Each distinct pre-token is merged once. One that is a token itself is taken as it is."""
-        find = regex.compile(self._pattern).findall
-        pieces = [pa.array(find(text.as_py()), pa.string()) for text in texts]
-        coded = pa.concat_arrays(pieces).cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary
-
-        content = np.frombuffer(concatenated(distinct, [len(distinct)])[0].as_buffer(), np.uint8)
-        merged = packed_ids(*self._merges.apply(content, pc.binary_length(distinct).to_numpy()))
-        own_rank = pc.index_in(distinct, self._tokens)
-        whole = packed_ids(own_rank.fill_null(0).to_numpy(), np.ones(len(distinct), np.int64))
-        ids = pc.if_else(own_rank.is_valid(), whole, merged)
-        return concatenated(ids.take(coded.indices), [len(found) for found in pieces])
-
-    def _decode_block(self, packed: pa.Array) -> pa.Array:
-        ids, lengths = unpacked_ids(packed)
-        parts = self._tokens.take(pa.array(ids, mask=ids >= self.size))
-        if parts.null_count:
-            raise ValueError(f"Token id {ids[pc.index(parts.is_null(), True).as_py()]} is not in the vocabulary")
-        return concatenated(parts, lengths)
+        return pa.chunked_array(self._decoded(packed), pa.binary())
+
+    def _encoded(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for block in _blocks(texts, _BYTES_ENCODED_TOGETHER):
+            yield from self._encode_block(block)
+            # Arrow's allocator would keep what the block has freed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Each distinct pre-token of the block is merged once. Until then, its occurrences are only numbers."""
+        find, parts = regex.compile(self._pattern).findall, []
+        for some in _blocks(texts, _BYTES_AT_ONCE):
+            lists = pa.array([find(text) for text in some.to_pylist()], pa.list_(pa.binary()))
+            parts.append((lists.flatten().dictionary_encode(), pc.list_value_length(lists).to_numpy()))
+        coded = pa.chunked_array([part.dictionary for part, _ in parts]).combine_chunks().dictionary_encode()
+        ids, start = self._ids_of_pre_tokens(coded.dictionary), 0
+        for part, lengths in parts:
+            yield concatenated(ids.take(coded.indices[start:].take(part.indices)), lengths)
+            start += len(part.dictionary)
+
+    def _ids_of_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        """One that is a token itself is taken as it is."""
+        content = np.frombuffer(concatenated(pre_tokens, [len(pre_tokens)])[0].as_buffer(), np.uint8)
+        merged = packed_ids(*self._merges.apply(content, pc.binary_length(pre_tokens).to_numpy()))
+        own_rank = pc.index_in(pre_tokens, self._tokens)
+        whole = packed_ids(own_rank.fill_null(0).to_numpy(), np.ones(len(pre_tokens), np.int64))
+        return pc.if_else(own_rank.is_valid(), whole, merged)
+
+    def _decoded(self, packed: pa.Array) -> Iterator[pa.Array]:
+        for ids, lengths in map(unpacked_ids, _blocks(packed, _BYTES_AT_ONCE)):
+            parts = self._tokens.take(pa.array(ids, mask=ids >= self.size))
+            if parts.null_count:
+                raise ValueError(f"Token id {ids[pc.index(parts.is_null(), True).as_py()]} is not in the vocabulary")
+            yield concatenated(parts, lengths)
+
+
+def _blocks(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (block["text"] for block in text_blocks(pa.table({"text": values}).to_batches(), size))
+
+
+def _converted(frame: DataFrame, name: str, convert: Callable[[pa.Array], Iterator[pa.Array]]) -> DataFrame:
+    """Turn a column into a binary one. Its rows leave the task a few at a time, as soon as they are done."""
+    place = frame.columns.index(name)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for values in convert(batch.column(place)):
+                yield batch.slice(done, len(values)).set_column(place, name, values)
+                done += len(values)
+
+    return frame.mapInArrow(on_batches, frame.withColumn(name, F.lit(b"")).schema)
