@@ -10,21 +10,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from basketry.functions.thresholds import check_positive
 from basketry.kernels.arrays import ranges
-from basketry.llm.kernels.batches import concatenated, packed_ids, split_words, text_blocks, unpacked_ids
+from basketry.llm.kernels.batches import packed_ids, text_blocks
 from basketry.llm.kernels.best_fit import Slots, plan_slots
+from basketry.llm.kernels.wordwise import WordwiseEncoder
 from basketry.llm.text import text_or_empty
 from basketry.plans.lanes import lane_of
 from basketry.plans.lineage import materialize_table
 from basketry.plans.sizing import as_lookup, broadcast_if_small, shuffle_width, small_frame
 
 _BLOCK_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  a\tprobe,\n\nof 12 34 Spaced words. "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -36,8 +36,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     A null or empty text is the end token alone. Every row is a document, whether its id is null or repeated, and an
     empty table has no pieces.
     """
-    _require_positive(capacity)
-    cut = partial(_pieces, definition=Path(tokenizer_path).read_text("utf-8"), end_id=end_id, capacity=capacity)
+    check_positive("capacity", capacity)
+    encoders = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    cut = partial(_pieces, encoders=encoders, end_id=end_id, capacity=capacity)
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     return rows.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
@@ -50,7 +51,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     that is null or outside 1 to ``capacity`` has no place, so both columns are null. Other columns pass through, but
     for earlier ones with the two names.
     """
-    _require_positive(capacity)
+    check_positive("capacity", capacity)
     spark, length = pieces.sparkSession, F.col("length")
     rows = materialize_table(
         pieces.drop("sequence_id", "offset").select(
@@ -92,19 +93,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _require_positive(capacity: int) -> None:
-    if capacity < 1:
-        raise ValueError(f"capacity must be positive, got {capacity}")
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+def _pieces(
+    batches: Iterator[pa.RecordBatch], encoders: Broadcast, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """A worker keeps its copy of a broadcast between tasks, so the encoder is built there, once, and stays warm."""
     for block in text_blocks(batches, _BLOCK_BYTES):
-        if tokenizer is None:
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        ids, lengths = _token_ids(tokenizer, block["text"])
+        if "warm" not in encoders.value:
+            encoders.value["warm"] = WordwiseEncoder(encoders.value["definition"])
+        ids, lengths = encoders.value["warm"].encode(block["text"])
         ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths.astype(np.int64) + 1
         counts = -(-lengths // capacity)
         owner, piece = np.repeat(np.arange(len(block)), counts), ranges(np.zeros_like(counts), counts)
@@ -113,20 +109,3 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, cap
             [block["doc_id"].take(owner), piece.astype(np.int32), piece * capacity, sizes, packed_ids(ids, sizes)],
             ["doc_id", "piece", "start", "length", "ids"],
         )
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids, and how many each text has. A tokenizer that drops white space sees each distinct word only once."""
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    if encode(_SPACING_PROBE).ids != encode(_SPACING_PROBE.split(), is_pretokenized=True).ids:
-        encoded = [np.array(encode(text.as_py()).ids, np.uint32) for text in texts]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-    words, codes, n_words = split_words(texts)
-    ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-        encoding = encode(some, is_pretokenized=True)
-        ids.append(np.array(encoding.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return unpacked_ids(concatenated(packed_ids(np.concatenate(ids), np.concatenate(lengths)).take(codes), n_words))
