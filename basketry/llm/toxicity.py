@@ -6,7 +6,6 @@ those stems under the non-negative positive-unlabelled risk. Scoring is one pass
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,6 @@ from basketry.llm.kernels.stems import Sparse, StemCounts
 from basketry.llm.text import text_or_empty
 from basketry.plans.lineage import materialize_table, measured
 from basketry.plans.ordering import top_per_group
-from basketry.plans.sizing import task_slots
 
 THRESHOLD = 0.5
 _BLOCK_BYTES = 8 << 20
@@ -102,8 +100,7 @@ def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlab
 
     chosen = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
     texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id").select("text", "confirmed")
-    keyed = texts.withColumn("example", F.xxhash64("text", "confirmed"))
-    return keyed.repartition(task_slots(docs.sparkSession), "example").distinct()
+    return texts.distinct().withColumn("example", F.xxhash64("text", "confirmed"))
 
 
 def _enriched_stems(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float) -> dict[str, float]:
