@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from basketry.functions.sets import array_literal
 from basketry.llm.columns import with_batch_column
 from basketry.llm.kernels.batches import run_starts, whole_groups
 from basketry.llm.kernels.bit_slices import close_pairs, majority_bits
@@ -24,7 +26,7 @@ from basketry.llm.skew import salted_lookup
 from basketry.llm.text import shingle_hashes, text_or_empty
 from basketry.operators.graph import connected_components
 from basketry.plans.lineage import materialize_table, measured
-from basketry.plans.sizing import as_lookup, broadcast_if_small, small_frame, total_bytes
+from basketry.plans.sizing import as_lookup, broadcast_if_small, total_bytes
 
 _BUCKET = ["mask", "key"]
 
@@ -80,10 +82,10 @@ def _buckets(distinct: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Copy fingerprints into buckets of at most ``bucket_size``, such that any two within the radius share one."""
     crowded, masks, parts, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], radius + 2, []
     while True:
-        steps = [(mask, wider) for mask in masks for wider in _wider_masks(mask, parts, radius)]
-        widening = small_frame(distinct.sparkSession, steps, "mask bigint, wider bigint")
-        rows = crowded.join(broadcast_if_small(widening, 32 * len(steps)), "mask")
-        rows = rows.selectExpr("wider AS mask", "wider & fingerprint AS key", "fingerprint", "item")
+        widened = [wider for mask in masks for wider in _wider_masks(mask, parts, radius)]
+        each, place = len(widened) // len(masks), F.array_position(array_literal(masks, LongType()), F.col("mask"))
+        own = F.slice(array_literal(widened, LongType()), (place.cast("int") - 1) * each + 1, each)
+        rows = crowded.withColumn("mask", F.explode(own)).withColumn("key", F.expr("mask & fingerprint"))
         full = rows.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size)
         full, seen = measured(full, materialize_table, masks=F.collect_set("mask"), size=total_bytes(full))
         if not seen["masks"]:
