@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.thresholds import check_positive
 from basketry.llm.columns import with_batch_column
 from basketry.llm.kernels.batches import as_lists, run_starts
 from basketry.llm.kernels.grid_join import Interval, join_intervals, unit_vectors
@@ -26,26 +27,29 @@ from basketry.llm.skew import salted_lookup
 from basketry.operators.graph import connected_components
 from basketry.plans.lineage import materialize_table, measured
 from basketry.plans.ordering import with_position
+from basketry.plans.sizing import shuffle_width
 
 _AXES = 8
 # The axes are sought among this many leading components, which bounds their covariance matrix.
 _WIDEST_PROJECTION = 1024
+_FEWEST_BLOCK_ROWS, _BLOCK_VALUES = 2048, 4 << 20
 _BRANCHING = 16
 _ROUNDING_SLACK = 1e-6
 
 
-def embedding_groups(vectors: DataFrame, min_cosine: float = 0.93, block_rows: int = 2048) -> DataFrame:
+def embedding_groups(vectors: DataFrame, min_cosine: float = 0.93, block_rows: int | None = None) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
     Two rows are linked if they have the same label and length and a cosine of at least ``min_cosine``. ``n_links``
-    counts direct links. A component is named by its smallest id, and that row is the one kept. ``block_rows`` bounds
-    what a task holds and never changes the result.
+    counts direct links. A component is named by its smallest id, and that row is the one kept. ``block_rows`` never
+    changes the result. By default blocks grow with the table, up to 32 MB, since larger ones are shuffled less often.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero, or has a null or
     non-finite component. Equal vectors link with each other, repeated rows too. An empty table gives an empty result.
     """
-    if not -1 <= min_cosine <= 1 or block_rows < 1:
-        raise ValueError(f"Need a cosine in [-1, 1] and a positive block size, got {min_cosine} and {block_rows}")
+    check_positive("block_rows", block_rows)
+    if not -1 <= min_cosine <= 1:
+        raise ValueError(f"min_cosine must lie in [-1, 1], got {min_cosine}")
     content = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
     keyed = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     keyed = keyed.withColumn("content", F.when(_is_usable(), content))
@@ -53,8 +57,10 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.93, block_rows: i
     distinct = distinct.agg(F.min("vec_id").alias("item"), F.count("*").alias("copies"))
     distinct, seen = measured(distinct, materialize_table, rows=F.count("*"), width=F.max(F.size("vector")))
 
-    epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_SLACK
-    blocks = _grid_ordered(distinct, min(seen["width"] or 1, _WIDEST_PROJECTION), epsilon, block_rows)
+    epsilon, width = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_SLACK, seen["width"] or 1
+    share_of_a_task = seen["rows"] // (4 * shuffle_width(vectors.sparkSession))
+    block_rows = block_rows or min(max(_FEWEST_BLOCK_ROWS, share_of_a_task), -(-_BLOCK_VALUES // (width + _AXES)))
+    blocks = _grid_ordered(distinct, min(width, _WIDEST_PROJECTION), epsilon, block_rows)
     pairs = nearby_blocks(blocks, math.ceil(seen["rows"] / block_rows), epsilon)
     for side in "ab":
         pairs = pairs.join(blocks.select(F.col("block").alias(side), F.col("rows").alias(f"rows_{side}")), side)
