@@ -30,31 +30,29 @@ class BackoffAutomaton:
         self._failure = np.full(len(self._keys), -1, np.int32)
         self._target = np.append(np.arange(len(keys), dtype=np.int32), np.int32(-1))
 
-    def wire(self, labels: np.ndarray) -> None:
+    def wire(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the n-grams of some whole texts their weights, targets and failure arcs.
 
-        A key does not tell which n-gram it stands for, so its context and its suffix are read off one occurrence.
+        A key does not tell which n-gram it stands for, so its context and its suffix are read off an occurrence.
+        Returns whether each token's word is known, and its log10 probability at the root.
         """
-        shorter = self._arcs(labels)
+        at_root = shorter = self._arcs(labels)
         for length in range(2, self._order + 1):
             keys, is_inside = ngrams(labels, length)
-            here = np.where(is_inside, self._arcs(keys), -1)
-            occurrence = np.full(len(self._keys), -1, np.int32)
-            occurrence[here] = np.arange(len(labels), dtype=np.int32)
-            arcs = np.flatnonzero(occurrence[:-1] >= 0)
             # The texts end in a boundary, which so serves as the context of their first token too.
-            source, suffix = shorter[occurrence[arcs] - 1], shorter[occurrence[arcs]]
+            places = np.flatnonzero(is_inside & (shorter >= 0) & np.roll(shorter >= 0, 1))
+            here = np.full(len(labels), -1)
+            here[places] = arcs = self._arcs(keys[places])
+            places = places[(arcs >= 0) & (self._failure[arcs] < 0)]
+
+            arcs, source, suffix = here[places], shorter[places - 1], shorter[places]
             by_backoff = self._failure_probability[source] * self._arc_probability[suffix]
             self._arc_probability[arcs] = (self._counts[arcs] - 1) / self._counts[source] + by_backoff
             self._failure[arcs] = suffix
-            is_no_context = (labels[occurrence[arcs]] == BOUNDARY) | (length == self._order)
+            is_no_context = (labels[places] == BOUNDARY) | (length == self._order)
             self._target[arcs[is_no_context]] = self._target[suffix[is_no_context]]
             shorter = here
-
-    def read_at_root(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each token's word is known, and its log10 probability without any context."""
-        arcs = self._arcs(labels)
-        return arcs >= 0, np.log10(self._arc_probability[arcs])
+        return at_root >= 0, np.log10(self._arc_probability[at_root])
 
     def traverse(self, labels: np.ndarray) -> np.ndarray:
         """Read wired texts from left to right, carrying the state, and return each token's log10 probability.

@@ -13,8 +13,7 @@ What a block sends to a shard is aggregated first and travels as one row of comp
 take several times the size of the corpus.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,31 +21,29 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import check_positive
-from basketry.kernels.arrays import ranges
-from basketry.llm.kernels import ngrams
+from basketry.llm.kernels import ngrams, shards
 from basketry.llm.kernels.automaton import BackoffAutomaton
 from basketry.llm.kernels.batches import as_lists, offsets_of, run_starts, text_blocks
-from basketry.llm.kernels.ngrams import compressed, compressed_sorted, expanded, expanded_sorted
+from basketry.llm.kernels.routing import Hop, hops
 from basketry.llm.text import text_or_empty
-from basketry.plans.lanes import dealt_out, lane_count, lane_of
+from basketry.plans.lanes import dealt_out, lane_count
 from basketry.plans.lineage import materialize_table, measured
-from basketry.sources.files import temporary_folder
+from basketry.sources.files import Location, temporary_folder
 
 _PSEUDOCOUNT = 0.1
 # A request names an n-gram by this many bits more than it takes to number the model's. The few extra n-grams that
 # are sent in reply come with their whole key, so they are never mistaken for another.
 _SPARE_REQUEST_BITS = 5
+_BITS_PER_HOP = 11
 _TOKENS_AT_ONCE = 1 << 18
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIZES_FILE = "_sizes.json"
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, tokens bigint, vocabulary binary, codes binary"
-_ENTRIES = "shard bigint, size bigint, keys binary, counts binary, reserved binary"
-_REQUESTS = "shard bigint, block bigint, wanted binary"
-_REPLIES = "block bigint, keys binary, counts binary, reserved binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -56,11 +53,26 @@ class BackoffModel:
 
     table: DataFrame
     order: int
-    shards: int
+    shard_bits: int
     n_tokens: int
     n_words: int
     n_ngrams: int
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+
+        def write(folder: str) -> None:
+            self.table.write.parquet(folder)
+            sizes = {name: value for name, value in vars(self).items() if name != "table"}
+            (Location(self.table.sparkSession, folder) / _SIZES_FILE).write_json(sizes)
+
+        Location(self.table.sparkSession, path).publish(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BackoffModel":
+        """Read a saved model."""
+        return cls(spark.read.schema(shards.ENTRIES).parquet(path), **(Location(spark, path) / _SIZES_FILE).read_json())
+
     def score(self, docs: DataFrame, block_bytes: int = 16 << 20, waves: int = 2) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``doc_id, text``.
 
@@ -72,21 +84,34 @@ class BackoffModel:
         The blocks are scored in ``waves``. More of them need less disk at a time, but each shuffles the model.
         """
         check_positive("waves", waves)
-        blocks = materialize_table(_blocks(docs, block_bytes).withColumn("block", F.monotonically_increasing_id()))
-        per_wave = math.ceil(blocks.count() / waves)
+        blocks, seen = _blocks(docs, block_bytes, materialize_table)
+        renumbered = F.expr(f"block DIV {waves}")
+        parts = (blocks.where(F.col("block") % waves == wave).withColumn("block", renumbered) for wave in range(waves))
         with _releasing_shuffles(docs.sparkSession):
-            scores = [self._scored(blocks.where(lane_of("block", waves) == wave), per_wave) for wave in range(waves)]
-            return reduce(DataFrame.union, map(materialize_table, scores))
+            return reduce(DataFrame.union, (materialize_table(self._scored(part, seen["blocks"])) for part in parts))
 
     def _scored(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
         order, total = self.order, self.n_tokens + _PSEUDOCOUNT * (self.n_words + 1)
-        shift = max(0, 64 - self.n_ngrams.bit_length() - _SPARE_REQUEST_BITS)
-        ask = partial(_requests, order=order, shards=self.shards, shift=shift)
-        requests = blocks.select("block", "vocabulary", "codes").mapInArrow(ask, _REQUESTS)
-        by_shard = _by_shard(self.table, self.shards).cogroup(_by_shard(requests, self.shards))
-        replies = by_shard.applyInArrow(lambda stored, asked: _replies(stored, asked, shift), _REPLIES)
-        by_block = _by_block(blocks, n_blocks).cogroup(_by_block(replies, n_blocks))
-        return by_block.applyInArrow(lambda block, arcs: _scores(block, arcs, order, total), _SCORES)
+        with_arcs = _by(blocks, "block", n_blocks).cogroup(_by(self._reachable(blocks), "asker", n_blocks))
+        return with_arcs.applyInArrow(lambda block, replies: _scores(block, replies, order, total), _SCORES)
+
+    def _reachable(self, blocks: DataFrame) -> DataFrame:
+        """The entries that each block may need. Requests go out hop by hop, and the replies come back the same way."""
+        first, *later = hops(self.shard_bits, _BITS_PER_HOP)
+        shift = 64 - max(self.n_ngrams.bit_length() + _SPARE_REQUEST_BITS, self.shard_bits)
+        ask = partial(shards.request_block, order=self.order, shift=shift, hop=first)
+        requests = [_per_block(blocks, ask, shards.REQUESTS)]
+        for hop in later:
+            requests.append(_per_shard(requests[-1], partial(shards.relay_requests, shift=shift), hop, shards.REQUESTS))
+
+        def reply(known: pa.Table, asked: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(shards.reply(known, asked, shift))
+
+        replies, n_shards = self.table.withColumnRenamed("shard", "asker"), 1 << self.shard_bits
+        for asked in reversed(requests):
+            meeting = _by(replies, "asker", n_shards).cogroup(_by(asked, "shard", n_shards))
+            replies = meeting.applyInArrow(reply, shards.REPLIES)
+        return replies
 
 
 def fit_language_model(
@@ -98,46 +123,38 @@ def fit_language_model(
     knows no word, and gives the unknown word probability 1.
     """
     check_positive("order", order)
-    spark, size = docs.sparkSession, F.coalesce(F.sum("size"), F.lit(0))
+    spark = docs.sparkSession
     with temporary_folder(spark) as folder, _releasing_shuffles(spark):
 
         def stored(frame: DataFrame, name: str) -> DataFrame:
             frame.write.parquet(f"{folder}/{name}")
             return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-        blocks = _blocks(docs, block_bytes).select("tokens", "vocabulary", "codes")
-        blocks, corpus = measured(blocks, partial(stored, name="blocks"), tokens=F.coalesce(F.sum("tokens"), F.lit(0)))
-        shards, parts, sizes = lane_count(spark, corpus["tokens"], shard_tokens), [], {}
+        blocks, corpus = _blocks(docs, block_bytes, partial(stored, name="blocks"))
+        shard_bits = (lane_count(spark, corpus["tokens"], shard_tokens) - 1).bit_length()
+        route, parts, sizes = hops(shard_bits, _BITS_PER_HOP), {}, {}
         for length in range(order, 0, -1):
-            entries, seen = measured(_entries(blocks, length, shards), partial(stored, name=str(length)), size=size)
-            parts.append(entries)
-            sizes[length] = seen["size"]
-        table = _by_shard(reduce(DataFrame.union, parts), shards).applyInArrow(_merged, _ENTRIES)
-        table, model = measured(table, materialize_table, size=size)
-    return BackoffModel(table, order, shards, corpus["tokens"], sizes[1], model["size"])
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each table written here once it is complete, not at a garbage collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+            store = partial(stored, name=f"{length}-grams")
+            parts[length], sizes[length] = measured(_entries(blocks, length, route), store, size=_total("size"))
 
+        entries = reduce(DataFrame.union, parts.values())
+        for hop in [*route[1:], route[-1]]:
+            entries = _per_shard(entries, shards.relay_entries, hop, shards.ENTRIES)
+        table, model = measured(entries, materialize_table, size=_total("size"))
+    return BackoffModel(table, order, shard_bits, corpus["tokens"], sizes[1]["size"], model["size"])
 
-def _by_shard(frame: DataFrame, shards: int) -> GroupedData:
-    return dealt_out(frame, [], ["shard"], F.col("shard"), shards)
 
+def _entries(blocks: DataFrame, length: int, route: list[Hop]) -> DataFrame:
+    """The model's entries from the n-grams of one length, at the first hop of their way to their shards."""
+    counts = _per_block(blocks, partial(shards.count_block, length=length, hop=route[0]), shards.COUNTS)
+    for hop in route[1:]:
+        counts = _per_shard(counts, shards.relay_counts, hop, shards.COUNTS)
+    return _per_shard(counts, partial(shards.entries_of_counts, length=length), route[0], shards.ENTRIES)
 
-def _by_block(frame: DataFrame, blocks: int) -> GroupedData:
-    """Blocks are hashed, to several times as many tasks so that few share one."""
-    return dealt_out(frame.toDF(*frame.columns), ["block"], [], F.lit(0), 4 * blocks)
 
+def _blocks(docs: DataFrame, block_bytes: int, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
+    """Tokenized blocks, numbered with few gaps, and how many ``blocks`` and ``tokens`` there are."""
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
             vocabulary, codes, lengths = ngrams.tokenized(block["text"])
@@ -147,110 +164,57 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         # The worker goes on with NumPy, which cannot reuse what Arrow's allocator keeps.
         pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(tokenize, _BLOCKS)
-
-
-def _entries(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """The arcs for the n-grams of one length, and for their contexts' shards the counts that these arcs reserve."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, labels in _label_streams(batches):
-            keys, is_inside = ngrams.ngrams(labels, length)
-            keys, labels = keys[is_inside], labels[is_inside]
-            order, starts = ngrams.grouped(keys)
-            keys, labels, counts = keys[order[starts]], labels[order[starts]], np.diff(starts, append=len(order))
-            rows = [
-                {
-                    "shard": shard,
-                    "keys": compressed_sorted(keys[part]),
-                    "counts": compressed(counts[part]),
-                    "labels": compressed(labels[part], by_plane=False) if length > 1 else b"",
-                }
-                for shard, part in ngrams.shard_ranges(keys, shards)
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys = _column(rows, "keys", expanded_sorted)
-        order, starts = ngrams.grouped(keys)
-        counts, firsts = np.add.reduceat(_column(rows, "counts")[order], starts), order[starts]
-        if length == 1:
-            return pa.Table.from_pylist(_entry_rows(keys[firsts], counts, 0 * counts, shards))
-        counts, firsts = counts[counts > 1], firsts[counts > 1]
-        states, reserved = ngrams.totals(ngrams.contexts_of(keys[firsts], _column(rows, "labels")[firsts]), counts - 1)
-        arcs = _entry_rows(keys[firsts], counts, 0 * counts, shards)
-        return pa.Table.from_pylist(arcs + _entry_rows(states, 0 * reserved, reserved, shards))
-
-    counted = blocks.mapInArrow(count, "shard bigint, keys binary, counts binary, labels binary")
-    return _by_shard(counted, shards).applyInArrow(add_up, _ENTRIES)
-
-
-def _merged(rows: pa.Table) -> pa.Table:
-    keys, counts, reserved = ngrams.totals(*_unpacked(rows))
-    shard = rows["shard"][0].as_py()
-    return pa.Table.from_pylist([{"shard": shard, "size": len(keys), **_packed(keys, counts, reserved)}])
-
-
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int, shift: int) -> Iterator[pa.RecordBatch]:
-    for block, labels in _label_streams(batches):
-        keys = np.concatenate([ngrams.ngrams(labels, length)[0] for length in range(1, order + 1)])
-        keys.sort()
-        rows = []
-        for shard, part in ngrams.shard_ranges(keys, shards):
-            prefixes = keys[part] >> shift
-            wanted = compressed_sorted(prefixes[run_starts(prefixes)])
-            rows.append({"shard": shard, "block": block["block"], "wanted": wanted})
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _replies(stored: pa.Table, requests: pa.Table, shift: int) -> pa.Table:
-    keys, counts, reserved = _unpacked(stored)
-    prefixes, rows = keys >> shift, []
-    for block, wanted in zip(requests["block"], requests["wanted"]):
-        wanted = expanded_sorted(wanted.as_py())
-        starts = np.searchsorted(prefixes, wanted)
-        found = ranges(starts, np.searchsorted(prefixes, wanted, "right") - starts)
-        rows.append({"block": block.as_py(), **_packed(keys[found], counts[found], reserved[found])})
-    return pa.Table.from_pylist(rows)
+    blocks = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(tokenize, _BLOCKS)
+    blocks = blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**32})
+    blocks, seen = measured(blocks, store, blocks=F.count("*"), tokens=_total("tokens"), last_task=F.max("task"))
+    number = F.col("turn") * ((seen["last_task"] or 0) + 1) + F.col("task")
+    return blocks.withColumn("block", number).drop("task", "turn"), seen
+
+
+def _per_block(blocks: DataFrame, rows_of: Callable[[int, np.ndarray], list[dict]], schema: str) -> DataFrame:
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, vocabulary, codes in zip(*batch.columns):
+                if rows := rows_of(block.as_py(), ngrams.label_stream(vocabulary.as_py(), codes.as_py())):
+                    yield pa.RecordBatch.from_pylist(rows)
+
+    return blocks.select("block", "vocabulary", "codes").mapInArrow(on_batches, schema)
+
+
+def _per_shard(rows: DataFrame, rows_of: Callable[..., list[dict]], hop: Hop, schema: str) -> DataFrame:
+    """Gather each shard's rows and address the results for the given hop."""
+    gathered = _by(rows, "shard", 1 << hop.shard_bits)
+    return gathered.applyInArrow(lambda own: pa.Table.from_pylist(rows_of(own, hop=hop)), schema)
+
+
+def _by(frame: DataFrame, number: str, groups: int) -> GroupedData:
+    return dealt_out(frame.toDF(*frame.columns), [], [number], F.col(number), groups)
 
 
 def _scores(block: pa.Table, replies: pa.Table, order: int, unigram_total: float) -> pa.Table:
     """The texts are read a few at a time, so that only the automaton takes memory in proportion to the block."""
-    automaton = BackoffAutomaton(*_unpacked(replies), order, _PSEUDOCOUNT, unigram_total)
+    automaton = BackoffAutomaton(*shards.unpacked_entries(replies), order, _PSEUDOCOUNT, unigram_total)
     stream = ngrams.label_stream(block["vocabulary"][0].as_py(), block["codes"][0].as_py())
     lengths = block["lengths"][0].values
     starts, sums = offsets_of(lengths.to_numpy()), []
     for first, end in pairwise([*run_starts(starts[:-1] // _TOKENS_AT_ONCE), len(lengths)]):
         labels = stream[starts[first] : starts[end]]
-        automaton.wire(labels)
-        per_token = *automaton.read_at_root(labels), automaton.traverse(labels)
+        per_token = *automaton.wire(labels), automaton.traverse(labels)
         sums.append([np.add.reduceat(values, starts[first:end] - starts[first]) for values in per_token])
     columns = [block["doc_ids"][0].values, lengths, *map(np.concatenate, zip(*sums))]
     return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _label_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
-    for batch in batches:
-        for place in range(len(batch)):
-            [block] = batch.slice(place, 1).to_pylist()
-            yield block, ngrams.label_stream(block["vocabulary"], block["codes"])
-
-
-def _entry_rows(keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray, shards: int) -> list[dict]:
-    return [
-        {"shard": shard, "size": len(keys[part]), **_packed(keys[part], counts[part], reserved[part])}
-        for shard, part in ngrams.shard_ranges(keys, shards)
-    ]
-
-
-def _packed(keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray) -> dict[str, bytes]:
-    return {"keys": compressed_sorted(keys), "counts": compressed(counts), "reserved": compressed(reserved)}
-
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
 
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [_column(rows, "keys", expanded_sorted), _column(rows, "counts"), _column(rows, "reserved")]
 
-
-def _column(rows: pa.Table, name: str, expand=expanded) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(expand(value.as_py()) for value in rows[name])])
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each table written here once it is complete, not at a garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)

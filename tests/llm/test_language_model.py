@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from basketry.llm.kernels.ngrams import compressed, compressed_sorted, expanded, expanded_sorted
-from basketry.llm.language_model import fit_language_model
+from basketry.llm.language_model import BackoffModel, fit_language_model
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, plain_words, prose, rows_of
 
 END = " "
@@ -55,10 +55,11 @@ def phrases(seed: int) -> str:
 
 @pytest.mark.parametrize(
     ("order", "block_bytes", "shard_tokens"),
-    [(1, 1 << 24, 10**6), (2, 1 << 24, 9000), (3, 3000, 5000), (5, 1 << 24, 10**6)],
+    [(1, 1 << 24, 10**6), (2, 1 << 24, 9000), (3, 3000, 2000), (5, 1 << 24, 10**6)],
 )
 def test_scores_equal_the_recursive_model(spark, monkeypatch, order, block_bytes, shard_tokens):
     monkeypatch.setattr("basketry.llm.language_model._TOKENS_AT_ONCE", 300)
+    monkeypatch.setattr("basketry.llm.language_model._BITS_PER_HOP", 2)
     training = [*((n, phrases(n)) for n in range(60)), *ODD_DOCUMENTS, (60, "one"), (61, "one one"), (62, "one one")]
     scored = [*training, *((n, f"{phrases(n)} unheard {prose(n, 9)}") for n in range(100, 120)), (None, "ONE one")]
     model = fit_language_model(documents(spark, training, clashing=True), order, block_bytes, shard_tokens)
@@ -74,8 +75,9 @@ def test_probabilities_after_any_context_add_up_to_one():
         assert sum(plain.probability((*gram[:-1], word)) for word in words) == pytest.approx(1)
 
 
-def test_unseen_texts_score_better_in_their_own_word_order(spark):
-    model = fit_language_model(documents(spark, [(n, phrases(n)) for n in range(200)]))
+def test_unseen_texts_score_better_in_their_own_word_order(spark, tmp_path):
+    fit_language_model(documents(spark, [(n, phrases(n)) for n in range(200)])).save(f"{tmp_path}/model")
+    model = BackoffModel.load(spark, f"{tmp_path}/model")
     words = phrases(500).split()
     shuffled = random.Random(0).sample(words, len(words))
     ordered, mixed = rows_of(model.score(documents(spark, [(1, " ".join(words)), (2, " ".join(shuffled))])))
