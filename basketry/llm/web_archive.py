@@ -98,7 +98,7 @@ def write_packages(
     captured_at: datetime | None = None,
     records_per_package: int = 100_000,
 ) -> DataFrame:
-    """Archive every row of ``page_id, url, html`` in a folder that all executors share, and return the packages.
+    """Archive every row of ``page_id, url, html`` in a folder that all executors share; return the package URIs.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the
     others are revisits of it. Null HTML is empty and a null or empty URL is ``about:blank``. Repeated rows each get a

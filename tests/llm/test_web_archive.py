@@ -86,7 +86,7 @@ def test_small_payloads_are_stored_in_full_in_packages_that_other_tools_read(spa
     written = write_packages(pages(spark, PAGES), str(tmp_path), min_revisit_bytes=16).collect()
     archived = b""
     for row in written:
-        with zipfile.ZipFile(row.package) as package:
+        with zipfile.ZipFile(row.package.removeprefix("file:")) as package:
             for resource in json.loads(package.read("datapackage.json"))["resources"]:
                 assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
             archived += gzip.decompress(package.read("archive/data.warc.gz"))
