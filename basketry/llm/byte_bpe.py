@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.kernels.batches import concatenated, packed_ids, text_blocks, unpacked_ids
+from basketry.llm.kernels.batches import concatenated, packed_ids, release_memory, text_parts, unpacked_ids
 from basketry.llm.kernels.rank_queue import Merges
 from basketry.llm.text import text_or_empty
 
@@ -69,15 +69,14 @@ class BytePairCodec:
         return pa.chunked_array(self._decoded(packed), pa.binary())
 
     def _encoded(self, texts: pa.Array) -> Iterator[pa.Array]:
-        for block in _blocks(texts, _BYTES_ENCODED_TOGETHER):
+        for block in text_parts(texts, _BYTES_ENCODED_TOGETHER):
             yield from self._encode_block(block)
-            # Arrow's allocator would keep what the block has freed, where NumPy cannot reuse it.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def _encode_block(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Each distinct pre-token of the block is merged once. Until then, its occurrences are only numbers."""
         find, parts = regex.compile(self._pattern).findall, []
-        for some in _blocks(texts, _BYTES_AT_ONCE):
+        for some in text_parts(texts, _BYTES_AT_ONCE):
             lists = pa.array([find(text) for text in some.to_pylist()], pa.list_(pa.binary()))
             parts.append((lists.flatten().dictionary_encode(), pc.list_value_length(lists).to_numpy()))
         coded = pa.chunked_array([part.dictionary for part, _ in parts]).combine_chunks().dictionary_encode()
@@ -95,17 +94,13 @@ class BytePairCodec:
         return pc.if_else(own_rank.is_valid(), whole, merged)
 
     def _decoded(self, packed: pa.Array) -> Iterator[pa.Array]:
-        for ids, lengths in map(unpacked_ids, _blocks(packed, _BYTES_AT_ONCE)):
+        for ids, lengths in map(unpacked_ids, text_parts(packed, _BYTES_AT_ONCE)):
             parts = self._tokens.take(pa.array(ids, mask=ids >= self.size))
             if parts.null_count:
                 raise ValueError(f"Token id {ids[pc.index(parts.is_null(), True).as_py()]} is not in the vocabulary")
             yield concatenated(parts, lengths)
 
 
-def _blocks(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    return (block["text"] for block in text_blocks(pa.table({"text": values}).to_batches(), size))
-
-
 def _converted(frame: DataFrame, name: str, convert: Callable[[pa.Array], Iterator[pa.Array]]) -> DataFrame:
     """Turn a column into a binary one. Its rows leave the task a few at a time, as soon as they are done."""
     place = frame.columns.index(name)

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.kernels.batches import release_memory
+
 
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that the frame does not have."""
@@ -25,6 +27,8 @@ def with_batch_column(
 
     @F.arrow_udf(kind)
     def on_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        results = function(values)
+        release_memory()
+        return results
 
     return frame.withColumn(name, F.explode(F.array(source))).withColumn(name, on_batch(name))

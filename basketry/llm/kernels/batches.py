@@ -1,5 +1,7 @@
 """Regrouping Arrow batches, and moving between Arrow columns and flat arrays."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -80,7 +82,26 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             held.append(batch.slice(0, taken))
             batch, room = batch.slice(taken), room - filled[taken - 1]
             if room <= 0:
-                yield pa.concat_batches(held)
+                yield _as_one(held)
                 held, room = [], size
     if held:
-        yield pa.concat_batches(held)
+        yield _as_one(held)
+
+
+def text_parts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """`text_blocks` for one column of texts or byte strings."""
+    return (block["text"] for block in text_blocks(pa.table({"text": texts}).to_batches(), size))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks. Arrow and the C library would each keep their own peak, and these add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def _as_one(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

@@ -1,13 +1,15 @@
 """Running a pretrained tokenizer on each distinct word once instead of on every occurrence."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Encoding, Tokenizer
 
-from basketry.kernels.arrays import encode
-from basketry.llm.kernels.batches import concatenated, packed_ids, split_words, unpacked_ids
+from basketry.llm.kernels.batches import concatenated, packed_ids, release_memory, split_words, text_parts, unpacked_ids
 
 _WORDS_PER_CALL = 256
+_BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_BYTES = 64 << 20
 _SPACING_PROBE = " It's  a\tprobe,\n\nof 12 34 Spaced words. "
 
@@ -25,21 +27,32 @@ class WordwiseEncoder:
         self._drops_spaces = self._encoding(_SPACING_PROBE).ids == self._encoding(_SPACING_PROBE.split()).ids
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, without added special tokens, and how many each text has."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time: their ids, without added special tokens, and how many each text has."""
         if not self._drops_spaces:
-            encoded = [np.array(self._encoding(text.as_py()).ids, np.uint32) for text in texts]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-        words, codes, n_words = split_words(texts.cast(pa.string()))
-        places = encode(words, self._words).copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
+            for some in text_parts(texts, _BYTES_AT_ONCE):
+                encoded = [np.array(self._encoding(text.as_py()).ids, np.uint32) for text in some]
+                yield np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+            return
+
+        parts = [split_words(some.cast(pa.string())) for some in text_parts(texts, _BYTES_AT_ONCE)]
+        ids, places = self._lookup([words for words, *_ in parts])
+        release_memory()
+        for words, codes, n_words in parts:
+            yield unpacked_ids(concatenated(ids.take(places[codes]), n_words))
+            places = places[len(words) :]
+
+    def _lookup(self, word_lists: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of remembered and new words, and the place of each given word among them."""
+        n_known = len(self._words)
+        coded = pa.chunked_array([self._words, *word_lists]).dictionary_encode().combine_chunks()
+        words = coded.dictionary
+        release_memory()
+        calls = (words.slice(start, _WORDS_PER_CALL) for start in range(n_known, len(words), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._ids_of_words, calls)])
-        if ids.nbytes + self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return unpacked_ids(concatenated(ids.take(places[codes]), n_words))
+        if words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids, coded.indices.to_numpy()[n_known:]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         encoding = self._encoding(words.to_pylist())

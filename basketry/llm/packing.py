@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import check_positive
 from basketry.kernels.arrays import ranges
-from basketry.llm.kernels.batches import packed_ids, text_blocks
+from basketry.llm.kernels.batches import packed_ids, release_memory, text_blocks
 from basketry.llm.kernels.best_fit import Slots, plan_slots
 from basketry.llm.kernels.wordwise import WordwiseEncoder
 from basketry.llm.text import text_or_empty
@@ -100,12 +100,18 @@ def _pieces(
     for block in text_blocks(batches, _BLOCK_BYTES):
         if "warm" not in encoders.value:
             encoders.value["warm"] = WordwiseEncoder(encoders.value["definition"])
-        ids, lengths = encoders.value["warm"].encode(block["text"])
-        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths.astype(np.int64) + 1
-        counts = -(-lengths // capacity)
-        owner, piece = np.repeat(np.arange(len(block)), counts), ranges(np.zeros_like(counts), counts)
-        sizes = np.minimum(lengths[owner] - piece * capacity, capacity)
-        yield pa.record_batch(
-            [block["doc_id"].take(owner), piece.astype(np.int32), piece * capacity, sizes, packed_ids(ids, sizes)],
-            ["doc_id", "piece", "start", "length", "ids"],
-        )
+        doc_ids = block["doc_id"]
+        for ids, lengths in encoders.value["warm"].encode(block["text"]):
+            yield _cut(doc_ids, np.insert(ids, np.cumsum(lengths), end_id), lengths.astype(np.int64) + 1, capacity)
+            doc_ids = doc_ids[len(lengths) :]
+        release_memory()
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
+    counts = -(-lengths // capacity)
+    owner, piece = np.repeat(np.arange(len(lengths)), counts), ranges(np.zeros_like(counts), counts)
+    sizes = np.minimum(lengths[owner] - piece * capacity, capacity)
+    return pa.record_batch(
+        [doc_ids.take(owner), piece.astype(np.int32), piece * capacity, sizes, packed_ids(ids, sizes)],
+        ["doc_id", "piece", "start", "length", "ids"],
+    )

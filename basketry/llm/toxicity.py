@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.columns import unused_name, with_batch_column
-from basketry.llm.kernels.batches import text_blocks
+from basketry.llm.kernels.batches import text_blocks, text_parts
 from basketry.llm.kernels.positive_unlabelled import sigmoid, train
 from basketry.llm.kernels.stems import Sparse, StemCounts
 from basketry.llm.text import text_or_empty
@@ -52,8 +52,8 @@ class ToxicityModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         stems, weights, margins = pa.array(self.stems, pa.string()), np.array(self.weights), [np.zeros(0)]
-        for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
-            margins.append(StemCounts(block["text"]).features(stems).times(weights) + self.bias)
+        for some in text_parts(texts, _BLOCK_BYTES):
+            margins.append(StemCounts(some).features(stems).times(weights) + self.bias)
         return pa.array(sigmoid(np.concatenate(margins)))
 
 
