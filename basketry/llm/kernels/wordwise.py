@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Encoding, Tokenizer
 
+from basketry.kernels.arrays import encode
 from basketry.llm.kernels.batches import concatenated, packed_ids, release_memory, split_words, text_parts, unpacked_ids
 
 _WORDS_PER_CALL = 256
@@ -44,15 +45,21 @@ class WordwiseEncoder:
 
     def _lookup(self, word_lists: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
         """The packed ids of remembered and new words, and the place of each given word among them."""
-        n_known = len(self._words)
-        coded = pa.chunked_array([self._words, *word_lists]).dictionary_encode().combine_chunks()
-        words = coded.dictionary
+        coded = pa.chunked_array(word_lists).dictionary_encode().combine_chunks()
         release_memory()
-        calls = (words.slice(start, _WORDS_PER_CALL) for start in range(n_known, len(words), _WORDS_PER_CALL))
+        # The remembered words are looked up among the given ones, which are fewer and make a smaller hash table.
+        places = np.full(len(coded.dictionary) + 1, -1, np.int32)
+        places[encode(self._words, coded.dictionary)] = np.arange(len(self._words), dtype=np.int32)
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new], new_words = len(self._words) + np.arange(len(new)), coded.dictionary.take(new)
+        release_memory()
+
+        calls = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._ids_of_words, calls)])
-        if words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = words, ids
-        return ids, coded.indices.to_numpy()[n_known:]
+        if ids.nbytes + self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._ids = ids
+            self._words = pa.concat_arrays([self._words, new_words])
+        return ids, places[coded.indices.to_numpy()]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         encoding = self._encoding(words.to_pylist())

@@ -3,12 +3,15 @@
 import struct
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketry.llm.kernels.best_fit import plan_slots
+from basketry.llm.kernels.wordwise import WordwiseEncoder
 from basketry.llm.packing import assemble_sequences, cut_into_pieces, pack
 from basketry.llm.vocabulary import tokenizer_file
 from basketry.plans.sizing import small_frame
@@ -65,6 +68,19 @@ def test_pieces_are_the_tokens_of_the_whole_text(spark, name):
     assert rows_of(pieces) == in_order(wanted)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 3000, 1 << 20])
+def test_remembered_words_give_the_same_ids(monkeypatch, remembered_bytes):
+    monkeypatch.setattr("basketry.llm.kernels.wordwise._REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr("basketry.llm.kernels.wordwise._BYTES_AT_ONCE", 300)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = WordwiseEncoder(tokenizer.to_str())
+    for seed in (0, 5, 0, 10):
+        texts = ["", *(prose(seed + n, 30) for n in range(5))]
+        wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, lengths = (np.concatenate(parts).tolist() for parts in zip(*encoder.encode(pa.array(texts))))
+        assert (ids, lengths) == (sum(wanted, []), list(map(len, wanted)))
+
+
 def test_packing_equals_best_fit_with_a_hot_length(spark, either_plan):
     rows = [(n, 0, 7 if n % 3 == 0 else n * n % 50 + 1) for n in range(600)] + [(None, None, 9), (None, None, 9)]
     packed = pack(with_clashing_columns(small_frame(spark, rows, PIECES)), 50)
