@@ -1,7 +1,6 @@
 """An n-gram model as a weighted automaton with failure arcs (Allauzen, Mohri and Roark, 2003)."""
 
 import numpy as np
-import pandas as pd
 
 from basketry.llm.kernels.ngrams import BOUNDARY, extended, ngrams
 
@@ -18,12 +17,15 @@ class BackoffAutomaton:
     def __init__(
         self, keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray, order: int, pseudocount: float, total: float
     ):
-        """``reserved`` is the sum of the discounted counts of all arcs that leave a state, wherever they are stored.
+        """The ``keys`` ascend. ``total`` is the sum of all unigram counts, each raised by ``pseudocount``.
 
-        ``total`` is the sum of all unigram counts, each raised by ``pseudocount``.
+        ``reserved`` is the sum of the discounted counts of all arcs that leave a state, wherever they are stored.
         """
-        self._order, self._keys = order, np.append(keys, np.uint64(0))
-        self._index = pd.Index(self._keys[:-1], copy=False)
+        self._order, self._keys = order, np.append(keys, ~np.uint64(0))
+        # Keys are spread evenly, so their leading bits tell where to start looking.
+        self._shift = 63 - len(keys).bit_length()
+        per_prefix = np.bincount((self._keys >> self._shift).view(np.int64)).astype(np.int32)
+        self._first_with_prefix = np.cumsum(per_prefix, dtype=np.int32) - per_prefix
         self._counts = np.append(counts, 0.0)
         self._arc_probability = (self._counts + pseudocount) / total
         self._failure_probability = 1 - np.append(reserved, 0.0) / np.maximum(self._counts, 1)
@@ -70,15 +72,23 @@ class BackoffAutomaton:
 
     def _read(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow failure arcs until a state has an arc for the token, or the root is reached, and take that arc."""
-        arcs, weights = self._arcs(extended(self._keys[states], labels)), np.zeros(len(states))
+        arcs, weights = self._arcs_from(states, labels), np.zeros(len(states))
         stuck = np.flatnonzero((arcs < 0) & (states >= 0))
         while len(stuck):
             weights[stuck] += np.log10(self._failure_probability[states[stuck]])
             states[stuck] = self._failure[states[stuck]]
-            arcs[stuck] = self._arcs(extended(self._keys[states[stuck]], labels[stuck]))
+            arcs[stuck] = self._arcs_from(states[stuck], labels[stuck])
             stuck = stuck[(arcs[stuck] < 0) & (states[stuck] >= 0)]
         return self._target[arcs], weights + np.log10(self._arc_probability[arcs])
 
+    def _arcs_from(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return self._arcs(extended(self._keys[states] * (states >= 0), labels))
+
     def _arcs(self, keys: np.ndarray) -> np.ndarray:
         """The entries with these keys, or -1."""
-        return self._index.get_indexer(keys)
+        places = self._first_with_prefix[(keys >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[places] < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys[places[behind]] < keys[behind]]
+        return np.where(self._keys[places] == keys, places, -1)

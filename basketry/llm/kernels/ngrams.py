@@ -1,5 +1,7 @@
 """Blocks of tokenized texts, the 64-bit keys of their n-grams, and a compact form for arrays that are shuffled."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,19 +38,15 @@ def tokenized(texts: pa.Array) -> tuple[bytes, bytes, np.ndarray]:
 
 def label_stream(vocabulary: bytes, codes: bytes) -> np.ndarray:
     """The labels of a `tokenized` block, one text after another."""
-    return expanded(vocabulary)[expanded(codes)]
+    return expanded(vocabulary)[expanded(codes).view(np.int64)]
 
 
 def ngrams(labels: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The key of the n-gram that ends at each token, and whether it stays within that token's text."""
     padded = np.concatenate([np.full(order - 1, BOUNDARY), labels])
-    keys, is_inside = np.zeros(len(labels), np.uint64), np.ones(len(labels), bool)
-    for place in range(order):
-        tokens = padded[place : place + len(labels)]
-        keys = extended(keys, tokens)
-        if 0 < place < order - 1:
-            is_inside &= tokens != BOUNDARY
-    return keys, is_inside
+    first, *later = (padded[place : place + len(labels)] for place in range(order))
+    is_inside = reduce(np.logical_and, (tokens != BOUNDARY for tokens in later[:-1]), np.ones(len(labels), bool))
+    return reduce(extended, later, first), is_inside
 
 
 def compressed(values: np.ndarray, by_plane: bool = True) -> bytes:

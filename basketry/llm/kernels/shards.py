@@ -26,8 +26,10 @@ def count_block(block: int, labels: np.ndarray, length: int, hop: Hop) -> list[d
         keys, counts = np.unique(keys, return_counts=True)
         return _count_rows(keys, counts, np.zeros_like(keys), hop, block)
     keys, labels = keys[is_inside], labels[is_inside]
-    order, starts = _grouped(keys)
-    return _count_rows(keys[order[starts]], np.diff(starts, append=len(keys)), labels[order[starts]], hop, block)
+    distinct, order, starts = _grouped(keys)
+    del keys
+    labels = labels[order[starts]]
+    return _count_rows(distinct, np.diff(starts, append=len(order)), labels, hop, block)
 
 
 def relay_counts(rows: pa.Table, hop: Hop) -> list[dict]:
@@ -47,13 +49,13 @@ def entries_of_counts(rows: pa.Table, length: int, hop: Hop) -> list[dict]:
 
 def relay_entries(rows: pa.Table, hop: Hop) -> list[dict]:
     """Add up `ENTRIES` and send them on. Those that have arrived become a single row."""
-    return _entry_rows(*_totals(*unpacked_entries(rows)), hop, _own_number(rows))
+    return _entry_rows(*_totals(*_unpacked(rows)), hop, _own_number(rows))
 
 
 def request_block(block: int, labels: np.ndarray, order: int, shift: int, hop: Hop) -> list[dict]:
     """`REQUESTS` for all n-grams of a block, without the lowest ``shift`` bits of their keys."""
-    keys = np.concatenate([ngrams(labels, length)[0] for length in range(1, order + 1)])
-    return _request_rows(np.right_shift(keys, shift, out=keys), shift, hop, block)
+    prefixes = np.concatenate([_distinct(ngrams(labels, length)[0] >> shift) for length in range(1, order + 1)])
+    return _request_rows(prefixes, shift, hop, block)
 
 
 def relay_requests(rows: pa.Table, shift: int, hop: Hop) -> list[dict]:
@@ -63,8 +65,7 @@ def relay_requests(rows: pa.Table, shift: int, hop: Hop) -> list[dict]:
 
 def reply(known: pa.Table, requests: pa.Table, shift: int) -> list[dict]:
     """`REPLIES` from a shard's entries, or from the replies to its own relayed request."""
-    entries = unpacked_entries(known)
-    keys, counts, reserved = _totals(*entries) if len(known) > 1 else entries
+    keys, counts, reserved = sorted_entries(known)
     prefixes, rows = keys >> shift, []
     for asker, wanted in zip(requests["asker"], requests["wanted"]):
         wanted = expanded_sorted(wanted.as_py())
@@ -74,8 +75,16 @@ def reply(known: pa.Table, requests: pa.Table, shift: int) -> list[dict]:
     return rows
 
 
-def unpacked_entries(rows: pa.Table) -> list[np.ndarray]:
-    """The keys, counts and reserved counts of `ENTRIES` or `REPLIES`."""
+def sorted_entries(rows: pa.Table) -> list[np.ndarray]:
+    """The ascending keys, counts and reserved counts of `ENTRIES` or `REPLIES` whose ranges do not overlap."""
+    columns = _unpacked(rows)
+    order = np.argsort(columns[0], kind="stable")
+    for column in columns:
+        column[:] = column[order]
+    return columns
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     return [_column(rows, "keys", expanded_sorted), _column(rows, "counts"), _column(rows, "reserved")]
 
 
@@ -99,35 +108,57 @@ def _entry_rows(keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray, hop:
 
 
 def _request_rows(prefixes: np.ndarray, shift: int, hop: Hop, asker: int) -> list[dict]:
-    prefixes.sort()
-    prefixes = prefixes[run_starts(prefixes)]
+    prefixes = _distinct(prefixes)
     return [
         {"shard": shard, "asker": asker, "wanted": compressed_sorted(prefixes[piece])}
         for shard, piece in hop.pieces(prefixes << shift, asker)
     ]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. The argument is sorted in place, to spare a copy."""
+    values.sort()
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
+
+
 def _packed(keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray) -> dict[str, bytes]:
     return {"keys": compressed_sorted(keys), "counts": compressed(counts), "reserved": compressed(reserved)}
 
 
 def _added_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = _column(rows, "keys", expanded_sorted)
-    order, starts = _grouped(keys)
-    firsts = order[starts]
-    return keys[firsts], np.add.reduceat(_column(rows, "counts")[order], starts), _column(rows, "labels")[firsts]
+    keys, order, starts = _grouped(_column(rows, "keys", expanded_sorted))
+    return keys, _run_sums(_column(rows, "counts")[order], starts), _column(rows, "labels")[order[starts]]
 
 
 def _totals(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in ascending order, and each column's sum per key."""
-    order, starts = _grouped(keys)
-    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in columns)]
-
-
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the keys, and where each distinct key starts in it."""
-    order = np.argsort(keys)
-    return order, run_starts(keys[order])
+    distinct, order, starts = _grouped(keys)
+    return [distinct, *(_run_sums(column[order], starts) for column in columns)]
+
+
+def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    running = np.cumsum(values, out=values)
+    return np.diff(running[np.roll(starts, -1) - 1], prepend=np.uint64(0))
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, an order that sorts all keys, and where each distinct one starts in it.
+
+    Sorting keys with their place in the low bits is much faster than an indirect sort, and leaves little to mend.
+    """
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = np.arange(len(keys), dtype=np.uint64)
+    tagged |= keys & ~place_bits
+    tagged.sort()
+    order = np.bitwise_and(tagged, place_bits, out=tagged).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        order[:] = order[np.argsort(keys, kind="stable")]
+        keys.sort(kind="stable")
+    starts = run_starts(keys)
+    return keys[starts], order, starts
 
 
 def _column(rows: pa.Table, name: str, expand: Callable[[bytes], np.ndarray] = expanded) -> np.ndarray:

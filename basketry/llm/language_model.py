@@ -23,11 +23,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketry.functions.thresholds import check_positive
 from basketry.llm.kernels import ngrams, shards
 from basketry.llm.kernels.automaton import BackoffAutomaton
-from basketry.llm.kernels.batches import as_lists, offsets_of, run_starts, text_blocks
+from basketry.llm.kernels.batches import as_lists, offsets_of, release_memory, run_starts, text_blocks
 from basketry.llm.kernels.routing import Hop, hops
 from basketry.llm.text import text_or_empty
 from basketry.plans.lanes import dealt_out, lane_count
@@ -43,10 +44,53 @@ _TOKENS_AT_ONCE = 1 << 18
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIZES_FILE = "_sizes.json"
 
-_BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, tokens bigint, vocabulary binary, codes binary"
+_BLOCKS = pa.schema(
+    {
+        "doc_ids": pa.list_(pa.int64()),
+        "is_learned": pa.list_(pa.bool_()),
+        "lengths": pa.list_(pa.int64()),
+        "learned_tokens": pa.int64(),
+        "vocabulary": pa.binary(),
+        "codes": pa.binary(),
+    }
+)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """A written table of tokenized blocks of texts, numbered with few gaps. Fitting and scoring can share one."""
+
+    blocks: DataFrame
+    n_blocks: int
+    learned_tokens: int
+
+
+def tokenize(docs: DataFrame, learn_from: Column | bool = True, block_bytes: int = 16 << 20) -> Corpus:
+    """Cut the whole texts of ``doc_id, text`` into tokens. A model is fitted on the rows where ``learn_from`` is true.
+
+    Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token. A null or empty
+    text is the end token alone. ``block_bytes`` bounds what a task holds and never changes a result.
+    """
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, block_bytes):
+            vocabulary, codes, lengths = ngrams.tokenized(block["text"])
+            lists = [as_lists(column, [len(block)]) for column in (block["doc_id"], block["is_learned"], lengths)]
+            learned_tokens = lengths @ np.asarray(block["is_learned"])
+            yield pa.record_batch([*lists, [learned_tokens], [vocabulary], [codes]], schema=_BLOCKS)
+        release_memory()
+
+    is_learned = F.lit(learn_from).eqNullSafe(True).alias("is_learned")
+    rows = docs.select(F.col("doc_id").cast("bigint"), is_learned, text_or_empty())
+    blocks = rows.mapInArrow(on_batches, from_arrow_schema(_BLOCKS))
+    blocks = blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**32})
+    sizes = {"blocks": F.count("*"), "learned_tokens": _total("learned_tokens"), "last_task": F.max("task")}
+    blocks, seen = measured(blocks, materialize_table, **sizes)
+    number = F.col("turn") * ((seen["last_task"] or 0) + 1) + F.col("task")
+    return Corpus(blocks.withColumn("block", number).drop("task", "turn"), seen["blocks"], seen["learned_tokens"])
+
+
 @dataclass(frozen=True)
 class BackoffModel:
     """A table with one row per shard of n-grams, and the sizes needed to read it."""
@@ -73,22 +117,23 @@ class BackoffModel:
         """Read a saved model."""
         return cls(spark.read.schema(shards.ENTRIES).parquet(path), **(Location(spark, path) / _SIZES_FILE).read_json())
 
-    def score(self, docs: DataFrame, block_bytes: int = 16 << 20, waves: int = 2) -> DataFrame:
-        """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``doc_id, text``.
+    def score(self, corpus: Corpus, waves: int = 2) -> DataFrame:
+        """``doc_id, n_tokens, n_known, base_score, score`` for every row of a corpus, learned from or not.
 
-        Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token. ``score`` is
-        the log10 probability of the whole text, and ``base_score`` that under the unigrams alone. ``n_known`` counts
-        the tokens that training has seen. A null or empty text is the end token alone. Null ids and repeated rows are
-        scored like others, and an empty table gives an empty result.
+        ``score`` is the log10 probability of the whole text, and ``base_score`` that under the unigrams alone.
+        ``n_known`` counts the tokens that training has seen. Null ids and repeated rows are scored like others, and an
+        empty table gives an empty result.
 
         The blocks are scored in ``waves``. More of them need less disk at a time, but each shuffles the model.
         """
         check_positive("waves", waves)
-        blocks, seen = _blocks(docs, block_bytes, materialize_table)
-        renumbered = F.expr(f"block DIV {waves}")
-        parts = (blocks.where(F.col("block") % waves == wave).withColumn("block", renumbered) for wave in range(waves))
-        with _releasing_shuffles(docs.sparkSession):
-            return reduce(DataFrame.union, (materialize_table(self._scored(part, seen["blocks"])) for part in parts))
+        scores = []
+        with _releasing_shuffles(self.table.sparkSession):
+            for wave in range(waves):
+                blocks = corpus.blocks.where(F.col("block") % waves == wave)
+                blocks = blocks.withColumn("block", F.expr(f"block DIV {waves}"))
+                scores.append(materialize_table(self._scored(blocks, corpus.n_blocks)))
+        return reduce(DataFrame.union, scores)
 
     def _scored(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
         order, total = self.order, self.n_tokens + _PSEUDOCOUNT * (self.n_words + 1)
@@ -114,77 +159,62 @@ class BackoffModel:
         return replies
 
 
-def fit_language_model(
-    docs: DataFrame, order: int = 3, block_bytes: int = 16 << 20, shard_tokens: int = 2_000_000
-) -> BackoffModel:
-    """Count the n-grams of all of ``doc_id, text``, up to ``order`` tokens. A repeated row counts each time.
+def fit_language_model(corpus: Corpus, order: int = 3, shard_tokens: int = 2_000_000) -> BackoffModel:
+    """Count all n-grams of up to ``order`` tokens in the texts to learn from. A repeated row counts each time.
 
-    ``block_bytes`` and ``shard_tokens`` bound what a task holds and never change the model. That of an empty table
-    knows no word, and gives the unknown word probability 1.
+    ``shard_tokens`` bounds what a task holds and never changes a score. The model of an empty table knows no word,
+    and gives the unknown word probability 1.
     """
     check_positive("order", order)
-    spark = docs.sparkSession
+    spark = corpus.blocks.sparkSession
+    shard_bits = (lane_count(spark, corpus.learned_tokens, shard_tokens) - 1).bit_length()
+    route, sizes = hops(shard_bits, _BITS_PER_HOP), {}
     with temporary_folder(spark) as folder, _releasing_shuffles(spark):
-
-        def stored(frame: DataFrame, name: str) -> DataFrame:
-            frame.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
-        blocks, corpus = _blocks(docs, block_bytes, partial(stored, name="blocks"))
-        shard_bits = (lane_count(spark, corpus["tokens"], shard_tokens) - 1).bit_length()
-        route, parts, sizes = hops(shard_bits, _BITS_PER_HOP), {}, {}
         for length in range(order, 0, -1):
-            store = partial(stored, name=f"{length}-grams")
-            parts[length], sizes[length] = measured(_entries(blocks, length, route), store, size=_total("size"))
+            entries = _entries(corpus.blocks, length, route)
+            _, sizes[length] = measured(entries, lambda rows: rows.write.parquet(folder, "append"), size=_total("size"))
 
-        entries = reduce(DataFrame.union, parts.values())
+        entries = spark.read.schema(shards.ENTRIES).parquet(folder)
         for hop in [*route[1:], route[-1]]:
             entries = _per_shard(entries, shards.relay_entries, hop, shards.ENTRIES)
         table, model = measured(entries, materialize_table, size=_total("size"))
-    return BackoffModel(table, order, shard_bits, corpus["tokens"], sizes[1]["size"], model["size"])
+    return BackoffModel(table, order, shard_bits, corpus.learned_tokens, sizes[1]["size"], model["size"])
 
 
 def _entries(blocks: DataFrame, length: int, route: list[Hop]) -> DataFrame:
     """The model's entries from the n-grams of one length, at the first hop of their way to their shards."""
-    counts = _per_block(blocks, partial(shards.count_block, length=length, hop=route[0]), shards.COUNTS)
+    count = partial(shards.count_block, length=length, hop=route[0])
+    counts = _per_block(blocks, count, shards.COUNTS, only_learned=True)
     for hop in route[1:]:
         counts = _per_shard(counts, shards.relay_counts, hop, shards.COUNTS)
     return _per_shard(counts, partial(shards.entries_of_counts, length=length), route[0], shards.ENTRIES)
 
 
-def _blocks(docs: DataFrame, block_bytes: int, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
-    """Tokenized blocks, numbered with few gaps, and how many ``blocks`` and ``tokens`` there are."""
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            vocabulary, codes, lengths = ngrams.tokenized(block["text"])
-            lists = [as_lists(column, [len(block)]) for column in (block["doc_id"], lengths)]
-            names = ["doc_ids", "lengths", "tokens", "vocabulary", "codes"]
-            yield pa.record_batch([*lists, [lengths.sum()], [vocabulary], [codes]], names)
-        # The worker goes on with NumPy, which cannot reuse what Arrow's allocator keeps.
-        pa.default_memory_pool().release_unused()
-
-    blocks = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(tokenize, _BLOCKS)
-    blocks = blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**32})
-    blocks, seen = measured(blocks, store, blocks=F.count("*"), tokens=_total("tokens"), last_task=F.max("task"))
-    number = F.col("turn") * ((seen["last_task"] or 0) + 1) + F.col("task")
-    return blocks.withColumn("block", number).drop("task", "turn"), seen
-
+def _per_block(
+    blocks: DataFrame, rows_of: Callable[[int, np.ndarray], list[dict]], schema: str, only_learned: bool = False
+) -> DataFrame:
+    """Call a function with each block's number and the labels of its tokens."""
 
-def _per_block(blocks: DataFrame, rows_of: Callable[[int, np.ndarray], list[dict]], schema: str) -> DataFrame:
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, vocabulary, codes in zip(*batch.columns):
-                if rows := rows_of(block.as_py(), ngrams.label_stream(vocabulary.as_py(), codes.as_py())):
-                    yield pa.RecordBatch.from_pylist(rows)
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            release_memory()
+            labels = ngrams.label_stream(block["vocabulary"].as_py(), block["codes"].as_py())
+            if only_learned:
+                labels = labels[np.repeat(np.asarray(block["is_learned"].values), block["lengths"].values)]
+            if rows := rows_of(block["block"].as_py(), labels):
+                yield pa.RecordBatch.from_pylist(rows)
 
-    return blocks.select("block", "vocabulary", "codes").mapInArrow(on_batches, schema)
+    return blocks.drop("doc_ids").mapInArrow(on_batches, schema)
 
 
 def _per_shard(rows: DataFrame, rows_of: Callable[..., list[dict]], hop: Hop, schema: str) -> DataFrame:
     """Gather each shard's rows and address the results for the given hop."""
-    gathered = _by(rows, "shard", 1 << hop.shard_bits)
-    return gathered.applyInArrow(lambda own: pa.Table.from_pylist(rows_of(own, hop=hop)), schema)
+
+    def on_shard(own: pa.Table) -> pa.Table:
+        release_memory()
+        return pa.Table.from_pylist(rows_of(own, hop=hop))
+
+    return _by(rows, "shard", 1 << hop.shard_bits).applyInArrow(on_shard, schema)
 
 
 def _by(frame: DataFrame, number: str, groups: int) -> GroupedData:
@@ -193,7 +223,8 @@ def _by(frame: DataFrame, number: str, groups: int) -> GroupedData:
 
 def _scores(block: pa.Table, replies: pa.Table, order: int, unigram_total: float) -> pa.Table:
     """The texts are read a few at a time, so that only the automaton takes memory in proportion to the block."""
-    automaton = BackoffAutomaton(*shards.unpacked_entries(replies), order, _PSEUDOCOUNT, unigram_total)
+    release_memory()
+    automaton = BackoffAutomaton(*shards.sorted_entries(replies), order, _PSEUDOCOUNT, unigram_total)
     stream = ngrams.label_stream(block["vocabulary"][0].as_py(), block["codes"][0].as_py())
     lengths = block["lengths"][0].values
     starts, sums = offsets_of(lengths.to_numpy()), []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.llm import web_archive
 from basketry.llm.byte_bpe import BytePairCodec
 from basketry.llm.embedding_dedup import embedding_groups
-from basketry.llm.language_model import fit_language_model
+from basketry.llm.language_model import fit_language_model, tokenize
 from basketry.llm.packing import cut_into_pieces, pack
 from basketry.llm.pseudonyms import pseudonymize
 from basketry.llm.simhash import simhash_groups
@@ -36,9 +36,9 @@ def is_held_out(folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine folds in ten, and under its unigrams."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    model = fit_language_model(docs.where(~is_held_out(10)), order=3)
-    return model.score(docs).select(
+    corpus = tokenize(read_text_table(spark, sf_dir, "documents"), learn_from=~is_held_out(10))
+    model = fit_language_model(corpus, order=3)
+    return model.score(corpus).select(
         "doc_id",
         is_held_out(10).alias("held_out"),
         "n_tokens",

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketry.llm.kernels.ngrams import compressed, compressed_sorted, expanded, expanded_sorted
-from basketry.llm.language_model import BackoffModel, fit_language_model
+from basketry.llm.language_model import BackoffModel, fit_language_model, tokenize
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, plain_words, prose, rows_of
 
 END = " "
@@ -62,10 +63,11 @@ def test_scores_equal_the_recursive_model(spark, monkeypatch, order, block_bytes
     monkeypatch.setattr("basketry.llm.language_model._BITS_PER_HOP", 2)
     training = [*((n, phrases(n)) for n in range(60)), *ODD_DOCUMENTS, (60, "one"), (61, "one one"), (62, "one one")]
     scored = [*training, *((n, f"{phrases(n)} unheard {prose(n, 9)}") for n in range(100, 120)), (None, "ONE one")]
-    model = fit_language_model(documents(spark, training, clashing=True), order, block_bytes, shard_tokens)
+    corpora = [tokenize(documents(spark, rows, clashing=True), block_bytes=block_bytes) for rows in (training, scored)]
+    model = fit_language_model(corpora[0], order, shard_tokens)
     plain = PlainModel([text for _, text in training], order)
     assert (model.n_tokens, model.n_words) == (plain.totals[()], plain.followers[()])
-    assert_scores(rows_of(model.score(documents(spark, scored, clashing=True), block_bytes)), plain, scored)
+    assert_scores(rows_of(model.score(corpora[1])), plain, scored)
 
 
 def test_probabilities_after_any_context_add_up_to_one():
@@ -76,20 +78,27 @@ def test_probabilities_after_any_context_add_up_to_one():
 
 
 def test_unseen_texts_score_better_in_their_own_word_order(spark, tmp_path):
-    fit_language_model(documents(spark, [(n, phrases(n)) for n in range(200)])).save(f"{tmp_path}/model")
+    fit_language_model(tokenize(documents(spark, [(n, phrases(n)) for n in range(200)]))).save(f"{tmp_path}/model")
     model = BackoffModel.load(spark, f"{tmp_path}/model")
     words = phrases(500).split()
     shuffled = random.Random(0).sample(words, len(words))
-    ordered, mixed = rows_of(model.score(documents(spark, [(1, " ".join(words)), (2, " ".join(shuffled))])))
+    ordered, mixed = rows_of(model.score(tokenize(documents(spark, [(1, " ".join(words)), (2, " ".join(shuffled))]))))
     assert ordered[3] == pytest.approx(mixed[3])
     assert ordered[4] > ordered[3] > mixed[4]
 
 
 @pytest.mark.parametrize("training", [[], [(1, None)]])
 def test_models_of_next_to_nothing(spark, training):
-    model, rows = fit_language_model(documents(spark, training)), [(1, "two words"), (2, None)]
-    assert_scores(rows_of(model.score(documents(spark, rows))), PlainModel([text for _, text in training], 3), rows)
-    assert model.score(documents(spark, [])).collect() == []
+    model, rows = fit_language_model(tokenize(documents(spark, training))), [(1, "two words"), (2, None)]
+    plain = PlainModel([text for _, text in training], 3)
+    assert_scores(rows_of(model.score(tokenize(documents(spark, rows)))), plain, rows)
+    assert model.score(tokenize(documents(spark, []))).collect() == []
+
+
+def test_a_corpus_with_nothing_to_learn_from(spark):
+    rows = [(1, "two words"), (None, "two words")]
+    corpus = tokenize(documents(spark, rows), learn_from=F.col("doc_id") > 5)
+    assert_scores(rows_of(fit_language_model(corpus).score(corpus)), PlainModel([], 3), rows)
 
 
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300)), st.booleans())
