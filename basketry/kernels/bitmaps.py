@@ -43,15 +43,19 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def propose_prefixes(blocks: pa.Table, budget: int, max_length: int | None) -> pa.Table:
-    """Guess which prefixes are frequent overall: those that are in a sample of this lane, most frequent first."""
+def propose_prefixes(blocks: pa.Table, budget: int, max_length: int | None, below: pa.Table | None = None) -> pa.Table:
+    """Guess which prefixes are frequent overall: those that are in a sample of this lane, most frequent first.
+
+    The search starts from each ``prefix`` in ``below``, or else from the empty one.
+    """
     alphabet, bitmaps = _unpack(blocks)
     sample = np.ascontiguousarray(bitmaps[:, :: -(-bitmaps.shape[1] // _SCOUT_WORDS)])
     sampled = pc.sum(blocks["n_baskets"]).as_py() * sample.shape[1] / bitmaps.shape[1]
     total, min_count = blocks["baskets"][0].as_py(), blocks["min_count"][0].as_py()
     needed = max(_SCOUT_SLACK * min_count * sampled / total, min(min_count, _SCOUT_MIN_EVIDENCE))
 
-    proposed, waiting = [], [(0, 0, ())]
+    starts = [()] if below is None else [tuple(row.tolist()) for row in encode_lists(below["prefix"], alphabet)]
+    proposed, waiting = [], sorted((-total, len(start), start) for start in starts)
     while waiting and len(proposed) < budget:
         _, length, prefix = heapq.heappop(waiting)
         proposed.append(prefix)

@@ -9,9 +9,11 @@ baskets stay where they are read and the candidates travel instead (count distri
 4. Every lane counts every one-item extension of every guess, and Spark adds the counts.
 5. A frequent set that nobody guessed has not been extended yet, so step 4 repeats for those until none is left.
 
-Guesses only save passes, usually all but one. Step 5 makes the result exact whatever they are.
+Guesses only save passes, usually all but one. Step 5 makes the result exact whatever they are. Dense baskets have
+more frequent sets than one task may guess, so there step 3 repeats too, with the open sets shared among many tasks.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,7 @@ _LANE_BITS = 64 << 20
 _BASKETS_WORTH_A_LANE = 16_384
 _SCOUT_LANES = 8
 _GUESSES_PER_SCOUT = 100_000
+_OPEN_SETS_PER_SCOUT = 8_192
 _GROUPS_WORTH_SORTING = 100
 # Deals a task's first block to the lane of its own number and its further blocks a large prime apart.
 _TURN = "spark_partition_id() + 1000003 * (monotonically_increasing_id() % 4294967296)"
@@ -109,14 +112,17 @@ class SearchSpace:
     def frequent_sets(
         self, blocks: DataFrame, max_size: int | None = None, guesses: int = _GUESSES_PER_SCOUT
     ) -> DataFrame:
-        """Mine the blocks of `pack_baskets`. ``guesses`` is the most prefixes that one scouting lane proposes."""
+        """Mine the blocks of `pack_baskets`. ``guesses`` is the most prefixes that one scouting task proposes."""
         is_open = ~F.col("extended") & (F.lit(True) if max_size is None else F.size("prefix") < max_size)
         prefixes, n_prefixes = self.guess(blocks, guesses, max_size)
         passes = []
         while n_prefixes or not passes:
             found, seen = measured(self.extend(blocks, prefixes, n_prefixes), open=F.count_if(is_open))
             passes.append(found)
+            scouts_ran_out = n_prefixes >= guesses
             prefixes, n_prefixes = found.where(is_open), seen["open"]
+            if n_prefixes and scouts_ran_out:
+                prefixes, n_prefixes = self._guess_below(blocks, prefixes, n_prefixes, guesses, max_size)
         group = [F.col("group").alias(self._by)] if self._by else []
         return reduce(DataFrame.union, passes).select(*group, F.sort_array("prefix").alias("items"), "freq", "baskets")
 
@@ -167,6 +173,22 @@ class SearchSpace:
             .where("freq >= min_count")
         )
 
+    def _guess_below(
+        self, blocks: DataFrame, prefixes: DataFrame, n_prefixes: int, budget: int, max_size: int | None
+    ) -> tuple[DataFrame, int]:
+        """`guess` from open prefixes on. Nothing that begins with one of them has been counted, so no set repeats."""
+        max_length = max_size and max_size - 1
+        proposals = apply_in_lanes(
+            self._in_lanes(blocks).where(F.col("lane") < _SCOUT_LANES),
+            prefixes.select("prefix", "group", F.least("lanes", F.lit(_SCOUT_LANES)).alias("lanes")),
+            lambda lane, shard: propose_prefixes(lane, budget, max_length, shard),
+            self._prefix_schema,
+            lanes=min(self._n_lanes, self._n_groups * _SCOUT_LANES),
+            shards=math.ceil(n_prefixes / _OPEN_SETS_PER_SCOUT),
+            by=["group"],
+        )
+        return counted(proposals.union(prefixes.select("prefix", *GROUP_FACTS)).distinct())
+
     def _in_lanes(self, blocks: DataFrame) -> DataFrame:
         blocks = blocks.join(broadcast_if_small(self._groups, self._size), "group")
         return blocks.withColumn("lane", F.expr("int(turn % lanes)"))

@@ -1,5 +1,7 @@
 """Frequent itemsets, against brute force and against Spark ML's FP-growth."""
 
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +51,21 @@ def test_poor_guesses_cost_passes_but_lose_nothing(spark, guesses):
     assert_sets(space.frequent_sets(space.pack(baskets), guesses=guesses), frequent_sets(BASKETS, 0.05))
 
 
+@pytest.mark.parametrize("max_size", [None, 4])
+def test_scouts_that_run_out_guess_again_instead_of_taking_a_pass_per_size(spark, monkeypatch, max_size):
+    monkeypatch.setattr(mining, "_OPEN_SETS_PER_SCOUT", 1)
+    groups = {"long": [list(range(8))] * 20, "short": [[1, 2, 3]] * 9}
+    rows = [(store, basket) for store, baskets in groups.items() for basket in baskets]
+    baskets = small_frame(spark, rows, "store string, items array<bigint>")
+    space = SearchSpace(frequent_items(baskets, 0.5, by=["store"]), "store", num_partitions=2)
+    monkeypatch.setattr(space, "extend", Mock(wraps=space.extend))
+    itemsets = space.frequent_sets(space.pack(baskets), max_size, guesses=40)
+    assert rows_of(itemsets, "store", "items", "freq") == sorted(
+        (store, *found) for store, own in groups.items() for found in frequent_sets(own, 0.5, 1, max_size or 8).items()
+    )
+    assert space.extend.call_count <= 3
+
+
 def test_a_lane_full_of_one_long_basket_does_not_explode(spark):
     common = [[item] for item in range(40) for _ in range(10)]
     baskets = frame_of(spark, [list(range(40))] * 12).coalesce(1).union(frame_of(spark, common).coalesce(1))
