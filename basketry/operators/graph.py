@@ -14,6 +14,7 @@ from basketry.plans.lineage import counted, materialize_table, measured
 from basketry.plans.sizing import as_lookup, broadcast_if_small, total_bytes
 
 _STEPS_PER_CHECK = 7
+_EDGES_WORTH_A_TASK = 10_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every node merges into the first of itself and its neighbours in a fresh pseudo-random order. That shrinks the
     graph by a constant factor per iteration, where spreading labels would need as many as the longest path has links
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The number of tasks shrinks with it.
     """
-    edges, merges = materialize_table(both_ways(links.select("item_a", "item_b"))), []
+    edges, n_edges = counted(both_ways(links.select("item_a", "item_b")), materialize_table)
+    merges = []
     for seed in count():
+        tasks = 1 + n_edges // _EDGES_WORTH_A_TASK
         first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in edges.columns))
-        merge = edges.groupBy("item").agg(F.min(first)["node"].alias("label"))
+        merge = edges.groupBy("item").agg(F.min(first)["node"].alias("label")).coalesce(tasks)
         merge, seen = measured(merge, materialize_table, size=total_bytes(merge))
         merges.append(merge)
-        merged = _relabel(edges, broadcast_if_small(merge, seen["size"]))
-        edges, n_edges = counted(merged.where(F.col("item") != F.col("neighbour")).distinct(), materialize_table)
+        merged = _relabel(edges, broadcast_if_small(merge, seen["size"])).where(F.col("item") != F.col("neighbour"))
+        edges, n_edges = counted(merged.distinct().coalesce(tasks), materialize_table)
         if not n_edges:
             break
     return _final_groups(merges)
