@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketry.kernels.arrays import encode_lists, list_column, places_by_code, ranges, sorted_alphabet
+from basketry.kernels.arrays import encode, encode_lists, list_column, places_by_code, ranges, sorted_alphabet
 
 _ENTRIES_PER_CHUNK = 4_000_000
 _PAIRS_PER_BATCH = 500_000
+_PAIRS_AT_ONCE = 65_536
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,6 +31,33 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stripes, pairs = [], 0
 
 
+def count_pairs_among(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.RecordBatch]:
+    """`count_pairs` for a few ``known`` items, in one running count per possible pair.
+
+    No basket is kept after its batch, so the memory depends on the number of items and not on that of baskets.
+    """
+    alphabet = pc.unique(pa.array(known)).sort()
+    widths = np.arange(len(alphabet), 0, -1)
+    starts, totals = np.cumsum(widths) - widths, np.zeros(widths.sum(), np.int64)
+    for batch in batches:
+        baskets = batch["items"].drop_null()
+        alphabet = alphabet.cast(baskets.type.value_type)
+        for rows in _runs(pc.list_value_length(baskets).to_numpy()):
+            codes = encode(pc.list_flatten(baskets[rows]), alphabet)
+            following = _entries_following(np.bincount(pc.list_parent_indices(baskets[rows]).to_numpy()[codes >= 0]))
+            codes = codes[codes >= 0]
+            for run in _runs(following):
+                partners = codes[ranges(np.arange(run.start, run.stop) + 1, following[run])]
+                np.add.at(totals, np.repeat(starts[codes[run]] - codes[run], following[run]) + partners, 1)
+
+    for run in _runs(widths) if totals.any() else ():
+        stripes = [totals[start : start + width] for start, width in zip(starts[run], widths[run])]
+        partners = [code + np.flatnonzero(stripe) for code, stripe in enumerate(stripes, run.start)]
+        together = [stripe[stripe > 0] for stripe in stripes]
+        columns = [alphabet[run], list_column(partners, alphabet), list_column(together)]
+        yield pa.record_batch(columns, names=["item_a", "item_b", "together"])
+
+
 def value_extensions(entries: pa.Table, prefixes: pa.Table, max_size: int) -> pa.Table:
     """Extend each prefix by every larger item that shares a receipt with it, in ``receipt_id, item, value``.
 
@@ -78,6 +106,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ChunkedArray]:
         yield pa.chunked_array(gathered)
 
 
+def _runs(sizes: np.ndarray) -> list[slice]:
+    """Cut a sequence into runs whose sizes, but for the last of each run, add up to a bounded amount."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PAIRS_AT_ONCE, prepend=-1)).tolist()
+    return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(sizes)])]
+
+
 def _tally(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     if 16 * len(codes) < size:
         return np.unique(codes, return_counts=True)

@@ -1,16 +1,20 @@
 """Which items are bought together, and what follows from it: neighbours, substitutes and item-based offers."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import item_type
-from basketry.kernels.sparse import count_pairs
+from basketry.kernels.sparse import count_pairs, count_pairs_among
 from basketry.operators.items import frequent_items, map_kept_items
 from basketry.plans.lineage import counted
 from basketry.plans.ordering import top_per_group, with_position
-from basketry.plans.sizing import as_lookup
+from basketry.plans.sizing import as_lookup, values_if_few
 
 _WEIGHT_SCALE = 1_000_000
+# A count for every pair of this many items takes 64 MB.
+_ITEMS_IN_PAIR_TABLE = 4_096
 
 
 def pair_counts(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -21,9 +25,13 @@ def pair_counts(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     item = item_type(baskets).simpleString()
     schema = f"item_a {item}, item_b array<{item}>, together array<bigint>"
-    stripes = map_kept_items(baskets.select(F.sort_array("items").alias("items")), dictionary, count_pairs, schema)
-    partial = stripes.repartition("item_a").select("item_a", F.inline(F.arrays_zip("item_b", "together")))
-    return partial.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+    ordered = baskets.select(F.sort_array("items").alias("items"))
+    if known := values_if_few(dictionary.select("item"), _ITEMS_IN_PAIR_TABLE):
+        stripes = ordered.mapInArrow(partial(count_pairs_among, known=known), schema)
+    else:
+        stripes = map_kept_items(ordered, dictionary, count_pairs, schema)
+    counts = stripes.repartition("item_a").select("item_a", F.inline(F.arrays_zip("item_b", "together")))
+    return counts.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
 
 def as_side(frame: DataFrame, side: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Pair counts and near duplicates, against brute force."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -36,6 +38,29 @@ def test_partial_pair_counts_add_up_across_chunks(monkeypatch):
     assert set(remaining.values()) == {0}
 
 
+@pytest.mark.parametrize("name", [int, str])
+def test_running_pair_counts_are_exact_and_list_each_pair_once(monkeypatch, name):
+    monkeypatch.setattr(sparse, "_PAIRS_AT_ONCE", 20)
+    baskets = [sorted(map(name, basket)) for basket in [*[[]] * 8, *random_baskets(12, 100, 60, 10), range(60)]]
+    known = [name(item) for item in range(70, -1, -2)]
+    batches = sparse.count_pairs_among(iter(pa.table({"items": [*baskets, *[None] * 14]}).to_batches(7)), known)
+    stripes = [stripe.values() for batch in batches for stripe in batch.to_pylist()]
+    found = [((a, b), together) for a, partners, counts in stripes for b, together in zip(partners, counts)]
+    expected = subset_counts([set(basket) & set(known) for basket in baskets], 2)
+    assert found == sorted((pair, together) for pair, together in expected.items() if len(pair) == 2)
+
+
+def test_the_memory_for_counting_pairs_does_not_grow_with_the_baskets():
+    batch, peaks = pa.record_batch({"items": [list(range(30))] * 2_000}), []
+    for batches in (1, 30):
+        tracemalloc.start()
+        (counts,) = sparse.count_pairs_among(iter([batch] * batches), list(range(30)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert np.array_equal(counts["together"].values, [2_000 * batches] * 435)
+    assert peaks[1] <= 1.5 * peaks[0]
+
+
 def test_substitutes_include_pairs_that_never_meet_and_the_exact_limit(spark):
     baskets = [[1, 3]] * 2 + [[1]] * 3 + [[2, 3]] * 3 + [[2]] * 2
     assert rows_of(substitute_items(frame_of(spark, baskets), 0.1, 80)) == [(1, 2, 5, 5, 0, 0.0), (1, 3, 5, 5, 2, 0.8)]
