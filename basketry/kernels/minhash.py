@@ -1,11 +1,14 @@
-"""MinHash band keys of item sets."""
+"""MinHash band keys of item sets, and the search for the keys that several sets share."""
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from basketry.kernels.arrays import ranges
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,3 +24,33 @@ def band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Itera
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
         buckets = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
         yield batch.drop_columns("hashes").append_column("buckets", buckets)
+
+
+def bundle_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """From ``id, buckets`` to one row per batch and ``part``, with matching lists of ``bucket`` and ``id``.
+
+    Equal keys go to the same part, but at most three of a batch. Of more, two go there and the others go together
+    to a part that depends on the batch. Both parts still see a shared key, and a crowded bucket fills neither.
+    """
+    for batch in filter(len, batches):
+        keys = pc.list_flatten(batch["buckets"]).to_numpy()
+        order = np.argsort(keys)
+        keys, owners = keys[order], pc.list_parent_indices(batch["buckets"]).to_numpy()[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        crowds = np.diff(firsts, append=len(keys))
+        surplus = ranges(firsts[crowds > 3] + 2, crowds[crowds > 3] - 2)
+        part = keys % parts
+        part[surplus] = (part[surplus] + zlib.crc32(keys)) % parts
+
+        order = np.argsort(part)
+        used, sizes = np.unique(part, return_counts=True)
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (keys[order], batch["id"].take(owners[order])))
+        yield pa.record_batch([used, *lists], names=["part", "bucket", "id"])
+
+
+def shared_keys(bundles: pa.Table) -> pa.Table:
+    """``bucket, id`` for the keys that occur more than once in a part of `bundle_keys`."""
+    entries = pa.table({name: pc.list_flatten(bundles[name]) for name in ("bucket", "id")})
+    keys = np.sort(entries["bucket"].to_numpy())
+    return entries.filter(pc.is_in(entries["bucket"], value_set=pa.array(keys[1:][keys[1:] == keys[:-1]])))

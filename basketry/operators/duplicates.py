@@ -5,6 +5,7 @@ Equal baskets are collapsed first. The others meet in buckets, and every pair th
 
 Above 0, they are MinHash bands. These get longer with the logarithm of the number of sets, which keeps the pairs
 that meet by chance in proportion to that number; there are then as many bands as the miss rate asks for.
+Nearly all buckets hold a single set. They are found from the bare keys, and take no part in any join.
 
 At 0, prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) misses nothing, but its work grows faster than the data.
 With items in one fixed order, rare ones first, two similar sets have their first common item near the start of both.
@@ -14,18 +15,20 @@ by the third, for which the same holds with a prefix that is one item longer eac
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import elements_among
-from basketry.kernels.minhash import band_keys
+from basketry.kernels.minhash import band_keys, bundle_keys, shared_keys
 from basketry.operators.graph import connected_components
 from basketry.operators.items import item_counts
 from basketry.operators.pairs import as_side
-from basketry.plans.lineage import counted, materialize, materialize_table, measured, with_column_once
+from basketry.plans.key_filter import KeyFilter
+from basketry.plans.lanes import dealt_out, lane_count
+from basketry.plans.lineage import materialize, materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, shuffle_width, total_bytes
 
 _CROWDED = 512
@@ -33,6 +36,7 @@ _MAX_DEPTH = 3
 # Items are ordered in three tiers: those outside the most common 4,096, those outside the top 128, and the rest.
 _TIER_SIZES = (4_096, 128)
 _SIGNATURE_WORDS = 2
+_KEYS_PER_PART = 1_000_000
 # Unrelated sets are taken to reach about this share of the threshold, through the popular items in both.
 _SHARE_OF_THRESHOLD_BY_CHANCE = 0.3
 
@@ -75,8 +79,9 @@ def _collapse(baskets: DataFrame, min_size: int, key: str) -> tuple[DataFrame, D
     members = baskets.where(F.size("items") >= max(min_size, 1))
     members = members.select(F.col(key).alias("member"), F.sort_array("items").alias("items"))
     sets = materialize(members.groupBy("items").agg(F.min("member").alias("id"), F.count("*").alias("copies")))
-    copies = members.join(sets.where(F.col("copies") > 1), "items").select("id", "copies", "member")
-    return sets.select("id", "items"), materialize(copies)
+    repeated = sets.where(F.col("copies") > 1)
+    copies = KeyFilter(repeated, "items").narrow(members, "items").join(repeated, "items")
+    return sets.select("id", "items"), materialize(copies.select("id", "copies", "member"))
 
 
 def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded: int, miss_rate: float) -> DataFrame:
@@ -84,14 +89,14 @@ def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded
         raise ValueError(f"Need a similarity in (0, 1] and a miss rate in [0, 1), got {min_similarity} and {miss_rate}")
     lenient = min_similarity - 1e-9
     words = [f"signature{word}" for word in range(_SIGNATURE_WORDS)]
-    sets, n_sets = counted(
-        (sets if miss_rate else _rare_items_first(sets))
-        .withColumns({"size": F.size("items"), "overlap": F.ceil(F.size("items") * lenient).cast("int")})
-        .withColumns({name: _signature(word) for word, name in enumerate(words)})
-    )
+    facts = {"size": F.size("items"), "overlap": F.ceil(F.size("items") * lenient).cast("int")}
+    facts |= {name: _signature(word) for word, name in enumerate(words)}
     if miss_rate:
-        entries = _bands(sets, n_sets, lenient, miss_rate, crowded)
+        shared = _shared_bands(sets, lenient, miss_rate)
+        sets = materialize(KeyFilter(shared, "id").narrow(sets, "id").withColumns(facts))
+        entries = _with_crowds(shared, crowded)[0].join(sets.drop("items"), "id")
     else:
+        sets = materialize(_rare_items_first(sets).withColumns(facts))
         entries = _buckets(sets, max(1, min(_MAX_DEPTH, math.ceil(min_size * lenient))), crowded)
     meetings = _pairs_in_tiles(entries, ["size", *words], crowded)
 
@@ -121,15 +126,19 @@ def _signature(word: int) -> Column:
     return F.expr(f"aggregate(items, 0L, (bits, item) -> bits ^ {bit})")
 
 
-def _bands(sets: DataFrame, n_sets: int, similarity: float, miss_rate: float, crowded: int) -> DataFrame:
-    """Each set's ``bucket`` in every band, with the ``crowd`` of any bucket that is crowded."""
+def _shared_bands(sets: DataFrame, similarity: float, miss_rate: float) -> DataFrame:
+    """``bucket, id`` for every band in which a set is not alone."""
+    n_sets, key = sets.count(), dict(sets.dtypes)["id"]
     rows = max(1, round(math.log(n_sets + 1) / -math.log(similarity * _SHARE_OF_THRESHOLD_BY_CHANCE)))
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows)))
-    facts = sets.drop("items")
-    schema = ", ".join(f"{name} {kind}" for name, kind in facts.dtypes) + ", buckets array<bigint>"
-    hashed = sets.select(*facts.columns, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
-    keyed = materialize_table(hashed.mapInArrow(partial(band_keys, bands=bands, rows=rows), schema))
-    return _with_crowds(keyed.select(*facts.columns, F.explode("buckets").alias("bucket")), crowded)[0]
+    parts = lane_count(sets.sparkSession, n_sets * bands, _KEYS_PER_PART)
+    hashed = sets.select("id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    bundles = hashed.mapInArrow(
+        lambda batches: bundle_keys(band_keys(batches, bands, rows), parts),
+        f"part bigint, bucket array<bigint>, id array<{key}>",
+    )
+    in_parts = dealt_out(bundles, [], ["part"], F.col("part"), parts)
+    return materialize_table(in_parts.applyInArrow(shared_keys, f"bucket bigint, id {key}"))
 
 
 def _with_crowds(entries: DataFrame, crowded: int) -> tuple[DataFrame, bool]:

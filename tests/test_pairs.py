@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketry.kernels import sparse
+from basketry.kernels import minhash, sparse
 from basketry.operators import duplicates
 from basketry.operators.duplicates import duplicate_groups, near_duplicate_pairs
 from basketry.operators.pairs import item_links, substitute_items
@@ -117,3 +117,37 @@ def test_duplicates_point_at_the_first_of_their_group(spark):
     baskets = mutated_baskets()
     expected = components(similar_pairs(baskets, 0.8, 8))
     assert rows_of(duplicate_groups(frame_of(spark, baskets), 0.8, 8)) == sorted(expected.items())
+
+
+@pytest.fixture
+def joined_ids(monkeypatch):
+    """The sets that enter the join of buckets."""
+    ids, pairs_in_tiles = set(), duplicates._pairs_in_tiles
+
+    def recording(entries, carried, tile_size):
+        ids.update(row.id for row in entries.collect() if carried)
+        return pairs_in_tiles(entries, carried, tile_size)
+
+    monkeypatch.setattr(duplicates, "_pairs_in_tiles", recording)
+    return ids
+
+
+def unrelated_baskets(count):
+    return [list(range(30 * key, 30 * key + 30)) for key in range(count)]
+
+
+def test_grouping_joins_no_basket_that_is_alone_in_its_buckets(spark, joined_ids):
+    baskets = frame_of(spark, [*unrelated_baskets(200), list(range(29))])
+    assert rows_of(duplicate_groups(baskets, 0.8, miss_rate=0.01)) == [(0, 0), (200, 0)]
+    assert joined_ids == {0, 200}
+
+
+def test_a_crowded_bucket_is_spread_over_parts_and_loses_no_member():
+    keys = [[-1, 1_000 + key, 5_000 + key % 599, 9_000 + key // 4] for key in range(600)]
+    batches = pa.table({"id": range(600), "buckets": keys}).to_batches(23)
+    bundles = pa.Table.from_batches(minhash.bundle_keys(iter(batches), 8))
+    parts = [minhash.shared_keys(bundles.filter(np.equal(bundles["part"], part))).to_pylist() for part in range(8)]
+    shared = {-1, 5_000, *range(9_000, 9_150)}
+    expected = sorted((bucket, key) for key, own in enumerate(keys) for bucket in own if bucket in shared)
+    assert sorted((row["bucket"], row["id"]) for part in parts for row in part) == expected
+    assert max(sum(row["bucket"] == -1 for row in part) for part in parts) < 300

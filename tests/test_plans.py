@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.plans.key_filter import KeyFilter
 from basketry.plans.lineage import materialize_table, shared_folder
 from basketry.plans.ordering import top_per_group, with_position
 from basketry.queries import baskets, recommendations
@@ -65,3 +66,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_a_key_filter_keeps_every_key_and_few_others(spark, key_type):
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    keys = rows.where("key IS NULL OR key % 20 = 0").select(F.col("key").cast(key_type))
+    wanted, kept = set(rows_of(keys)), rows_of(KeyFilter(keys, "key").narrow(rows, "key"))
+    assert wanted <= set(kept) and len(set(kept)) == len(kept) < 1.5 * len(wanted)
