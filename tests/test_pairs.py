@@ -151,3 +151,10 @@ def test_a_crowded_bucket_is_spread_over_parts_and_loses_no_member():
     expected = sorted((bucket, key) for key, own in enumerate(keys) for bucket in own if bucket in shared)
     assert sorted((row["bucket"], row["id"]) for part in parts for row in part) == expected
     assert max(sum(row["bucket"] == -1 for row in part) for part in parts) < 300
+
+
+def test_pairs_reach_all_copies_although_lone_baskets_are_not_joined(spark, joined_ids):
+    baskets = [*unrelated_baskets(200), list(range(29)), *unrelated_baskets(2)]
+    found = near_duplicate_pairs(frame_of(spark, baskets), 0.8, miss_rate=0.01)
+    assert rows_of(found) == similar_pairs(baskets, 0.8, 1)
+    assert joined_ids == {0, 200}
