@@ -75,6 +75,24 @@ def test_queries_do_not_meet_the_long_tail_of_short_vectors(spark, monkeypatch):
     assert pairs[1] <= 5 * pairs[0]
 
 
+def test_later_tiers_return_only_items_that_can_enter_a_list(spark, monkeypatch):
+    def recording(*arguments, **options):
+        scores = lanes.apply_in_lanes(*arguments, **options)
+        returned.append(rows_of(scores, "item"))
+        return scores
+
+    monkeypatch.setattr("basketry.models.vectors._ITEMS_IN_FIRST_TIER", 2)
+    monkeypatch.setattr("basketry.models.vectors.apply_in_lanes", recording)
+    returned, vectors = [], [(9, [5.0, 9.0]), (8, [3.0, 9.0]), (7, [1.0, 8.0]), (6, [3.0, 7.0]), (5, [2.0, 6.0])]
+    best = nearest_items(
+        small_frame(spark, [(0, [1.0, 0.0], [])], "query int, vector array<double>, excluded array<int>"),
+        small_frame(spark, vectors, "item int, vector array<double>"),
+        2,
+    )
+    assert rows_of(best, "position", "item") == [(0, 9), (1, 6)]
+    assert returned == [[(8,), (9,)], [(6,)], []]
+
+
 def test_quality_measures(spark):
     rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (0.7, None)]
     measures = logistic.quality(small_frame(spark, rows, "probability double, outcome boolean"), F.col("outcome"))
