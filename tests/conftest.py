@@ -62,6 +62,12 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("no_broadcasts")
 
 
+@pytest.fixture
+def no_gathered_baskets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fails a test that counts pairs by gathering baskets in memory, as only a large dictionary should."""
+    monkeypatch.setattr("basketry.operators.pairs.map_kept_items", lambda *_: pytest.fail("Baskets were gathered"))
+
+
 @pytest.fixture
 def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     """Gives a frame's physical plan as text."""

@@ -9,7 +9,7 @@ import pytest
 
 from basketry.operators.graph import centrality, communities, connected_components
 from basketry.plans.sizing import small_frame
-from basketry.queries import items
+from basketry.queries import items, items_sql
 from basketry.queries.sql_parts import BASKETS, LINKS, statement
 from tests.agreement import sql_rows
 from tests.plain import components, rows_of
@@ -83,3 +83,9 @@ def test_item_communities_are_connected_and_beat_the_categories(spark, medium_wa
     inner_links = [link for link in links if found[link[0]] == found[link[1]]]
     assert found == {item: item for link in links for item in link[:2]} | components(inner_links)
     assert modularity(links, found) >= modularity(links, categories) + 0.02
+
+
+@pytest.mark.usefixtures("no_gathered_baskets")
+def test_clusters_come_from_running_pair_counts(spark, small_warehouse):
+    expected = sorted(sql_rows(small_warehouse, items_sql.ITEM_CLUSTERS))
+    assert expected and rows_of(items.item_clusters(spark, small_warehouse)) == expected
