@@ -13,6 +13,7 @@ from basketry.queries import items, items_sql
 from basketry.queries.sql_parts import BASKETS, LINKS, statement
 from tests.agreement import sql_rows
 from tests.plain import components, rows_of
+from tests.warehouses import write_warehouse
 
 
 def link_frame(spark, links):
@@ -89,3 +90,11 @@ def test_item_communities_are_connected_and_beat_the_categories(spark, medium_wa
 def test_clusters_come_from_running_pair_counts(spark, small_warehouse):
     expected = sorted(sql_rows(small_warehouse, items_sql.ITEM_CLUSTERS))
     assert expected and rows_of(items.item_clusters(spark, small_warehouse)) == expected
+
+
+@pytest.mark.usefixtures("no_gathered_baskets")
+def test_strengths_come_from_running_pair_counts(spark, tmp_path):
+    lines = ["2 1"] * 5 + ["2 3"] * 7 + ["1 3"] * 4
+    folder = write_warehouse(tmp_path, basket_lines=[(key, 1, None, None, line) for key, line in enumerate(lines)])
+    strengths = rows_of(items.item_centrality(spark, folder), "item", "links", "strength")
+    assert strengths == [(1, 1, 5), (2, 2, 12), (3, 1, 7)]
