@@ -66,6 +66,12 @@ def test_substitutes_include_pairs_that_never_meet_and_the_exact_limit(spark):
     assert rows_of(substitute_items(frame_of(spark, baskets), 0.1, 80)) == [(1, 2, 5, 5, 0, 0.0), (1, 3, 5, 5, 2, 0.8)]
 
 
+@pytest.mark.usefixtures("no_gathered_baskets")
+def test_substitutes_come_from_running_pair_counts_even_if_no_pair_meets(spark):
+    baskets = frame_of(spark, [[1], [1, 7], [2], [2]], item_type="int")
+    assert rows_of(substitute_items(baskets, 0.5, 80)) == [(1, 2, 2, 2, 0, 0.0)]
+
+
 def mutated_baskets():
     """Families of similar baskets over few items, so that buckets are crowded, and many copies of one."""
     draw, baskets = random.Random(13), []
