@@ -5,14 +5,18 @@ rarest items, its *anchor*, and a holder meets only the patterns anchored at its
 items that patterns use most are also kept as a bit mask on both sides, so that one AND settles nearly every meeting.
 
 Patterns are broadcast if their measured size allows. Otherwise those with a common anchor are broadcast and the rest
-are shuffled, or all are if even those are too many. In a shuffle, an item gets a salt if many patterns or many
-holders have it.
+are shuffled, or all are if even those are too many. Room left in the broadcast goes to the patterns whose anchors are
+most widely held, as their meetings grow with holders times patterns. Most held items anchor no pattern at all, and a
+filter keeps them out of the shuffle. In it, an item gets a salt if many patterns or many holders have it.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import Item, array_literal, is_among, item_mask, item_type
+from basketry.plans.key_filter import KeyFilter
 from basketry.plans.lineage import materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
 
@@ -20,6 +24,7 @@ _COMMON_ITEMS = 256
 _MASKED_ITEMS = 64
 _MAX_SALTS = 256
 _HOLDERS_WORTH_A_SALT = 1_000
+_HOLDERS_WORTH_A_BROADCAST = 512
 # One scan for the first item spares most rows the hash set that the general test builds.
 _HOLDS_UNMASKED = """size(_unmasked) = 0 OR array_contains(items, get(_unmasked, 0))
     AND (size(_unmasked) = 1 OR size(array_except(_unmasked, items)) = 0)"""
@@ -39,10 +44,12 @@ class PatternIndex:
 
         filed, spark = self._file_by_anchor(required), patterns.sparkSession
         is_hot = _is_null_or_among("_anchor", self.common_items)
+        self._hot_size = 0
         if fits_broadcast(spark, self._size):
             self._broadcast, self._shuffled, self._shuffles_common = filed, None, False
-        elif fits_broadcast(spark, filed.where(is_hot).agg(size).first()[0]):
+        elif fits_broadcast(spark, hot_size := filed.where(is_hot).agg(size).first()[0]):
             self._broadcast, self._shuffled, self._shuffles_common = filed.where(is_hot), filed.where(~is_hot), False
+            self._hot_size = hot_size
         else:
             self._broadcast, self._shuffled, self._shuffles_common = filed.limit(0), filed, True
 
@@ -65,14 +72,44 @@ class PatternIndex:
 
         meets = F.expr(f"_item {'<=>' if self._has_empty else '='} _anchor AND _needed & ~_held = 0")
         holds = F.expr(_HOLDS_UNMASKED) if condition is None else F.expr(_HOLDS_UNMASKED) & condition
-        matches = entries.join(F.broadcast(self._broadcast), meets & holds, "left" if outer else "inner")
+        how = "left" if outer else "inner"
         if self._shuffled is None:
-            return matches.select(columns)
+            return entries.join(F.broadcast(self._broadcast), meets & holds, how).select(columns)
+        copied, remaining, reach = self._divide(entries.drop("items"))
+        matches = entries.join(F.broadcast(copied), meets & holds, how)
         # A holder's list travels once, to its surviving candidates, and not with each of its entries.
-        candidates = self._meet_by_shuffle(entries.drop("items"), seen["entries"] or 0, key, meets)
+        candidates = self._meet_by_shuffle(remaining, reach, seen["entries"] or 0, key, meets)
         candidates = candidates.join(holders.select(key, "items"), key)
         return matches.select(columns).union(candidates.where(holds).select(columns))
 
+    @cached_property
+    def _shuffled_anchors(self) -> tuple[DataFrame, KeyFilter]:
+        """Each ``_item`` that anchors shuffled patterns with their ``size``, and a filter of these items."""
+        by_anchor = self._shuffled.groupBy(F.col("_anchor").alias("_item"))
+        sizes = materialize_table(by_anchor.agg(total_bytes(self.patterns).alias("size")))
+        return sizes, KeyFilter(sizes, "_item")
+
+    def _divide(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The patterns to broadcast, the entries that still need the shuffle, and the ``count`` of these per item."""
+        sizes, anchors = self._shuffled_anchors
+        if not self._shuffles_common:
+            entries = entries.where(~_is_null_or_among("_item", self.common_items))
+        entries = anchors.narrow(entries, "_item")
+        reach = materialize_table(entries.dropna(subset="_item").groupBy("_item").count())
+
+        # Items fall in classes by powers of two of their holders, and the highest classes that fit are broadcast.
+        wide = reach.where(F.col("count") >= _HOLDERS_WORTH_A_BROADCAST)
+        level, size = F.floor(F.log2("count")), total_bytes(wide) + F.coalesce(F.sum("size"), F.lit(0))
+        levels, used = [], self._hot_size
+        for number, needed in sorted(wide.join(sizes, "_item", "left").groupBy(level).agg(size).collect())[::-1]:
+            if fits_broadcast(entries.sparkSession, used + needed):
+                levels, used = [*levels, number], used + needed
+        if not levels:
+            return self._broadcast, entries, reach
+        items = F.broadcast(wide.where(level.isin(levels)).select("_item"))
+        copied = self._broadcast.unionByName(self._shuffled.join(items.toDF("_anchor"), "_anchor", "left_semi"))
+        return copied, entries.join(items, "_item", "left_anti"), reach.join(items, "_item", "left_anti")
+
     def _file_by_anchor(self, required: str) -> DataFrame:
         """Add the ``_anchor``, the ``_needed`` mask, and the ``_unmasked`` items that neither of them vouches for."""
         common = array_literal(self.common_items, self._item_type)
@@ -88,13 +125,12 @@ class PatternIndex:
         picked = with_column_once(frame, "_masked", F.array_intersect(array_literal(maskable, self._item_type), items))
         return picked.withColumn(name, item_mask("_masked", maskable, self._item_type))
 
-    def _meet_by_shuffle(self, entries: DataFrame, n_entries: int, key: str, meets: Column) -> DataFrame:
+    def _meet_by_shuffle(
+        self, entries: DataFrame, reach: DataFrame, n_entries: int, key: str, meets: Column
+    ) -> DataFrame:
         """An item is much held if it alone would fill a task, so there are no more such items than tasks."""
         tasks = shuffle_width(entries.sparkSession)
-        if not self._shuffles_common:
-            entries = entries.where(~_is_null_or_among("_item", self.common_items))
-        holders = entries.dropna(subset="_item").groupBy("_item").count()
-        much_held = holders.where(F.col("count") > max(n_entries / tasks, _HOLDERS_WORTH_A_SALT))
+        much_held = reach.where(F.col("count") > max(n_entries / tasks, _HOLDERS_WORTH_A_SALT))
         hot = [item for item, _ in much_held.collect()] + (self.common_items if self._shuffles_common else [])
         if not hot and not self._shuffles_common:
             return entries.join(self._shuffled, meets)

@@ -82,15 +82,21 @@ class Recommender:
 
     def usage(self, users: DataFrame, key: str = "user_key") -> DataFrame:
         """Each rule with the number of ``holders`` of its antecedent, of users ``matched``, and of users ``won``."""
-        reach = (
+        # One join is tallied both per rule and per user. A user's tally then counts as a win of their best match.
+        tallies = (
             self._index.join(users.select(key, "items"), key)
-            .groupBy("priority")
-            .agg(F.count("*").alias("holders"), F.count_if(_lacks_consequent()).alias("matched"))
+            .select(key, "priority", F.when(_lacks_consequent(), F.col("priority")).alias("match"))
+            .groupingSets([["priority"], [key]], "priority", key)
+            .agg(F.count("*").alias("holders"), F.count("match").alias("matched"), F.min("match").alias("best"))
+        )
+        is_of_rule = F.col("priority").isNotNull()
+        reach = tallies.groupBy(F.coalesce("priority", "best").alias("priority")).agg(
+            *(F.sum(F.when(is_of_rule, F.col(name))).alias(name) for name in ("holders", "matched")),
+            F.count_if(~is_of_rule).alias("won"),
         )
-        wins = self._best_priority(users, key).groupBy("priority").agg(F.count("*").alias("won"))
         rule = F.struct(self._rules.columns)
         per_sides = self._index.patterns.select(*RULE_SIDES, "priority", rule.alias("strongest"))
-        per_sides = per_sides.join(reach, "priority").join(wins, "priority", "left")
+        per_sides = per_sides.join(reach, "priority")
         won = F.when(rule == F.col("strongest"), F.col("won"))
         usage = self._rules.join(per_sides, RULE_SIDES, "left").withColumn("won", won)
         counts = ["holders", "matched", "won"]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.operators.containment import PatternIndex
 from basketry.plans.sizing import BROADCAST_LIMIT_SETTING
 from basketry.session import build_session
 from tests.warehouses import write_awkward_warehouse, write_warehouse
@@ -68,6 +69,27 @@ def no_gathered_baskets(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("basketry.operators.pairs.map_kept_items", lambda *_: pytest.fail("Baskets were gathered"))
 
 
+@pytest.fixture
+def large_store(spark: SparkSession, configure: Callable[[str, object], None]) -> DataFrame:
+    """Rules that are too many to broadcast: each item from 1 to 2,000 leads to its negative."""
+    configure(BROADCAST_LIMIT_SETTING, 60_000)
+    columns = ("id AS rule_id", "array(id) AS antecedent", "-id AS consequent", "0.9D AS confidence")
+    return spark.range(1, 2_001).selectExpr(*columns)
+
+
+@pytest.fixture
+def shuffled_entries(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """For each containment join so far, the number of held items that went into its shuffle."""
+    counts, meet = [], PatternIndex._meet_by_shuffle
+
+    def recording(index: PatternIndex, entries: DataFrame, *rest: object) -> DataFrame:
+        counts.append(entries.count())
+        return meet(index, entries, *rest)
+
+    monkeypatch.setattr(PatternIndex, "_meet_by_shuffle", recording)
+    return counts
+
+
 @pytest.fixture
 def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     """Gives a frame's physical plan as text."""

@@ -167,6 +167,14 @@ def test_a_large_store_parses_users_once_and_salts_a_much_held_item(spark, rules
     assert rows_of(matches) == [(key, (5000,), 1, 0.9) for key in range(300)]
 
 
+def test_usage_joins_once_and_shuffles_neither_idle_nor_widely_held_items(spark, large_store, shuffled_entries):
+    users = [[1_000 + key, 1_999, *range(5_000 + 10 * key, 5_010 + 10 * key)] for key in range(600)]
+    usage = Recommender(large_store).usage(frame_of(spark, [*users, [1_999], [1_999, -1_999]], "user_key"))
+    expected = [*((1_000 + key, 1, 1, 1) for key in range(600)), (1_999, 602, 601, 1)]
+    assert rows_of(usage.where("holders > 0"), "rule_id", "holders", "matched", "won") == expected
+    assert len(shuffled_entries) == 1 and 600 <= shuffled_entries[0] < 800
+
+
 def test_fallback_to_the_most_held_available_item(spark):
     users = frame_of(spark, [[1], [2, 3], [3], [2, 3, 4], []], "user_key")
     rules = small_frame(spark, [([1], 9, 1.0), ([1], 4, 0.8)], RULE_SCHEMA)
