@@ -132,6 +132,13 @@ def test_rule_monitor(spark, feed, folder, rules):
     ]
 
 
+def test_monitoring_a_large_store_shuffles_only_rarely_held_anchors(spark, feed, folder, large_store, shuffled_entries):
+    deliveries = [[basket(key, f"1999 {5_000 + key}") for key in range(600)], [basket(600, "1500 1999 -1999")]]
+    job = feed(RuleMonitor(spark, folder, large_store), basket_lines=deliveries)
+    assert rows_of(job.weeks.read(), "rule_id", "held", "confirmed") == [(1_500, 1, 0), (1_999, 601, 1)]
+    assert 0 < max(shuffled_entries) < 30
+
+
 def test_user_answers(spark, feed, folder, rules):
     job = feed(UserAnswers(spark, folder, rules), user_lines=[[(1, "1 1"), (2, None)], [(3, "2 1")]])
     assert rows_of(job.answers.read()) == [(1, 2, 0.9), (2, 0, None), (3, 3, 0.8)]
