@@ -188,3 +188,12 @@ def test_a_refresh_remembers_earlier_purchases(spark, tmp_path):
     for item, change in [(2, (0, 2, 3)), (3, (0, 3, None))]:
         saved = SavedRecommendations(spark, str(tmp_path), rules)
         assert rows_of(saved.refresh(users, scans(spark, (item, 0, item, 1, item)))) == [change]
+
+
+def test_refreshing_from_a_large_store_shuffles_only_rare_anchors(spark, tmp_path, large_store, shuffled_entries):
+    users = frame_of(spark, [[1_999, 5_000 + key] for key in range(600)], "user_key")
+    saved = SavedRecommendations(spark, str(tmp_path), large_store)
+    saved.initialize(users)
+    changes = saved.refresh(users, scans(spark, (1, 0, 1_500, 1, 1), (2, 1, -1_999, 1, 1)))
+    assert rows_of(changes) == [(0, -1_999, -1_500), (1, -1_999, None)]
+    assert 0 < max(shuffled_entries) < 30
