@@ -10,9 +10,11 @@ import pyarrow.compute as pc
 from basketry.kernels.arrays import ranges
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A key is its part followed by this many bits. Keys that agree by chance only add a pair to those to be verified.
+_BITS_WITHIN_PART = 32
 
 
-def band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+def band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Replace each non-empty list of item ``hashes`` by its ``buckets``: one key per band of ``rows`` minima."""
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, rows), dtype=np.uint32) | 1
     for batch in batches:
@@ -21,13 +23,14 @@ def band_keys(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Itera
         starts, keys = np.cumsum(lengths) - lengths, np.zeros((bands, len(batch)), np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
             keys[band] = (keys[band] + np.minimum.reduceat(hashes * multiplier, starts)) * _MIXER
+        keys %= np.uint64(parts << _BITS_WITHIN_PART)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
         buckets = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
         yield batch.drop_columns("hashes").append_column("buckets", buckets)
 
 
 def bundle_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """From ``id, buckets`` to one row per batch and ``part``, with matching lists of ``bucket`` and ``id``.
+    """From integer ``id, buckets`` to one row per batch and ``part``: the ``gaps`` between its keys, and their ``ids``.
 
     Equal keys go to the same part, but at most three of a batch. Of more, two go there and the others go together
     to a part that depends on the batch. Both parts still see a shared key, and a crowded bucket fills neither.
@@ -39,18 +42,31 @@ def bundle_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
         firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         crowds = np.diff(firsts, append=len(keys))
         surplus = ranges(firsts[crowds > 3] + 2, crowds[crowds > 3] - 2)
-        part = keys % parts
+        part = (keys >> _BITS_WITHIN_PART) % parts
         part[surplus] = (part[surplus] + zlib.crc32(keys)) % parts
 
-        order = np.argsort(part)
+        order = np.argsort(part, kind="stable")
         used, sizes = np.unique(part, return_counts=True)
-        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (keys[order], batch["id"].take(owners[order])))
-        yield pa.record_batch([used, *lists], names=["part", "bucket", "id"])
+        cuts = np.cumsum(sizes)[:-1]
+        gaps = [_packed(np.diff(own, prepend=0)) for own in np.split(keys[order], cuts)]
+        ids = [_packed(own) for own in np.split(batch["id"].to_numpy()[owners[order]], cuts)]
+        yield pa.record_batch([used, gaps, ids], names=["part", "gaps", "ids"])
 
 
 def shared_keys(bundles: pa.Table) -> pa.Table:
     """``bucket, id`` for the keys that occur more than once in a part of `bundle_keys`."""
-    entries = pa.table({name: pc.list_flatten(bundles[name]) for name in ("bucket", "id")})
+    gaps, ids = ([_unpacked(packed) for packed in bundles[name].to_pylist()] for name in ("gaps", "ids"))
+    if not gaps:
+        return pa.schema({"bucket": pa.int64(), "id": pa.int64()}).empty_table()
+    entries = pa.table({"bucket": np.concatenate([np.cumsum(own) for own in gaps]), "id": np.concatenate(ids)})
     keys = np.sort(entries["bucket"].to_numpy())
     return entries.filter(pc.is_in(entries["bucket"], value_set=pa.array(keys[1:][keys[1:] == keys[:-1]])))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on. Bytes that agree form runs, which a shuffle compresses away."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(8, -1).T.tobytes(), "<i8")

@@ -28,7 +28,7 @@ from basketry.operators.items import item_counts
 from basketry.operators.pairs import as_side
 from basketry.plans.key_filter import KeyFilter
 from basketry.plans.lanes import dealt_out, lane_count
-from basketry.plans.lineage import materialize, materialize_table, measured, with_column_once
+from basketry.plans.lineage import materialize, materialize_compact, materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, shuffle_width, total_bytes
 
 _CROWDED = 512
@@ -75,13 +75,23 @@ def duplicate_groups(
 
 
 def _collapse(baskets: DataFrame, min_size: int, key: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets, each with its smallest key as ``id``, and ``id, copies, member`` for those that repeat."""
+    """The distinct sets, each with its smallest key as ``id``, and ``id, copies, member`` for those that repeat.
+
+    A set also has a ``number``, which is close to those of the rows around it. Only digests of the baskets are
+    shuffled at first, and the items themselves only where a digest recurs.
+    """
     members = baskets.where(F.size("items") >= max(min_size, 1))
     members = members.select(F.col(key).alias("member"), F.sort_array("items").alias("items"))
-    sets = materialize(members.groupBy("items").agg(F.min("member").alias("id"), F.count("*").alias("copies")))
-    repeated = sets.where(F.col("copies") > 1)
-    copies = KeyFilter(repeated, "items").narrow(members, "items").join(repeated, "items")
-    return sets.select("id", "items"), materialize(copies.select("id", "copies", "member"))
+    members = materialize_compact(members.withColumn("number", F.monotonically_increasing_id()))
+    members = members.withColumn("digest", F.xxhash64("items"))
+    recurring = KeyFilter(materialize_table(members.groupBy("digest").count().where(F.col("count") > 1)), "digest")
+    lone, suspects = recurring.rest(members, "digest"), recurring.narrow(members, "digest")
+
+    firsts = F.min("member").alias("id"), F.min("number").alias("number")
+    grouped = materialize(suspects.groupBy("items").agg(*firsts, F.count("*").alias("copies")))
+    copies = suspects.join(grouped.where(F.col("copies") > 1), "items")
+    sets = grouped.select("id", "number", "items").union(lone.select("member", "number", "items"))
+    return sets, materialize(copies.select("id", "copies", "member"))
 
 
 def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded: int, miss_rate: float) -> DataFrame:
@@ -93,10 +103,10 @@ def _similar_sets(sets: DataFrame, min_similarity: float, min_size: int, crowded
     facts |= {name: _signature(word) for word, name in enumerate(words)}
     if miss_rate:
         shared = _shared_bands(sets, lenient, miss_rate)
-        sets = materialize(KeyFilter(shared, "id").narrow(sets, "id").withColumns(facts))
-        entries = _with_crowds(shared, crowded)[0].join(sets.drop("items"), "id")
+        sets = materialize(KeyFilter(shared, "number").narrow(sets, "number").withColumns(facts))
+        entries = _with_crowds(shared, crowded)[0].join(sets.drop("items"), "number")
     else:
-        sets = materialize(_rare_items_first(sets).withColumns(facts))
+        sets = materialize(_rare_items_first(sets.drop("number")).withColumns(facts))
         entries = _buckets(sets, max(1, min(_MAX_DEPTH, math.ceil(min_size * lenient))), crowded)
     meetings = _pairs_in_tiles(entries, ["size", *words], crowded)
 
@@ -127,18 +137,18 @@ def _signature(word: int) -> Column:
 
 
 def _shared_bands(sets: DataFrame, similarity: float, miss_rate: float) -> DataFrame:
-    """``bucket, id`` for every band in which a set is not alone."""
-    n_sets, key = sets.count(), dict(sets.dtypes)["id"]
+    """``bucket, number`` for every band in which a set is not alone."""
+    n_sets = sets.count()
     rows = max(1, round(math.log(n_sets + 1) / -math.log(similarity * _SHARE_OF_THRESHOLD_BY_CHANCE)))
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows)))
     parts = lane_count(sets.sparkSession, n_sets * bands, _KEYS_PER_PART)
-    hashed = sets.select("id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    hashed = sets.select("number", F.transform("items", lambda item: F.xxhash64(item))).toDF("id", "hashes")
     bundles = hashed.mapInArrow(
-        lambda batches: bundle_keys(band_keys(batches, bands, rows), parts),
-        f"part bigint, bucket array<bigint>, id array<{key}>",
+        lambda batches: bundle_keys(band_keys(batches, bands, rows, parts), parts),
+        "part bigint, gaps binary, ids binary",
     )
     in_parts = dealt_out(bundles, [], ["part"], F.col("part"), parts)
-    return materialize_table(in_parts.applyInArrow(shared_keys, f"bucket bigint, id {key}"))
+    return materialize_table(in_parts.applyInArrow(shared_keys, "bucket bigint, id bigint").toDF("bucket", "number"))
 
 
 def _with_crowds(entries: DataFrame, crowded: int) -> tuple[DataFrame, bool]:

@@ -28,13 +28,20 @@ class KeyFilter:
 
     def narrow(self, frame: DataFrame, column: str) -> DataFrame:
         """All rows whose value is among the keys, and some others: few, unless the filter may not be broadcast."""
+        return self._probe(frame, column, "left_semi") if fits_broadcast(frame.sparkSession, self._size) else frame
+
+    def rest(self, frame: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows that `narrow` drops."""
         if not fits_broadcast(frame.sparkSession, self._size):
-            return frame
+            return frame.limit(0)
+        return self._probe(frame, column, "left_anti")
+
+    def _probe(self, frame: DataFrame, column: str, how: str) -> DataFrame:
         key = F.col(column) if frame.schema[column].dataType == self._type else F.col(column).try_cast(self._type)
         hashed = with_column_once(frame, "_hash", F.xxhash64(key))
         word, bits = self._place(F.col("_hash"))
         is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-        return hashed.join(F.broadcast(self._words), is_set, "left_semi").drop("_hash")
+        return hashed.join(F.broadcast(self._words), is_set, how).drop("_hash")
 
     def _place(self, hashed: Column) -> tuple[Column, Column]:
         """A key's word and its bits in that word. Six bits of the hash choose each bit, and the rest the word."""

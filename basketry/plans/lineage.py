@@ -36,17 +36,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
+def materialize_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame now and continue from a Parquet copy of it.
 
     Meant for loops. A checkpoint inherits its plan's size estimate, which every join multiplies, whereas a table
     gives the next iteration its true size.
     """
     path = scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_compact(frame: DataFrame) -> DataFrame:
+    """`materialize_table` for bulky rows such as item lists, which are worth a stronger compression."""
+    return materialize_table(frame, "zstd")
+
+
 def measured(
     frame: DataFrame, action: Callable[[DataFrame], Result] = materialize, **metrics: Column
 ) -> tuple[Result, dict[str, Any]]:

@@ -164,3 +164,33 @@ def test_pairs_reach_all_copies_although_lone_baskets_are_not_joined(spark, join
     found = near_duplicate_pairs(frame_of(spark, baskets), 0.8, miss_rate=0.01)
     assert rows_of(found) == similar_pairs(baskets, 0.8, 1)
     assert joined_ids == {0, 200}
+
+
+def test_only_baskets_that_may_have_a_duplicate_are_grouped_by_their_items(spark, monkeypatch):
+    sizes, materialize = [], duplicates.materialize
+
+    def recording(frame):
+        stored = materialize(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(duplicates, "materialize", recording)
+    baskets = [*unrelated_baskets(200), list(range(29)), *unrelated_baskets(2)]
+    found = near_duplicate_pairs(frame_of(spark, baskets), 0.8, miss_rate=0.01)
+    assert rows_of(found) == similar_pairs(baskets, 0.8, 1)
+    assert 0 < max(sizes) < 20
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_near_duplicates_may_have_text_keys(spark):
+    baskets = frame_of(spark, [*unrelated_baskets(3), list(range(29)), list(range(30))])
+    found = near_duplicate_pairs(baskets.selectExpr("string(basket_id) AS basket_id", "items"), 0.8, miss_rate=0.01)
+    assert rows_of(found) == [("0", "3", 29 / 30), ("0", "4", 1.0), ("3", "4", 29 / 30)]
+
+
+@pytest.mark.parametrize("parts", [10, 1_000])
+def test_a_band_key_and_its_owner_compress_to_under_six_bytes(parts):
+    hashes = np.random.default_rng(14).integers(1 << 62, size=(10_000, 5)).tolist()
+    keys = minhash.band_keys(iter([pa.record_batch({"id": range(10_000), "hashes": hashes})]), 50, 2, parts)
+    (bundles,) = minhash.bundle_keys(keys, parts)
+    assert len(pa.compress(bundles.serialize(), "lz4")) < 6 * 50 * 10_000
