@@ -8,6 +8,7 @@ Patterns are broadcast if their measured size allows. Otherwise those with a com
 are shuffled, or all are if even those are too many. Room left in the broadcast goes to the patterns whose anchors are
 most widely held, as their meetings grow with holders times patterns. Most held items anchor no pattern at all, and a
 filter keeps them out of the shuffle. In it, an item gets a salt if many patterns or many holders have it.
+Where it is known which items a meeting asks about, a second filter keeps the rest of the holder's list out as well.
 """
 
 from functools import cached_property
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.sets import Item, array_literal, is_among, item_mask, item_type
 from basketry.plans.key_filter import KeyFilter
-from basketry.plans.lineage import materialize_table, measured, with_column_once
+from basketry.plans.lineage import materialize_compact, materialize_table, measured, with_column_once
 from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
 
 _COMMON_ITEMS = 256
@@ -31,13 +32,17 @@ _HOLDS_UNMASKED = """size(_unmasked) = 0 OR array_contains(items, get(_unmasked,
 
 
 class PatternIndex:
-    """Patterns prepared for any number of containment joins. ``required`` names their list of distinct items."""
+    """Patterns prepared for any number of containment joins. ``required`` names their list of distinct items.
 
-    def __init__(self, patterns: DataFrame, required: str):
+    ``tested`` names one more item of each pattern, such as a rule's consequent, if that is all that callers look for
+    in a holder's ``items``. A join may then cut those lists short.
+    """
+
+    def __init__(self, patterns: DataFrame, required: str, tested: str | None = None):
         size, shortest = total_bytes(patterns), F.min(F.size(required))
         self.patterns, seen = measured(patterns, rows=F.count("*"), size=size, shortest=shortest)
         self.rows, self._size, self._has_empty = seen["rows"], seen["size"], seen["shortest"] == 0
-        self._item_type = item_type(patterns, required)
+        self._item_type, self._tested = item_type(patterns, required), tested
 
         uses = self.patterns.select(F.explode(required).alias("item")).groupBy("item").count()
         self.common_items = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
@@ -57,15 +62,22 @@ class PatternIndex:
         """The patterns as the small side of a further join."""
         return broadcast_if_small(self.patterns, self._size)
 
-    def join(self, holders: DataFrame, key: str, condition: Column | None = None, outer: bool = False) -> DataFrame:
+    def join(
+        self, holders: DataFrame, key: str, condition: Column | None = None, outer: bool = False, stored: bool = False
+    ) -> DataFrame:
         """The columns of both sides, once for each holder and pattern that lies within its ``items``.
 
         ``key`` identifies a holder, and the sides share no column name. ``condition`` must hold as well. With
         ``outer``, every holder appears at least once, and may have any number of rows with a null pattern.
+        ``stored`` says that the holders come straight from a table, so that they need no copy to be read repeatedly.
         """
         columns = holders.columns + self.patterns.columns
         if self._shuffled is not None:
-            holders, seen = measured(holders, materialize_table, entries=F.sum(F.array_size("items")))
+            size = F.sum(F.array_size("items"))
+            if stored:
+                seen = holders.agg(size.alias("entries")).first()
+            else:
+                holders, seen = measured(holders, materialize_compact, entries=size)
         masked = self._with_mask(holders, "items", "_held").drop("_masked")
         anchors = F.array_append("items", F.lit(None)) if self._has_empty else F.col("items")
         entries = masked.withColumn("_item", F.explode_outer(anchors))
@@ -79,8 +91,21 @@ class PatternIndex:
         matches = entries.join(F.broadcast(copied), meets & holds, how)
         # A holder's list travels once, to its surviving candidates, and not with each of its entries.
         candidates = self._meet_by_shuffle(remaining, reach, seen["entries"] or 0, key, meets)
-        candidates = candidates.join(holders.select(key, "items"), key)
-        return matches.select(columns).union(candidates.where(holds).select(columns))
+        candidates = candidates.select(*(name for name in columns if name != "items"), "_unmasked")
+        return matches.select(columns).union(self._with_items(candidates, holders, key).where(holds).select(columns))
+
+    def _with_items(self, candidates: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+        """Add the holder's ``items``: all, or at least those that its candidates have unmasked or as tested item."""
+        if self._tested is None:
+            return candidates.join(holders.select(key, "items"), key)
+        candidates = materialize_compact(candidates)
+        question = F.xxhash64(key, F.col("_item").try_cast(item_type(holders))).alias("_question")
+        asked = candidates.select(key, F.explode(F.array_append("_unmasked", F.col(self._tested))).alias("_item"))
+        held = holders.select(key, F.explode("items").alias("_item")).select(key, "_item", question)
+        held = KeyFilter(asked.select(question), "_question").narrow(held, "_question")
+        lists = held.groupBy(F.col(key).alias("_holder")).agg(F.collect_list("_item").alias("items"))
+        answered = candidates.join(lists, F.col(key).eqNullSafe(F.col("_holder")), "left")
+        return answered.withColumn("items", F.coalesce("items", F.array()))
 
     @cached_property
     def _shuffled_anchors(self) -> tuple[DataFrame, KeyFilter]:

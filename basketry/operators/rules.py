@@ -10,7 +10,7 @@ from basketry.functions.thresholds import DEFAULT_MIN_CONFIDENCE, check_fraction
 from basketry.operators.containment import PatternIndex
 from basketry.operators.itemsets import single_items, with_antecedent_freq
 from basketry.operators.parsing import fail_on_any
-from basketry.plans.lineage import materialize
+from basketry.plans.lineage import materialize, materialize_compact
 from basketry.plans.ordering import top_per_group, with_position
 
 RULE_SIDES = ["antecedent", "consequent"]
@@ -112,17 +112,20 @@ class RuleChecker:
     def __init__(self, rules: DataFrame):
         rules = materialize(rules)
         sides = rules.select(RULE_SIDES).distinct().withColumn("sides", F.monotonically_increasing_id())
-        self._index = PatternIndex(sides, "antecedent")
-        self._rules = rules.join(self._index.lookup(), RULE_SIDES)
+        self._index = PatternIndex(sides, "antecedent", tested="consequent")
+        self._rules = materialize_compact(rules.join(self._index.lookup(), RULE_SIDES))
 
-    def evidence(self, baskets: DataFrame, key: str = "basket_id", by: Sequence[str] = ()) -> DataFrame:
+    def evidence(
+        self, baskets: DataFrame, key: str = "basket_id", by: Sequence[str] = (), stored: bool = False
+    ) -> DataFrame:
         """The rules with the baskets that ``held`` their antecedent, and those that ``confirmed`` them.
 
         With ``by`` there is a row for each group of baskets in which a rule applies; without, one for every rule.
+        ``stored`` says that the baskets come straight from a table, and need no copy.
         """
         is_confirmed = F.array_contains("items", F.col("consequent"))
         counts = (
-            self._index.join(baskets.select(key, *by, "items"), key)
+            self._index.join(baskets.select(key, *by, "items"), key, stored=stored)
             .groupBy("sides", *by)
             .agg(F.count("*").alias("held"), F.count_if(is_confirmed).alias("confirmed"))
         )

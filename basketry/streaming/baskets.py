@@ -175,7 +175,7 @@ class RuleMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         keys = ["rule_id", "week_start"]
-        counts = self._checker.evidence(batch, by=["week_start"]).select(*keys, "held", "confirmed")
+        counts = self._checker.evidence(batch, by=["week_start"], stored=True).select(*keys, "held", "confirmed")
         if version:
             new = materialize(counts)
             earlier = self.weeks.read(before=version, among=new.select(keys))

@@ -90,6 +90,20 @@ def shuffled_entries(monkeypatch: pytest.MonkeyPatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def joined_lists(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """For each match that a containment join of rules has made so far, the length of the item list that came along."""
+    lengths, join = [], PatternIndex.join
+
+    def recording(index: PatternIndex, *arguments: object, **options: object) -> DataFrame:
+        matches = join(index, *arguments, **options)
+        lengths.extend(len(row["items"]) for row in matches.dropna(subset="consequent").collect())
+        return matches
+
+    monkeypatch.setattr(PatternIndex, "join", recording)
+    return lengths
+
+
 @pytest.fixture
 def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     """Gives a frame's physical plan as text."""

@@ -139,6 +139,16 @@ def test_monitoring_a_large_store_shuffles_only_rarely_held_anchors(spark, feed,
     assert 0 < max(shuffled_entries) < 30
 
 
+def test_monitoring_a_large_store_fetches_only_the_items_in_question(spark, feed, folder, large_store, joined_lists):
+    longer = small_frame(spark, [(3_000, [7_001, 7_002], 7_003, 0.9)], SCHEMAS["stored_rules"])
+    others = " ".join(map(str, range(5_000, 5_200)))
+    lines = ["1500", "1500 -1500", "7001", "7002 7003", "7001 7002", "7001 7002 7003"]
+    deliveries = [[basket(key, f"{line} {others}") for key, line in enumerate(lines)]]
+    job = feed(RuleMonitor(spark, folder, large_store.union(longer)), basket_lines=deliveries)
+    assert rows_of(job.weeks.read(), "rule_id", "held", "confirmed") == [(1_500, 2, 1), (3_000, 2, 1)]
+    assert 0 < max(joined_lists) < 20
+
+
 def test_user_answers(spark, feed, folder, rules):
     job = feed(UserAnswers(spark, folder, rules), user_lines=[[(1, "1 1"), (2, None)], [(3, "2 1")]])
     assert rows_of(job.answers.read()) == [(1, 2, 0.9), (2, 0, None), (3, 3, 0.8)]
