@@ -11,6 +11,7 @@ from basketry.operators.purchases import purchases
 from basketry.operators.recommend import Recommender
 from basketry.operators.rules import RULE_COLUMNS, RULE_SIDES, strongest_rules, valid_rules, validate_rules
 from basketry.plans.lineage import counted, materialize
+from basketry.plans.sizing import as_lookup
 from basketry.sources.files import Location, digest
 from basketry.sources.tables import write_table
 from basketry.sources.versioned import KeyedTable
@@ -90,9 +91,10 @@ class SavedRecommendations:
         What a user bought is remembered, so ``scans`` need hold only what is new since the last refresh. Only items
         that some rule mentions are kept, which bounds the list of a very busy account.
         """
-        relevant = purchases(scans, with_user=True).join(self._recommender.items(), "item", "left_semi")
-        bought, version = materialize(to_baskets(relevant, ["user_key"], "item")), self._bought.next_version()
+        relevant = purchases(scans, with_user=True).join(as_lookup(self._recommender.items()), "item", "left_semi")
+        bought, version = to_baskets(relevant, ["user_key"], "item"), self._bought.next_version()
         if version:
+            bought = materialize(bought)
             earlier = self._bought.read(among=bought.select("user_key")).toDF("user_key", "earlier")
             items = F.array_union(F.coalesce("earlier", "items"), "items").alias("items")
             bought = bought.join(earlier, "user_key", "left").select("user_key", items)

@@ -41,7 +41,7 @@ class Recommender:
         self._min_lanes = min_lanes
         self._rules = rules.select([name for name in ("rule_id", *RULE_COLUMNS, *carried) if name in rules.columns])
         ranked = with_sort_key(strongest_rules(self._rules), rule_priority(self._rules), "priority")
-        self._index = PatternIndex(ranked, "antecedent")
+        self._index = PatternIndex(ranked, "antecedent", tested="consequent")
         self._sparse, self._dense, self._dense_items, self._n_dense = self._index, None, [], 0
         if self._index.rows > _DENSE_RULES_WORTH_BITMAPS:
             self._split_off_dense_rules()
@@ -112,7 +112,8 @@ class Recommender:
         is_dense = F.size(elements_among("sides", self._dense_items)) == F.size("sides")
         dense, self._n_dense = counted(rules.where(is_dense).select("priority", *self._rules.columns))
         if self._n_dense > _DENSE_RULES_WORTH_BITMAPS:
-            self._dense, self._sparse = dense, PatternIndex(rules.where(~is_dense).drop("sides"), "antecedent")
+            sparse = rules.where(~is_dense).drop("sides")
+            self._dense, self._sparse = dense, PatternIndex(sparse, "antecedent", tested="consequent")
 
     def _contenders(self, users: DataFrame, key: str, k: int | None = 1, subsets: Sequence[Column] = ()) -> DataFrame:
         """At least one row per user. Among them are the best matches for their first ``k`` items, in each subset."""

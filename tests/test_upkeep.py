@@ -197,3 +197,14 @@ def test_refreshing_from_a_large_store_shuffles_only_rare_anchors(spark, tmp_pat
     changes = saved.refresh(users, scans(spark, (1, 0, 1_500, 1, 1), (2, 1, -1_999, 1, 1)))
     assert rows_of(changes) == [(0, -1_999, -1_500), (1, -1_999, None)]
     assert 0 < max(shuffled_entries) < 30
+
+
+def test_refreshing_from_a_large_store_fetches_only_the_items_in_question(spark, tmp_path, large_store, joined_lists):
+    held = [[1_500], [1_500, -1_500], [1_600], []]
+    users = frame_of(spark, [[*items, *range(5_000, 5_200)] for items in held], "user_key", "int")
+    saved = SavedRecommendations(spark, str(tmp_path), large_store)
+    saved.initialize(users)
+    assert rows_of(saved.table.read()) == [(0, -1_500), (1, None), (2, -1_600), (3, None)]
+    changes = saved.refresh(users, scans(spark, (1, 0, -1_500, 1, 1), (2, 2, -1_500, 1, 1), (3, 3, 1_700, 1, 1)))
+    assert rows_of(changes) == [(0, -1_500, None), (3, None, -1_700)]
+    assert joined_lists and max(joined_lists) < 20
