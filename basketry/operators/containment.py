@@ -12,6 +12,7 @@ Where it is known which items a meeting asks about, a second filter keeps the re
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from basketry.functions.sets import Item, array_literal, is_among, item_mask, item_type
 from basketry.plans.key_filter import KeyFilter
 from basketry.plans.lineage import materialize_compact, materialize_table, measured, with_column_once
-from basketry.plans.sizing import broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
+from basketry.plans.sizing import as_lookup, broadcast_if_small, fits_broadcast, shuffle_width, total_bytes
 
 _COMMON_ITEMS = 256
 _MASKED_ITEMS = 64
@@ -31,36 +32,37 @@ _HOLDS_UNMASKED = """size(_unmasked) = 0 OR array_contains(items, get(_unmasked,
     AND (size(_unmasked) = 1 OR size(array_except(_unmasked, items)) = 0)"""
 
 
+class _Filing(NamedTuple):
+    """The patterns that every join broadcasts, and those that it may have to shuffle."""
+
+    broadcast: DataFrame
+    broadcast_size: int
+    shuffled: DataFrame | None = None
+    shuffles_common: bool = False
+
+
 class PatternIndex:
     """Patterns prepared for any number of containment joins. ``required`` names their list of distinct items.
 
     ``tested`` names one more item of each pattern, such as a rule's consequent, if that is all that callers look for
-    in a holder's ``items``. A join may then cut those lists short.
+    in a holder's ``items``. A join may then cut those lists short, and leaves out the ``required`` ones.
     """
 
     def __init__(self, patterns: DataFrame, required: str, tested: str | None = None):
         size, shortest = total_bytes(patterns), F.min(F.size(required))
         self.patterns, seen = measured(patterns, rows=F.count("*"), size=size, shortest=shortest)
         self.rows, self._size, self._has_empty = seen["rows"], seen["size"], seen["shortest"] == 0
-        self._item_type, self._tested = item_type(patterns, required), tested
+        self._required, self._item_type, self._tested = required, item_type(patterns, required), tested
 
-        uses = self.patterns.select(F.explode(required).alias("item")).groupBy("item").count()
-        self.common_items = [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
-
-        filed, spark = self._file_by_anchor(required), patterns.sparkSession
-        is_hot = _is_null_or_among("_anchor", self.common_items)
-        self._hot_size = 0
-        if fits_broadcast(spark, self._size):
-            self._broadcast, self._shuffled, self._shuffles_common = filed, None, False
-        elif fits_broadcast(spark, hot_size := filed.where(is_hot).agg(size).first()[0]):
-            self._broadcast, self._shuffled, self._shuffles_common = filed.where(is_hot), filed.where(~is_hot), False
-            self._hot_size = hot_size
-        else:
-            self._broadcast, self._shuffled, self._shuffles_common = filed.limit(0), filed, True
+    @cached_property
+    def common_items(self) -> list[Item]:
+        """The items that patterns require most often, the commonest first."""
+        uses = self.patterns.select(F.explode(self._required).alias("item")).groupBy("item").count()
+        return [row.item for row in uses.orderBy(F.desc("count"), "item").take(_COMMON_ITEMS)]
 
-    def lookup(self) -> DataFrame:
-        """The patterns as the small side of a further join."""
-        return broadcast_if_small(self.patterns, self._size)
+    def lookup(self, only: Column | None = None) -> DataFrame:
+        """The patterns, or ``only`` those that meet a condition, as the small side of a further join."""
+        return broadcast_if_small(self.patterns, self._size) if only is None else as_lookup(self.patterns.where(only))
 
     def join(
         self, holders: DataFrame, key: str, condition: Column | None = None, outer: bool = False, stored: bool = False
@@ -71,8 +73,9 @@ class PatternIndex:
         ``outer``, every holder appears at least once, and may have any number of rows with a null pattern.
         ``stored`` says that the holders come straight from a table, so that they need no copy to be read repeatedly.
         """
-        columns = holders.columns + self.patterns.columns
-        if self._shuffled is not None:
+        shown = self.patterns if self._tested is None else self.patterns.drop(self._required)
+        columns = holders.columns + shown.columns
+        if self._filing.shuffled is not None:
             size = F.sum(F.array_size("items"))
             if stored:
                 seen = holders.agg(size.alias("entries")).first()
@@ -85,8 +88,8 @@ class PatternIndex:
         meets = F.expr(f"_item {'<=>' if self._has_empty else '='} _anchor AND _needed & ~_held = 0")
         holds = F.expr(_HOLDS_UNMASKED) if condition is None else F.expr(_HOLDS_UNMASKED) & condition
         how = "left" if outer else "inner"
-        if self._shuffled is None:
-            return entries.join(F.broadcast(self._broadcast), meets & holds, how).select(columns)
+        if self._filing.shuffled is None:
+            return entries.join(F.broadcast(self._filing.broadcast), meets & holds, how).select(columns)
         copied, remaining, reach = self._divide(entries.drop("items"))
         matches = entries.join(F.broadcast(copied), meets & holds, how)
         # A holder's list travels once, to its surviving candidates, and not with each of its entries.
@@ -107,17 +110,28 @@ class PatternIndex:
         answered = candidates.join(lists, F.col(key).eqNullSafe(F.col("_holder")), "left")
         return answered.withColumn("items", F.coalesce("items", F.array()))
 
+    @cached_property
+    def _filing(self) -> _Filing:
+        """Patterns that are too many to broadcast are read several times by each join, so they are stored as filed."""
+        filed, spark = self._file_by_anchor(self._required), self.patterns.sparkSession
+        if fits_broadcast(spark, self._size):
+            return _Filing(filed, self._size)
+        filed, is_hot = materialize_table(filed), _is_null_or_among("_anchor", self.common_items)
+        if fits_broadcast(spark, hot_size := filed.where(is_hot).agg(total_bytes(self.patterns)).first()[0]):
+            return _Filing(filed.where(is_hot), hot_size, filed.where(~is_hot))
+        return _Filing(filed.limit(0), 0, filed, shuffles_common=True)
+
     @cached_property
     def _shuffled_anchors(self) -> tuple[DataFrame, KeyFilter]:
         """Each ``_item`` that anchors shuffled patterns with their ``size``, and a filter of these items."""
-        by_anchor = self._shuffled.groupBy(F.col("_anchor").alias("_item"))
+        by_anchor = self._filing.shuffled.groupBy(F.col("_anchor").alias("_item"))
         sizes = materialize_table(by_anchor.agg(total_bytes(self.patterns).alias("size")))
         return sizes, KeyFilter(sizes, "_item")
 
     def _divide(self, entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The patterns to broadcast, the entries that still need the shuffle, and the ``count`` of these per item."""
         sizes, anchors = self._shuffled_anchors
-        if not self._shuffles_common:
+        if not self._filing.shuffles_common:
             entries = entries.where(~_is_null_or_among("_item", self.common_items))
         entries = anchors.narrow(entries, "_item")
         reach = materialize_table(entries.dropna(subset="_item").groupBy("_item").count())
@@ -125,14 +139,15 @@ class PatternIndex:
         # Items fall in classes by powers of two of their holders, and the highest classes that fit are broadcast.
         wide = reach.where(F.col("count") >= _HOLDERS_WORTH_A_BROADCAST)
         level, size = F.floor(F.log2("count")), total_bytes(wide) + F.coalesce(F.sum("size"), F.lit(0))
-        levels, used = [], self._hot_size
+        levels, used = [], self._filing.broadcast_size
         for number, needed in sorted(wide.join(sizes, "_item", "left").groupBy(level).agg(size).collect())[::-1]:
             if fits_broadcast(entries.sparkSession, used + needed):
                 levels, used = [*levels, number], used + needed
         if not levels:
-            return self._broadcast, entries, reach
+            return self._filing.broadcast, entries, reach
         items = F.broadcast(wide.where(level.isin(levels)).select("_item"))
-        copied = self._broadcast.unionByName(self._shuffled.join(items.toDF("_anchor"), "_anchor", "left_semi"))
+        widely_held = self._filing.shuffled.join(items.toDF("_anchor"), "_anchor", "left_semi")
+        copied = self._filing.broadcast.unionByName(widely_held)
         return copied, entries.join(items, "_item", "left_anti"), reach.join(items, "_item", "left_anti")
 
     def _file_by_anchor(self, required: str) -> DataFrame:
@@ -156,13 +171,13 @@ class PatternIndex:
         """An item is much held if it alone would fill a task, so there are no more such items than tasks."""
         tasks = shuffle_width(entries.sparkSession)
         much_held = reach.where(F.col("count") > max(n_entries / tasks, _HOLDERS_WORTH_A_SALT))
-        hot = [item for item, _ in much_held.collect()] + (self.common_items if self._shuffles_common else [])
-        if not hot and not self._shuffles_common:
-            return entries.join(self._shuffled, meets)
+        hot = [item for item, _ in much_held.collect()] + (self.common_items if self._filing.shuffles_common else [])
+        if not hot and not self._filing.shuffles_common:
+            return entries.join(self._filing.shuffled, meets)
 
         salts = min(tasks, _MAX_SALTS)
         last_salt = F.when(_is_null_or_among("_anchor", hot), salts - 1).otherwise(0)
-        patterns = self._shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        patterns = self._filing.shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         own_salt = F.when(_is_null_or_among("_item", hot), F.pmod(F.hash(key), F.lit(salts))).otherwise(0)
         return entries.join(patterns, meets & (own_salt == F.col("_salt")))
 

@@ -110,10 +110,14 @@ class RuleChecker:
     """Counts how often rules apply and hold in any number of basket tables. Copies of a rule are counted once."""
 
     def __init__(self, rules: DataFrame):
-        rules = materialize(rules)
-        sides = rules.select(RULE_SIDES).distinct().withColumn("sides", F.monotonically_increasing_id())
+        # A rule's own number stands for its sides. Shared sides get a negative one, so only those are joined back.
+        rules = materialize(rules.dropna(subset=RULE_SIDES).withColumn("sides", F.monotonically_increasing_id()))
+        number = F.when(F.count("*") == 1, F.min("sides")).otherwise(-1 - F.min("sides"))
+        sides = rules.groupBy(RULE_SIDES).agg(number.alias("sides"))
         self._index = PatternIndex(sides, "antecedent", tested="consequent")
-        self._rules = materialize_compact(rules.join(self._index.lookup(), RULE_SIDES))
+        shared = self._index.lookup(only=F.col("sides") < 0).withColumnRenamed("sides", "_shared")
+        numbered = rules.join(shared, RULE_SIDES, "left").withColumn("sides", F.coalesce("_shared", "sides"))
+        self._rules = materialize_compact(numbered.drop("_shared"))
 
     def evidence(
         self, baskets: DataFrame, key: str = "basket_id", by: Sequence[str] = (), stored: bool = False
