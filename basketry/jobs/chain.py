@@ -7,7 +7,8 @@ The input folder may be a wildcard such as ``in/2025-*``. Rows that a stage cann
 with its reason, and lines also with their file and line number.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.jobs.stages import JobOptions, Stage, StageReport, run_stages
 from basketry.operators.itemsets import canonical_itemsets, itemset_faults, rarest_item_first
@@ -15,6 +16,7 @@ from basketry.operators.mining import frequent_itemsets
 from basketry.operators.parsing import fail_on_any, line_faults, parse_baskets, parse_users
 from basketry.operators.recommend import Recommender
 from basketry.operators.rules import association_rules, valid_rules, validate_rules
+from basketry.plans.lineage import counted
 from basketry.sources.stores import load_itemsets, load_rules, save_itemsets, save_rules
 from basketry.sources.tables import write_table
 from basketry.sources.text import (
@@ -92,9 +94,10 @@ def _rule_stage(spark: SparkSession, itemset_store: str, work_dir: str, options:
     store, quarantine = f"{work_dir}/{RULE_STORE}", f"{work_dir}/{QUARANTINE}/itemsets"
 
     def work() -> tuple[int, int]:
-        stored = load_itemsets(spark, itemset_store)
-        bad = _set_aside(itemset_faults(stored), "itemset", quarantine, options)
-        rules = association_rules(canonical_itemsets(stored), options.min_confidence)
+        stored = _CountedStore(load_itemsets(spark, itemset_store))
+        itemsets, n_itemsets = counted(canonical_itemsets(stored.rows))
+        bad = _set_aside(itemset_faults(stored.suspects(n_itemsets)), "itemset", quarantine, options)
+        rules = association_rules(itemsets, options.min_confidence)
         return save_rules(rules, store, options.may_replace), bad
 
     parameters = {"min_confidence": options.min_confidence, "strict": options.strict}
@@ -109,12 +112,14 @@ def _recommendation_stage(
     bad_rules, bad_users = (f"{work_dir}/{QUARANTINE}/{name}" for name in ("rules", "users"))
 
     def work() -> tuple[int, int]:
-        stored, lines = load_rules(spark, rule_store), read_located_lines(spark, user_file)
-        bad = _set_aside(validate_rules(stored), "rule", bad_rules, options)
+        stored, tasks = _CountedStore(load_rules(spark, rule_store)), options.match_partitions
+        recommender = Recommender(valid_rules(stored.rows), min_lanes=tasks)
+        bad = _set_aside(validate_rules(stored.suspects(recommender.n_rules)), "rule", bad_rules, options)
+        lines = read_located_lines(spark, user_file)
         bad += _set_aside(line_faults(lines, allow_repeats=True), "user line", bad_users, options)
-        lines, tasks = lines.select("position", "line"), options.match_partitions
+        lines = lines.select("position", "line")
         users = parse_users(lines.repartition(tasks, "position") if tasks else lines).drop("well_formed")
-        answers = Recommender(valid_rules(stored), min_lanes=tasks).recommend(users, key="position")
+        answers = recommender.recommend(users, key="position")
         write_table(answers, table, options.may_replace)
         answers = spark.read.schema(answers.schema).parquet(table)
         return export_recommendations(answers, export, "position", options.may_replace), bad
@@ -123,6 +128,19 @@ def _recommendation_stage(
     return Stage("recommendations", inputs, outputs, {"strict": options.strict}, work)
 
 
+class _CountedStore:
+    """A store whose ``rows`` are counted as a stage reads them, so that a sound one needs no scan for faults."""
+
+    def __init__(self, stored: DataFrame):
+        self._stored, self._seen = stored, Observation()
+        self.rows = stored.observe(self._seen, F.count("*").alias("rows"))
+
+    def suspects(self, kept: int) -> DataFrame:
+        """What is left to examine once an action has read ``rows`` and ``kept`` so many as sound: all or nothing."""
+        # If no row is kept, Spark drops the scan from the final plan, and its count with it.
+        return self._stored.limit(0) if kept and kept == self._seen.get["rows"] else self._stored
+
+
 def _set_aside(faults: DataFrame, what: str, path: str, options: JobOptions) -> int:
     if options.strict:
         fail_on_any(faults, what)

@@ -46,6 +46,11 @@ class Recommender:
         if self._index.rows > _DENSE_RULES_WORTH_BITMAPS:
             self._split_off_dense_rules()
 
+    @property
+    def n_rules(self) -> int:
+        """The number of rules, in which those with the same sides count once."""
+        return self._index.rows
+
     def items(self) -> DataFrame:
         """Every ``item`` that a rule mentions. No other item affects a recommendation."""
         return self._index.patterns.select(F.explode(_both_sides()).alias("item")).distinct()
@@ -109,18 +114,27 @@ class Recommender:
         rules = self._index.patterns.withColumn("sides", _both_sides())
         mentions = rules.select(F.explode("sides").alias("item")).groupBy("item").count()
         self._dense_items = [row.item for row in mentions.orderBy(F.desc("count"), "item").take(_DENSE_ITEMS)]
-        is_dense = F.size(elements_among("sides", self._dense_items)) == F.size("sides")
-        dense, self._n_dense = counted(rules.where(is_dense).select("priority", *self._rules.columns))
+        columns = ["priority", *self._rules.columns]
+        if len(self._dense_items) < _DENSE_ITEMS:
+            # No item is left over, so all rules are dense and need neither a test nor a copy.
+            dense, self._n_dense, sparse = rules.select(columns), self.n_rules, rules.limit(0)
+        else:
+            is_dense = F.size(elements_among("sides", self._dense_items)) == F.size("sides")
+            dense, self._n_dense = counted(rules.where(is_dense).select(columns))
+            sparse = rules.where(~is_dense)
         if self._n_dense > _DENSE_RULES_WORTH_BITMAPS:
-            sparse = rules.where(~is_dense).drop("sides")
-            self._dense, self._sparse = dense, PatternIndex(sparse, "antecedent", tested="consequent")
+            self._dense, self._sparse = dense, PatternIndex(sparse.drop("sides"), "antecedent", tested="consequent")
+
+    def _sparse_matches(self, users: DataFrame, key: str) -> DataFrame:
+        return self._sparse.join(users, key, _lacks_consequent(), outer=True).drop("items")
 
     def _contenders(self, users: DataFrame, key: str, k: int | None = 1, subsets: Sequence[Column] = ()) -> DataFrame:
         """At least one row per user. Among them are the best matches for their first ``k`` items, in each subset."""
-        matches = self._sparse.join(users, key, _lacks_consequent(), outer=True).drop("items", "antecedent")
         if self._dense is None:
-            return matches
+            return self._sparse_matches(users, key)
         relevant, n_users = counted(users.withColumn("items", elements_among("items", self._dense_items)))
+        # Without sparse rules the join only lists the users, for which they need not be computed again.
+        matches = self._sparse_matches(users if self._sparse.rows else relevant, key)
         lanes = lane_count(users.sparkSession, n_users, _USERS_PER_LANE, self._min_lanes)
         firsts_among = partial(
             apply_in_lanes,

@@ -34,7 +34,8 @@ def read_located_lines(
 
     Spark hands out file splits by size rather than by name, but reads each from start to end. So lines are
     numbered as they come, and every split is then shifted to where it belongs, without shuffling them. That takes
-    one row per split, which is no more than planning the scan needs. ``store`` materializes all rows in between.
+    one row per split, which is no more than planning the scan needs. ``store`` materializes the rows in between,
+    and may leave out any but the first and the last of a split.
     """
     lines = store(
         spark.read.text(path).select(
@@ -44,7 +45,7 @@ def read_located_lines(
             F.col("value").alias("line"),
         )
     )
-    splits = lines.groupBy(_SPLIT).agg(F.min("arrival"), F.count("*")).collect()
+    splits = lines.groupBy(_SPLIT).agg(F.min("arrival"), F.max("arrival") - F.min("arrival") + 1).collect()
     shifts, read_of_file, read_in_all = [], Counter(), 0
     for file, start, first, size in sorted(splits, key=lambda split: (unquote(split.file), split.split_start)):
         shifts.append((file, start, read_in_all - first, read_of_file[file] + 1 - first))
@@ -57,9 +58,15 @@ def read_located_lines(
 
 
 def read_line_faults(spark: SparkSession, path: str, allow_repeats: bool = False) -> DataFrame:
-    """The `line_faults` of a path, each with its place. The texts of sound lines are not stored on the way."""
-    located = read_located_lines(spark, path, lambda lines: materialize_table(only_faulty_texts(lines, allow_repeats)))
-    return line_faults(located.dropna(subset="line"), allow_repeats)
+    """The `line_faults` of a path, each with its place. Of a split's sound lines, just two places are stored."""
+
+    def store(lines: DataFrame) -> DataFrame:
+        own_group = F.when(F.col("line").isNotNull(), F.col("arrival")).alias("fault")
+        ends = F.array_distinct(F.array(F.min("arrival"), F.max("arrival"))).alias("ends")
+        groups = only_faulty_texts(lines, allow_repeats).groupBy(*_SPLIT, own_group, "line").agg(ends)
+        return materialize_table(groups.select(*_SPLIT, F.explode("ends").alias("arrival"), "line"))
+
+    return line_faults(read_located_lines(spark, path, store).dropna(subset="line"), allow_repeats)
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> int:

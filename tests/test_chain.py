@@ -9,6 +9,9 @@ from basketry.cli import main
 from basketry.jobs import chain
 from basketry.jobs.stages import JobOptions
 from basketry.operators.parsing import BadInputError
+from basketry.plans.sizing import small_frame
+from basketry.sources import text
+from basketry.sources.tables import SCHEMAS
 from tests.golden import ANSWER_LINES, BASKET_LINES, ITEMSET_LINES, RULE_LINES, USER_LINES, read_text, write_text
 from tests.plain import rows_of
 
@@ -110,6 +113,44 @@ def test_bad_lines_fail_a_strict_job_and_are_otherwise_quarantined(spark, folder
         chain.recommendation_job(spark, *folders, replace(OPTIONS, strict=True, overwrite=True))
 
 
+def test_sound_stores_are_not_scanned_for_faults(spark, folders, tmp_path, monkeypatch):
+    scanned, set_aside = {}, chain._set_aside
+
+    def recording(faults, what, *rest):
+        scanned[what] = faults.inputFiles()
+        return set_aside(faults, what, *rest)
+
+    monkeypatch.setattr(chain, "_set_aside", recording)
+    chain.mine_and_recommend_job(spark, *folders, OPTIONS)
+    assert (scanned["itemset"], scanned["rule"]) == ([], [])
+    assert quarantined(spark, tmp_path, "itemsets") == quarantined(spark, tmp_path, "rules") == []
+
+
+@pytest.mark.parametrize(("copies", "faults"), [(0, 0), (0, 2), (1, 1), (2, 0)])
+def test_faulty_rows_of_a_store_are_quarantined_and_copies_are_not(spark, folders, tmp_path, copies, faults):
+    stores = {
+        "stored_itemsets": [([1], 5)] * copies + [([1, None], 5), (None, None)][:faults],
+        "stored_rules": [(None, [1], 2, 0.9)] * copies + [(1, [1], None, 0.9), (1, None, 2, None)][:faults],
+    }
+    for name, rows in stores.items():
+        small_frame(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+    reports = chain.rules_job(spark, f"{tmp_path}/stored_itemsets", folders[2])
+    reports += chain.recommendation_job(spark, *folders, rule_store=f"{tmp_path}/stored_rules")
+    assert [report.quarantined for report in reports] == [faults, faults]
+    if faults:
+        with pytest.raises(BadInputError, match="rule"):
+            chain.recommendation_job(spark, *folders, replace(RESUME, strict=True), f"{tmp_path}/stored_rules")
+
+
+def test_faulty_lines_are_located_without_a_copy_of_the_sound_ones(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    write_text(tmp_path / "D.dat" / "a", ["x", *["1 2"] * 400, "x", "x", *["3"] * 400, ""])
+    write_text(tmp_path / "D.dat" / "b", ["1", "x", "2"])
+    faults = text.read_line_faults(spark, f"{tmp_path}/D.dat")
+    assert rows_of(faults, "position", "line_number") == [(0, 1), (401, 402), (402, 403), (803, 804), (805, 2)]
+    assert spark.read.parquet(*faults.inputFiles()).count() < 20
+
+
 def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, folders, tmp_path, monkeypatch):
     def stop_while_writing(_, path, *__):
         write_text(tmp_path / path / "part-00000", ANSWER_LINES[:3])

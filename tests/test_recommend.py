@@ -156,6 +156,15 @@ def test_lists_and_rule_subsets_stop_early_on_bitmaps_too(users, rules, monkeypa
     ]
 
 
+def test_rules_that_are_all_dense_parse_users_once(spark, rules, monkeypatch, plan_of):
+    monkeypatch.setattr("basketry.operators.recommend._DENSE_RULES_WORTH_BITMAPS", 10)
+    lines = [(1, "0 1 2 3"), (1, "0 1 2 3"), (2, None), (3, "5000"), (None, "0 1")]
+    answers = recommend(parse_users(small_frame(spark, lines, "user_key bigint, line string")), rules)
+    assert "regexp_extract" not in plan_of(answers)
+    expected = [(1, *best_match([0, 1, 2, 3], RULES)), (2, None, None), (3, None, None)]
+    assert rows_of(answers.fillna(0, "user_key")) == [(0, *best_match([0, 1], RULES)), *expected]
+
+
 def test_a_large_store_parses_users_once_and_salts_a_much_held_item(spark, rules, configure, monkeypatch, plan_of):
     monkeypatch.setattr("basketry.operators.containment._HOLDERS_WORTH_A_SALT", 10)
     configure(BROADCAST_LIMIT_SETTING, JOIN_PLANS["hot keys broadcast"][0])
