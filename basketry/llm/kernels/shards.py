Keep words and stored tables out of language_model_scores' shuffles

Symptom: Fitting and scoring 0.51 GB of documents shuffled 4,206 MB, 8.26 times the input.
Evidence: Bigram and trigram counts took 2,098 MB, half of it word hashes that only repeated n-grams need, and scoring shuffled 689 MB of already stored blocks and model shards.
Fix: Blocks and shards are stored in buckets and stay in place, and one block that holds a repeated n-gram supplies its last word; nothing is broadcast, but the session must be allowed to list a short-lived external table.
Effect: at 0.6 GB of input CPU 820 -> 830 s, shuffle 4.71 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5696 -> 5489 s, shuffle 52.18 -> 33.51 GB, spill 0.00 -> 0.00 GB, read 41.05 -> 44.43 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 338 -> 367 s, shuffle 1.23 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,6 +1,6 @@
 """What blocks of texts and shards of an n-gram model send each other: rows of compressed arrays, sorted by key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,8 @@ from basketry.llm.kernels.batches import run_starts
 from basketry.llm.kernels.ngrams import compressed, compressed_sorted, contexts_of, expanded, expanded_sorted, ngrams
 from basketry.llm.kernels.routing import Hop
 
-# Partial counts of n-grams, with their last tokens.
-COUNTS = "shard bigint, keys binary, counts binary, labels binary"
+# Counts of n-grams, each with a witness: the number of one block in which it occurs.
+COUNTS = "shard bigint, keys binary, counts binary, witnesses binary"
 # N-grams of the model: their counts, and as contexts the sum of the discounted counts of their arcs.
 ENTRIES = "shard bigint, size bigint, keys binary, counts binary, reserved binary"
 # The leading bits of the keys that are wanted, and the entries that begin so.
@@ -22,29 +22,40 @@ REPLIES = "asker bigint, keys binary, counts binary, reserved binary"
 def count_block(block: int, labels: np.ndarray, length: int, hop: Hop) -> list[dict]:
     """`COUNTS` of a block's n-grams of one length."""
     keys, is_inside = ngrams(labels, length)
-    if length == 1:
-        keys, counts = np.unique(keys, return_counts=True)
-        return _count_rows(keys, counts, np.zeros_like(keys), hop, block)
-    keys, labels = keys[is_inside], labels[is_inside]
-    distinct, order, starts = _grouped(keys)
-    del keys
-    labels = labels[order[starts]]
-    return _count_rows(distinct, np.diff(starts, append=len(order)), labels, hop, block)
+    keys, counts = np.unique(keys[is_inside], return_counts=True)
+    return _count_rows(keys, counts, np.full_like(keys, block), hop.pieces(keys, block))
 
 
 def relay_counts(rows: pa.Table, hop: Hop) -> list[dict]:
     """Add up `COUNTS` and send them on."""
-    return _count_rows(*_added_counts(rows), hop, _own_number(rows))
+    keys, counts, witnesses = _added_counts(rows)
+    return _count_rows(keys, counts, witnesses, hop.pieces(keys, _own_number(rows)))
+
+
+def entries_of_counts(rows: pa.Table, hop: Hop) -> list[dict]:
+    """Turn a shard's complete `COUNTS` of single words into `ENTRIES`."""
+    keys, counts, _ = _added_counts(rows)
+    return _entry_rows(keys, counts, 0 * counts, hop, _own_number(rows))
+
 
+def return_repeated(rows: pa.Table, hop: Hop) -> list[dict]:
+    """Send the complete `COUNTS` above one towards their witnesses. On this way, the blocks are the shards."""
+    keys, counts, witnesses = _added_counts(rows)
+    kept = np.flatnonzero(counts > 1)
+    kept = kept[np.argsort(witnesses[kept] >> hop.shard_bits - hop.bits, kind="stable")]
+    pieces = hop.pieces(witnesses[kept] << 64 - hop.shard_bits, _own_number(rows))
+    return _count_rows(keys[kept], counts[kept], witnesses[kept], pieces)
 
-def entries_of_counts(rows: pa.Table, length: int, hop: Hop) -> list[dict]:
-    """Turn a shard's complete `COUNTS` into `ENTRIES`: its own arcs, and for their contexts what they reserve."""
-    (keys, counts, labels), shard = _added_counts(rows), _own_number(rows)
-    if length == 1:
-        return _entry_rows(keys, counts, 0 * counts, hop, shard)
-    keys, labels, counts = (column[counts > 1] for column in (keys, labels, counts))
-    contexts, reserved = _totals(contexts_of(keys, labels), counts - 1)
-    return _entry_rows(keys, counts, 0 * counts, hop, shard) + _entry_rows(contexts, 0 * reserved, reserved, hop, shard)
+
+def entries_of_witness(labels: np.ndarray, rows: pa.Table, order: int, hop: Hop) -> list[dict]:
+    """Turn the `COUNTS` returned to a block into `ENTRIES`: their arcs, and for their contexts what they reserve."""
+    (keys, counts), block = _added_counts(rows)[:2], _own_number(rows)
+    last_tokens = np.zeros_like(keys)
+    for length in range(2, order + 1):
+        is_found, places = _occurrences(keys, labels, length)
+        last_tokens[is_found] = labels[places]
+    contexts, reserved = _totals(contexts_of(keys, last_tokens), counts - 1)
+    return _entry_rows(keys, counts, 0 * counts, hop, block) + _entry_rows(contexts, 0 * reserved, reserved, hop, block)
 
 
 def relay_entries(rows: pa.Table, hop: Hop) -> list[dict]:
@@ -88,15 +99,25 @@ def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     return [_column(rows, "keys", expanded_sorted), _column(rows, "counts"), _column(rows, "reserved")]
 
 
-def _count_rows(keys: np.ndarray, counts: np.ndarray, labels: np.ndarray, hop: Hop, sender: int) -> list[dict]:
+def _occurrences(keys: np.ndarray, labels: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is one of a block's n-grams of this length, and for those that are, a token where it ends."""
+    distinct, order, starts = _grouped(ngrams(labels, length)[0])
+    nearest = np.searchsorted(distinct[:-1], keys)
+    is_found = distinct[nearest] == keys
+    return is_found, order[starts[nearest[is_found]]]
+
+
+def _count_rows(
+    keys: np.ndarray, counts: np.ndarray, witnesses: np.ndarray, pieces: Iterable[tuple[int, slice]]
+) -> list[dict]:
     return [
         {
             "shard": shard,
             "keys": compressed_sorted(keys[piece]),
             "counts": compressed(counts[piece]),
-            "labels": compressed(labels[piece], by_plane=False),
+            "witnesses": compressed(witnesses[piece]),
         }
-        for shard, piece in hop.pieces(keys, sender)
+        for shard, piece in pieces
     ]
 
 
@@ -129,7 +150,7 @@ def _packed(keys: np.ndarray, counts: np.ndarray, reserved: np.ndarray) -> dict[
 
 def _added_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, order, starts = _grouped(_column(rows, "keys", expanded_sorted))
-    return keys, _run_sums(_column(rows, "counts")[order], starts), _column(rows, "labels")[order[starts]]
+    return keys, _run_sums(_column(rows, "counts")[order], starts), _column(rows, "witnesses")[order[starts]]
 
 
 def _totals(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:

@@ -10,18 +10,19 @@ model is never collected or broadcast. To score, each block of texts asks the sh
 can reach, and a task traverses that part of the automaton.
 
 What a block sends to a shard is aggregated first and travels as one row of compressed arrays. A row per n-gram would
-take several times the size of the corpus.
+take several times the size of the corpus. Counts travel without their words: only a repeated n-gram needs its context,
+and one block in which it occurs supplies that. Blocks and shards are stored in buckets, so neither is shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +32,7 @@ from basketry.llm.kernels.automaton import BackoffAutomaton
 from basketry.llm.kernels.batches import as_lists, offsets_of, release_memory, run_starts, text_blocks
 from basketry.llm.kernels.routing import Hop, hops
 from basketry.llm.text import text_or_empty
+from basketry.plans.buckets import ALL_KEYS_SETTING, Buckets
 from basketry.plans.lanes import dealt_out, lane_count
 from basketry.plans.lineage import materialize_table, measured
 from basketry.sources.files import Location, temporary_folder
@@ -43,6 +45,7 @@ _BITS_PER_HOP = 11
 _TOKENS_AT_ONCE = 1 << 18
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIZES_FILE = "_sizes.json"
+_GOLDEN_SECTION = 0.618
 
 _BLOCKS = pa.schema(
     {
@@ -59,11 +62,28 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 @dataclass(frozen=True)
 class Corpus:
-    """A written table of tokenized blocks of texts, numbered with few gaps. Fitting and scoring can share one."""
+    """A written table of tokenized blocks of texts, numbered with few gaps. Fitting and scoring can share one.
+
+    The numbers of the blocks that one task has made lie ``stride`` apart, and all fit in ``block_bits``.
+    """
 
     blocks: DataFrame
     n_blocks: int
     learned_tokens: int
+    buckets: Buckets
+    stride: int
+    block_bits: int
+
+    def scan(self) -> DataFrame:
+        """The blocks for a pass that needs no buckets, and so no task for each empty one."""
+        return self.blocks.coalesce(max(1, self.n_blocks))
+
+    def cogroup(self, rows: DataFrame, receiver: Column) -> PandasCogroupedOps:
+        """Each block with the rows whose receiver is its number. Only these rows move."""
+        place = _block_place(F.col("block") % self.stride, F.expr(f"block DIV {self.stride}"), self.buckets)
+        sides = self.blocks, rows.withColumn("block", receiver)
+        blocks, received = (self.buckets.grouped(side, "block", place) for side in sides)
+        return blocks.cogroup(received)
 
 
 def tokenize(docs: DataFrame, learn_from: Column | bool = True, block_bytes: int = 16 << 20) -> Corpus:
@@ -86,9 +106,14 @@ def tokenize(docs: DataFrame, learn_from: Column | bool = True, block_bytes: int
     blocks = rows.mapInArrow(on_batches, from_arrow_schema(_BLOCKS))
     blocks = blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**32})
     sizes = {"blocks": F.count("*"), "learned_tokens": _total("learned_tokens"), "last_task": F.max("task")}
-    blocks, seen = measured(blocks, materialize_table, **sizes)
-    number = F.col("turn") * ((seen["last_task"] or 0) + 1) + F.col("task")
-    return Corpus(blocks.withColumn("block", number).drop("task", "turn"), seen["blocks"], seen["learned_tokens"])
+    buckets = Buckets(docs.sparkSession)
+    store = partial(buckets.store, place=_block_place(F.col("task"), F.col("turn"), buckets))
+    blocks, seen = measured(blocks, store, last_turn=F.max("turn"), **sizes)
+    # An odd stride puts a task's successive blocks in different waves.
+    stride = ((seen["last_task"] or 0) + 1) | 1
+    block_bits = (((seen["last_turn"] or 0) + 1) * stride).bit_length()
+    blocks = blocks.withColumn("block", F.col("turn") * stride + F.col("task")).drop("task", "turn")
+    return Corpus(blocks, seen["blocks"], seen["learned_tokens"], buckets, stride, block_bits)
 
 
 @dataclass(frozen=True)
@@ -101,13 +126,14 @@ class BackoffModel:
     n_tokens: int
     n_words: int
     n_ngrams: int
+    buckets: Buckets
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
 
         def write(folder: str) -> None:
-            self.table.write.parquet(folder)
-            sizes = {name: value for name, value in vars(self).items() if name != "table"}
+            self.table.drop("bucket").write.parquet(folder)
+            sizes = {name: value for name, value in vars(self).items() if name not in ("table", "buckets")}
             (Location(self.table.sparkSession, folder) / _SIZES_FILE).write_json(sizes)
 
         Location(self.table.sparkSession, path).publish(write)
@@ -115,7 +141,9 @@ class BackoffModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BackoffModel":
         """Read a saved model."""
-        return cls(spark.read.schema(shards.ENTRIES).parquet(path), **(Location(spark, path) / _SIZES_FILE).read_json())
+        sizes = (Location(spark, path) / _SIZES_FILE).read_json()
+        table = spark.read.schema(shards.ENTRIES).parquet(path)
+        return cls(table, buckets=Buckets(spark, 1 << sizes["shard_bits"]), **sizes)
 
     def score(self, corpus: Corpus, waves: int = 2) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row of a corpus, learned from or not.
@@ -124,20 +152,20 @@ class BackoffModel:
         ``n_known`` counts the tokens that training has seen. Null ids and repeated rows are scored like others, and an
         empty table gives an empty result.
 
-        The blocks are scored in ``waves``. More of them need less disk at a time, but each shuffles the model.
+        The blocks are scored in ``waves``. More of them need less disk at a time, but each reads the model, and
+        shuffles it if it was loaded.
         """
         check_positive("waves", waves)
         scores = []
-        with _releasing_shuffles(self.table.sparkSession):
+        with _releasing_shuffles(self.table.sparkSession), _using_buckets(self.table.sparkSession):
             for wave in range(waves):
-                blocks = corpus.blocks.where(F.col("block") % waves == wave)
-                blocks = blocks.withColumn("block", F.expr(f"block DIV {waves}"))
-                scores.append(materialize_table(self._scored(blocks, corpus.n_blocks)))
+                part = replace(corpus, blocks=corpus.blocks.where(F.col("block") % waves == wave))
+                replies = self._reachable(part.scan().withColumn("block", F.expr(f"block DIV {waves}")))
+                scores.append(materialize_table(self._scored(part.cogroup(replies, F.col("asker") * waves + wave))))
         return reduce(DataFrame.union, scores)
 
-    def _scored(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    def _scored(self, with_arcs: PandasCogroupedOps) -> DataFrame:
         order, total = self.order, self.n_tokens + _PSEUDOCOUNT * (self.n_words + 1)
-        with_arcs = _by(blocks, "block", n_blocks).cogroup(_by(self._reachable(blocks), "asker", n_blocks))
         return with_arcs.applyInArrow(lambda block, replies: _scores(block, replies, order, total), _SCORES)
 
     def _reachable(self, blocks: DataFrame) -> DataFrame:
@@ -152,10 +180,12 @@ class BackoffModel:
         def reply(known: pa.Table, asked: pa.Table) -> pa.Table:
             return pa.Table.from_pylist(shards.reply(known, asked, shift))
 
-        replies, n_shards = self.table.withColumnRenamed("shard", "asker"), 1 << self.shard_bits
+        def by_shard(rows: DataFrame, number: str) -> GroupedData:
+            return self.buckets.grouped(rows, number, F.col(number))
+
+        replies = self.table.withColumnRenamed("shard", "asker")
         for asked in reversed(requests):
-            meeting = _by(replies, "asker", n_shards).cogroup(_by(asked, "shard", n_shards))
-            replies = meeting.applyInArrow(reply, shards.REPLIES)
+            replies = by_shard(replies, "asker").cogroup(by_shard(asked, "shard")).applyInArrow(reply, shards.REPLIES)
         return replies
 
 
@@ -168,26 +198,53 @@ def fit_language_model(corpus: Corpus, order: int = 3, shard_tokens: int = 2_000
     check_positive("order", order)
     spark = corpus.blocks.sparkSession
     shard_bits = (lane_count(spark, corpus.learned_tokens, shard_tokens) - 1).bit_length()
-    route, sizes = hops(shard_bits, _BITS_PER_HOP), {}
-    with temporary_folder(spark) as folder, _releasing_shuffles(spark):
-        for length in range(order, 0, -1):
-            entries = _entries(corpus.blocks, length, route)
-            _, sizes[length] = measured(entries, lambda rows: rows.write.parquet(folder, "append"), size=_total("size"))
-
-        entries = spark.read.schema(shards.ENTRIES).parquet(folder)
+    route, way_back = hops(shard_bits, _BITS_PER_HOP), hops(corpus.block_bits, _BITS_PER_HOP)
+    with temporary_folder(spark) as folder, _releasing_shuffles(spark), _using_buckets(spark):
+        for length in range(order, 1, -1):
+            counts = _counts(corpus.scan(), length, route)
+            repeated = _per_shard(counts, shards.return_repeated, way_back[0], shards.COUNTS)
+            repeated.write.parquet(f"{folder}/repeated", "append")
+        words = _per_shard(_counts(corpus.scan(), 1, route), shards.entries_of_counts, route[0], shards.ENTRIES)
+        _, vocabulary = measured(words, lambda rows: rows.write.parquet(f"{folder}/words"), size=_total("size"))
+
+        entries = spark.read.schema(shards.ENTRIES).parquet(f"{folder}/words")
+        if order > 1:
+            repeated = spark.read.schema(shards.COUNTS).parquet(f"{folder}/repeated")
+            entries = entries.union(_entries(corpus, repeated, order, way_back, route[0]))
         for hop in [*route[1:], route[-1]]:
             entries = _per_shard(entries, shards.relay_entries, hop, shards.ENTRIES)
-        table, model = measured(entries, materialize_table, size=_total("size"))
-    return BackoffModel(table, order, shard_bits, corpus.learned_tokens, sizes[1]["size"], model["size"])
+        buckets = Buckets(spark, 1 << shard_bits)
+        table, model = measured(entries, partial(buckets.store, place=F.col("shard")), size=_total("size"))
+    return BackoffModel(table, order, shard_bits, corpus.learned_tokens, vocabulary["size"], model["size"], buckets)
 
 
-def _entries(blocks: DataFrame, length: int, route: list[Hop]) -> DataFrame:
-    """The model's entries from the n-grams of one length, at the first hop of their way to their shards."""
+def _counts(blocks: DataFrame, length: int, route: list[Hop]) -> DataFrame:
+    """The counts of the n-grams of one length, at the last hop of their way to their shards."""
     count = partial(shards.count_block, length=length, hop=route[0])
     counts = _per_block(blocks, count, shards.COUNTS, only_learned=True)
     for hop in route[1:]:
         counts = _per_shard(counts, shards.relay_counts, hop, shards.COUNTS)
-    return _per_shard(counts, partial(shards.entries_of_counts, length=length), route[0], shards.ENTRIES)
+    return counts
+
+
+def _entries(corpus: Corpus, repeated: DataFrame, order: int, way_back: list[Hop], first: Hop) -> DataFrame:
+    """The model's entries from the repeated n-grams, at the first hop of their way from their witnesses."""
+
+    def on_block(block: pa.Table, rows: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table({})
+        release_memory()
+        labels = ngrams.label_stream(block["vocabulary"][0].as_py(), block["codes"][0].as_py())
+        return pa.Table.from_pylist(shards.entries_of_witness(labels, rows, order, first))
+
+    for hop in way_back[1:]:
+        repeated = _per_shard(repeated, shards.return_repeated, hop, shards.COUNTS)
+    return corpus.cogroup(repeated, F.col("shard")).applyInArrow(on_block, shards.ENTRIES)
+
+
+def _block_place(task: Column, turn: Column, buckets: Buckets) -> Column:
+    """A task's blocks share a bucket in pairs. The golden section spreads these, however many tasks there will be."""
+    return task + F.floor(turn / 2) * (buckets.size * _GOLDEN_SECTION)
 
 
 def _per_block(
@@ -240,12 +297,20 @@ def _total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark drop the shuffle files of each table written here once it is complete, not at a garbage collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
+    return _with_setting(spark, _CLEANUP_SETTING, "true")
+
+
+def _using_buckets(spark: SparkSession) -> AbstractContextManager:
+    return _with_setting(spark, ALL_KEYS_SETTING, "false")
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)

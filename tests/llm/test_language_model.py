@@ -10,7 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from basketry.llm import language_model
 from basketry.llm.kernels.ngrams import compressed, compressed_sorted, expanded, expanded_sorted
+from basketry.llm.kernels.routing import Hop
+from basketry.llm.kernels.shards import count_block
 from basketry.llm.language_model import BackoffModel, fit_language_model, tokenize
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, plain_words, prose, rows_of
 
@@ -101,6 +104,23 @@ def test_a_corpus_with_nothing_to_learn_from(spark):
     assert_scores(rows_of(fit_language_model(corpus).score(corpus)), PlainModel([], 3), rows)
 
 
+def test_scoring_shuffles_only_requests_and_replies(spark, monkeypatch, plan_of):
+    plans, store = [], language_model.materialize_table
+    monkeypatch.setattr(language_model, "materialize_table", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    rows = [*((n, phrases(n)) for n in range(20)), (1, phrases(1)), (None, phrases(2)), (20, None), (21, "")]
+    corpus = tokenize(documents(spark, rows), block_bytes=1000)
+    scores = fit_language_model(corpus, shard_tokens=500).score(corpus)
+    assert [plan.count("Exchange") for plan in plans[-2:]] == [2, 2]
+    assert_scores(rows_of(scores), PlainModel([text for _, text in rows], 3), rows)
+    assert not spark.catalog.listTables(pattern="basketry_*")
+
+
+def test_counts_travel_without_their_words():
+    labels = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    rows = count_block(3, labels, 2, Hop(1, 1))
+    assert sum(len(value) for row in rows for value in row.values() if isinstance(value, bytes)) < labels.nbytes
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300)), st.booleans())
 def test_compact_arrays_round_trip(numbers, by_plane):
     values = np.array(numbers, np.uint64)
